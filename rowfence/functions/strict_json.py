@@ -1,0 +1,75 @@
+"""Reading text that must be exactly one JSON object.
+
+On its own, `from_json` takes single quotes and NaN, ignores whatever follows the first value and
+returns the readable part of a broken object. Here the text is parsed as the first item of a list
+that ends in a marker: the marker is reached in second place only if the text was one whole value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+
+from rowfence.schemas import TEXT, record
+
+_MARKER = "_end_of_text"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+
+# One JSON string, keys included; the group is everything after the opening quote.
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# A value's JSON type by its first character, once every string has been made to start with `s`.
+_TYPE_BY_FIRST_CHARACTER = "s:string,{:object,[:array,t:boolean,f:boolean,n:null"
+
+
+def parse_object(text: Column, fields: StructType | MapType) -> Column:
+    """The object in `text` as a struct or map, or null if `text` is anything else."""
+    if isinstance(fields, StructType):
+        fields = StructType([*fields, StructField(_MARKER, TEXT)])
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    parsed = F.from_json(wrapped, record(items=ArrayType(fields), broken=TEXT), _OPTIONS)
+
+    def first_if_whole(result: Column) -> Column:
+        items = result["items"]
+        ends_in_marker = (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
+        return F.when(result["broken"].isNull() & ends_in_marker, F.get(items, 0))
+
+    return _bind(parsed, first_if_whole)
+
+
+def top_level_types(text: Column) -> Column:
+    """An array of (field_name, json_type) for the object in `text`, or null if it is not one.
+
+    A repeated key is listed once, with the type of its last value.
+    """
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
+    last_first = F.reverse(F.map_entries(parse_object(marked, MapType(TEXT, TEXT))))
+
+    def describe(entries: Column) -> Column:
+        def field(key: Column) -> Column:
+            value = F.element_at(entries["value"], F.array_position(entries["key"], key).cast("int"))
+            return F.struct(
+                F.substr(key, F.lit(2)).alias("field_name"), _json_type(value).alias("json_type")
+            )
+
+        return F.transform(F.array_distinct(entries["key"]), field)
+
+    return _bind(last_first, describe)
+
+
+def _json_type(marked_value: Column) -> Column:
+    types = F.str_to_map(F.lit(_TYPE_BY_FIRST_CHARACTER))
+    first = F.coalesce(F.substring(marked_value, 1, 1), F.lit("n"))
+    return F.coalesce(F.try_element_at(types, first), F.lit("number"))
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)

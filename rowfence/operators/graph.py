@@ -1,0 +1,198 @@
+"""Reachability over edge lists with the columns `source` and `target`.
+
+Every loop runs until nothing changes, with no limit on depth, and writes each step to the shared
+folder so that neither the plan nor the cost of a lost executor grows with the number of steps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowfence.operators.joins import Lookup, join_lookup
+from rowfence.operators.materialize import written
+
+# Paths double in length while those of the greatest length are at most this many per edge.
+_LEAP_DENSITY = 4
+# A search from one node goes this many levels one by one before it starts to leap.
+_SINGLE_STEPS = 12
+# Rings are read off the list of all paths while that list is at most this many per edge.
+_PATHS_PER_EDGE = 16
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """(source, target, hops) for every pair joined by one or more edges.
+
+    A node is its own target only if it lies on a ring.
+    """
+    *_, (paths, _) = _growing_paths(edges)
+    return paths
+
+
+def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Yield all shortest paths up to a growing radius, with their number, until none is longer.
+
+    Only paths of exactly the radius are extended. While they are few they are extended by all
+    known paths, so a chain of n edges takes log n steps. In a dense graph that would find each
+    pair many times over, and they are extended by single edges instead.
+    """
+    steps, figures = written(edges.distinct().selectExpr("source", "target", "1 AS hops"))
+    edge_count = rim_count = figures["count"]
+    paths, radius = steps, 1
+    yield paths, edge_count
+    while rim_count:
+        rim = paths.where(f"hops = {radius}").selectExpr("source", "target AS via")
+        onward, gain = (paths, radius) if rim_count <= _LEAP_DENSITY * edge_count else (steps, 1)
+        longer = rim.join(onward.withColumnRenamed("source", "via"), "via").selectExpr(
+            "source", "target", f"hops + {radius} AS hops"
+        )
+        radius += gain
+        paths, figures = written(
+            paths.union(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")),
+            rim=f"count_if(hops = {radius})",
+        )
+        rim_count = figures["rim"]
+        yield paths, figures["count"]
+
+
+def distances_from(start: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, hops) for the `node` values of `start`, at 0, and for all that they reach."""
+    steps, _ = written(edges.distinct())
+    reached = rim = start.distinct().selectExpr("node", "0 AS hops")
+    for hops in range(1, _SINGLE_STEPS + 1):
+        beyond = steps.join(rim.selectExpr("node AS source"), "source", "semi")
+        unseen = beyond.selectExpr("target AS node").distinct().join(reached, "node", "anti")
+        rim, figures = written(unseen.selectExpr("node", f"{hops} AS hops"))
+        if figures["count"] == 0:
+            return reached
+        reached = reached.union(rim)
+
+    unexplored = steps.join(reached.selectExpr("node AS target"), "target", "anti")
+    far = shortest_paths(unexplored).join(rim.selectExpr("node AS source"), "source", "semi")
+    return reached.union(far.groupBy("target").agg(F.expr(f"min(hops) + {_SINGLE_STEPS}")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the ends of `edges`, ignoring direction and edges to the same node.
+
+    Each step merges every node into the first of itself and its neighbours in a fresh
+    pseudo-random order. That shrinks any graph by a constant factor in expectation (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). `component` is some
+    member of the component.
+    """
+    merges: list[Lookup] = []
+    for step in count():
+        edges, figures = written(
+            edges.where("source <> target")
+            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+            .distinct()
+        )
+        if figures["count"] == 0:
+            break
+        ends = edges.selectExpr(
+            "explode(array(source, target)) AS node",
+            f"IF(xxhash64({step}, source) < xxhash64({step}, target), source, target) AS choice",
+        )
+        first = F.expr(f"min_by(choice, xxhash64({step}, choice)) AS component")
+        merges.append(Lookup.of(ends.groupBy("node").agg(first)))
+        half = merges[-1].join(edges.selectExpr("source AS node", "target"), "node")
+        whole = merges[-1].join(half.selectExpr("component AS source", "target AS node"), "node")
+        edges = whole.selectExpr("source", "component AS target")
+
+    if not merges:
+        return edges.selectExpr("source AS node", "target AS component")
+    labels = merges[0].rows.selectExpr("node AS origin", "component AS node")
+    for merge in merges[1:]:
+        labels = merge.join(labels, "node", "left").selectExpr(
+            "origin", "coalesce(component, node) AS node"
+        )
+        if not merge.fits_broadcast:
+            labels, _ = written(labels)
+    return labels.selectExpr("origin AS node", "node AS component")
+
+
+def rings(edges: DataFrame) -> DataFrame:
+    """(node, component) for the nodes that a chain of edges leads back to.
+
+    Nodes share a component if they reach each other; `component` is some member of it. Small
+    rings show in the list of paths after a few steps. Should that list outgrow the edges, as it
+    does for a large ring, it is given up for a method that keeps two labels per node.
+    """
+    budget = None
+    for paths, path_count in _growing_paths(edges):
+        budget = _PATHS_PER_EDGE * path_count if budget is None else budget
+        if path_count > budget:
+            return _rings_by_labels(paths.where("hops = 1").drop("hops"))
+    back = paths.selectExpr("target AS source", "source AS target")
+    mutual = paths.join(back, ["source", "target"], "semi")
+    return mutual.groupBy(F.expr("source AS node")).agg(F.expr("min(target) AS component"))
+
+
+def _rings_by_labels(edges: DataFrame) -> DataFrame:
+    """Label each node with its first ancestor and first descendant, itself included.
+
+    An edge between unequal labels is on no ring and is dropped. Where both labels name the same
+    node, all who bear them are that node's ring. The other edges go on with a fresh order.
+    """
+    found = []
+    for seed in count():
+        labels = Lookup.of(_first_relatives(edges, seed))
+        half = labels.join(edges.selectExpr("source AS node", "target"), "node")
+        whole = labels.join(half.selectExpr("node AS source", "target AS node", "kin AS own"), "node")
+        alike, figures = written(
+            whole.where("own = kin").select("source", "target", "kin.*"),
+            unsettled="count_if(ancestor <> descendant)",
+        )
+        settled = alike.where("ancestor = descendant")
+        found.append(settled.selectExpr("source AS node", "ancestor AS component"))
+        if figures["unsettled"] == 0:
+            break
+        edges = alike.where("ancestor <> descendant").select("source", "target")
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, kin): the first `ancestor` and `descendant` of each node in a pseudo-random order.
+
+    Besides its neighbours' labels, a node takes over its own label's label, which carries labels
+    down long chains in few steps.
+    """
+    links = edges.selectExpr(
+        "stack(2, true, target, source, false, source, target) AS (upward, node, relative)"
+    )
+    labels = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    labels = labels.selectExpr("explode(array(true, false)) AS upward", "node", "node AS label")
+    changed = True
+    while changed:
+        asked = links.union(labels.select("upward", "node", "label"))
+        offers = join_lookup(
+            asked, labels.selectExpr("upward", "node AS relative", "label"), ["upward", "relative"]
+        ).selectExpr("upward", "node", "label", "false AS own")
+        labels, figures = written(
+            offers.union(labels.selectExpr("upward", "node", "label", "true"))
+            .groupBy("upward", "node")
+            .agg(
+                F.expr(f"min_by(label, struct(xxhash64({seed}, label), label)) AS label"),
+                F.expr("max(label) FILTER (WHERE own) AS previous"),
+            ),
+            changed="count_if(label <> previous)",
+        )
+        changed = figures["changed"]
+    return labels.groupBy("node").agg(
+        F.struct(
+            F.expr("max(label) FILTER (WHERE upward) AS ancestor"),
+            F.expr("max(label) FILTER (WHERE NOT upward) AS descendant"),
+        ).alias("kin")
+    )
+
+
+def describe_components(labels: DataFrame) -> DataFrame:
+    """(node, smallest, size) from (node, component): each component's least node and node count."""
+    summary = labels.groupBy("component").agg(
+        F.expr("min(node) AS smallest"), F.expr("count(1) AS size")
+    )
+    return join_lookup(labels, summary, "component").drop("component")
