@@ -1,4 +1,4 @@
-"""The results of this package's exact queries, stated in DuckDB's SQL for the tests."""
+"""The true values behind this package's queries, stated in DuckDB's SQL for the tests."""
 
 from rowfence.expected_sql import GRANTS, SEEN_AUDIT
 
@@ -14,3 +14,14 @@ APPROX_SIMILAR_WORKSPACES = f"""
            count(*) AS shared_identities, count(*) / (a.n + b.n - count(*)) AS similarity
     FROM sets a JOIN sets b ON a.identity_name = b.identity_name AND a.workspace_id < b.workspace_id
     GROUP BY a.workspace_id, b.workspace_id, a.n, b.n HAVING similarity >= 0.5"""
+
+EXACT_ACTORS_EXPOSED = f"""
+    SELECT identity_name, count(DISTINCT workspace_id) AS workspaces,
+           count(DISTINCT actor_name) AS actors
+    FROM {GRANTS}
+    LEFT JOIN (SELECT DISTINCT workspace_id, actor_name FROM audit_log) USING (workspace_id)
+    GROUP BY identity_name"""
+
+DURATIONS_PER_SERVICE = f"""
+    SELECT workspace_id, service_name, list(duration_ms) AS durations
+    FROM (SELECT DISTINCT * FROM {SEEN_AUDIT}) WHERE duration_ms IS NOT NULL GROUP BY ALL"""

@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from rowfence.schemas import TEXT, record
+from rowfence.schemas import TEXT, extended, record
 
 _MARKER = "_end_of_text"
 _OPTIONS = {
@@ -31,15 +31,16 @@ _TYPE_BY_FIRST_CHARACTER = "s:string,{:object,[:array,t:boolean,f:boolean,n:null
 
 def parse_object(text: Column, fields: StructType | MapType) -> Column:
     """The object in `text` as a struct or map, or null if `text` is anything else."""
-    if isinstance(fields, StructType):
-        fields = StructType([*fields, StructField(_MARKER, TEXT)])
+    is_struct = isinstance(fields, StructType)
+    item = extended(fields, **{_MARKER: TEXT}) if is_struct else fields
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    parsed = F.from_json(wrapped, record(items=ArrayType(fields), broken=TEXT), _OPTIONS)
+    parsed = F.from_json(wrapped, record(items=ArrayType(item), broken=TEXT), _OPTIONS)
 
     def first_if_whole(result: Column) -> Column:
         items = result["items"]
         ends_in_marker = (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
-        return F.when(result["broken"].isNull() & ends_in_marker, F.get(items, 0))
+        first = F.when(result["broken"].isNull() & ends_in_marker, F.get(items, 0))
+        return first.dropFields(_MARKER) if is_struct else first
 
     return _bind(parsed, first_if_whole)
 

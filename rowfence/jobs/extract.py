@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from rowfence import schemas
 from rowfence.access.policy import Policy
@@ -16,71 +19,78 @@ from rowfence.operators.joins import Lookup
 from rowfence.operators.materialize import written
 from rowfence.tables import StoredTable
 
+_HELD_WORKSPACES = schemas.record(workspace_id=schemas.BIGINT, complete=BooleanType())
+
 
 class AuditExtract:
     """Keeps table `name` equal to the reader's audit events, each once.
 
-    A second table lists the workspaces whose history has been copied. It shrinks before events are
-    deleted and grows after they are added, so after a stop it never claims too much, and repeating
-    the call finishes the work.
+    A second table lists the workspaces of which the extract may hold events, and marks those whose
+    history is `complete`. A workspace is listed without the mark before its history is copied or
+    deleted. So whatever a stop interrupts, the next refresh redoes under the grants it then finds.
     """
 
     def __init__(self, spark: SparkSession, name: TableName, reader: str):
         self.reader = reader
         self.events = StoredTable(spark, name, schemas.AUDIT_LOG, f"Audit events for {reader}")
-        self._copied = StoredTable(
-            spark, name.suffixed("workspaces"), schemas.subset(schemas.AUDIT_LOG, KEY)
-        )
+        self._held = StoredTable(spark, name.suffixed("workspaces"), _HELD_WORKSPACES)
+        self.events.create_if_absent()
+        self._held.create_if_absent()
 
     def rebuild(self, audit_log: DataFrame, policy: Policy) -> None:
         """Replace the extract by all that the reader sees in `audit_log`."""
-        visible = Lookup.of(policy.visible(self.reader))
-        if self._copied.exists():
-            self._copied.overwrite(visible.rows.limit(0))
-        self.events.overwrite(_events(visible.join(audit_log, KEY, "semi")).distinct())
-        self._copied.overwrite(visible.rows)
+        with self._moving_to(policy) as workspaces:
+            seen = workspaces.join(audit_log, KEY).where("visible")
+            self.events.overwrite(_events(seen).distinct())
 
     def refresh(self, audit_log: DataFrame, policy: Policy, since: datetime) -> DataFrame:
-        """Catch up with new events and changed grants; return (event_id, workspace_id, change_kind).
+        """Catch up with new events and grants, and return (event_id, workspace_id, change_kind).
 
         The last rebuild or refresh must have seen every event ingested before `since`. A change is
         an 'append' of an event ingested since then, a 'backfill' of an older one in a newly granted
         workspace, or a 'delete' in a revoked one. Older events are read only if a workspace was
         gained, and the extract is rewritten only if one was lost.
         """
-        workspaces = self._workspace_states(policy)
         is_recent = f"ingested_at >= {quote_time(since)}"
+        stored = self.events.read()
+        with self._moving_to(policy) as workspaces:
 
-        def possibly_missing(events: DataFrame) -> DataFrame:
-            scanned = events if workspaces.figures["gained"] else events.where(is_recent)
-            return workspaces.join(scanned, KEY).where(f"visible AND (NOT copied OR {is_recent})")
+            def unsettled(events: DataFrame) -> DataFrame:
+                scanned = events if workspaces.figures["gained"] else events.where(is_recent)
+                wanted = f"visible AND (NOT complete OR {is_recent})"
+                return _events(workspaces.join(scanned, KEY).where(wanted))
 
-        stored = self.events.read()
-        present = possibly_missing(stored).select("event_id")
-        additions, _ = written(
-            _events(_events(possibly_missing(audit_log)).distinct().join(present, "event_id", "anti"))
-        )
-        judged = workspaces.join(stored, KEY, "left")
-        if workspaces.figures["lost"]:
-            self._copied.overwrite(workspaces.rows.where("visible AND copied").select(KEY))
-            self.events.overwrite(_events(judged.where("visible")).union(additions))
-        else:
-            self.events.append(additions)
-        self._copied.overwrite(workspaces.rows.where("visible").select(KEY))
+            missing = unsettled(audit_log).distinct().join(unsettled(stored), "event_id", "anti")
+            additions, _ = written(missing)
+            judged = workspaces.join(stored, KEY)
+            if workspaces.figures["lost"]:
+                self.events.overwrite(_events(judged.where("visible")).union(additions))
+            else:
+                self.events.append(additions)
 
         kind = f"IF({is_recent}, 'append', 'backfill') AS change_kind"
-        deleted = judged.where("visible IS NOT TRUE").selectExpr("event_id", KEY, "'delete'")
+        deleted = judged.where("NOT visible").selectExpr("event_id", KEY, "'delete'")
         return additions.selectExpr("event_id", KEY, kind).union(deleted)
 
-    def _workspace_states(self, policy: Policy) -> Lookup:
-        """(workspace_id, visible, copied) for each workspace that is either."""
-        visible = policy.visible(self.reader).selectExpr(KEY, "true AS now")
-        states = (
-            visible.union(self._copied.read().selectExpr(KEY, "false"))
+    @contextmanager
+    def _moving_to(self, policy: Policy) -> Iterator[Lookup]:
+        """Give (workspace_id, visible, complete) to a change of the events, and record it."""
+        visible = policy.visible(self.reader).selectExpr(KEY, "false AS complete", "true AS visible")
+        workspaces = Lookup.of(
+            visible.union(self._held.read().selectExpr("*", "false"))
             .groupBy(KEY)
-            .agg(F.expr("bool_or(now) AS visible"), F.expr("bool_or(NOT now) AS copied"))
+            .agg(F.expr("any(visible) AS visible"), F.expr("any(complete) IS TRUE AS complete")),
+            gained="count_if(visible AND NOT complete)",
+            lost="count_if(NOT visible)",
         )
-        return Lookup.of(states, gained="count_if(NOT copied)", lost="count_if(NOT visible)")
+
+        def record(listed: DataFrame, complete: str) -> None:
+            if workspaces.figures["gained"] or workspaces.figures["lost"]:
+                self._held.overwrite(listed.selectExpr(KEY, f"nullif({complete}, false) AS complete"))
+
+        record(workspaces.rows, "visible AND complete")
+        yield workspaces
+        record(workspaces.rows.where("visible"), "visible")
 
 
 def _events(rows: DataFrame) -> DataFrame:

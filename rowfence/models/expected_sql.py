@@ -1,6 +1,6 @@
-"""The result of the one model with a closed form, stated in DuckDB's SQL for the tests."""
+"""The forecast, and the baselines that the other models must beat, in DuckDB's SQL for the tests."""
 
-from rowfence.expected_sql import SEEN_USAGE
+from rowfence.expected_sql import ENTRIES, SEEN_USAGE, routes
 
 FORECAST_RESTRICTED_USAGE = f"""
     WITH seen AS (
@@ -16,3 +16,27 @@ FORECAST_RESTRICTED_USAGE = f"""
     SELECT workspace_id, sku_name, IF(count(*) > 1, regr_slope(y, x), 0) AS daily_slope,
            greatest(30 * (avg(y) + daily_slope * (max(x) + 15.5 - avg(x))), 0) AS next_30_days
     FROM series GROUP BY workspace_id, sku_name"""
+
+DENIAL_RATE_BASELINE = f"""
+    WITH requests AS (
+        SELECT DISTINCT event_id, action_name, status_code = 403 AS denied,
+               event_time < TIMESTAMP '2025-03-01' AS is_past,
+               EXISTS (FROM {routes()} r
+                       WHERE r.name = a.actor_name AND r.workspace_id = a.workspace_id) AS entitled
+        FROM audit_log a WHERE status_code IS NOT NULL)
+    SELECT event_id, denied,
+           (count(*) FILTER (is_past AND denied) OVER alike + 1)
+               / (count(*) FILTER (is_past) OVER alike + 2) AS denial_probability
+    FROM requests WINDOW alike AS (PARTITION BY action_name, entitled) QUALIFY NOT is_past"""
+
+POPULARITY_BASELINE_HITS = f"""
+    WITH pairs AS (
+        SELECT DISTINCT workspace_id, identity_name FROM identity_mapping
+        WHERE workspace_id IS NOT NULL AND identity_name IS NOT NULL),
+    suggested AS (
+        FROM (FROM (SELECT DISTINCT workspace_id FROM pairs),
+                   (SELECT identity_name, count(*) AS n FROM pairs GROUP BY ALL))
+        ANTI JOIN pairs USING (workspace_id, identity_name)
+        QUALIFY row_number() OVER (PARTITION BY workspace_id ORDER BY n DESC, identity_name) <= 5)
+    SELECT count(*) AS hits
+    FROM suggested SEMI JOIN {ENTRIES} USING (workspace_id, identity_name)"""

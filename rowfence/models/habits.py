@@ -8,19 +8,21 @@ there too. Surprise is the mean information of the day's events, in bits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
 from rowfence.access.probe import ACTIVITY, GrantProbe
 from rowfence.functions.ids import KEY
-from rowfence.operators.joins import Lookup, lookups
+from rowfence.operators.joins import Lookup, join_lookup, lookups
 from rowfence.operators.materialize import checkpointed
 
 FACETS = {"workspace": KEY, "hour": "hour(event_time)", "action": "action_name"}
 
 # The peers' habits weigh as much as this many of the actor's own events.
 PEER_WEIGHT = 10
+# The most groups into whose pools an actor's habits are copied. It affects cost, not scores.
+POOLED_GROUPS = 256
 
 _HABIT = ["actor_name", "facet", "value"]
 _DAY = ["actor_name", "activity_date"]
@@ -44,12 +46,13 @@ def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
             F.expr(f"sum(overall) * {len(FACETS)} / {figures['mentions']} AS common_share")
         ),
     )
-    expected = _with_peer_share(actors.join(habits, "actor_name"), actors, everyone, policy)
+    links = _peer_links(actors, policy.group_members)
+    expected = _with_peer_share(actors.join(habits, "actor_name"), links, everyone)
     elsewhere = f"(overall - events + {PEER_WEIGHT} * peer_share)"
     chance = f"{elsewhere} / (actor_events - day_events + {PEER_WEIGHT})"
     surprises = (
         days.join(daily.join(_with_entitlement(expected, habits, policy), _HABIT), _DAY)
-        .groupBy(*_DAY, F.expr("day_events"))
+        .groupBy(*_DAY, "day_events")
         .agg(
             F.expr("sum(IF(unentitled, events, 0)) AS unentitled_events"),
             *(
@@ -76,30 +79,56 @@ def _daily_counts(audit_log: DataFrame) -> DataFrame:
     return mentions.groupBy(*_DAY, "facet", "value").agg(F.expr("count(1) AS events"))
 
 
-def _with_peer_share(habits: DataFrame, actors: Lookup, everyone: Lookup, policy: Policy) -> DataFrame:
+def _with_peer_share(habits: DataFrame, links: DataFrame, everyone: Lookup) -> DataFrame:
     """Add `peer_share`: the value's mean share among the rest of each group and among everyone.
 
-    A group's habits are summed once and the actor's own part is then taken out, so no actor is
-    ever paired with another.
+    A group's habits are pooled once and the actor's own part is then taken out, so members are
+    not paired with each other. An actor in very many groups is not copied into each pool. It is a
+    pool of its own, to which the other members of those groups are linked; the sums are the same.
     """
-    members = policy.group_members.selectExpr("member_name AS actor_name", "group_name").distinct()
-    in_groups = habits.join(members, "actor_name")
-    group_habits, group_totals = lookups(
-        in_groups.groupBy("group_name", "facet", "value").agg(F.expr("sum(overall) AS in_group")),
-        actors.join(members, "actor_name").groupBy("group_name").agg(F.expr("sum(actor_events) AS group_events")),
-    )
-    peers = (
-        group_totals.join(group_habits.join(in_groups, ["group_name", "facet", "value"]), "group_name")
-        .where("group_events > actor_events")
-        .groupBy(*_HABIT)
-        .agg(
-            F.expr("sum((in_group - overall) / (group_events - actor_events)) AS shares"),
-            F.expr("count(1) AS peer_groups"),
+    linked = Lookup.of(
+        links.groupBy("actor_name").agg(
+            F.expr("count(1) AS peer_groups"), F.expr("sum(weight) AS own_weight")
         )
     )
-    share = "(common_share + coalesce(shares, 0)) / (1 + coalesce(peer_groups, 0)) AS peer_share"
-    blended = everyone.join(habits.join(peers, _HABIT, "left"), ["facet", "value"])
-    return blended.selectExpr(*habits.columns, share)
+    joiners = Lookup.of(linked.rows.where(f"peer_groups > {POOLED_GROUPS}").select("actor_name"))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return joiners.join(rows, "actor_name", "anti"), joiners.join(rows, "actor_name", "semi")
+
+    pooled_habits, joiner_habits = split(habits.select(*_HABIT, "overall"))
+    own_pool = "'actor ' || actor_name"
+    pools = Lookup.of(
+        pooled_habits.join(links, "actor_name")
+        .groupBy("pool", "facet", "value")
+        .agg(F.expr("sum(overall) AS in_pool"))
+        .union(joiner_habits.selectExpr(own_pool, "facet", "value", "overall"))
+    )
+    to_joiners = (
+        links.join(split(links)[1].selectExpr("pool", f"{own_pool} AS joiner"), "pool")
+        .where(f"joiner <> {own_pool}")
+        .groupBy("actor_name", "joiner")
+        .agg(F.sum("weight"))
+    )
+    few_links, many_links = split(links.union(to_joiners))
+    found = pools.join(pooled_habits.join(few_links, "actor_name"), ["pool", "facet", "value"])
+    sums = found.drop("overall").unionByName(pools.join(many_links, "pool")).groupBy(*_HABIT)
+    peers = habits.join(sums.agg(F.expr("sum(weight * in_pool) AS shares")), _HABIT, "left")
+
+    others = f"shares - IF(peer_groups > {POOLED_GROUPS}, 0, own_weight * overall)"
+    share = f"(common_share + greatest({others}, 0)) / (1 + coalesce(peer_groups, 0))"
+    blended = everyone.join(linked.join(peers, "actor_name", "left"), ["facet", "value"])
+    return blended.selectExpr(*habits.columns, f"{share} AS peer_share")
+
+
+def _peer_links(actors: Lookup, group_members: DataFrame) -> DataFrame:
+    """(actor_name, pool, weight) for each group with other active members: one over their events."""
+    members = group_members.selectExpr("member_name AS actor_name", "'group ' || group_name AS pool")
+    active = actors.join(members.distinct(), "actor_name")
+    totals = active.groupBy("pool").agg(F.expr("sum(actor_events) AS group_events"))
+    links = join_lookup(active, totals, "pool").where("group_events > actor_events")
+    weight = "1 / (group_events - actor_events) AS weight"
+    return checkpointed(links.selectExpr("actor_name", "pool", weight))[0]
 
 
 def _with_entitlement(expected: DataFrame, habits: DataFrame, policy: Policy) -> DataFrame:

@@ -142,9 +142,9 @@ def _rings_by_labels(edges: DataFrame) -> DataFrame:
     for seed in count():
         labels = Lookup.of(_first_relatives(edges, seed))
         half = labels.join(edges.selectExpr("source AS node", "target"), "node")
-        whole = labels.join(half.selectExpr("node AS source", "target AS node", "kin AS own"), "node")
+        whole = labels.join(half.toDF("source", "node", "own"), "node")
         alike, figures = written(
-            whole.where("own = kin").select("source", "target", "kin.*"),
+            whole.where("own = kin").selectExpr("source", "node AS target", "kin.*"),
             unsettled="count_if(ancestor <> descendant)",
         )
         settled = alike.where("ancestor = descendant")

@@ -98,12 +98,13 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = Lookup.of(hot_keys(facts, keys))
-    if hot.count == 0:
+    """The hot keys are broadcast whatever the limit, since `hot_keys` bounds their number."""
+    hot, figures = checkpointed(hot_keys(facts, keys))
+    if figures["count"] == 0:
         return facts.join(lookup, keys, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        sliced = rows.join(hot.hinted(), F.struct(*keys) == F.col("_key"), "left")
+        sliced = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
         return sliced.selectExpr("*", f"{salt} AS _salt").drop("_key", "_slices")
 
     # The input partition is a salt that a retried task repeats and that also splits exact copies.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowfence import schemas
+from rowfence.functions.ids import KEY
 from rowfence.functions.sqltext import quote_time
 from rowfence.operators.materialize import checkpointed
 from rowfence.operators.ranking import latest_per_key
@@ -117,8 +118,8 @@ def fetch_assignments(
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     lines = identified_lines(listings, "workspace_name")
-    workspaces = latest_per_key(lines, ["workspace_id"], LINE_ORDER).drop(*LINE_ORDER)
-    spread = workspaces.repartition(limits.connections, "workspace_id")
+    workspaces = latest_per_key(lines, [KEY], LINE_ORDER).drop(*LINE_ORDER)
+    spread = workspaces.repartition(limits.connections, KEY).sortWithinPartitions(KEY)
     return _as_poll(spread.mapInArrow(ask_all, answered), "response_id", polled_at)
 
 

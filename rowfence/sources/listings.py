@@ -61,9 +61,9 @@ def schema_drift(listings: DataFrame) -> DataFrame:
 
     A payload that is not a JSON object counts under an empty key as 'unreadable'.
     """
-    fields = listings.select(
-        "polled_at", "cloud", F.inline_outer(top_level_types(F.col("payload")))
-    ).fillna({"field_name": "", "json_type": "unreadable"})
+    unreadable = F.expr("array(struct('' AS field_name, 'unreadable' AS json_type))")
+    found = F.coalesce(top_level_types(F.col("payload")), unreadable)
+    fields = listings.select("polled_at", "cloud", F.inline(found))
     counts = fields.groupBy(*fields.columns).agg(F.expr("count(1) AS line_count"))
     name = F.col("field_name")
     declared = F.when(F.col("cloud") == "azure", name.isin(schemas.AZURE_REGISTRY.names))
