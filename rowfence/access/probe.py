@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
-from rowfence.operators.joins import Lookup
+from rowfence.operators.joins import Lookup, lookups
 from rowfence.session import run_together
 
 ACTIVITY = ("workspace_id", "actor_name")
@@ -23,9 +23,10 @@ class Directory:
 
     def __init__(self, group_members: DataFrame):
         rows = group_members.selectExpr("member_name AS actor_name", "group_name AS identity_name")
-        counts = rows.groupBy("actor_name").count()
-        self.memberships = rows.where("actor_name <> identity_name").distinct()
-        self.joiners = Lookup.of(counts.where(f"count > {MANY_GROUPS}").select("actor_name"))
+        self.memberships, self.joiners = lookups(
+            rows.where("actor_name <> identity_name").distinct(),
+            rows.groupBy("actor_name").count().where(f"count > {MANY_GROUPS}").drop("count"),
+        )
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,12 @@ class GrantProbe:
         """Each of the distinct `pairs` once per grant that covers it, with that grant's columns."""
         memberships, joiners = self.directory.memberships, self.directory.joiners
         own = pairs.withColumn("identity_name", F.col("actor_name"))
-        via_few = pairs.join(joiners.join(memberships, "actor_name", "anti"), "actor_name")
+        via_few = memberships.join(joiners.join(pairs, "actor_name", "anti"), "actor_name")
         found = self.grants.join(own.unionByName(via_few), _GRANT)
         if joiners.count == 0:
             return found
         offered = self.grants.join(joiners.join(pairs, "actor_name", "semi"), "workspace_id")
-        return found.unionByName(offered.join(memberships, ["actor_name", "identity_name"], "semi"))
+        return found.unionByName(memberships.join(offered, ["actor_name", "identity_name"], "semi"))
 
     def uncovered(self, pairs: DataFrame) -> DataFrame:
         """Those of the distinct `pairs` that no grant covers."""

@@ -10,7 +10,7 @@ Peng and Tangwongsan, "Linear-work greedy parallel approximate set cover and var
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from rowfence.functions.ids import KEY
 from rowfence.operators.joins import Lookup, join_lookup, lookups
 from rowfence.operators.materialize import checkpointed, written
 from rowfence.operators.ranking import running_totals
+from rowfence.session import run_together
 
 _CELL = ["reader_name", KEY]
+_TOTAL_CREDIT = "coalesce(sum(pairs_explained), 0)"
 
 
 def mine_roles(policy: Policy, coverage: float = 0.95) -> DataFrame:
@@ -33,96 +35,94 @@ def mine_roles(policy: Policy, coverage: float = 0.95) -> DataFrame:
     `coverage` is the share of all pairs credited to the roles up to this one.
     """
     reach = Reach.of(policy)
-    bundles = _candidate_bundles(reach)
-    holders, _ = checkpointed(_eligible_readers(bundles, reach.personal))
-    open_cells = holders.join(bundles.select("role", KEY), "role").join(
-        reach.only_personal(), _CELL, "semi"
+    seen, figures = checkpointed(
+        reach.personal.selectExpr(*_CELL, "also_shared IS NULL AS is_open"), open="count_if(is_open)"
     )
-
-    # What the broad groups give a cohort is one role as it stands.
-    cohort_role = "'cohort ' || to_json(cohort) AS role"
-    members = (
-        bundles.select("role", KEY)
-        .union(reach.shared.selectExpr(cohort_role, KEY))
-        .unionByName(
-            holders.union(reach.cohorts.selectExpr(cohort_role, "reader_name")),
-            allowMissingColumns=True,
-        )
+    bundles = _candidate_bundles(reach.grants, seen)
+    offers = _offers(bundles, seen)
+    cohort_members, cohort_credits = _cohort_roles(reach)
+
+    pairs = figures["open"] + cohort_credits.figures["pairs"]
+    target = coverage * pairs
+    chosen = _greedy_cover(offers.where("is_open"), target - cohort_credits.figures["pairs"])
+    ranked = running_totals(
+        reduce(DataFrame.union, chosen, cohort_credits.rows),
+        [F.desc("pairs_explained"), "role"],
+        role_id="1",
+        so_far="pairs_explained",
     )
-    cohort_credits = (
-        reach.shared.groupBy("cohort")
-        .agg(F.expr("count(1) AS workspaces"))
-        .join(reach.cohorts.groupBy("cohort").count(), "cohort")
-        .selectExpr(cohort_role, "workspaces * count AS pairs_explained")
+    members = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (cohort_members, bundles.rows.select("role", KEY), offers.select("role", "reader_name")),
     )
-    credits = reduce(DataFrame.union, _greedy_cover(open_cells), cohort_credits)
-    return join_lookup(members, _largest_roles(credits, coverage), "role").selectExpr(
+    needed = ranked.where(f"so_far - pairs_explained < {target}")
+    return join_lookup(members.distinct(), needed, "role").selectExpr(
         "role_id",
         f"IF({KEY} IS NULL, 'reader', 'workspace') AS member_kind",
         KEY,
         "reader_name",
         "pairs_explained",
-        "coverage",
+        f"try_divide(so_far, {pairs}) AS coverage",
+    )
+
+
+def _cohort_roles(reach: Reach) -> tuple[DataFrame, Lookup]:
+    """Members and credits of the roles that need no search: what broad groups give each cohort."""
+    role = "'cohort ' || to_json(cohort) AS role"
+    members = reach.shared.selectExpr(role, KEY).unionByName(
+        reach.cohorts.selectExpr(role, "reader_name"), allowMissingColumns=True
     )
+    area = F.expr(f"count({KEY}) * count(reader_name) AS pairs_explained")
+    return members, Lookup.of(members.groupBy("role").agg(area), pairs=_TOTAL_CREDIT)
 
 
-def _candidate_bundles(reach: Reach) -> DataFrame:
+def _candidate_bundles(grants: DataFrame, seen: DataFrame) -> Lookup:
     """(role, workspace_id, audience): each distinct set of workspaces granted to one identity."""
-    sets = reach.grants.groupBy("identity_name").agg(set_fingerprint(KEY).alias("bundle"))
+    sets = grants.groupBy("identity_name").agg(set_fingerprint(KEY).alias("bundle"))
     models, audiences = lookups(
         sets.groupBy("bundle").agg(F.expr("min(identity_name) AS identity_name")).drop("bundle"),
-        rows_per_workspace(reach.personal, "audience"),
+        rows_per_workspace(seen, "audience"),
     )
-    bundles = audiences.join(models.join(reach.grants, "identity_name", "semi"), KEY, "left")
+    bundles = audiences.join(models.join(grants, "identity_name", "semi"), KEY, "left")
     role = "'bundle ' || identity_name AS role"
-    return checkpointed(bundles.selectExpr(role, KEY, "coalesce(audience, 0) AS audience"))[0]
+    return Lookup.of(bundles.selectExpr(role, KEY, "coalesce(audience, 0) AS audience"))
 
 
-def _eligible_readers(bundles: DataFrame, seen: DataFrame) -> DataFrame:
-    """(role, reader_name) for the readers who see all of a bundle.
+def _offers(bundles: Lookup, seen: DataFrame) -> DataFrame:
+    """Each cell of `seen` once per `role` that it is in and whose whole bundle its reader sees.
 
-    Only the readers of its least seen workspace can, so only they are tested.
+    Only the readers of a bundle's least seen workspace can see it all, so only they are tested.
     """
-    anchors = bundles.groupBy("role").agg(
-        F.expr(f"min_by({KEY}, audience) AS {KEY}"), F.expr("count(1) AS size")
-    )
-    return (
-        anchors.join(seen.select(*_CELL), KEY)
-        .drop(KEY)
-        .join(bundles.select("role", KEY), "role")
-        .join(seen, _CELL, "semi")
-        .groupBy("role", "reader_name", "size")
-        .count()
-        .where("count = size")
-        .select("role", "reader_name")
-    )
+    anchors = bundles.rows.groupBy("role").agg(F.expr(f"min_by({KEY}, audience) AS {KEY}"))
+    tested = bundles.join(join_lookup(seen, anchors, KEY).select("role", "reader_name"), "role")
+    cells, _ = checkpointed(tested.drop("audience").join(seen, _CELL, "left"))
+    lacking = cells.where("is_open IS NULL").select("role", "reader_name").distinct()
+    return join_lookup(cells, lacking, ["role", "reader_name"], "anti")
 
 
-def _greedy_cover(open_cells: DataFrame) -> list[DataFrame]:
-    """(role, pairs_explained) for the roles chosen in each pass, until every cell is explained.
+def _greedy_cover(cells: DataFrame, target: float) -> list[DataFrame]:
+    """(role, pairs_explained) for the roles chosen in each pass, until they explain `target` cells.
 
     Each open cell votes for the role that would explain the most open cells. A role is chosen if
     it wins at least half of its own, which the largest always does.
     """
     chosen = []
-    cells, figures = written(open_cells)
-    while figures["count"]:
+    while target > 0:
         gains = Lookup.of(cells.groupBy("role").agg(F.expr("count(1) AS gain")))
-        winners = Lookup.of(_votes(cells, gains).where("2 * votes >= gain").drop("votes"))
-        chosen.append(_votes(cells, winners).select("role", "votes"))
-        cells, figures = written(cells.join(winners.join(cells, "role", "semi"), _CELL, "anti"))
+        elected = _votes(cells, gains).where("2 * pairs_explained >= gain")
+        winners = Lookup.of(elected.select("role", "gain"))
+        credits, (cells, _) = run_together(
+            cells.sparkSession,
+            partial(Lookup.of, _votes(cells, winners).drop("gain"), pairs=_TOTAL_CREDIT),
+            partial(written, cells.join(winners.join(cells, "role", "semi"), _CELL, "anti")),
+        )
+        chosen.append(credits.rows)
+        target -= credits.figures["pairs"]
     return chosen
 
 
 def _votes(cells: DataFrame, gains: Lookup) -> DataFrame:
-    """(role, gain, votes), when each cell picks the role of greatest gain among `gains`."""
-    picks = gains.join(cells, "role").groupBy(*_CELL).agg(F.expr("max(struct(gain, role)) AS pick"))
-    return picks.groupBy("pick.role", "pick.gain").agg(F.expr("count(1) AS votes"))
-
-
-def _largest_roles(credits: DataFrame, coverage: float) -> DataFrame:
-    credits, figures = checkpointed(credits, pairs="coalesce(sum(pairs_explained), 1)")
-    largest_first = [F.desc("pairs_explained"), F.col("role")]
-    summed = running_totals(credits, largest_first, role_id="1", so_far="pairs_explained")
-    needed = summed.where(f"so_far - pairs_explained < {coverage * figures['pairs']}")
-    return needed.withColumn("coverage", F.col("so_far") / figures["pairs"]).drop("so_far")
+    """(role, gain, pairs_explained), when each cell picks the role of greatest gain in `gains`."""
+    best = F.expr("max(struct(gain, role)) AS pick")
+    picks = gains.join(cells, "role").groupBy(*_CELL).agg(best)
+    return picks.groupBy("pick.role", "pick.gain").agg(F.expr("count(1) AS pairs_explained"))

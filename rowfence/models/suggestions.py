@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from rowfence.functions.ids import KEY
 from rowfence.operators.joins import Lookup, join_lookup
 from rowfence.operators.materialize import checkpointed
+from rowfence.operators.ranges import explode_range
 from rowfence.operators.ranking import running_totals, top_per_key
 from rowfence.sources.assignments import PAIR
 
 _EVERYBODY = "struct(BIGINT(NULL) AS community)"
-# A workspace with very many identities reads its ranks in blocks of this size, spread over tasks.
-_RANKS_PER_ROW = 4096
 
 
 def suggest_grants(account_mapping: DataFrame, places: int = 5) -> DataFrame:
@@ -30,12 +29,13 @@ def suggest_grants(account_mapping: DataFrame, places: int = 5) -> DataFrame:
             F.expr("count(1) AS holders"), F.expr(f"min_by({KEY}, xxhash64({KEY})) AS nominee")
         )
     )
-    workspaces = Lookup.of(_communities(identities.join(pairs, "identity_name")))
+    communities = _communities(identities.join(pairs, "identity_name"))
+    workspaces = Lookup.of(communities, most="coalesce(max(held), 0)")
     best_first = [F.desc("score"), F.col("identity_name")]
     lists = _scored_lists(pairs, workspaces, identities)
     ranked = Lookup.of(running_totals(lists, ["list", *best_first], rank="1"))
 
-    offered = ranked.join(_ranks_to_read(workspaces.rows, ranked.rows, places), "rank")
+    offered = ranked.join(_ranks_to_read(workspaces, ranked.rows, places), "rank")
     lacking = offered.groupBy(*PAIR).agg(F.expr("max(score) AS score")).join(pairs, list(PAIR), "anti")
     return top_per_key(lacking, [KEY], best_first, places).select(KEY, "place", "identity_name", "score")
 
@@ -74,14 +74,10 @@ def _scored_lists(pairs: DataFrame, workspaces: Lookup, identities: Lookup) -> D
     return local.union(identities.rows.selectExpr(_EVERYBODY, "identity_name", overall))
 
 
-def _ranks_to_read(workspaces: DataFrame, ranked: DataFrame, places: int) -> DataFrame:
+def _ranks_to_read(workspaces: Lookup, ranked: DataFrame, places: int) -> DataFrame:
     """(workspace_id, rank): enough of both its lists to find `places` that the workspace lacks."""
     extents = ranked.groupBy("list").agg(F.expr("min(rank) AS head"), F.expr("max(rank) AS tail"))
-    asked = workspaces.selectExpr(KEY, "held", f"explode(array(struct(community), {_EVERYBODY})) AS list")
-    return (
-        join_lookup(asked, extents, "list")
-        .selectExpr(KEY, "head", f"least(tail, head + held + {places} - 1) AS tail")
-        .selectExpr(KEY, "tail", f"explode(sequence(head, tail, {_RANKS_PER_ROW})) AS head")
-        .repartition(KEY, "head")
-        .selectExpr(KEY, f"explode(sequence(head, least(tail, head + {_RANKS_PER_ROW - 1}))) AS rank")
-    )
+    both_lists = f"explode(array(struct(community), {_EVERYBODY})) AS list"
+    asked = join_lookup(workspaces.rows.selectExpr(KEY, "held", both_lists), extents, "list")
+    last, longest = f"least(tail, head + held + {places} - 1)", workspaces.figures["most"] + places
+    return explode_range(asked, "head", last, "rank", longest).select(KEY, "rank")

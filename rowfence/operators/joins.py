@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,12 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from rowfence.functions.sqltext import quote_name
 from rowfence.operators.materialize import checkpointed
-from rowfence.session import broadcast_limit, run_together
+from rowfence.session import broadcast_limit, run_together, shuffle_partitions, splits_skewed_joins
 
 _ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 16
+_FIELD_BYTES = 12
 _JOIN_KINDS = ("inner", "left", "semi", "anti")
+_join_numbers = count()
 
 
 def total_bytes_sql(schema: StructType) -> str:
@@ -63,14 +65,15 @@ class Lookup:
         """`facts.join(rows, on, how)` for an inner, left, semi or anti join.
 
         The facts are not shuffled if the lookup fits a broadcast. Otherwise their hot keys are
-        spread over as many tasks as their share of the rows calls for.
+        spread over many tasks: by adaptive execution if the session lets it, else with a salt.
         """
         if how not in _JOIN_KINDS:
             raise ValueError(f"A lookup join must be one of {_JOIN_KINDS}, not {how!r}.")
         keys = [on] if isinstance(on, str) else list(on)
         if self.fits_broadcast:
             return facts.join(self.hinted(), keys, how)
-        return _salted_join(facts, self.rows, keys, how)
+        join = _splittable_join if splits_skewed_joins(facts.sparkSession) else _salted_join
+        return join(facts, self.rows, keys, how)
 
 
 def lookups(*tables: DataFrame) -> list[Lookup]:
@@ -90,15 +93,29 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are therefore fewer such keys than shuffle partitions. Null counts as a key.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(*keys).agg(F.expr("count(1) AS _rows"))
+    partitions = shuffle_partitions(facts.sparkSession)
     even_share = counts.selectExpr(f"greatest(sum(_rows) / {partitions}, 1)").scalar()
-    slices = F.ceil(F.col("_rows") / even_share).cast("int")
-    return counts.select(F.struct(*keys).alias("_key"), slices.alias("_slices")).where("_slices > 1")
+    slices = F.ceil(F.col("_rows") / even_share).cast("int").alias("_slices")
+    return counts.select(F.struct(*keys).alias("_key"), slices).where("_slices > 1")
+
+
+def _splittable_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join with shuffles of its own, made so by one more key that no other operator has.
+
+    Adaptive execution leaves a skewed partition whole if an aggregate or another join before or
+    after it relies on the same partitioning.
+    """
+    tag = F.hash(F.lit(next(_join_numbers)), *(F.isnull(key) for key in keys))
+    facts, lookup = facts.withColumn("_tag", tag), lookup.withColumn("_tag", tag)
+    return facts.join(lookup, [*keys, "_tag"], how).drop("_tag")
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """The hot keys are broadcast whatever the limit, since `hot_keys` bounds their number."""
+    """Count the facts once to find their hot keys, and salt only those.
+
+    The hot keys are broadcast whatever the limit, since `hot_keys` bounds their number.
+    """
     hot, figures = checkpointed(hot_keys(facts, keys))
     if figures["count"] == 0:
         return facts.join(lookup, keys, how)

@@ -22,6 +22,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*columns)
 
 
+def latest_or_unkeyed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest_per_key`, but keeping every row whose key holds a null; `order` must be unique."""
+    is_unkeyed = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    apart = rows.withColumn("_apart", F.when(is_unkeyed, F.struct(*order)))
+    return latest_per_key(apart, [*keys, "_apart"], order).drop("_apart")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -7,34 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowfence.functions.sqltext import quote_name
 from rowfence.operators.joins import Lookup
+from rowfence.operators.materialize import checkpointed
+from rowfence.operators.ranges import explode_range
 
-AMBIGUOUS_UPDATE = "Several source rows match the stored key "
+
+class AmbiguousUpsert(ValueError):
+    """Several source rows would update the same stored row."""
 
 
 def upsert(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` after merging `source` into it by `keys`; nothing is deleted.
 
     A source row replaces every stored row with its key, keeping their number. Source rows that
-    match nothing are all inserted, and a key that holds a null matches nothing. If two source
-    rows match the same stored row there is no right answer, and computing the result fails.
+    match nothing are all inserted, and a key that holds a null matches nothing. Only keys and
+    counts are compared, so while those fit a broadcast no full row is shuffled.
     """
-    columns = stored.columns
-    key_list = ", ".join(map(quote_name, keys))
-    whole_row = f"struct({', '.join(map(quote_name, columns))})"
-    has_key = " AND ".join(f"{quote_name(key)} IS NOT NULL" for key in keys)
-
-    offered = source.where(has_key).groupBy(*keys).agg(
-        F.expr(f"first({whole_row}) AS _new"), F.expr("count(1) AS _offers")
+    source, _ = checkpointed(source)
+    sides = stored.select(*keys, F.lit(True).alias("_is_stored"))
+    counts = sides.union(source.select(*keys, F.lit(False))).dropna().groupBy(*keys).agg(
+        F.expr("count_if(_is_stored) AS _stored"), F.expr("count_if(NOT _is_stored) AS _offered")
     )
-    updates = Lookup.of(offered.join(stored.select(*keys).distinct(), list(keys), "semi"))
-
-    merged_row = f"""
-        CASE WHEN _offers IS NULL THEN {whole_row}
-             WHEN _offers = 1 THEN _new
-             ELSE raise_error('{AMBIGUOUS_UPDATE}' || to_json(struct({key_list})))
-        END AS _row
-    """
-    kept_or_updated = updates.join(stored, keys, "left").selectExpr(merged_row).select("_row.*")
-    return kept_or_updated.unionByName(updates.join(source, keys, "anti"))
+    matched = Lookup.of(
+        counts.where("_stored > 0 AND _offered > 0"),
+        ambiguous="count_if(_offered > 1)",
+        most_copies="coalesce(max(_stored), 1)",
+    )
+    if matched.figures["ambiguous"]:
+        example = matched.rows.where("_offered > 1").select(*keys).first().asDict()
+        raise AmbiguousUpsert(f"Several source rows match the stored key {example}.")
+
+    counted = matched.join(source, keys, "left")
+    new = explode_range(counted, "1", "coalesce(_stored, 1)", "_copy", matched.figures["most_copies"])
+    kept = matched.join(stored, keys, "anti")
+    return kept.select(*stored.columns).union(new.select(*stored.columns))

@@ -15,11 +15,16 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.rowfence.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# With more shuffle partitions than this Spark averages their sizes, unless given the factor below.
+_EXACTLY_SIZED_PARTITIONS = 2000
+_SKEWED_BLOCK_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SKEWED_BLOCK_FACTOR: "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A cached table location would keep serving grants that another session has replaced.
     "spark.sql.filesourceTableRelationCacheSize": "0",
@@ -43,6 +48,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution will notice the oversized partitions of a join and split them."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    knows_sizes = (
+        shuffle_partitions(spark) <= _EXACTLY_SIZED_PARTITIONS
+        or float(spark.conf.get(_SKEWED_BLOCK_FACTOR, "-1")) > 0
+    )
+    return knows_sizes and all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, made ready for `DataFrame.checkpoint`.
 

@@ -119,7 +119,7 @@ def fetch_assignments(
 
     lines = identified_lines(listings, "workspace_name")
     workspaces = latest_per_key(lines, [KEY], LINE_ORDER).drop(*LINE_ORDER)
-    spread = workspaces.repartition(limits.connections, KEY).sortWithinPartitions(KEY)
+    spread = workspaces.repartition(limits.connections).sortWithinPartitions(KEY)
     return _as_poll(spread.mapInArrow(ask_all, answered), "response_id", polled_at)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowfence import schemas
 from rowfence.functions.sqltext import quote_text, quote_time
 from rowfence.operators.joins import join_lookup
-from rowfence.operators.ranking import latest_per_key
+from rowfence.operators.ranking import latest_or_unkeyed
 
 # What the service answers for a workspace that has no account-level assignments.
 TOLERATED_ERROR = "Permission assignment APIs are not available for this workspace."
@@ -70,9 +70,7 @@ def latest_assignments(responses: DataFrame) -> DataFrame:
     """The newest entry of each workspace and identity in any poll, and every nameless entry."""
     order = ("polled_at", "response_id", "entry_number")
     rows = entries(responses).select(*schemas.ACCOUNT_MAPPING.names, *order)
-    complete = "workspace_id IS NOT NULL AND identity_name IS NOT NULL"
-    newest = latest_per_key(rows.where(complete), PAIR, order)
-    return newest.union(rows.where(f"NOT ({complete})")).drop(*order)
+    return latest_or_unkeyed(rows, PAIR, order).drop(*order)
 
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:

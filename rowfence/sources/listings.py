@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from rowfence import schemas
 from rowfence.functions.strict_json import parse_object, top_level_types
-from rowfence.operators.ranking import latest_per_key
+from rowfence.operators.ranking import latest_or_unkeyed
 
 LINE_ORDER = ("polled_at", "line_id")
 
@@ -52,8 +52,7 @@ def identified_lines(listings: DataFrame, *columns: str) -> DataFrame:
 def current_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """From parsed lines, the newest valid record of each workspace and every one without an id."""
     valid = lines.where("problem IS NULL").select(*schema.names, *LINE_ORDER)
-    newest = latest_per_key(valid.where("workspace_id IS NOT NULL"), ["workspace_id"], LINE_ORDER)
-    return newest.union(valid.where("workspace_id IS NULL")).select(*schema.names)
+    return latest_or_unkeyed(valid, ["workspace_id"], LINE_ORDER).drop(*LINE_ORDER)
 
 
 def schema_drift(listings: DataFrame) -> DataFrame:

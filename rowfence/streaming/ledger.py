@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rowfence.config import TableName
 from rowfence.functions.times import day_of, month_of
-from rowfence.operators.materialize import checkpointed
+from rowfence.operators.materialize import checkpointed, observed
 from rowfence.operators.ranking import latest_per_key
 from rowfence.schemas import BIGINT, DATE, extended
 from rowfence.tables import create_table
@@ -72,11 +72,15 @@ class Ledger:
         rows = self._spark.table(self._name.sql)
         return (rows if days is None else rows.where(days.condition())).select(*self._columns)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> Days:
+        """Add `rows` and return the days on which they fall."""
         filed = rows.select(
             *self._columns, day_of(self._time).alias("_day"), month_of(self._time).alias("_month")
         )
-        filed.sortWithinPartitions("_month", "_day").write.insertInto(self._name.sql)
+        in_order = filed.sortWithinPartitions("_month", "_day")
+        in_order, observation = observed(in_order, days="collect_set(_day)")
+        in_order.write.insertInto(self._name.sql)
+        return Days(observation.get["days"])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
         """Append those of the distinct `rows`, all within `days`, whose key is not stored yet."""

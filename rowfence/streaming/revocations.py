@@ -5,20 +5,20 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowfence.access.probe import ACTIVITY, Directory, GrantProbe
 from rowfence.config import TableName
 from rowfence.functions.ids import KEY, bigint_sql
 from rowfence.functions.times import interval_sql, slot_of
 from rowfence.jobs.custom_mapping import IS_REMOVE
-from rowfence.operators.joins import Lookup, join_lookup
-from rowfence.operators.materialize import checkpointed
+from rowfence.operators.joins import Lookup, join_lookup, lookups
 from rowfence.schemas import BIGINT, MAPPING_EDITS, TEXT, TIME, record
 from rowfence.session import run_together
 from rowfence.sources.assignments import PAIR
 from rowfence.streaming.audit import ACTOR_EVENTS
 from rowfence.streaming.job import StreamJob
-from rowfence.streaming.ledger import Days, Ledger
+from rowfence.streaming.ledger import Ledger
 
 REVOCATIONS = record(edit_id=BIGINT, workspace_id=BIGINT, identity_name=TEXT, edited_at=TIME)
 MATCHES = record(
@@ -35,8 +35,9 @@ MATCHES = record(
 class RevocationWatch(StreamJob):
     """Finds events of a revoked identity, or of its members, in the `watch_days` after the edit.
 
-    Both streams are kept in ledgers. A batch matches its events with all revocations and its
-    revocations with all events, each within the days that can matter, so either may come first.
+    Both streams are kept in ledgers as they come, repeats and all. A batch matches its own events,
+    and the stored ones in workspaces that it revokes, with the revocations of the days that can
+    matter. So either side may come first. Only matches that are not stored yet are appended.
     """
 
     inputs = (MAPPING_EDITS, ACTOR_EVENTS)
@@ -57,28 +58,19 @@ class RevocationWatch(StreamJob):
         return revocations.dropna().unionByName(events.dropna(), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, figures = checkpointed(
-            batch.distinct(),
-            edit_days="collect_set(CAST(edited_at AS DATE))",
-            event_days="collect_set(CAST(event_time AS DATE))",
-        )
-        edit_days, event_days = Days(figures["edit_days"]), Days(figures["event_days"])
-        revocations = arrived.where("edit_id IS NOT NULL").select(*REVOCATIONS.names)
-        events = arrived.where("event_id IS NOT NULL").select(*ACTOR_EVENTS.names)
-        run_together(
+        events = batch.where("event_id IS NOT NULL").select(*ACTOR_EVENTS.names)
+        revoked = batch.where("edit_id IS NOT NULL").select(*REVOCATIONS.names)
+        edit_days, event_days, newly_watched = run_together(
             self.spark,
-            lambda: self._revocations.append_new(revocations, ["edit_id"], edit_days),
-            lambda: self._events.append_new(events, ["event_id"], event_days),
+            lambda: self._revocations.append(revoked),
+            lambda: self._events.append(events),
+            lambda: Lookup.of(revoked.select(KEY).distinct()),
         )
-
         watched_days = edit_days.widened(after=self._watch.days)
-        in_force = self._revocations.read(event_days.widened(before=self._watch.days))
-        of_events, of_revocations = run_together(
-            self.spark,
-            lambda: self._match(in_force, events),
-            lambda: self._match(revocations, self._events.read(watched_days)),
+        matches = self._match(
+            self._revocations.read(edit_days | event_days.widened(before=self._watch.days)),
+            events.unionByName(newly_watched.join(self._events.read(watched_days), KEY, "semi")),
         )
-        matches = of_events.union(of_revocations).distinct()
         self._matches.append_new(matches, ["edit_id", "event_id"], event_days | watched_days)
 
     def result(self) -> DataFrame:
@@ -89,13 +81,18 @@ class RevocationWatch(StreamJob):
 
         A revoked group is narrowed to those of its members who have events in the workspace.
         """
-        probe = GrantProbe(Lookup.of(revocations.select(*PAIR).distinct()), self._directory)
-        suspects = probe.covering(events.select(*ACTIVITY).distinct())
-        watches = (
-            suspects.join(revocations, list(PAIR))
-            .withColumn("first_slot", slot_of("edited_at", self._watch))
-            .selectExpr(*REVOCATIONS.names, "actor_name", "explode(array(first_slot, first_slot + 1)) AS slot")
+        grants, workspaces = lookups(
+            revocations.select(*PAIR).distinct(), revocations.select(KEY).distinct()
+        )
+        events = workspaces.join(events, KEY, "semi")
+        suspects = GrantProbe(grants, self._directory).covering(events.select(*ACTIVITY).distinct())
+        slot = slot_of("edited_at", self._watch)
+        watches = suspects.join(revocations.distinct(), list(PAIR))
+        near = join_lookup(
+            events.withColumn("slot", slot_of("event_time", self._watch)),
+            watches.withColumn("slot", F.explode(F.array(slot, slot + 1))),
+            [*ACTIVITY, "slot"],
         )
-        slotted = events.withColumn("slot", slot_of("event_time", self._watch))
-        in_time = f"event_time > edited_at AND event_time <= edited_at + {interval_sql(self._watch)}"
-        return join_lookup(slotted, watches, [*ACTIVITY, "slot"]).where(in_time).select(*MATCHES.names)
+        watch_end = f"edited_at + {interval_sql(self._watch)}"
+        in_time = near.where(f"event_time > edited_at AND event_time <= {watch_end}")
+        return in_time.select(*MATCHES.names).distinct()

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowfence.operators.joins import Lookup, hot_keys, join_lookup
+from rowfence.operators.ranges import BLOCK
 from rowfence.operators.ranking import latest_per_key, running_totals, top_per_key
 from rowfence.operators.timelines import trailing_counts
-from rowfence.operators.upsert import AMBIGUOUS_UPDATE, upsert
+from rowfence.operators.upsert import AmbiguousUpsert, upsert
 from rowfence.session import BROADCAST_BYTES
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -21,9 +22,10 @@ def skewed(spark):
     return spark.range(9000, numPartitions=8).selectExpr(key)
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
+@pytest.mark.parametrize(("limit", "adaptive"), [(10**6, True), (0, True), (0, False)])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_join_equals_a_plain_join(frame, configure, skewed, how, limit):
+def test_a_lookup_join_equals_a_plain_join(frame, configure, skewed, how, limit, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     configure(BROADCAST_BYTES, limit)
     lookup = frame("key long, name string", [(0, "a"), (0, "b"), (4, None), (None, "c"), (-1, "d")])
     expected = skewed.join(lookup, "key", how)
@@ -46,6 +48,17 @@ def test_without_a_broadcast_hot_keys_are_spread_over_tasks(spark, configure, sk
     assert max(placed.values()) < 2500
 
 
+def test_adaptive_execution_can_split_a_lookup_join_between_aggregates(spark, configure, skewed):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    facts, lookup = skewed.withColumn("load", F.rand(0)), skewed.groupBy("key").count()
+    summed = join_lookup(facts, lookup, "key").groupBy("key").agg(F.sum("load"), F.max("count"))
+    summed.collect()
+    assert "skew=true" in plan_of(summed)
+
+
 def test_the_latest_row_wins_even_with_null_values(frame):
     rows = [(1, 5, "old"), (1, 6, None), (2, None, "only"), (3, None, "x"), (3, -9, "dated")]
     latest = latest_per_key(frame("key int, at int, name string", rows), ["key"], ["at"])
@@ -76,9 +89,15 @@ def test_upsert_updates_every_match_and_inserts_the_rest(frame):
 
 def test_upsert_refuses_two_updates_of_one_row(frame):
     columns = "key int, value string"
-    merged = upsert(frame(columns, [(1, "old")]), frame(columns, [(1, "a"), (1, "b")]), ["key"])
-    with pytest.raises(Exception, match=AMBIGUOUS_UPDATE):
-        merged.collect()
+    with pytest.raises(AmbiguousUpsert, match="'key': 1"):
+        upsert(frame(columns, [(1, "old")]), frame(columns, [(1, "a"), (1, "b")]), ["key"])
+
+
+def test_upsert_spreads_the_copies_of_a_hot_key(spark, frame):
+    stored = spark.range(3 * BLOCK + 1).selectExpr("1 AS key", "'old' AS value")
+    merged = upsert(stored, frame("key int, value string", [(1, "new"), (2, "new")]), ["key"])
+    assert Counter(rows_of(merged)) == {(1, "new"): 3 * BLOCK + 1, (2, "new"): 1}
+    assert max(Counter(rows_of(merged.select(F.spark_partition_id()))).values()) <= BLOCK + 1
 
 
 def test_trailing_counts_match_a_count_by_hand(frame):
