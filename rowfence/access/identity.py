@@ -51,4 +51,6 @@ def read_view(
 
 def _define(spark: SparkSession, names: MappingNames, body: str) -> None:
     create_schema(spark, names.catalog, names.schema)
-    spark.sql(f"CREATE OR REPLACE FUNCTION {current_reader_sql(names)} RETURNS STRING RETURN {body}")
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {current_reader_sql(names)} RETURNS STRING RETURN {body}"
+    )

@@ -15,6 +15,9 @@ from rowfence.functions.sqltext import quote_name
 from rowfence.operators.joins import Lookup, join_lookup
 from rowfence.schemas import BIGINT
 
+# The standard names of the tables that make up a `Policy`, in the order of its fields.
+GRANT_TABLES = ("identity_mapping", "custom_mapping", "group_members")
+
 
 def entitlements(account_mapping: DataFrame, custom_mapping: DataFrame) -> DataFrame:
     """Every row of both mappings, with its `origin` and its id as text and as a number."""
@@ -67,7 +70,7 @@ class Policy:
         return grant_rows(self.account_mapping, self.custom_mapping, key_type)
 
     def grants(self, key_type: DataType = BIGINT) -> DataFrame:
-        """`grant_rows` without repeats; `by_account` is true if the account mapping has the pair."""
+        """`grant_rows` without repeats; `by_account` tells if the account mapping has the pair."""
         pairs = self.grant_rows(key_type).groupBy(KEY, "identity_name")
         return pairs.agg(F.expr("bool_or(by_account) AS by_account"))
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfence.access.names import newest_registrations
-from rowfence.access.policy import entitlements, identities_of, rows_per_workspace
+from rowfence.access.policy import GRANT_TABLES, entitlements, identities_of, rows_per_workspace
 from rowfence.access.variants import granted_at_the_time, workspace_admins
 from rowfence.functions.ids import KEY
 from rowfence.jobs.custom_mapping import apply_edits
-from rowfence.jobs.sandbox import GRANT_TABLES, MAPPING_TABLES, Sandbox
+from rowfence.jobs.sandbox import MAPPING_TABLES, Sandbox
 from rowfence.operators.joins import join_lookup
 from rowfence.sources.dataset import (
     ADMIN_READER,
@@ -84,7 +84,9 @@ def one_view_many_readers(
     return reduce(DataFrame.union, map(summary, readers))
 
 
-def view_follows_mapping_edits(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+def view_follows_mapping_edits(
+    spark: SparkSession, data_dir: str, reader: str = READER
+) -> DataFrame:
     """Count the reader's events per workspace before and after edits, without publishing again."""
     box = Sandbox(spark, data_dir).mount("audit_log", "identity_mapping", "group_members")
     custom_mapping = box.copy("custom_mapping")
@@ -110,7 +112,10 @@ def admin_bypass_view(
         granted = policy.visible(reader).withColumn("granted", F.lit(True))
         seen = rows_per_workspace(box.view("audit_log", reader), "event_rows")
         return seen.join(granted, KEY, "left").select(
-            F.lit(reader).alias("reader_name"), KEY, "event_rows", F.isnull("granted").alias("by_bypass")
+            F.lit(reader).alias("reader_name"),
+            KEY,
+            "event_rows",
+            F.expr("granted IS NULL AS by_bypass"),
         )
 
     return reduce(DataFrame.union, map(workspaces, readers))

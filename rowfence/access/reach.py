@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
-from rowfence.operators.joins import Lookup
-from rowfence.operators.materialize import checkpointed
-from rowfence.session import run_together
+from rowfence.operators.joins import Lookup, join_many_to_many, join_skewed
+from rowfence.operators.materialize import checkpoints
 
 # A group is broad if members times workspaces is more than this multiple of their sum.
 BROAD_FACTOR = 32
@@ -28,11 +28,16 @@ def set_fingerprint(member: str) -> Column:
     )
 
 
-def routes(policy: Policy, grants: DataFrame, memberships: DataFrame) -> DataFrame:
+def routes(
+    policy: Policy,
+    grants: DataFrame,
+    memberships: DataFrame,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = join_many_to_many,
+) -> DataFrame:
     """Each of `grants` once per reader it reaches; `group_name` is null for a reader's own."""
     own = policy.groups.join(grants, "identity_name", "anti")
-    via_group = memberships.join(grants.withColumnRenamed("identity_name", "group_name"), "group_name")
-    return via_group.unionByName(
+    of_groups = grants.withColumnRenamed("identity_name", "group_name")
+    return join(memberships, of_groups, "group_name").unionByName(
         own.withColumnRenamed("identity_name", "reader_name"), allowMissingColumns=True
     )
 
@@ -56,12 +61,12 @@ class Reach:
 
     memberships: reader_name, group_name
     cohorts: reader_name, cohort; only for members of broad groups
-    shared: cohort, workspace_id, routes, by_account, group_name
-    personal: reader_name, workspace_id, routes, by_account, group_name, also_shared
+    shared: cohort, workspace_id, by_account, group_name
+    personal: reader_name, workspace_id, by_account, group_name, also_shared
 
-    `routes` counts the grants behind a row, `by_account` tells if the account mapping has one of
-    them, and `group_name` is the group of a sole route. `also_shared` holds the same three from
-    the cohort's row, if the reader's cohort sees that workspace too.
+    `by_account` tells if the account mapping has one of the grants behind a row. `group_name` is
+    set if there is just one, to that group. `also_shared` holds the same two from the cohort's
+    row, if the reader's cohort sees that workspace too.
     """
 
     grants: DataFrame
@@ -74,35 +79,32 @@ class Reach:
     def of(cls, policy: Policy, grants: DataFrame | None = None) -> Reach:
         """Resolve `grants`, by default the policy's own, through the policy's groups."""
         grants = policy.grants() if grants is None else grants
-        memberships = policy.reader_memberships()
-        (grants, _), (memberships, _) = run_together(
-            grants.sparkSession, lambda: checkpointed(grants), lambda: checkpointed(memberships)
-        )
-        broad = Lookup.of(
-            group_sizes(grants, memberships)
-            .where(f"CAST(members AS DOUBLE) * workspaces > {BROAD_FACTOR} * (members + workspaces)")
-            .select("group_name")
-        )
+        grants, memberships = checkpoints(grants, policy.reader_memberships())
+        is_broad = f"DOUBLE(members) * workspaces > {BROAD_FACTOR} * (members + workspaces)"
+        broad = Lookup.of(group_sizes(grants, memberships).where(is_broad).select("group_name"))
+        in_narrow = broad.join(memberships, "group_name", "anti")
+        personal = _summarize(routes(policy, grants, in_narrow, _plain_join), "reader_name")
+
         in_broad = broad.join(memberships, "group_name", "semi")
         cohorts = in_broad.groupBy("reader_name").agg(set_fingerprint("group_name").alias("cohort"))
-        cohort_groups = in_broad.join(cohorts, "reader_name").select("cohort", "group_name").distinct()
-        group_grants = grants.withColumnRenamed("identity_name", "group_name")
-        shared = _summarize(cohort_groups.join(group_grants, "group_name"), "cohort")
+        groups = in_broad.join(cohorts, "reader_name").select("cohort", "group_name").distinct()
+        of_groups = grants.withColumnRenamed("identity_name", "group_name")
+        shared = _summarize(groups.join(of_groups, "group_name"), "cohort")
         if broad.count:
-            (cohorts, _), (shared, _) = checkpointed(cohorts), checkpointed(shared)
+            cohorts, shared, personal = checkpoints(cohorts, shared, personal)
 
-        narrow_routes = routes(policy, grants, broad.join(memberships, "group_name", "anti"))
-        personal = _summarize(narrow_routes, "reader_name")
+        cell = ["reader_name", "workspace_id"]
         overlap = (
-            personal.select("reader_name", "workspace_id")
+            personal.select(*cell)
             .join(cohorts, "reader_name")
             .join(shared, ["cohort", "workspace_id"])
-            .selectExpr(
-                "reader_name", "workspace_id", "struct(routes, by_account, group_name) AS also_shared"
-            )
+            .selectExpr(*cell, "struct(by_account, group_name) AS also_shared")
         )
-        personal = personal.join(overlap, ["reader_name", "workspace_id"], "left")
-        return cls(grants, memberships, cohorts, shared, personal)
+        return cls(grants, memberships, cohorts, shared, personal.join(overlap, cell, "left"))
+
+    def for_cohort_members(self, per_cohort: DataFrame) -> DataFrame:
+        """Rows that describe a `cohort`, repeated for each `reader_name` in it."""
+        return join_skewed(self.cohorts, per_cohort, ["cohort"]).drop("cohort")
 
     def only_personal(self) -> DataFrame:
         """The personal rows that add a workspace to what the reader's cohort sees."""
@@ -118,9 +120,12 @@ def group_sizes(grants: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def _plain_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return left.join(right, key)
+
+
 def _summarize(found: DataFrame, holder: str) -> DataFrame:
     return found.groupBy(holder, "workspace_id").agg(
-        F.expr("count(1) AS routes"),
         F.expr("bool_or(by_account) AS by_account"),
         F.expr("IF(count(1) = 1, min(group_name), NULL) AS group_name"),
     )

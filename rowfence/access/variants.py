@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.functions.ids import KEY
-from rowfence.operators.joins import Lookup, join_lookup
+from rowfence.operators.joins import Lookup, join_lookup, join_many_to_many
 from rowfence.sources.assignments import IS_ADMIN, entries, usable_polls
 
 
@@ -16,10 +16,12 @@ def workspace_admins(account_mapping: DataFrame, group_members: DataFrame) -> Da
     Unlike the views' rule this heeds `identity_type`, so a user and a group of the same name do
     not share their grants.
     """
-    admins = account_mapping.where(f"{IS_ADMIN} AND {KEY} IS NOT NULL AND identity_name IS NOT NULL")
+    admins = account_mapping.where(
+        f"{IS_ADMIN} AND {KEY} IS NOT NULL AND identity_name IS NOT NULL"
+    )
     direct = admins.where("identity_type IN ('user', 'service_principal')")
     groups = admins.where("identity_type = 'group'").selectExpr(KEY, "identity_name AS group_name")
-    members = groups.distinct().join(group_members.distinct(), "group_name")
+    members = join_many_to_many(groups.distinct(), group_members.distinct(), "group_name")
     return (
         direct.selectExpr("identity_name AS reader_name", KEY, "true AS direct")
         .union(members.selectExpr("member_name", KEY, "false"))

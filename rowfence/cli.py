@@ -39,7 +39,9 @@ def queries_of(package: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
-    return {name: query for package in QUERY_PACKAGES for name, query in queries_of(package).items()}
+    return {
+        name: query for package in QUERY_PACKAGES for name, query in queries_of(package).items()
+    }
 
 
 class Commands:

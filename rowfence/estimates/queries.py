@@ -17,7 +17,9 @@ def approx_actors_exposed_per_identity(spark: SparkSession, data_dir: str) -> Da
     return actors_exposed(data["audit_log"], grants)
 
 
-def approx_restricted_latency(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+def approx_restricted_latency(
+    spark: SparkSession, data_dir: str, reader: str = READER
+) -> DataFrame:
     """Estimate median and tail request durations in the workspaces that `reader` may see."""
     return latency_quantiles(Dataset(spark, data_dir).seen_by(reader, "audit_log"))
 
@@ -30,6 +32,6 @@ def approx_restricted_heavy_actors(
 
 
 def approx_similar_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of workspaces granted to largely the same identities, which could share a group."""
+    """Pair up workspaces granted to largely the same identities, which could share a group."""
     data = Dataset(spark, data_dir)
     return similar_workspaces(grant_rows(data["identity_mapping"], data["custom_mapping"]))

@@ -68,7 +68,9 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     # Positions are counted over tiers, of which even the largest set has a bounded number.
     from_here_on = F.sum("count").over(Window.partitionBy("leader").orderBy(F.desc("tier")))
     tiers = members.groupBy("leader", "tier").count().withColumn("rest", from_here_on)
-    placed = members.join(tiers, ["leader", "tier"]).select("identity_name", "leader", "size", "rest")
+    placed = members.join(tiers, ["leader", "tier"]).select(
+        "identity_name", "leader", "size", "rest"
+    )
     as_smaller = placed.where(f"rest * {whole + part} >= size * {2 * part}")
     as_larger = placed.where(f"rest * {whole} >= size * {part}")
     return (
@@ -76,7 +78,10 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
         .join(as_larger.toDF("identity_name", "large", "large_size", "large_rest"), "identity_name")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .selectExpr(
-            "small", "large", "small_size + large_size AS total", "least(small_rest, large_rest) AS rest"
+            "small",
+            "large",
+            "small_size + large_size AS total",
+            "least(small_rest, large_rest) AS rest",
         )
         .where(_enough("rest", threshold))
         .select("small", "large", "total")
@@ -94,7 +99,10 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
         .agg(F.expr("count(1) AS shared"))
         .where(_enough("shared", threshold))
         .selectExpr(
-            "small", "large", "shared AS shared_identities", "shared / (total - shared) AS similarity"
+            "small",
+            "large",
+            "shared AS shared_identities",
+            "shared / (total - shared) AS similarity",
         )
     )
 

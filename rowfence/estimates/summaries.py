@@ -22,8 +22,12 @@ def actors_exposed(audit_log: DataFrame, grants: DataFrame) -> DataFrame:
     its workspaces. No (identity, actor) pair is ever formed.
     """
     # The sketch would ignore an empty name, so it is given hashes.
-    actors = audit_log.select(KEY, "actor_name").dropna().selectExpr(KEY, "xxhash64(actor_name) AS actor")
-    sketches = actors.distinct().groupBy(KEY).agg(F.hll_sketch_agg("actor", _HLL_BITS).alias("sketch"))
+    actors = audit_log.select(KEY, "actor_name").dropna().selectExpr(
+        KEY, "xxhash64(actor_name) AS actor"
+    )
+    sketches = actors.distinct().groupBy(KEY).agg(
+        F.hll_sketch_agg("actor", _HLL_BITS).alias("sketch")
+    )
     granted = join_lookup(grants.select(KEY, "identity_name").distinct(), sketches, KEY, "left")
     return granted.groupBy("identity_name").agg(
         F.expr("count(1) AS workspaces"),
@@ -32,7 +36,7 @@ def actors_exposed(audit_log: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(audit_log: DataFrame) -> DataFrame:
-    """The median, 95th and 99th percentile duration of distinct events per workspace and service."""
+    """Median, 95th and 99th percentile duration of distinct events per workspace and service."""
     timed = audit_log.where("duration_ms IS NOT NULL")
     events = timed.select("event_id", KEY, "service_name", "duration_ms").distinct()
     quantiles = f"percentile_approx(duration_ms, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
@@ -53,7 +57,8 @@ def heavy_actors(audit_log: DataFrame, one_in: int = 200) -> DataFrame:
     """
     per_actor = audit_log.where("actor_name IS NOT NULL").groupBy("actor_name")
     counts, figures = checkpointed(
-        per_actor.agg(F.expr("count(1) AS estimated_rows")), total="coalesce(sum(estimated_rows), 0)"
+        per_actor.agg(F.expr("count(1) AS estimated_rows")),
+        total="coalesce(sum(estimated_rows), 0)",
     )
     with_total = counts.withColumn("total_rows", F.lit(figures["total"]).cast("bigint"))
     return with_total.where(f"estimated_rows * {one_in} >= total_rows")

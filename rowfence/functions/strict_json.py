@@ -55,7 +55,9 @@ def top_level_types(text: Column) -> Column:
 
     def describe(entries: Column) -> Column:
         def field(key: Column) -> Column:
-            value = F.element_at(entries["value"], F.array_position(entries["key"], key).cast("int"))
+            value = F.element_at(
+                entries["value"], F.array_position(entries["key"], key).cast("int")
+            )
             return F.struct(
                 F.substr(key, F.lit(2)).alias("field_name"), _json_type(value).alias("json_type")
             )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowfence.access.policy import Policy
 from rowfence.functions.ids import KEY
 from rowfence.operators.graph import describe_components, distances_from, rings, shortest_paths
-from rowfence.operators.joins import join_lookup
+from rowfence.operators.joins import join_lookup, join_many_to_many
 
 
 def nestings(group_members: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def flatten_groups(group_members: DataFrame) -> DataFrame:
     """
     direct = group_members.selectExpr("group_name", "member_name", "1 AS depth")
     inner_members = group_members.selectExpr("group_name AS target", "member_name").distinct()
-    indirect = inner_members.join(shortest_paths(nestings(group_members)), "target")
+    indirect = join_many_to_many(inner_members, shortest_paths(nestings(group_members)), "target")
     every_chain = direct.union(indirect.selectExpr("source", "member_name", "hops + 1"))
     return every_chain.groupBy("group_name", "member_name").agg(F.expr("min(depth) AS depth"))
 
@@ -47,4 +47,6 @@ def visible_through_nesting(policy: Policy, reader: str) -> DataFrame:
     direct = members.where(F.col("member_name") == reader).selectExpr("group_name AS node")
     groups = distances_from(direct, upward).selectExpr("node AS identity_name", "hops + 1 AS depth")
     held = groups.union(members.sparkSession.sql("VALUES (?, 0)", [reader]))
-    return policy.grant_rows().join(held, "identity_name").groupBy(KEY).agg(F.expr("min(depth) AS depth"))
+    return policy.grant_rows().join(held, "identity_name").groupBy(KEY).agg(
+        F.expr("min(depth) AS depth")
+    )

@@ -20,7 +20,7 @@ def nested_group_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_group_restricted_view(
     spark: SparkSession, data_dir: str, reader: str = READER
 ) -> DataFrame:
-    """Count the events that `reader` would see through nested groups, and how deep each grant is."""
+    """Count the events that `reader` would see through nested groups, with each grant's depth."""
     data = Dataset(spark, data_dir)
     return (
         visible_through_nesting(data.policy(), reader)

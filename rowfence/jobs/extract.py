@@ -75,7 +75,9 @@ class AuditExtract:
     @contextmanager
     def _moving_to(self, policy: Policy) -> Iterator[Lookup]:
         """Give (workspace_id, visible, complete) to a change of the events, and record it."""
-        visible = policy.visible(self.reader).selectExpr(KEY, "false AS complete", "true AS visible")
+        visible = policy.visible(self.reader).selectExpr(
+            KEY, "false AS complete", "true AS visible"
+        )
         workspaces = Lookup.of(
             visible.union(self._held.read().selectExpr("*", "false"))
             .groupBy(KEY)
@@ -86,7 +88,9 @@ class AuditExtract:
 
         def record(listed: DataFrame, complete: str) -> None:
             if workspaces.figures["gained"] or workspaces.figures["lost"]:
-                self._held.overwrite(listed.selectExpr(KEY, f"nullif({complete}, false) AS complete"))
+                self._held.overwrite(
+                    listed.selectExpr(KEY, f"nullif({complete}, false) AS complete")
+                )
 
         record(workspaces.rows, "visible AND complete")
         yield workspaces

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,14 @@ from rowfence.functions.ids import is_key_type
 from rowfence.operators.joins import total_bytes_sql
 from rowfence.plans.catalog import DENIED, PASSTHROUGH, RESTRICTED, UNREADABLE
 from rowfence.plans.views import key_column, passthrough_view_sql, restricted_view_sql
-from rowfence.session import broadcast_limit
+from rowfence.session import broadcast_limit, run_together
 from rowfence.sources.metastore import columns_of, list_tables, list_views
 from rowfence.tables import MappingTables, create_schema
 
 log = logging.getLogger(__name__)
 
+VIEWS_AT_ONCE = 8
+
 EXCLUDED = "excluded"
 ORPHANED = "orphaned"
 
@@ -62,18 +66,19 @@ def view_kind(columns: StructType | None, rules: PublishRules) -> str:
     return RESTRICTED if is_key_type(key.dataType) else UNREADABLE
 
 
-@dataclass(frozen=True)
 class Publisher:
     """One run of the publish job. It writes view definitions only and copies no rows."""
 
-    spark: SparkSession
-    deployment: Deployment
+    def __init__(self, spark: SparkSession, deployment: Deployment):
+        self.spark = spark
+        self.deployment = deployment
+        self._preparing = threading.Lock()
 
     def run(self) -> list[ViewOutcome]:
-        return list(self.steps())
+        return list(self.steps(at_once=VIEWS_AT_ONCE))
 
-    def steps(self) -> Iterator[ViewOutcome]:
-        """Publish the whole catalog, one view per step.
+    def steps(self, at_once: int = 1) -> Iterator[ViewOutcome]:
+        """Publish the whole catalog, `at_once` views at a time, and yield each view's outcome.
 
         Nothing is remembered between runs: what is wanted comes from the source catalog and what
         exists from the destination. Each view is defined whole by one statement. So a run may stop
@@ -82,8 +87,8 @@ class Publisher:
         source, destination = self.deployment.source, self.deployment.destination
         skipped = self.deployment.rules.skipped_schemas
         tables = list_tables(self.spark, source, skipped)
-        for table in tables:
-            yield self.publish(table)
+        for batch in batched(tables, at_once):
+            yield from run_together(self.spark, *(partial(self.publish, table) for table in batch))
 
         handled = {table.view(destination) for table in tables}
         for view in list_views(self.spark, destination):
@@ -98,7 +103,9 @@ class Publisher:
         kind = view_kind(columns, self.deployment.rules)
         existed = self.spark.catalog.tableExists(view.sql)
         if kind == RESTRICTED:
-            statement = restricted_view_sql(self.deployment, source, columns, self._scope_is_small)
+            with self._preparing:
+                broadcast = self._scope_is_small
+            statement = restricted_view_sql(self.deployment, source, columns, broadcast)
         elif kind == PASSTHROUGH:
             statement = passthrough_view_sql(self.deployment, source)
         elif existed:
@@ -117,9 +124,11 @@ class Publisher:
 
     @cached_property
     def _mappings(self) -> MappingTables:
-        """All that restricted views refer to. An absent table is created empty and grants nothing."""
+        """All that restricted views refer to. An absent table is created, and grants nothing."""
         tables = MappingTables.of(self.spark, self.deployment)
-        needed = (tables.registry, tables.account_mapping, tables.custom_mapping, tables.group_members)
+        needed = (
+            tables.registry, tables.account_mapping, tables.custom_mapping, tables.group_members
+        )
         for table in needed:
             table.create_if_absent()
         install_current_reader(self.spark, self.deployment.mappings)

@@ -80,7 +80,9 @@ def run_account_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.tables.run_log.read()
 
 
-def publish_restricted_catalog(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+def publish_restricted_catalog(
+    spark: SparkSession, data_dir: str, reader: str = READER
+) -> DataFrame:
     """Publish the whole source catalog and count what `reader` gets from each view."""
     box = Sandbox(spark, data_dir).mount(*SOURCE_SCHEMAS, *MAPPING_TABLES)
 
@@ -98,7 +100,9 @@ def publish_restricted_catalog(spark: SparkSession, data_dir: str, reader: str =
     return reduce(DataFrame.union, map(figures, Publisher(spark, box.deployment).run()))
 
 
-def republish_after_stop(spark: SparkSession, data_dir: str, reader: str = GROUP_READER) -> DataFrame:
+def republish_after_stop(
+    spark: SparkSession, data_dir: str, reader: str = GROUP_READER
+) -> DataFrame:
     """Tighten the rules of a published catalog, with a stop midway, and report on each view."""
     sources = ("audit_log", "billing_usage", "list_prices", "table_lineage")
     box = Sandbox(spark, data_dir).mount(*sources, *MAPPING_TABLES)

@@ -133,12 +133,16 @@ def run_polls(listings: DataFrame, responses: DataFrame, tables: MappingTables)
     tables.run_log.create_if_absent()
     tables.account_mapping.create_if_absent()
     for polled_at in _pending_polls(listings, responses, tables.run_log):
-        run = _run_poll(of_poll(listings, polled_at), of_poll(responses, polled_at), polled_at, tables)
+        run = _run_poll(
+            of_poll(listings, polled_at), of_poll(responses, polled_at), polled_at, tables
+        )
         _record(run, tables.run_log)
         yield run
 
 
-def _pending_polls(listings: DataFrame, responses: DataFrame, run_log: StoredTable) -> list[datetime]:
+def _pending_polls(
+    listings: DataFrame, responses: DataFrame, run_log: StoredTable
+) -> list[datetime]:
     polls = listings.select("polled_at").union(responses.select("polled_at"))
     done_until = run_log.read().selectExpr("max(polled_at)").first()[0]
     if done_until is not None:

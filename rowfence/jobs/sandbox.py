@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfence.access.identity import read_view
+from rowfence.access.policy import GRANT_TABLES
 from rowfence.config import Catalog, Deployment, MappingNames, TableName
 from rowfence.functions.sqltext import quote_text
 from rowfence.jobs.publish import Publisher
@@ -23,7 +24,6 @@ SOURCE_SCHEMAS = {
     "mapping_edits": "__internal_logging",
 }
 
-GRANT_TABLES = ("identity_mapping", "custom_mapping", "group_members")
 MAPPING_TABLES = (*GRANT_TABLES, "workspaces_detail")
 
 
@@ -36,13 +36,15 @@ class Sandbox:
         self.folder = scratch_folder(spark, "sandbox")
         run = uuid.uuid4().hex[:12]
         source, destination, config = (
-            Catalog(f"{role}_{run}", f"{self.folder}/{role}") for role in ("source", "views", "config")
+            Catalog(f"{role}_{run}", f"{self.folder}/{role}") for role in (
+                "source", "views", "config"
+            )
         )
         self.deployment = Deployment(source, destination, MappingNames(config), cloud=cloud)
         self.tables = MappingTables.of(spark, self.deployment)
 
     def name(self, table: str) -> TableName:
-        """Where `table` belongs: in the source catalog if it is a source, else with the mappings."""
+        """Where `table` belongs: in the source catalog, or else with the mappings."""
         if table in SOURCE_SCHEMAS:
             return self.deployment.source.table(SOURCE_SCHEMAS[table], table)
         return self.deployment.mappings.qualified(table)
@@ -50,9 +52,8 @@ class Sandbox:
     def mount(self, *tables: str) -> Sandbox:
         """Enter input tables that no job will change in the catalog, where they lie."""
         for table in tables:
-            folder = self.data.path(table)
-            location = f"LOCATION {quote_text(folder)}"
-            create_table(self.spark, self.name(table), TABLE_SCHEMAS[table], location)
+            location = f"LOCATION {quote_text(self.data.path(table))}"
+            create_table(self.spark, self.name(table), self.data[table].schema, location)
         return self
 
     def copy(self, table: str) -> StoredTable:

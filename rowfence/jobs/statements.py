@@ -38,6 +38,12 @@ def export_statements(statements: DataFrame, name: TableName) -> DataFrame:
     """
     spark = statements.sparkSession
     rows = statements.select(*[c for c in statements.columns if c != _MONTH], _MONTH)
-    create_table(spark, name, rows.schema.toNullable(), f"PARTITIONED BY ({_MONTH})", "OPTIONS (partitionOverwriteMode 'static')")
+    create_table(
+        spark,
+        name,
+        rows.schema.toNullable(),
+        f"PARTITIONED BY ({_MONTH})",
+        "OPTIONS (partitionOverwriteMode 'static')",
+    )
     rows.hint("rebalance", _MONTH).write.insertInto(name.sql, overwrite=True)
     return spark.table(name.sql).select(*statements.columns)

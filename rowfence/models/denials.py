@@ -56,7 +56,9 @@ class DenialModel:
             others="sum(events - denials)",
         )
         odds = "(sum(denials) + 1) / (sum(events - denials) + 1)"
-        base_rates = Lookup.of(situations.groupBy(*_KIND).agg(F.expr(f"ln({odds}) AS base_log_odds")))
+        base_rates = Lookup.of(
+            situations.groupBy(*_KIND).agg(F.expr(f"ln({odds}) AS base_log_odds"))
+        )
         if not (figures["denials"] and figures["others"]):
             return cls(base_rates, [0.0] * len(_FEATURES))
 
@@ -83,7 +85,9 @@ class DenialModel:
         log_odds = " + ".join(["coalesce(base_log_odds, 0)", *terms])
         bounded = f"greatest(least({log_odds}, {_LARGEST_LOG_ODDS}), -{_LARGEST_LOG_ODDS})"
         rated = self.base_rates.join(requests, _KIND, "left")
-        return rated.selectExpr(*requests.columns, f"1 / (1 + exp(-{bounded})) AS denial_probability")
+        return rated.selectExpr(
+            *requests.columns, f"1 / (1 + exp(-{bounded})) AS denial_probability"
+        )
 
 
 def describe_requests(audit_log: DataFrame, policy: Policy) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The forecast, and the baselines that the other models must beat, in DuckDB's SQL for the tests."""
+"""The forecast, and the baselines for the other models, in DuckDB's SQL for the tests."""
 
 from rowfence.expected_sql import ENTRIES, SEEN_USAGE, routes
 

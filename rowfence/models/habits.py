@@ -12,19 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
-from rowfence.access.probe import ACTIVITY, GrantProbe
+from rowfence.access.probe import GrantProbe
 from rowfence.functions.ids import KEY
-from rowfence.operators.joins import Lookup, join_lookup, lookups
+from rowfence.models.peers import HABIT, with_peer_share
+from rowfence.operators.joins import lookups
 from rowfence.operators.materialize import checkpointed
+from rowfence.session import run_together
 
 FACETS = {"workspace": KEY, "hour": "hour(event_time)", "action": "action_name"}
 
 # The peers' habits weigh as much as this many of the actor's own events.
 PEER_WEIGHT = 10
-# The most groups into whose pools an actor's habits are copied. It affects cost, not scores.
-POOLED_GROUPS = 256
 
-_HABIT = ["actor_name", "facet", "value"]
 _DAY = ["actor_name", "activity_date"]
 
 
@@ -36,22 +35,25 @@ def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
     `score` is the total surprise beyond that of the actor's other days, times the square root of
     `events`: an actor who is always varied stays low, and so does a single stray event.
     """
-    daily, figures = checkpointed(_daily_counts(audit_log), mentions="coalesce(sum(events), 1)")
-    habits, _ = checkpointed(daily.groupBy(*_HABIT).agg(F.expr("sum(events) AS overall")))
+    daily, figures = checkpointed(
+        _daily_counts(audit_log), events="coalesce(sum(IF(facet = 'hour', events, 0)), 1)"
+    )
+    habits, _ = checkpointed(daily.groupBy(*HABIT).agg(F.expr("sum(events) AS overall")))
     by_hour = daily.where("facet = 'hour'")
-    days, actors, everyone = lookups(
+    days, actors = lookups(
         by_hour.groupBy(*_DAY).agg(F.expr("sum(events) AS day_events")),
         by_hour.groupBy("actor_name").agg(F.expr("sum(events) AS actor_events")),
-        habits.groupBy("facet", "value").agg(
-            F.expr(f"sum(overall) * {len(FACETS)} / {figures['mentions']} AS common_share")
-        ),
     )
-    links = _peer_links(actors, policy.group_members)
-    expected = _with_peer_share(actors.join(habits, "actor_name"), links, everyone)
+    shares, trespasses = run_together(
+        audit_log.sparkSession,
+        lambda: with_peer_share(habits, actors, policy.group_members, figures["events"]),
+        lambda: _trespasses(habits, policy),
+    )
+    expected = actors.join(shares, "actor_name").join(trespasses, HABIT, "left")
     elsewhere = f"(overall - events + {PEER_WEIGHT} * peer_share)"
     chance = f"{elsewhere} / (actor_events - day_events + {PEER_WEIGHT})"
     surprises = (
-        days.join(daily.join(_with_entitlement(expected, habits, policy), _HABIT), _DAY)
+        days.join(daily.join(expected, HABIT), _DAY)
         .groupBy(*_DAY, "day_events")
         .agg(
             F.expr("sum(IF(unentitled, events, 0)) AS unentitled_events"),
@@ -75,67 +77,17 @@ def _daily_counts(audit_log: DataFrame) -> DataFrame:
         *(f"{source} AS {facet}" for facet, source in FACETS.items()),
     )
     values = ", ".join(f"'{facet}', coalesce(STRING({facet}), '')" for facet in FACETS)
-    mentions = events.distinct().selectExpr(*_DAY, f"stack({len(FACETS)}, {values}) AS (facet, value)")
-    return mentions.groupBy(*_DAY, "facet", "value").agg(F.expr("count(1) AS events"))
-
-
-def _with_peer_share(habits: DataFrame, links: DataFrame, everyone: Lookup) -> DataFrame:
-    """Add `peer_share`: the value's mean share among the rest of each group and among everyone.
-
-    A group's habits are pooled once and the actor's own part is then taken out, so members are
-    not paired with each other. An actor in very many groups is not copied into each pool. It is a
-    pool of its own, to which the other members of those groups are linked; the sums are the same.
-    """
-    linked = Lookup.of(
-        links.groupBy("actor_name").agg(
-            F.expr("count(1) AS peer_groups"), F.expr("sum(weight) AS own_weight")
-        )
+    mentions = events.distinct().selectExpr(
+        *_DAY, f"stack({len(FACETS)}, {values}) AS (facet, value)"
     )
-    joiners = Lookup.of(linked.rows.where(f"peer_groups > {POOLED_GROUPS}").select("actor_name"))
-
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return joiners.join(rows, "actor_name", "anti"), joiners.join(rows, "actor_name", "semi")
-
-    pooled_habits, joiner_habits = split(habits.select(*_HABIT, "overall"))
-    own_pool = "'actor ' || actor_name"
-    pools = Lookup.of(
-        pooled_habits.join(links, "actor_name")
-        .groupBy("pool", "facet", "value")
-        .agg(F.expr("sum(overall) AS in_pool"))
-        .union(joiner_habits.selectExpr(own_pool, "facet", "value", "overall"))
-    )
-    to_joiners = (
-        links.join(split(links)[1].selectExpr("pool", f"{own_pool} AS joiner"), "pool")
-        .where(f"joiner <> {own_pool}")
-        .groupBy("actor_name", "joiner")
-        .agg(F.sum("weight"))
-    )
-    few_links, many_links = split(links.union(to_joiners))
-    found = pools.join(pooled_habits.join(few_links, "actor_name"), ["pool", "facet", "value"])
-    sums = found.drop("overall").unionByName(pools.join(many_links, "pool")).groupBy(*_HABIT)
-    peers = habits.join(sums.agg(F.expr("sum(weight * in_pool) AS shares")), _HABIT, "left")
-
-    others = f"shares - IF(peer_groups > {POOLED_GROUPS}, 0, own_weight * overall)"
-    share = f"(common_share + greatest({others}, 0)) / (1 + coalesce(peer_groups, 0))"
-    blended = everyone.join(linked.join(peers, "actor_name", "left"), ["facet", "value"])
-    return blended.selectExpr(*habits.columns, f"{share} AS peer_share")
-
-
-def _peer_links(actors: Lookup, group_members: DataFrame) -> DataFrame:
-    """(actor_name, pool, weight) for each group with other active members: one over their events."""
-    members = group_members.selectExpr("member_name AS actor_name", "'group ' || group_name AS pool")
-    active = actors.join(members.distinct(), "actor_name")
-    totals = active.groupBy("pool").agg(F.expr("sum(actor_events) AS group_events"))
-    links = join_lookup(active, totals, "pool").where("group_events > actor_events")
-    weight = "1 / (group_events - actor_events) AS weight"
-    return checkpointed(links.selectExpr("actor_name", "pool", weight))[0]
+    return mentions.groupBy(*_DAY, "facet", "value").agg(F.expr("count(1) AS events"))
 
 
-def _with_entitlement(expected: DataFrame, habits: DataFrame, policy: Policy) -> DataFrame:
-    """Add `unentitled`: true on the habits that are visits to a workspace without a grant."""
-    visits = habits.where("facet = 'workspace'").selectExpr(*_HABIT, f"try_cast(value AS BIGINT) AS {KEY}")
-    trespasses = GrantProbe.of(policy).uncovered(visits.dropna(subset=ACTIVITY))
-    return expected.join(trespasses.selectExpr(*_HABIT, "true AS unentitled"), _HABIT, "left")
+def _trespasses(habits: DataFrame, policy: Policy) -> DataFrame:
+    """The habits that are visits to a workspace without a grant, marked as `unentitled`."""
+    workspace = f"try_cast(value AS BIGINT) AS {KEY}"
+    visits = habits.where("facet = 'workspace'").selectExpr(*HABIT, workspace).dropna()
+    return GrantProbe.of(policy).uncovered(visits).selectExpr(*HABIT, "true AS unentitled")
 
 
 def _bits(chance: str) -> str:
@@ -150,6 +102,8 @@ def _with_score(surprises: DataFrame) -> DataFrame:
         usual="coalesce(sum(bits) / sum(events), 0)",
     )
     # An actor has one row per day, so the calendar bounds this window.
-    other_bits, other_events = (f"sum({x}) OVER (PARTITION BY actor_name) - {x}" for x in ("bits", "events"))
+    other_bits, other_events = (
+        f"sum({x}) OVER (PARTITION BY actor_name) - {x}" for x in ("bits", "events")
+    )
     usual = f"({other_bits} + {PEER_WEIGHT * figures['usual']}D) / ({other_events} + {PEER_WEIGHT})"
     return days.selectExpr(*surprises.columns, f"(bits / events - {usual}) * sqrt(events) AS score")

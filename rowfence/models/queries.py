@@ -26,10 +26,14 @@ def predict_denied_requests(
 def recommend_workspace_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five identities per workspace from the stored mapping; mark those polled later."""
     data = Dataset(spark, data_dir)
-    return mark_granted(suggest_grants(data["identity_mapping"]), entries(data["assignment_responses"]))
+    return mark_granted(
+        suggest_grants(data["identity_mapping"]), entries(data["assignment_responses"])
+    )
 
 
-def forecast_restricted_usage(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+def forecast_restricted_usage(
+    spark: SparkSession, data_dir: str, reader: str = READER
+) -> DataFrame:
     """Project the next 30 days of each product in each workspace that `reader` may see."""
     return usage_trends(Dataset(spark, data_dir).seen_by(reader, "billing_usage"))
 

@@ -36,7 +36,8 @@ def mine_roles(policy: Policy, coverage: float = 0.95) -> DataFrame:
     """
     reach = Reach.of(policy)
     seen, figures = checkpointed(
-        reach.personal.selectExpr(*_CELL, "also_shared IS NULL AS is_open"), open="count_if(is_open)"
+        reach.personal.selectExpr(*_CELL, "also_shared IS NULL AS is_open"),
+        open="count_if(is_open)",
     )
     bundles = _candidate_bundles(reach.grants, seen)
     offers = _offers(bundles, seen)

@@ -22,7 +22,7 @@ _EVERYBODY = "struct(BIGINT(NULL) AS community)"
 
 
 def suggest_grants(account_mapping: DataFrame, places: int = 5) -> DataFrame:
-    """(workspace_id, place, identity_name, score): the best identities that each workspace lacks."""
+    """(workspace_id, place, identity_name, score): the best that each workspace lacks."""
     pairs, _ = checkpointed(account_mapping.select(*PAIR).dropna().distinct())
     identities = Lookup.of(
         pairs.groupBy("identity_name").agg(
@@ -36,8 +36,11 @@ def suggest_grants(account_mapping: DataFrame, places: int = 5) -> DataFrame:
     ranked = Lookup.of(running_totals(lists, ["list", *best_first], rank="1"))
 
     offered = ranked.join(_ranks_to_read(workspaces, ranked.rows, places), "rank")
-    lacking = offered.groupBy(*PAIR).agg(F.expr("max(score) AS score")).join(pairs, list(PAIR), "anti")
-    return top_per_key(lacking, [KEY], best_first, places).select(KEY, "place", "identity_name", "score")
+    scored = offered.groupBy(*PAIR).agg(F.expr("max(score) AS score"))
+    lacking = scored.join(pairs, list(PAIR), "anti")
+    return top_per_key(lacking, [KEY], best_first, places).select(
+        KEY, "place", "identity_name", "score"
+    )
 
 
 def mark_granted(suggestions: DataFrame, later_entries: DataFrame) -> DataFrame:

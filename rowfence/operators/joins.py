@@ -1,4 +1,4 @@
-"""Joining a large, possibly skewed table to a lookup whose size is not known beforehand.
+"""Joins that hold up when sizes are not known beforehand and one key has most of the rows.
 
 This is the only module that asks for a DataFrame to be broadcast, and it measures first.
 """
@@ -19,6 +19,8 @@ from rowfence.functions.sqltext import quote_name
 from rowfence.operators.materialize import checkpointed
 from rowfence.session import broadcast_limit, run_together, shuffle_partitions, splits_skewed_joins
 
+PAIRS_PER_SLICE = 1_000_000
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 12
 _JOIN_KINDS = ("inner", "left", "semi", "anti")
@@ -64,16 +66,14 @@ class Lookup:
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """`facts.join(rows, on, how)` for an inner, left, semi or anti join.
 
-        The facts are not shuffled if the lookup fits a broadcast. Otherwise their hot keys are
-        spread over many tasks: by adaptive execution if the session lets it, else with a salt.
+        The facts are not shuffled if the lookup fits a broadcast; otherwise see `join_skewed`.
         """
         if how not in _JOIN_KINDS:
             raise ValueError(f"A lookup join must be one of {_JOIN_KINDS}, not {how!r}.")
         keys = [on] if isinstance(on, str) else list(on)
         if self.fits_broadcast:
             return facts.join(self.hinted(), keys, how)
-        join = _splittable_join if splits_skewed_joins(facts.sparkSession) else _salted_join
-        return join(facts, self.rows, keys, how)
+        return join_skewed(facts, self.rows, keys, how)
 
 
 def lookups(*tables: DataFrame) -> list[Lookup]:
@@ -88,6 +88,45 @@ def join_lookup(
     return Lookup.of(lookup).join(facts, on, how)
 
 
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that spreads the hot keys of `facts` over many tasks.
+
+    Adaptive execution does so at no extra cost if the session lets it; if not, they are salted.
+    """
+    join = _splittable_join if splits_skewed_joins(facts.sparkSession) else _salted_join
+    return join(facts, lookup, keys, how)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two sets of distinct rows, with its output spread evenly over tasks.
+
+    A key with a modest number of rows on each side can still make most of the output, which no
+    measure of the input would show. For such a key the longer side is dealt into slices, and the
+    shorter side is copied to each.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    lefts, rights = "count_if(is_left)", "count_if(NOT is_left)"
+    tasks = f"ceil({lefts} / {PAIRS_PER_SLICE} * {rights})"
+    sliced = sides.groupBy(key).agg(
+        F.expr(f"INT(least({tasks}, {4 * shuffle_partitions(left.sparkSession)})) AS _slices"),
+        F.expr(f"{lefts} >= {rights} AS _left_is_longer"),
+    )
+    hot = Lookup.of(sliced.where("_slices > 1"))
+    if hot.count == 0:
+        return left.join(right, key)
+
+    def salted(rows: DataFrame, is_dealt: str) -> DataFrame:
+        own_slice = f"pmod(hash({', '.join(map(quote_name, rows.columns))}), _slices)"
+        salts = f"IF({is_dealt}, array({own_slice}), sequence(0, coalesce(_slices, 1) - 1))"
+        return hot.join(rows, key, "left").selectExpr(*rows.columns, f"explode({salts}) AS _salt")
+
+    left, right = salted(left, "_left_is_longer"), salted(right, "NOT _left_is_longer")
+    spread = left.repartition(shuffle_partitions(left.sparkSession), key, "_salt")
+    return spread.join(right.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`_key` and `_slices` for each key with more rows than a shuffle partition's even share.
 

@@ -5,12 +5,13 @@ Both ways survive the loss of any executor.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowfence.session import scratch_folder, shared_folder
+from rowfence.session import run_together, scratch_folder, shared_folder
 
 
 def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
@@ -32,6 +33,12 @@ def checkpointed(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str,
     return (saved if figures["count"] else saved.limit(0)), figures
 
 
+def checkpoints(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoints of several independent DataFrames, made at the same time."""
+    saved = run_together(tables[0].sparkSession, *(partial(checkpointed, rows) for rows in tables))
+    return [rows for rows, _ in saved]
+
+
 def written(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `checkpointed`, but through Parquet files; this is the one to use in loops.
 

@@ -55,4 +55,5 @@ def number_sessions(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> D
     in_order = Window.partitionBy(*keys).orderBy("session_start")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     pauses = F.expr(f"count_if(session_start > busy_until + {interval_sql(gap)})").over(in_order)
-    return pieces.withColumn("busy_until", busy_until).withColumn("session", pauses).drop("busy_until")
+    numbered = pieces.withColumn("busy_until", busy_until).withColumn("session", pauses)
+    return numbered.drop("busy_until")

@@ -38,6 +38,8 @@ def upsert(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
         raise AmbiguousUpsert(f"Several source rows match the stored key {example}.")
 
     counted = matched.join(source, keys, "left")
-    new = explode_range(counted, "1", "coalesce(_stored, 1)", "_copy", matched.figures["most_copies"])
+    new = explode_range(
+        counted, "1", "coalesce(_stored, 1)", "_copy", matched.figures["most_copies"]
+    )
     kept = matched.join(stored, keys, "anti")
     return kept.select(*stored.columns).union(new.select(*stored.columns))

@@ -20,19 +20,18 @@ _VIEW = ["table_schema", "view_name"]
 
 
 def source_tables(listing: DataFrame, deployment: Deployment) -> DataFrame:
-    """Each table that a publish would look at, with the `view_name` and `view_kind` it would get."""
+    """Each table that a publish would look at, with its `view_name` and `view_kind`."""
     rules = deployment.rules
-    in_source = (F.col("table_catalog") == deployment.source.name) & ~F.col("table_schema").isin(
-        *rules.skipped_schemas
-    )
+    is_skipped = F.col("table_schema").isin(*rules.skipped_schemas)
+    in_source = (F.col("table_catalog") == deployment.source.name) & ~is_skipped
     has_key = _has_column(KEY, rules.ignore_key_case)
     kind = (
         F.when(F.col("column_names").isNull(), UNREADABLE)
         .when(has_key, RESTRICTED)
         .otherwise(DENIED if rules.deny_unscoped else PASSTHROUGH)
     )
-    tables = listing.where(in_source).select("table_schema", "table_name", "column_names").distinct()
-    return tables.withColumns(
+    tables = listing.where(in_source).select("table_schema", "table_name", "column_names")
+    return tables.distinct().withColumns(
         {"view_name": F.concat(F.lit(VIEW_PREFIX), "table_name"), "view_kind": kind}
     )
 
@@ -48,7 +47,9 @@ def published_views(listing: DataFrame, deployment: Deployment) -> DataFrame:
 def plan_views(listing: DataFrame, deployment: Deployment) -> DataFrame:
     """The views that a publish would create, with name clashes and the schemas it must add."""
     schemas = published_views(listing, deployment).selectExpr("table_schema", "true AS present")
-    tables = join_lookup(source_tables(listing, deployment), schemas.distinct(), "table_schema", "left")
+    tables = join_lookup(
+        source_tables(listing, deployment), schemas.distinct(), "table_schema", "left"
+    )
     clash = (F.col("view_kind") == RESTRICTED) & _has_column(NAME_COLUMN, ignore_case=True)
     return tables.select(
         "table_schema",

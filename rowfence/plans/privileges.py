@@ -26,8 +26,12 @@ def privilege_script(listing: DataFrame, deployment: Deployment, audience: str)
     source or configuration catalogs. Every statement can be repeated safely.
     """
     destination = deployment.destination
-    wanted = source_tables(listing, deployment).where(F.col("view_kind").isin(RESTRICTED, PASSTHROUGH))
-    leftover = published_views(listing, deployment).join(wanted, ["table_schema", "view_name"], "anti")
+    wanted = source_tables(listing, deployment).where(
+        F.col("view_kind").isin(RESTRICTED, PASSTHROUGH)
+    )
+    leftover = published_views(listing, deployment).join(
+        wanted, ["table_schema", "view_name"], "anti"
+    )
     schema = _quoted(F.lit(destination.name), F.col("table_schema"))
     view = _quoted(F.lit(destination.name), F.col("table_schema"), F.col("view_name"))
 

@@ -74,7 +74,10 @@ def restricted_view_sql(
             FROM {registry.sql}
             GROUP BY 1
         ),
-        scope AS (SELECT workspace_id, name{salts} FROM visible LEFT JOIN names USING (workspace_id))
+        scope AS (
+            SELECT /*+ MERGE(names) */ workspace_id, name{salts}
+            FROM visible LEFT JOIN names USING (workspace_id)
+        )
         SELECT {hint} scope.name AS {free_name_column(columns.names)}, source.*
         FROM {source.sql} AS source JOIN scope ON {condition}
     """

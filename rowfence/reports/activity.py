@@ -35,7 +35,9 @@ def login_failure_bursts(
     columns = ["event_id", KEY, "actor_name", "event_time"]
     failures, _ = checkpointed(audit_log.where(failed).select(*columns).distinct())
     counts = trailing_counts(failures, ["actor_name"], "event_time", within)
-    bursts = join_lookup(failures, counts.where(f"recent >= {at_least}"), ["actor_name", "event_time"])
+    bursts = join_lookup(
+        failures, counts.where(f"recent >= {at_least}"), ["actor_name", "event_time"]
+    )
     return bursts.selectExpr(*columns, "recent AS recent_failures")
 
 
@@ -46,7 +48,8 @@ def hidden_consumers(lineage: DataFrame, visible: DataFrame) -> DataFrame:
         KEY,
         "event_time",
         "seen IS NULL AS hidden",
-        "stack(2, source_table, true, IF(seen, target_table, NULL), false) AS (table_name, is_read)",
+        """stack(2, source_table, true, IF(seen, target_table, NULL), false)
+           AS (table_name, is_read)""",
     )
     return (
         mentions.where("table_name IS NOT NULL")

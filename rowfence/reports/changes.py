@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
-from rowfence.access.probe import GrantProbe
+from rowfence.access.probe import ACTIVITY, GrantProbe
 from rowfence.access.reach import routes
-from rowfence.functions.ids import KEY
+from rowfence.functions.ids import KEY, bigint_sql
+from rowfence.jobs.custom_mapping import IS_ADD, IS_REMOVE, with_edits
 from rowfence.operators.joins import join_lookup
 from rowfence.operators.ranking import latest_per_key
 from rowfence.sources.assignments import (
@@ -72,7 +74,9 @@ def access_changes(policy: Policy, new_account_mapping: DataFrame) -> DataFrame:
         .agg(F.expr("any(NOT is_new) AS before"), F.expr("any(is_new) AS after"))
     )
     probe = GrantProbe.of(policy, grants)
-    touched = routes(policy, probe.grants.rows.where("before <> after"), policy.reader_memberships())
+    touched = routes(
+        policy, probe.grants.rows.where("before <> after"), policy.reader_memberships()
+    )
     return (
         probe.covering(touched.selectExpr(KEY, "reader_name AS actor_name").distinct())
         .groupBy(F.expr("actor_name AS reader_name"), KEY)
@@ -82,6 +86,47 @@ def access_changes(policy: Policy, new_account_mapping: DataFrame) -> DataFrame:
     )
 
 
+def losses_by_skipping(responses: DataFrame, account_mapping: DataFrame) -> DataFrame:
+    """The workspaces that a refresh would strip of all grants because it got no answer for them.
+
+    `cause` is 'skipped' if the newest usable poll has the tolerated error for the workspace and
+    'not_asked' if it has no response. Either way nobody decided to revoke anything.
+    """
+    polled_at = newest_usable_poll(responses)
+    if polled_at is None:
+        account_mapping, polled_at = account_mapping.limit(0), datetime.min
+    asked = of_poll(responses, polled_at).groupBy(KEY)
+    granted = account_mapping.dropna(subset=PAIR).groupBy(KEY)
+    return (
+        granted.agg(F.expr("count(DISTINCT identity_name) AS lost_identities"))
+        .join(asked.agg(F.expr("any(error_message IS NULL) AS answered")), KEY, "left")
+        .where("answered IS NOT TRUE")
+        .selectExpr(KEY, "nvl2(answered, 'skipped', 'not_asked') AS cause", "lost_identities")
+    )
+
+
+def surviving_access(policy: Policy, edits: DataFrame) -> DataFrame:
+    """The grants that `edits` remove for good although their identity still sees the workspace.
+
+    `still_own` is true if the pair remains granted, in the account mapping or under another
+    spelling of the id. `covering_group` is the least of the identity's groups with a grant.
+    """
+    counted = edits.where(f"{IS_ADD} OR {IS_REMOVE}")
+    last_edits = latest_per_key(counted, PAIR, ["edited_at", "edit_id"])
+    revoked = last_edits.where(IS_REMOVE).selectExpr(bigint_sql(KEY), "identity_name")
+    after = replace(policy, custom_mapping=with_edits(policy.custom_mapping, edits))
+    return (
+        GrantProbe.of(after)
+        .covering(revoked.toDF(*ACTIVITY).dropna().distinct())
+        .groupBy(*ACTIVITY)
+        .agg(
+            F.expr("any(identity_name = actor_name) AS still_own"),
+            F.expr("min(nullif(identity_name, actor_name)) AS covering_group"),
+        )
+        .withColumnRenamed("actor_name", "identity_name")
+    )
+
+
 def assignment_periods(responses: DataFrame) -> DataFrame:
     """From when to when each identity was assigned to each workspace, and whether as administrator.
 

@@ -4,6 +4,7 @@ from rowfence.expected_sql import (
     ACCOUNT_GRANTS,
     ASCII_SPACE,
     CUSTOM_GRANTS,
+    EDITED_CUSTOM_MAPPING,
     ENTRIES,
     GRANTS,
     GROUP_TEXT_GRANTS,
@@ -185,6 +186,38 @@ REFRESH_ACCESS_IMPACT = f"""
     SELECT *, 'gained' AS change_kind FROM (FROM later EXCEPT FROM earlier)
     UNION ALL SELECT *, 'lost' FROM (FROM earlier EXCEPT FROM later)"""
 
+UNANSWERED_WORKSPACE_LOSSES = f"""
+    WITH poll AS (
+        FROM assignment_responses WHERE polled_at = (SELECT max(polled_at) FROM {USABLE_POLLS}))
+    SELECT workspace_id,
+           IF(workspace_id IN (SELECT workspace_id FROM poll), 'skipped', 'not_asked') AS cause,
+           count(*) AS lost_identities
+    FROM {ACCOUNT_GRANTS}
+    WHERE EXISTS (FROM poll)
+      AND workspace_id NOT IN (SELECT workspace_id FROM poll WHERE error_message IS NULL)
+    GROUP BY ALL"""
+
+INEFFECTIVE_REVOCATIONS = f"""
+    WITH revoked (workspace_id, name) AS (
+        SELECT DISTINCT {number("workspace_id")}, identity_name
+        FROM (SELECT workspace_id, identity_name FROM mapping_edits WHERE edit_kind = 'remove'
+              EXCEPT FROM {EDITED_CUSTOM_MAPPING}))
+    SELECT workspace_id, name AS identity_name, bool_or(r.identity_name = name) AS still_own,
+           min(r.identity_name) FILTER (r.identity_name <> name) AS covering_group
+    FROM revoked JOIN {routes(grants(custom=EDITED_CUSTOM_MAPPING))} r USING (workspace_id, name)
+    GROUP BY workspace_id, name"""
+
+THINLY_ADMINISTERED_WORKSPACES = f"""
+    WITH admins AS (
+        SELECT workspace_id,
+               CASE WHEN identity_type IN ('user', 'service_principal') THEN identity_name
+                    WHEN identity_type = 'group' THEN member_name END AS person
+        FROM identity_mapping LEFT JOIN group_members ON identity_name = group_name
+        WHERE list_contains(permissions, 'ADMIN'))
+    SELECT workspace_id, workspace_name, min(person) AS sole_admin
+    FROM {NAMES} LEFT JOIN admins USING (workspace_id)
+    GROUP BY ALL HAVING count(DISTINCT person) <= 1"""
+
 ASSIGNMENT_HISTORY = f"""
     WITH polls AS (SELECT *, row_number() OVER (ORDER BY polled_at) AS n FROM {USABLE_POLLS}),
     present AS (

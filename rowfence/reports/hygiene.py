@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowfence.access.names import current_names
 from rowfence.access.policy import Policy
 from rowfence.functions.ids import KEY, bigint_sql
 from rowfence.functions.text import ascii_lower, ascii_trim
-from rowfence.operators.joins import lookups
+from rowfence.operators.joins import join_lookup, lookups
+from rowfence.sources.assignments import IS_ADMIN, PAIR
 from rowfence.sources.listings import identified_lines
 
 
@@ -31,7 +33,9 @@ def lint_grants(policy: Policy, registry: DataFrame) -> DataFrame:
     grants = (
         policy.custom_mapping.groupBy(KEY, "identity_name")
         .agg(F.expr("count(1) AS copies"))
-        .select("*", folded, ascii_trim(KEY).alias("digits"), F.expr(f"{bigint_sql(KEY)} AS number"))
+        .select(
+            "*", folded, ascii_trim(KEY).alias("digits"), F.expr(f"{bigint_sql(KEY)} AS number")
+        )
     )
     for lookup, column in ((registered, "number"), (exact, "identity_name"), (similar, "folded")):
         grants = lookup.join(grants, column, "left")
@@ -69,14 +73,16 @@ def name_collisions(policy: Policy) -> DataFrame:
         .agg(
             F.expr("array_sort(collect_list(name)) AS spellings"),
             F.expr("array_sort(array_distinct(flatten(collect_list(own_kinds)))) AS kinds"),
-            F.expr("any(array_contains(own_kinds, 'group') AND size(own_kinds) > 1) AS shares_access"),
+            F.expr(
+                "any(array_contains(own_kinds, 'group') AND size(own_kinds) > 1) AS shares_access"
+            ),
         )
         .where("size(spellings) > 1 OR size(kinds) > 1")
     )
 
 
 def unlisted_workspaces(listings: DataFrame, registry: DataFrame, grants: DataFrame) -> DataFrame:
-    """Known workspaces that the newest poll does not list, with the identities still granted them."""
+    """Known workspaces that the newest poll does not list, with their number of grants."""
     sightings = (
         identified_lines(listings)
         .select(KEY, "polled_at")
@@ -87,3 +93,29 @@ def unlisted_workspaces(listings: DataFrame, registry: DataFrame, grants: DataFr
     gone = known.where(F.isnull("last_listed_at") | (F.col("last_listed_at") < newest_poll))
     still_granted = grants.groupBy(KEY).agg(F.expr("count(DISTINCT identity_name) AS open_grants"))
     return gone.join(still_granted, KEY, "left").fillna({"open_grants": 0})
+
+
+def thinly_administered(
+    registry: DataFrame, account_mapping: DataFrame, group_members: DataFrame
+) -> DataFrame:
+    """Registered workspaces that nobody administers, or only the one who is named as `sole_admin`.
+
+    To tell one administrator from several, the least and the greatest name of each group will do,
+    so groups are not expanded.
+    """
+    extremes = group_members.groupBy(F.expr("group_name AS identity_name")).agg(
+        F.expr("array(min(member_name), max(member_name)) AS members")
+    )
+    grants = account_mapping.where(IS_ADMIN).dropna(subset=PAIR)
+    people = join_lookup(grants, extremes, "identity_name", "left").selectExpr(
+        KEY,
+        """explode(CASE
+               WHEN identity_type IN ('user', 'service_principal') THEN array(identity_name)
+               WHEN identity_type = 'group' THEN members
+           END) AS admin""",
+    )
+    admins = people.groupBy(KEY).agg(
+        F.expr("min(admin) AS sole_admin"), F.expr("min(admin) <> max(admin) AS has_several")
+    )
+    workspaces = current_names(registry).join(admins, KEY, "left")
+    return workspaces.where("has_several IS NOT TRUE").drop("has_several")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowfence.access.policy import grant_rows
+from rowfence.access.policy import GRANT_TABLES, grant_rows
 from rowfence.access.reach import access_matrix
-from rowfence.jobs.sandbox import GRANT_TABLES, MAPPING_TABLES, Sandbox
+from rowfence.jobs.sandbox import MAPPING_TABLES, Sandbox
 from rowfence.reports import activity, changes, costs, coverage, hygiene, review
 from rowfence.sources.dataset import READER, Dataset
 from rowfence.tables import StoredTable
@@ -90,14 +90,38 @@ def vanished_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the workspaces that the account no longer lists, and the grants left open on them."""
     data = Dataset(spark, data_dir)
     grants = grant_rows(data["identity_mapping"], data["custom_mapping"])
-    return hygiene.unlisted_workspaces(data["workspace_listings"], data["workspaces_detail"], grants)
+    return hygiene.unlisted_workspaces(
+        data["workspace_listings"], data["workspaces_detail"], grants
+    )
+
+
+def thinly_administered_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the workspaces with no administrator to review their access, or with only one."""
+    data = Dataset(spark, data_dir)
+    return hygiene.thinly_administered(
+        data["workspaces_detail"], data["identity_mapping"], data["group_members"]
+    )
+
+
+def ineffective_revocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find removals from the hand-kept mapping that leave the identity's access as it was."""
+    data = Dataset(spark, data_dir)
+    return changes.surviving_access(data.policy(), data["mapping_edits"])
+
+
+def unanswered_workspace_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of workspaces that a refresh would close to everyone just for lack of an answer."""
+    data = Dataset(spark, data_dir)
+    return changes.losses_by_skipping(data["assignment_responses"], data["identity_mapping"])
 
 
 def mapping_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the assignments that a refresh would add, remove or give other permissions."""
     data = Dataset(spark, data_dir)
     old = data["identity_mapping"]
-    return changes.mapping_diff(old, changes.mapping_after_refresh(data["assignment_responses"], old))
+    return changes.mapping_diff(
+        old, changes.mapping_after_refresh(data["assignment_responses"], old)
+    )
 
 
 def refresh_access_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +157,9 @@ def restricted_cost_report(spark: SparkSession, data_dir: str, reader: str = REA
 def group_cost_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each workspace's monthly cost in equal shares to the groups entitled to it."""
     data = Dataset(spark, data_dir)
-    return costs.chargeback(data["billing_usage"], costs.PriceList(data["list_prices"]), data.policy())
+    return costs.chargeback(
+        data["billing_usage"], costs.PriceList(data["list_prices"]), data.policy()
+    )
 
 
 def restricted_top_consumers(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:

@@ -14,7 +14,7 @@ from rowfence.access.policy import Policy, rows_per_workspace
 from rowfence.access.probe import GrantProbe
 from rowfence.access.reach import Reach, group_sizes, set_fingerprint
 from rowfence.functions.ids import KEY
-from rowfence.operators.joins import Lookup, join_lookup
+from rowfence.operators.joins import Lookup, join_lookup, join_skewed
 from rowfence.operators.materialize import checkpointed
 from rowfence.schemas import BIGINT, TEXT
 
@@ -29,7 +29,7 @@ def workspace_review(policy: Policy, registry: DataFrame) -> DataFrame:
         KEY, "1 AS granted_identities", "INT(is_group) AS granted_groups"
     )
     cohort_sizes = reach.cohorts.groupBy("cohort").agg(F.expr("count(1) AS readers"))
-    by_cohort = reach.shared.join(cohort_sizes, "cohort").selectExpr(
+    by_cohort = join_skewed(reach.shared, cohort_sizes, ["cohort"]).selectExpr(
         KEY, "readers", "IF(by_account, 0, readers) AS custom_only_readers"
     )
     alone = reach.only_personal().selectExpr(
@@ -60,9 +60,9 @@ def row_exposure(policy: Policy, sources: Mapping[str, DataFrame]) -> DataFrame:
     def exposed(seen: DataFrame, holder: str) -> DataFrame:
         return sizes.join(seen.select(holder, KEY), KEY).drop(KEY)
 
-    by_cohort = reach.cohorts.join(_add_up("cohort", exposed(reach.shared, "cohort")), "cohort")
+    by_cohort = reach.for_cohort_members(_add_up("cohort", exposed(reach.shared, "cohort")))
     alone = exposed(reach.only_personal(), "reader_name")
-    return _add_up("reader_name", alone, by_cohort.drop("cohort"), policy.readers())
+    return _add_up("reader_name", alone, by_cohort, policy.readers())
 
 
 def removal_impact(policy: Policy) -> DataFrame:
@@ -72,7 +72,7 @@ def removal_impact(policy: Policy) -> DataFrame:
     losses = (
         reach.only_personal()
         .selectExpr("group_name", "reader_name", "1 AS lost")
-        .unionByName(reach.cohorts.join(sole_routes, "cohort").drop("cohort"))
+        .unionByName(reach.for_cohort_members(sole_routes))
         .union(reach.personal.selectExpr("also_shared.group_name", "reader_name", "-1"))
         .where("group_name IS NOT NULL")
         .groupBy("group_name", "reader_name")
@@ -91,7 +91,7 @@ def access_classes(policy: Policy) -> DataFrame:
     def fingerprints(seen: DataFrame, holder: str) -> DataFrame:
         return seen.groupBy(holder).agg(set_fingerprint(KEY).alias("part"))
 
-    by_cohort = reach.cohorts.join(fingerprints(reach.shared, "cohort"), "cohort").drop("cohort")
+    by_cohort = reach.for_cohort_members(fingerprints(reach.shared, "cohort"))
     readers, _ = checkpointed(
         fingerprints(reach.only_personal(), "reader_name")
         .union(by_cohort)

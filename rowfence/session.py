@@ -33,7 +33,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings; `settings` override them."""
     builder = SparkSession.builder.appName("rowfence")
     if master:

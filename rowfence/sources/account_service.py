@@ -91,7 +91,7 @@ def fetch_assignments(
     repeats, which the mapping refresh drops.
     """
     answered = schemas.subset(
-        schemas.ASSIGNMENT_RESPONSES, "workspace_id", "workspace_name", "error_message", "assignments"
+        schemas.ASSIGNMENT_RESPONSES, KEY, "workspace_name", "error_message", "assignments"
     )
     arrow_schema = to_arrow_schema(answered)
     pauses = [limits.pause_seconds * 2**earlier for earlier in range(limits.attempts - 1)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfence import schemas
-from rowfence.access.policy import Policy
+from rowfence.access.policy import GRANT_TABLES, Policy
 
 TABLE_SCHEMAS = {
     "workspace_listings": schemas.WORKSPACE_LISTINGS,
@@ -40,13 +42,15 @@ class Dataset:
     folder: str
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        """The table's full path; a catalog would take a relative one to be within its schema."""
+        folder = str(self.folder).rstrip("/")
+        return f"{folder if urlparse(folder).scheme else os.path.abspath(folder)}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def policy(self) -> Policy:
-        return Policy(self["identity_mapping"], self["custom_mapping"], self["group_members"])
+        return Policy(*(self[table] for table in GRANT_TABLES))
 
     def seen_by(self, reader: str, table: str) -> DataFrame:
         """The rows of `table` in the workspaces that `reader` may see."""

@@ -3,28 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# The default format would cut times to milliseconds.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 
 def land_polls(rows: DataFrame, folder: str) -> None:
-    """Add listing lines or responses to their polls' folders, leaving out null fields."""
-    poll = F.expr("translate(CAST(polled_at AS STRING), ' :-', 'T')")
-    (
-        rows.withColumn("poll", poll)
-        .write.partitionBy("poll")
-        .options(ignoreNullFields=True, timestampNTZFormat=_TIME_FORMAT)
-        .json(folder, mode="append")
-    )
+    """Add listing lines or responses to folders `polled_at=<time>`, leaving out null fields."""
+    rows.write.partitionBy("polled_at").json(folder, mode="append", ignoreNullFields=True)
 
 
 def read_polls(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read every file under `folder` in one scan.
+    """Read all polls under `folder` in one scan; a filter on `polled_at` skips other folders.
 
     Absent keys give null; extra keys and empty files are ignored. A line that cannot be read fails
     the scan, because to go on without it would take access away from whoever it names.
     """
-    return spark.read.json(folder, schema=schema, mode="FAILFAST", recursiveFileLookup=True)
+    return spark.read.json(folder, schema=schema, mode="FAILFAST")

@@ -1,5 +1,6 @@
 """Structured Streaming jobs whose results do not depend on arrival order or batch boundaries.
 
 No input may be dropped for being late, so no watermark could ever clear Spark's state store. The
-jobs keep their state in tables instead, and a batch reads only the days of them that it touches.
+jobs keep their state in tables instead. Those that grow with the events are only appended to, and a
+batch reads just the days of them that it touches.
 """

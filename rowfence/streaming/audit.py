@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowfence.access.policy import Policy, Scope
 from rowfence.access.probe import ACTIVITY, GrantProbe
 from rowfence.config import TableName
 from rowfence.functions.ids import KEY
@@ -20,22 +19,28 @@ from rowfence.functions.times import hour_of
 from rowfence.operators.joins import Lookup, join_lookup
 from rowfence.operators.timelines import number_sessions, session_pieces
 from rowfence.schemas import AUDIT_LOG, BIGINT, DENIED, TEXT, TIME, extended, record, subset
+from rowfence.session import run_together
 from rowfence.streaming.job import StreamJob
 from rowfence.streaming.ledger import Ledger, Revisions, with_days
+from rowfence.streaming.standing import Standing, Tables
 
 ACTOR_EVENTS = subset(AUDIT_LOG, "event_id", *ACTIVITY, "event_time")
-SESSIONS = extended(subset(AUDIT_LOG, *ACTIVITY), session_start=TIME, session_end=TIME, events=BIGINT)
+SESSIONS = extended(
+    subset(AUDIT_LOG, *ACTIVITY), session_start=TIME, session_end=TIME, events=BIGINT
+)
 ALERTS = extended(subset(AUDIT_LOG, *ACTIVITY), hour_start=TIME, events=BIGINT, denied=BIGINT)
 
 
 class AuditFeed(StreamJob):
-    """Appends the events within a reader's `scope` to its own table, each once."""
+    """Appends the events that `reader` may see to its own table, each once."""
 
     inputs = (AUDIT_LOG,)
 
-    def __init__(self, spark: SparkSession, target: TableName, scope: Scope):
+    def __init__(self, spark: SparkSession, target: TableName, tables: Tables, reader: str):
         super().__init__(spark, target)
-        self._scope = scope
+        self._scope = Standing.from_policy(
+            tables, lambda policy, registry: policy.scope(reader, registry), "workspaces_detail"
+        )
         named = StructType([*record(workspace_name=TEXT), *AUDIT_LOG])
         self._feed = Ledger(spark, target, named, "event_time")
 
@@ -43,7 +48,7 @@ class AuditFeed(StreamJob):
         return events.where(f"{KEY} IS NOT NULL")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        events, days = with_days(self._scope.apply(batch).distinct(), "event_time")
+        events, days = with_days(self._scope.current().apply(batch).distinct(), "event_time")
         self._feed.append_new(events, ["event_id"], days)
 
     def result(self) -> DataFrame:
@@ -51,7 +56,7 @@ class AuditFeed(StreamJob):
 
 
 class SessionStream(StreamJob):
-    """Sessions per actor and `visible` workspace; a pause of more than `gap` starts a new one.
+    """Sessions per actor in `reader`'s workspaces; a pause of more than `gap` starts a new one.
 
     A batch's new events are stitched to the stored sessions, not to the stored events, so a long
     session costs no more than a short one. A session that is extended or joined to another is
@@ -64,28 +69,38 @@ class SessionStream(StreamJob):
         self,
         spark: SparkSession,
         target: TableName,
-        visible: DataFrame,
+        tables: Tables,
+        reader: str,
         gap: timedelta = timedelta(minutes=30),
     ):
         super().__init__(spark, target)
-        self._visible, self._gap = Lookup.of(visible), gap
+        self._gap = gap
+        self._visible = Standing.from_policy(
+            tables, lambda policy: Lookup.of(policy.visible(reader))
+        )
         counted = extended(subset(AUDIT_LOG, "event_id", "event_time"), batch_id=BIGINT)
         self._counted = Ledger(spark, target.suffixed("events"), counted, "event_time")
-        self._sessions = Revisions(spark, target, SESSIONS, [*ACTIVITY, "session_end"], "session_end")
+        self._sessions = Revisions(
+            spark, target, SESSIONS, [*ACTIVITY, "session_end"], "session_end"
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.dropna(subset=ACTIVITY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        events, days = with_days(self._visible.join(batch, KEY, "semi").distinct(), "event_time")
+        seen = self._visible.current().join(batch, KEY, "semi")
+        events, days = with_days(seen.distinct(), "event_time")
         if not days:
             return
         earlier = self._counted.read(days).where(f"batch_id < {batch_id}")
         fresh = events.join(earlier, "event_id", "anti")
         within_reach = days.widened(before=self._gap.days + 1).onward()
         stored = self._sessions.before(batch_id, within_reach).where("events > 0")
-        self._sessions.revise(self._changes(stored, fresh), batch_id)
-        self._counted.append(fresh.withColumn("batch_id", F.lit(batch_id)))
+        run_together(
+            self.spark,
+            lambda: self._sessions.revise(self._changes(stored, fresh), batch_id),
+            lambda: self._counted.append(fresh.withColumn("batch_id", F.lit(batch_id))),
+        )
 
     def result(self) -> DataFrame:
         return self._sessions.current().where("events > 0")
@@ -106,19 +121,26 @@ class SessionStream(StreamJob):
             .withColumn("whole", whole)
             .withColumn("is_last", F.expr("session_end = whole.session_end"))
             .where("whole.is_new AND (is_last OR NOT is_new)")
-            .selectExpr(*ACTIVITY, "whole.session_start", "session_end", "IF(is_last, whole.events, 0) AS events")
+            .selectExpr(
+                *ACTIVITY,
+                "whole.session_start",
+                "session_end",
+                "IF(is_last, whole.events, 0) AS events",
+            )
         )
 
 
 class UnentitledAlerts(StreamJob):
-    """An alert for each hour in which an actor has `at_least` events in a workspace it may not see."""
+    """An alert per hour in which an actor has `at_least` events in a workspace it may not see."""
 
     inputs = (subset(AUDIT_LOG, *ACTOR_EVENTS.names, "status_code"),)
 
-    def __init__(self, spark: SparkSession, target: TableName, policy: Policy, at_least: int = 3):
+    def __init__(self, spark: SparkSession, target: TableName, tables: Tables, at_least: int = 3):
         super().__init__(spark, target)
-        self._probe, self._at_least = GrantProbe.of(policy), at_least
-        trespasses = extended(subset(AUDIT_LOG, "event_id", *ACTIVITY, "status_code"), hour_start=TIME)
+        self._probe, self._at_least = Standing.from_policy(tables, GrantProbe.of), at_least
+        trespasses = extended(
+            subset(AUDIT_LOG, "event_id", *ACTIVITY, "status_code"), hour_start=TIME
+        )
         self._trespasses = Ledger(spark, target.suffixed("events"), trespasses, "hour_start")
         self._alerts = Revisions(spark, target, ALERTS, [*ACTIVITY, "hour_start"], "hour_start")
 
@@ -127,8 +149,10 @@ class UnentitledAlerts(StreamJob):
         return hourly.drop("event_time")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        unentitled = self._probe.uncovered(batch.select(*ACTIVITY).distinct())
-        events, days = with_days(join_lookup(batch, unentitled, ACTIVITY, "semi").distinct(), "hour_start")
+        unentitled = self._probe.current().uncovered(batch.select(*ACTIVITY).distinct())
+        events, days = with_days(
+            join_lookup(batch, unentitled, ACTIVITY, "semi").distinct(), "hour_start"
+        )
         if not days:
             return
         self._trespasses.append_new(events, ["event_id"], days)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from rowfence.access.policy import Policy
 from rowfence.config import TableName
 from rowfence.functions.ids import KEY
 from rowfence.functions.times import day_of
@@ -15,6 +14,7 @@ from rowfence.reports.costs import COST, PriceList
 from rowfence.schemas import BIGINT, BILLING_USAGE, DATE, TEXT, record, subset
 from rowfence.streaming.job import StreamJob
 from rowfence.streaming.ledger import Revisions, with_days
+from rowfence.streaming.standing import Standing, Tables
 
 DAILY_COSTS = record(group_name=TEXT, usage_date=DATE, records=BIGINT, cost=DecimalType(38, 8))
 _GROUP_DAY = ["group_name", "usage_date"]
@@ -24,28 +24,43 @@ class GroupCostStream(StreamJob):
     """Counts each record in full for every group that is granted its workspace.
 
     A batch is summed per workspace and day before it is handed to the groups, and then added to
-    the stored totals of just those days, however far back a correction reaches.
+    the stored totals of just those days, however far back a correction reaches. Besides the
+    grants, `tables` must offer `list_prices`.
     """
 
-    inputs = (subset(BILLING_USAGE, "record_id", KEY, "sku_name", "usage_start_time", "usage_quantity"),)
+    inputs = (
+        subset(BILLING_USAGE, "record_id", KEY, "sku_name", "usage_start_time", "usage_quantity"),
+    )
 
-    def __init__(self, spark: SparkSession, target: TableName, policy: Policy, prices: PriceList):
+    def __init__(self, spark: SparkSession, target: TableName, tables: Tables):
         super().__init__(spark, target)
-        self._payers, self._prices = Lookup.of(policy.group_grants(TEXT)), prices
+        self._prices = Standing(tables, PriceList, "list_prices")
+        self._payers = Standing.from_policy(
+            tables, lambda policy: Lookup.of(policy.group_grants(TEXT))
+        )
         self._totals = Revisions(spark, target, DAILY_COSTS, _GROUP_DAY, "usage_date")
 
     def prepare(self, usage: DataFrame) -> DataFrame:
-        priced = self._prices.priced(usage.where(f"{KEY} IS NOT NULL"))
-        return priced.select(KEY, day_of("usage_start_time").alias("usage_date"), "usage_quantity", "unit_price")
+        return usage.where(f"{KEY} IS NOT NULL").drop("record_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(KEY, "usage_date").agg(F.expr("count(1) AS records"), F.expr(COST))
+        summed = (
+            self._prices.current()
+            .priced(batch)
+            .groupBy(KEY, day_of("usage_start_time").alias("usage_date"))
+            .agg(F.expr("count(1) AS records"), F.expr(COST))
+        )
         summed, days = with_days(summed, "usage_date")
-        added = self._payers.join(summed, KEY).selectExpr(*DAILY_COSTS.names, "true AS is_new")
+        charged = self._payers.current().join(summed, KEY)
+        added = charged.selectExpr(*DAILY_COSTS.names, "true AS is_new")
         totals = (
             added.union(self._totals.before(batch_id, days).selectExpr("*", "false"))
             .groupBy(*_GROUP_DAY)
-            .agg(F.expr("sum(records) AS records"), F.expr("sum(cost) AS cost"), F.expr("any(is_new) AS changed"))
+            .agg(
+                F.expr("sum(records) AS records"),
+                F.expr("sum(cost) AS cost"),
+                F.expr("any(is_new) AS changed"),
+            )
         )
         self._totals.revise(totals.where("changed"), batch_id)
 

@@ -42,22 +42,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def needed_columns(self, inputs: Sequence[DataFrame]) -> list[DataFrame]:
+        return [rows.select(schema.names) for rows, schema in zip(inputs, self.inputs, strict=True)]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at intervals such as '5 minutes', or else until caught up."""
-        needed = [stream.select(*schema.names) for stream, schema in zip(streams, self.inputs, strict=True)]
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(*needed)
+            self.prepare(*self.needed_columns(streams))
             .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", folder_beside(self.spark, self.target, "checkpoint"))
             .trigger(**trigger)
             .start()
         )
 
-    def follow(self, *folders: str, every: str | None = None) -> StreamingQuery:
-        """`start` on the Parquet files that arrive in one folder per input."""
+    def follow(self, *folders: str, every: str | None = None, **options: str) -> StreamingQuery:
+        """`start` on the Parquet files that arrive in one folder per input.
+
+        `options` go to the file source; `maxBytesPerTrigger` keeps a backlog from being one batch.
+        """
         streams = [
-            self.spark.readStream.schema(schema).parquet(folder)
+            self.spark.readStream.schema(schema).options(**options).parquet(folder)
             for folder, schema in zip(folders, self.inputs, strict=True)
         ]
         return self.start(*streams, every=every)
@@ -69,9 +74,11 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
     folders = [scratch_folder(job.spark, "inbox") for _ in tables]
-    parts = [_in_parts(rows.select(*schema.names), deliveries) for rows, schema in zip(tables, job.inputs)]
+    parts = [_in_parts(rows, deliveries) for rows in job.needed_columns(tables)]
     for delivery in zip(*parts):
-        writes = [partial(part.write.parquet, folder, "append") for part, folder in zip(delivery, folders)]
+        writes = [
+            partial(part.write.parquet, folder, "append") for part, folder in zip(delivery, folders)
+        ]
         run_together(job.spark, *writes)
         job.follow(*folders).awaitTermination()
     return job.result()
@@ -80,6 +87,6 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
 def _in_parts(rows: DataFrame, parts: int) -> Sequence[DataFrame]:
     """All of `rows`, in consecutive ranges of the first column that are equally wide."""
     number = rows.columns[0]
-    low, high = rows.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), 0)").first()
+    low, high = rows.selectExpr(f"min({number})", f"max({number})").fillna(0).first()
     cuts = [low + (high + 1 - low) * part // parts for part in range(parts + 1)]
     return [rows.where(f"{number} BETWEEN {start} AND {end - 1}") for start, end in pairwise(cuts)]

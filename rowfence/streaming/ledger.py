@@ -96,7 +96,12 @@ class Revisions:
     """
 
     def __init__(
-        self, spark: SparkSession, name: TableName, schema: StructType, keys: Sequence[str], time: str
+        self,
+        spark: SparkSession,
+        name: TableName,
+        schema: StructType,
+        keys: Sequence[str],
+        time: str,
     ):
         self._keys = keys
         self._ledger = Ledger(spark, name, extended(schema, revision=BIGINT), time)

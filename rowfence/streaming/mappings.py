@@ -72,7 +72,9 @@ class GrantStateStream(StreamJob):
         super().__init__(spark, target)
         self.states = StoredTable(spark, target, GRANT_STATES)
         if not self.states.exists():
-            unedited = mapping.dropna().selectExpr(*PAIR, "true", "BIGINT(NULL)", "CAST(NULL AS TIMESTAMP_NTZ)")
+            unedited = mapping.dropna().selectExpr(
+                *PAIR, "true", "BIGINT(NULL)", "CAST(NULL AS TIMESTAMP_NTZ)"
+            )
             self._merge(unedited)
 
     def prepare(self, edits: DataFrame) -> DataFrame:
@@ -90,7 +92,11 @@ class GrantStateStream(StreamJob):
         _keep_latest(self.states, states.toDF(*GRANT_STATES.names), PAIR, order)
 
 
-def _keep_latest(table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+def _keep_latest(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> None:
     """Upsert `rows` by `keys`, except where the stored row is later in `order`."""
     rows = rows.select(*table.schema.names)
-    table.overwrite(latest_per_key(table.read().union(rows) if table.exists() else rows, keys, order))
+    table.overwrite(
+        latest_per_key(table.read().union(rows) if table.exists() else rows, keys, order)
+    )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfence.jobs.sandbox import Sandbox
-from rowfence.reports.costs import PriceList
 from rowfence.sources.dataset import READER
 from rowfence.streaming.audit import AuditFeed, SessionStream, UnentitledAlerts
 from rowfence.streaming.billing import GroupCostStream
@@ -17,28 +16,30 @@ from rowfence.streaming.revocations import RevocationWatch
 def stream_restricted_audit(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
     """Feed a business unit's own table with the audit events it may see, each once."""
     box = Sandbox(spark, data_dir)
-    scope = box.data.policy().scope(reader, box.data["workspaces_detail"])
-    return replay(AuditFeed(spark, box.name("audit_feed"), scope), box.data["audit_log"])
+    job = AuditFeed(spark, box.name("audit_feed"), box.data, reader)
+    return replay(job, box.data["audit_log"])
 
 
-def stream_restricted_sessions(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+def stream_restricted_sessions(
+    spark: SparkSession, data_dir: str, reader: str = READER
+) -> DataFrame:
     """Follow each actor's working sessions in the workspaces that a business unit may see."""
     box = Sandbox(spark, data_dir)
-    job = SessionStream(spark, box.name("sessions"), box.data.policy().visible(reader))
+    job = SessionStream(spark, box.name("sessions"), box.data, reader)
     return replay(job, box.data["audit_log"])
 
 
 def stream_unentitled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an hourly alert for repeated requests in a workspace that the actor may not see."""
     box = Sandbox(spark, data_dir)
-    job = UnentitledAlerts(spark, box.name("alerts"), box.data.policy())
+    job = UnentitledAlerts(spark, box.name("alerts"), box.data)
     return replay(job, box.data["audit_log"])
 
 
 def stream_activity_after_revocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch identities that keep working in a workspace in the week after losing a grant on it."""
     box = Sandbox(spark, data_dir)
-    job = RevocationWatch(spark, box.name("late_activity"), box.data["group_members"])
+    job = RevocationWatch(spark, box.name("late_activity"), box.data)
     return replay(job, box.data["mapping_edits"], box.data["audit_log"])
 
 
@@ -58,6 +59,5 @@ def stream_mapping_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_group_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily cost totals for every group, corrected as late billing records arrive."""
     box = Sandbox(spark, data_dir)
-    prices = PriceList(box.data["list_prices"])
-    job = GroupCostStream(spark, box.name("daily_costs"), box.data.policy(), prices)
+    job = GroupCostStream(spark, box.name("daily_costs"), box.data)
     return replay(job, box.data["billing_usage"])

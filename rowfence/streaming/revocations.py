@@ -19,6 +19,7 @@ from rowfence.sources.assignments import PAIR
 from rowfence.streaming.audit import ACTOR_EVENTS
 from rowfence.streaming.job import StreamJob
 from rowfence.streaming.ledger import Ledger
+from rowfence.streaming.standing import Standing, Tables
 
 REVOCATIONS = record(edit_id=BIGINT, workspace_id=BIGINT, identity_name=TEXT, edited_at=TIME)
 MATCHES = record(
@@ -42,11 +43,10 @@ class RevocationWatch(StreamJob):
 
     inputs = (MAPPING_EDITS, ACTOR_EVENTS)
 
-    def __init__(
-        self, spark: SparkSession, target: TableName, group_members: DataFrame, watch_days: int = 7
-    ):
+    def __init__(self, spark: SparkSession, target: TableName, tables: Tables, watch_days: int = 7):
         super().__init__(spark, target)
-        self._directory, self._watch = Directory(group_members), timedelta(days=watch_days)
+        self._watch = timedelta(days=watch_days)
+        self._directory = Standing(tables, Directory, "group_members")
         self._revocations = Ledger(spark, target.suffixed("revocations"), REVOCATIONS, "edited_at")
         self._events = Ledger(spark, target.suffixed("events"), ACTOR_EVENTS, "event_time")
         self._matches = Ledger(spark, target, MATCHES, "event_time")
@@ -85,7 +85,8 @@ class RevocationWatch(StreamJob):
             revocations.select(*PAIR).distinct(), revocations.select(KEY).distinct()
         )
         events = workspaces.join(events, KEY, "semi")
-        suspects = GrantProbe(grants, self._directory).covering(events.select(*ACTIVITY).distinct())
+        probe = GrantProbe(grants, self._directory.current())
+        suspects = probe.covering(events.select(*ACTIVITY).distinct())
         slot = slot_of("edited_at", self._watch)
         watches = suspects.join(revocations.distinct(), list(PAIR))
         near = join_lookup(

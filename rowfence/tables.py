@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowfence import schemas
-from rowfence.config import Catalog, Deployment, TableName
+from rowfence.config import Catalog, Deployment, MappingNames, TableName
 from rowfence.functions.sqltext import quote_text
 from rowfence.operators.materialize import observed
 from rowfence.operators.upsert import upsert
@@ -36,9 +36,8 @@ def folder_beside(spark: SparkSession, name: TableName, suffix: str) -> str:
 def create_table(spark: SparkSession, name: TableName, schema: StructType, *clauses: str) -> None:
     """Create a Parquet table, and its schema, unless they exist."""
     create_schema(spark, name.catalog, name.schema)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name.sql} ({schema.toDDL()}) USING parquet {' '.join(clauses)}"
-    )
+    definition = " ".join([f"({schema.toDDL()}) USING parquet", *clauses])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name.sql} {definition}")
 
 
 @dataclass(frozen=True)
@@ -136,6 +135,12 @@ class MappingTables:
     quarantine: StoredTable
     run_log: StoredTable
 
+    def __getitem__(self, table: str) -> DataFrame:
+        """Read a table by its standard name, whatever this deployment calls it."""
+        standard = MappingNames()
+        roles = {getattr(standard, role.name): role.name for role in fields(self)}
+        return getattr(self, roles[table]).read()
+
     @classmethod
     def of(cls, spark: SparkSession, deployment: Deployment) -> MappingTables:
         names = deployment.mappings

@@ -152,8 +152,12 @@ class _Maker:
 
     def assignment_responses(self) -> list[tuple]:
         failing = self.random.sample(POLLS, 2)
-        answers = [(self.pick(POLLS), self.pick([*[None] * 8, TOLERATED_ERROR])) for _ in range(120)]
-        answers += [(failing[0], ""), (failing[0], "Timed out."), (failing[1], TOLERATED_ERROR + " ")]
+        answers = [
+            (self.pick(POLLS), self.pick([*[None] * 8, TOLERATED_ERROR])) for _ in range(120)
+        ]
+        answers += [
+            (failing[0], ""), (failing[0], "Timed out."), (failing[1], TOLERATED_ERROR + " ")
+        ]
         return [
             (
                 number,
@@ -186,7 +190,9 @@ class _Maker:
         return self.pick(TEXT_IDS), self.pick([READER, None, "ops", *self.random.sample(NAMES, 4)])
 
     def custom_mapping(self) -> list[tuple]:
-        alike = [(str(100 + n), name) for n in range(5) for name in PEOPLE[4 + n // 2 : 10 + n // 2]]
+        alike = [
+            (str(100 + n), name) for n in range(5) for name in PEOPLE[4 + n // 2 : 10 + n // 2]
+        ]
         return self.with_copies([*alike, *(self.text_pair() for _ in range(110))])
 
     def mapping_edits(self) -> list[tuple]:
@@ -197,7 +203,9 @@ class _Maker:
 
     def group_members(self) -> list[tuple]:
         rows = [(self.pick(GROUPS), self.pick([*PEOPLE, *GROUPS])) for _ in range(60)]
-        return self.with_copies([*rows, ("admins", ADMIN_READER), ("team0", READER), ("ops", "ops")])
+        return self.with_copies(
+            [*rows, ("admins", ADMIN_READER), ("team0", READER), ("ops", "ops")]
+        )
 
     def catalog_tables(self) -> list[tuple]:
         places = [

@@ -39,7 +39,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def sandbox(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Sandbox]:
+def sandbox(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Sandbox]:
     """Makes a sandbox over the rows given by table name; all other tables are empty."""
     return lambda **tables: Sandbox(spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
 

@@ -20,7 +20,9 @@ def made_up_service():
         asked = set()
 
         def list_workspaces(account_id):
-            records = [{"workspace_id": n, "workspace_name": f"{account_id}-{n}"} for n in range(1, 6)]
+            records = [
+                {"workspace_id": n, "workspace_name": f"{account_id}-{n}"} for n in range(1, 6)
+            ]
             return [*map(json.dumps, records), json.dumps(records[0]), "{}", "not JSON"]
 
         def list_assignments(workspace_id):
@@ -60,7 +62,7 @@ def test_landed_files_may_be_empty_or_have_other_keys(spark, dataset, tmp_path):
     entries = [None, {"permissions": [], "principal": None}, {"principal": {"user_name": ""}}]
     responses = dataset(assignment_responses=[(1, NOW, 7, "é\n", None, entries)])
     land_polls(responses["assignment_responses"], str(tmp_path))
-    (poll,) = tmp_path.glob("poll=*")
+    (poll,) = tmp_path.glob("polled_at=*")
     assert not any(":null" in file.read_text() for file in poll.glob("*.json"))
     (poll / "empty.json").touch()
     (poll / "extra.json").write_text('{"response_id":2,"workspace_id":8,"page":{"next":null}}\n')

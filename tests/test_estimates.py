@@ -26,7 +26,9 @@ def test_exposed_actors_are_within_five_percent(spark, folder):
 
 
 def test_an_actor_of_several_large_workspaces_counts_once(spark, frame):
-    log = spark.range(300_000).selectExpr("id % 3 AS workspace_id", "STRING(id div 2) AS actor_name")
+    log = spark.range(300_000).selectExpr(
+        "id % 3 AS workspace_id", "STRING(id div 2) AS actor_name"
+    )
     exposed = actors_exposed(log, frame(GRANTS, [(n, "ann") for n in range(3)]))
     assert exposed.first().actors == pytest.approx(150_000, rel=0.05)
 

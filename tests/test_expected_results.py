@@ -24,6 +24,8 @@ def test_on_the_sample_tables(spark, sample_dir, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, query, sql):
+def test_on_awkward_tables_in_a_zone_with_daylight_saving(
+    spark, configure, awkward_dir, query, sql
+):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)

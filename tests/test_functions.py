@@ -11,11 +11,15 @@ from tests.compare import rows_of
 
 
 def evaluate(frame, expression, texts):
-    return dict(rows_of(frame("text string", [(text,) for text in texts]).select("text", expression)))
+    return dict(
+        rows_of(frame("text string", [(text,) for text in texts]).select("text", expression))
+    )
 
 
 def test_only_a_sign_and_ascii_digits_spell_a_bigint(frame):
-    numbers = {"7": 7, "007": 7, " \t+7\r\n": 7, "-0": 0, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)}
+    numbers = {
+        "7": 7, "007": 7, " \t+7\r\n": 7, "-0": 0, "0" * 30 + "1": 1, str(-(2**63)): -(2**63)
+    }
     others = ["", "+", "7.0", "7E0", "7L", "1 2", " 7", "7\x00", "٧", str(2**63), None]
     expected = numbers | dict.fromkeys(others)
     assert evaluate(frame, F.expr(bigint_sql("text")), expected) == expected
@@ -54,7 +58,8 @@ def test_only_one_whole_json_object_is_parsed(frame):
 
 def test_top_level_types_go_by_the_last_value_of_a_key(frame):
     long_text = '\\"' * 100_000
-    payload = f'{{"a":1,"a":"1","b":"{{}}","c":{{"d":2}},"e":[],"f":null,"g":false,"":"{long_text}"}}'
+    short_fields = '"a":1,"a":"1","b":"{}","c":{"d":2},"e":[],"f":null,"g":false'
+    payload = f'{{{short_fields},"":"{long_text}"}}'
     found = evaluate(frame, top_level_types(F.col("text")), [payload, "{}", "[]"])
     assert {field["field_name"]: field["json_type"] for field in found[payload]} == {
         "a": "string",

@@ -40,11 +40,12 @@ def random_edges(nodes, edges):
 
 
 CHAIN = list(pairwise(range(70)))
+HUB = [(-n, 0) for n in range(1, 30)] + [(0, 100 + n) for n in range(30)]
 GRAPHS = {
     "empty": [],
     "loops and repeats": [(1, 1), (2, 3), (2, 3), (3, 2), (3, 4)],
     "long chain": CHAIN,
-    "hub before a chain": [(-n, 0) for n in range(1, 30)] + [(0, 100 + n) for n in range(30)] + CHAIN[:4],
+    "hub before a chain": HUB + CHAIN[:4],
     "sparse": random_edges(60, 70),
 }
 

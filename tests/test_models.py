@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowfence.access import reach
 from rowfence.expected_sql import matrix
-from rowfence.models import habits, queries
+from rowfence.models import habits, peers, queries
 from rowfence.models.denials import predict_denials
 from rowfence.models.expected_sql import DENIAL_RATE_BASELINE, POPULARITY_BASELINE_HITS
 from rowfence.models.roles import mine_roles
@@ -36,7 +36,9 @@ def test_a_prediction_does_not_depend_on_the_answer_it_predicts(spark, awkward_d
     all_denied = F.expr(f"IF(event_time < '{cutoff}' OR status_code IS NULL, status_code, 403)")
     real, altered = (
         [chance for *_, chance in rows_of(predict_denials(audit_log, data.policy(), cutoff))]
-        for audit_log in (data["audit_log"], data["audit_log"].withColumn("status_code", all_denied))
+        for audit_log in (
+            data["audit_log"], data["audit_log"].withColumn("status_code", all_denied)
+        )
     )
     assert real == pytest.approx(altered)
     assert 0 < min(real) < max(real) < 1
@@ -52,7 +54,9 @@ def test_a_workspace_gets_five_identities_that_it_lacks_or_all_there_are(frame):
     held = {1: "abcdefghij", 2: "abcdefgh", 3: "ab", 4: "j", 5: "bcj"}
     pairs = [(key, name) for key, names in held.items() for name in names]
     odd = [(None, "z"), (6, None), pairs[0]]
-    suggested = rows_of(suggest_grants(frame("workspace_id long, identity_name string", pairs + odd)))
+    suggested = rows_of(
+        suggest_grants(frame("workspace_id long, identity_name string", pairs + odd))
+    )
     assert Counter(key for key, *_ in suggested) == {2: 2, 3: 5, 4: 5, 5: 5}
     for key in (2, 3, 4, 5):
         _, places, names, scores = zip(*(row for row in suggested if row[0] == key))
@@ -143,9 +147,9 @@ def peer_surprises(events, memberships):
     return {key: fmean(values) for key, values in bits.items()}
 
 
-@pytest.mark.parametrize("pooled_groups", [1, habits.POOLED_GROUPS])
+@pytest.mark.parametrize("pooled_groups", [1, peers.POOLED_GROUPS])
 def test_peer_habits_match_a_count_by_hand(spark, monkeypatch, awkward_dir, pooled_groups):
-    monkeypatch.setattr(habits, "POOLED_GROUPS", pooled_groups)
+    monkeypatch.setattr(peers, "POOLED_GROUPS", pooled_groups)
     data = Dataset(spark, awkward_dir)
     columns = ["event_id", "workspace_id", "event_time", "actor_name", "action_name"]
     events = set(rows_of(data["audit_log"].select(*columns).where("actor_name IS NOT NULL")))

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rowfence.operators import joins
 from rowfence.operators.joins import Lookup, hot_keys, join_lookup
 from rowfence.operators.ranges import BLOCK
 from rowfence.operators.ranking import latest_per_key, running_totals, top_per_key
@@ -59,6 +60,20 @@ def test_adaptive_execution_can_split_a_lookup_join_between_aggregates(spark, co
     assert "skew=true" in plan_of(summed)
 
 
+def test_a_many_to_many_join_spreads_the_keys_with_most_pairs(frame, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_SLICE", 100)
+    sizes = {
+        "tall": (300, 10), "wide": (10, 300), "small": (2, 3), "lone": (200, 0), None: (20, 20)
+    }
+    left, right = (
+        frame(f"key string, {name} int", [(k, n) for k in sizes for n in range(sizes[k][side])])
+        for side, name in enumerate("ab")
+    )
+    joined = joins.join_many_to_many(left, right, "key")
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert max(Counter(rows_of(joined.select("key", F.spark_partition_id()))).values()) < 1000
+
+
 def test_the_latest_row_wins_even_with_null_values(frame):
     rows = [(1, 5, "old"), (1, 6, None), (2, None, "only"), (3, None, "x"), (3, -9, "dated")]
     latest = latest_per_key(frame("key int, at int, name string", rows), ["key"], ["at"])

@@ -26,7 +26,9 @@ def test_a_dry_run_follows_the_rules(dataset):
 
 
 def test_the_audience_may_select_from_the_wanted_views_and_nothing_else(dataset):
-    script = privilege_script(dataset(catalog_tables=LISTING)["catalog_tables"], STRICT, "all users")
+    script = privilege_script(
+        dataset(catalog_tables=LISTING)["catalog_tables"], STRICT, "all users"
+    )
     assert [row.statement for row in script.sort("step", "statement").collect()] == [
         "CREATE CATALOG IF NOT EXISTS `platform`",
         "CREATE CATALOG IF NOT EXISTS `system_bu` MANAGED LOCATION '/views'",

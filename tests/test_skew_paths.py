@@ -16,7 +16,12 @@ def assert_as_expected(spark, name, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["workspace_access_review", "reader_row_exposure", "group_removal_impact", "reader_access_classes"],
+    [
+        "workspace_access_review",
+        "reader_row_exposure",
+        "group_removal_impact",
+        "reader_access_classes",
+    ],
 )
 def test_when_some_groups_count_as_broad(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr(reach, "BROAD_FACTOR", 2)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowfence.jobs.sandbox import Sandbox
-from rowfence.reports.costs import PriceList
 from rowfence.sources.dataset import READER
 from rowfence.streaming import expected_sql
 from rowfence.streaming.audit import ACTOR_EVENTS, AuditFeed, SessionStream, UnentitledAlerts
@@ -19,33 +18,21 @@ from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 # For each expected result: the job, what it is given besides its table, and the tables it streams.
 JOBS = {
-    "STREAM_RESTRICTED_AUDIT": (
-        AuditFeed,
-        lambda data: [data.policy().scope(READER, data["workspaces_detail"])],
-        ["audit_log"],
-    ),
-    "STREAM_RESTRICTED_SESSIONS": (
-        SessionStream,
-        lambda data: [data.policy().visible(READER)],
-        ["audit_log"],
-    ),
-    "STREAM_UNENTITLED_ALERTS": (UnentitledAlerts, lambda data: [data.policy()], ["audit_log"]),
+    "STREAM_RESTRICTED_AUDIT": (AuditFeed, lambda data: [data, READER], ["audit_log"]),
+    "STREAM_RESTRICTED_SESSIONS": (SessionStream, lambda data: [data, READER], ["audit_log"]),
+    "STREAM_UNENTITLED_ALERTS": (UnentitledAlerts, lambda data: [data], ["audit_log"]),
+    "STREAM_GROUP_DAILY_COST": (GroupCostStream, lambda data: [data], ["billing_usage"]),
+    "STREAM_REGISTRY_UPSERT": (RegistryStream, lambda data: [], ["workspace_listings"]),
     "STREAM_ACTIVITY_AFTER_REVOCATION": (
         RevocationWatch,
-        lambda data: [data["group_members"]],
+        lambda data: [data],
         ["mapping_edits", "audit_log"],
     ),
-    "STREAM_REGISTRY_UPSERT": (RegistryStream, lambda data: [], ["workspace_listings"]),
     "STREAM_MAPPING_EDITS": (
         GrantStateStream,
         lambda data: [data["custom_mapping"]],
         ["mapping_edits"],
     ),
-    "STREAM_GROUP_DAILY_COST": (
-        GroupCostStream,
-        lambda data: [data.policy(), PriceList(data["list_prices"])],
-        ["billing_usage"],
-    ),
 }
 
 
@@ -58,7 +45,8 @@ def test_order_repeats_and_a_failed_batch_change_nothing(spark, awkward_dir, tmp
     def deliver(shares: str) -> None:
         for table, folder in zip(tables, folders):
             rows = box.data[table]
-            rows.where(f"pmod(hash({rows.columns[0]}), 3) IN {shares}").write.parquet(folder, "append")
+            part = rows.where(f"pmod(hash({rows.columns[0]}), 3) IN {shares}")
+            part.write.parquet(folder, "append")
 
     class FailsBeforeCommit(job_class):
         def absorb(self, batch, batch_id):
@@ -78,12 +66,35 @@ def test_order_repeats_and_a_failed_batch_change_nothing(spark, awkward_dir, tmp
     assert_matches_sql(run(job_class), getattr(expected_sql, expected), awkward_dir)
 
 
+def test_a_running_feed_heeds_a_revocation_from_its_next_batch_on(spark, sandbox, tmp_path):
+    at = datetime(2025, 1, 1)
+    events = [(n, 7 + n % 2, at, at, None, None, "sql", "read", 200, 1, None) for n in range(4)]
+    box = sandbox(audit_log=events, custom_mapping=[("7", READER), ("8", READER)])
+    box.mount("identity_mapping", "group_members", "workspaces_detail")
+    grants = box.copy("custom_mapping")
+    job = AuditFeed(spark, box.name("feed"), box.tables, READER)
+    running = job.follow(str(tmp_path), every="100 milliseconds")
+
+    def deliver(condition: str) -> None:
+        box.data["audit_log"].where(condition).write.parquet(str(tmp_path), "append")
+        running.processAllAvailable()
+
+    try:
+        deliver("event_id < 2")
+        grants.overwrite(grants.read().where("workspace_id = '8'"))
+        deliver("event_id >= 2")
+    finally:
+        running.stop()
+    assert_rows(job.result().select("event_id", "workspace_id"), [(0, 7), (1, 8), (3, 8)])
+
+
 def test_a_late_event_joins_two_sessions_across_a_month_end(spark, sandbox):
     start, half_hour = datetime(2025, 1, 31, 23, 40), timedelta(minutes=30)
     apart = start + 3 * half_hour + timedelta(microseconds=1)
     times = [start, start + 2 * half_hour, apart, start + half_hour]
     events = spark.createDataFrame([(n, 7, "ann", at) for n, at in enumerate(times)], ACTOR_EVENTS)
-    job = SessionStream(spark, sandbox().name("sessions"), events.select("workspace_id").distinct())
+    box = sandbox(custom_mapping=[("7", READER)])
+    job = SessionStream(spark, box.name("sessions"), box.data, READER)
     assert_rows(
         replay(job, events, deliveries=2),
         [(7, "ann", start, start + 2 * half_hour, 3), (7, "ann", apart, apart, 1)],

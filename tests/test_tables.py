@@ -43,9 +43,8 @@ def test_a_write_that_fails_midway_leaves_rows_and_label_as_they_were(box):
     table = box.tables.custom_mapping
     assert table.label() is None
     table.overwrite(box.data["custom_mapping"], label="first")
-    failing = table.read().withColumn(
-        "identity_name", F.expr("IF(identity_name = 'bob', raise_error('stop'), NULL)").cast("string")
-    )
+    stop_at_bob = F.expr("IF(identity_name = 'bob', raise_error('stop'), identity_name)")
+    failing = table.read().withColumn("identity_name", stop_at_bob)
     with pytest.raises(Exception, match="stop"):
         table.overwrite(failing, label="second")
     assert table.label() == "first"
