@@ -28,7 +28,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A cached table location would keep serving grants that another session has replaced.
     "spark.sql.filesourceTableRelationCacheSize": "0",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Loops and streams repeat more distinct plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # These two are debugging aids that cost time for every plan and every column expression.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from rowfence import schemas
-from rowfence.functions.strict_json import parse_object, top_level_types
 from rowfence.operators.ranking import latest_or_unkeyed
+from rowfence.operators.strict_json import count_field_types, with_object
 
 LINE_ORDER = ("polled_at", "line_id")
 
@@ -33,9 +33,7 @@ def parse_listings(listings: DataFrame, schema: StructType) -> DataFrame:
         f"try_cast(fields.{name} AS BIGINT) AS {name}" if name in INTEGER_KEYS else f"fields.{name}"
         for name in declared
     ]
-    # Filters are not pushed through a generator, so none of them parses the payload once more.
-    parsed = F.explode(F.array(parse_object(F.col("payload"), fields)))
-    return listings.withColumn("fields", parsed).selectExpr(
+    return with_object(listings, "fields", F.col("payload"), fields).selectExpr(
         *listings.columns,
         f"CASE WHEN fields IS NULL THEN 'not a JSON object' {not_integers} END AS problem",
         *columns,
@@ -60,10 +58,7 @@ def schema_drift(listings: DataFrame) -> DataFrame:
 
     A payload that is not a JSON object counts under an empty key as 'unreadable'.
     """
-    unreadable = F.expr("array(struct('' AS field_name, 'unreadable' AS json_type))")
-    found = F.coalesce(top_level_types(F.col("payload")), unreadable)
-    fields = listings.select("polled_at", "cloud", F.inline(found))
-    counts = fields.groupBy(*fields.columns).agg(F.expr("count(1) AS line_count"))
+    counts = count_field_types(listings, "payload", ["polled_at", "cloud"])
     name = F.col("field_name")
     declared = F.when(F.col("cloud") == "azure", name.isin(schemas.AZURE_REGISTRY.names))
     return counts.withColumn("declared", declared.otherwise(name.isin(schemas.AWS_REGISTRY.names)))

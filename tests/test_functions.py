@@ -5,9 +5,9 @@ from pyspark.sql.types import DoubleType
 from rowfence import schemas
 from rowfence.functions.ids import bigint_sql, key_from_text_sql
 from rowfence.functions.sqltext import quote_name, quote_text
-from rowfence.functions.strict_json import parse_object, top_level_types
 from rowfence.functions.text import ascii_lower, ascii_trim
-from tests.compare import rows_of
+from rowfence.operators.strict_json import count_field_types, with_object
+from tests.compare import assert_rows, rows_of
 
 
 def evaluate(frame, expression, texts):
@@ -52,22 +52,26 @@ def test_only_one_whole_json_object_is_parsed(frame):
         '{"a":{"b": [1, true]}}': {"a": '{"b":[1,true]}'},
         '{"A":"x"}': {"a": None},
     }
-    parsed = parse_object(F.col("text"), schemas.record(a=schemas.TEXT))
-    assert evaluate(frame, parsed, expected) == expected
+    texts = frame("text string", [(text,) for text in expected])
+    parsed = with_object(texts, "fields", F.col("text"), schemas.record(a=schemas.TEXT))
+    assert dict(rows_of(parsed)) == expected
 
 
 def test_top_level_types_go_by_the_last_value_of_a_key(frame):
     long_text = '\\"' * 100_000
     short_fields = '"a":1,"a":"1","b":"{}","c":{"d":2},"e":[],"f":null,"g":false'
     payload = f'{{{short_fields},"":"{long_text}"}}'
-    found = evaluate(frame, top_level_types(F.col("text")), [payload, "{}", "[]"])
-    assert {field["field_name"]: field["json_type"] for field in found[payload]} == {
-        "a": "string",
-        "b": "string",
-        "c": "object",
-        "e": "array",
-        "f": "null",
-        "g": "boolean",
-        "": "string",
-    }
-    assert (len(found[payload]), found["{}"], found["[]"]) == (7, [], None)
+    texts = frame("text string", [(payload,), (payload,), ("{}",), ("[]",)])
+    assert_rows(
+        count_field_types(texts, "text", []),
+        [
+            ("a", "string", 2),
+            ("b", "string", 2),
+            ("c", "object", 2),
+            ("e", "array", 2),
+            ("f", "null", 2),
+            ("g", "boolean", 2),
+            ("", "string", 2),
+            ("", "unreadable", 1),
+        ],
+    )
