@@ -114,6 +114,11 @@ class Deployment:
     rules: PublishRules = PublishRules()
     cloud: str = "aws"
 
+    def __post_init__(self) -> None:
+        others = (self.source.name.lower(), self.mappings.catalog.name.lower())
+        if self.destination.name.lower() in others:
+            raise ValueError("The destination is open to all readers and needs its own catalog.")
+
     def with_rules(self, **changes) -> Deployment:
         return replace(self, rules=replace(self.rules, **changes))
 

@@ -18,7 +18,7 @@ from rowfence.access.identity import install_current_reader
 from rowfence.config import VIEW_PREFIX, Deployment, PublishRules, TableName
 from rowfence.functions.ids import is_key_type
 from rowfence.operators.joins import total_bytes_sql
-from rowfence.plans.catalog import DENIED, PASSTHROUGH, RESTRICTED, UNREADABLE
+from rowfence.plans.catalog import DENIED, KEY_HINT, PASSTHROUGH, RESTRICTED, UNREADABLE
 from rowfence.plans.views import key_column, passthrough_view_sql, restricted_view_sql
 from rowfence.session import broadcast_limit, run_together
 from rowfence.sources.metastore import columns_of, list_tables, list_views
@@ -107,6 +107,8 @@ class Publisher:
                 broadcast = self._scope_is_small
             statement = restricted_view_sql(self.deployment, source, columns, broadcast)
         elif kind == PASSTHROUGH:
+            if suspects := [name for name in columns.names if KEY_HINT in name.lower()]:
+                log.warning("%s is published unfiltered although it has %s", source.sql, suspects)
             statement = passthrough_view_sql(self.deployment, source)
         elif existed:
             return self._retire(view, kind)

@@ -45,5 +45,5 @@ def export_statements(statements: DataFrame, name: TableName) -> DataFrame:
         f"PARTITIONED BY ({_MONTH})",
         "OPTIONS (partitionOverwriteMode 'static')",
     )
-    rows.hint("rebalance", _MONTH).write.insertInto(name.sql, overwrite=True)
+    rows.write.insertInto(name.sql, overwrite=True)
     return spark.table(name.sql).select(*statements.columns)

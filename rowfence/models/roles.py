@@ -19,7 +19,7 @@ from rowfence.access.policy import Policy, rows_per_workspace
 from rowfence.access.reach import Reach, set_fingerprint
 from rowfence.functions.ids import KEY
 from rowfence.operators.joins import Lookup, join_lookup, lookups
-from rowfence.operators.materialize import checkpointed, written
+from rowfence.operators.materialize import LoopState, checkpointed
 from rowfence.operators.ranking import running_totals
 from rowfence.session import run_together
 
@@ -107,7 +107,7 @@ def _greedy_cover(cells: DataFrame, target: float) -> list[DataFrame]:
     Each open cell votes for the role that would explain the most open cells. A role is chosen if
     it wins at least half of its own, which the largest always does.
     """
-    chosen = []
+    chosen, state = [], LoopState(cells.sparkSession)
     while target > 0:
         gains = Lookup.of(cells.groupBy("role").agg(F.expr("count(1) AS gain")))
         elected = _votes(cells, gains).where("2 * pairs_explained >= gain")
@@ -115,7 +115,7 @@ def _greedy_cover(cells: DataFrame, target: float) -> list[DataFrame]:
         credits, (cells, _) = run_together(
             cells.sparkSession,
             partial(Lookup.of, _votes(cells, winners).drop("gain"), pairs=_TOTAL_CREDIT),
-            partial(written, cells.join(winners.join(cells, "role", "semi"), _CELL, "anti")),
+            partial(state.advance, cells.join(winners.join(cells, "role", "semi"), _CELL, "anti")),
         )
         chosen.append(credits.rows)
         target -= credits.figures["pairs"]

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.operators.joins import Lookup, join_lookup
-from rowfence.operators.materialize import written
+from rowfence.operators.materialize import LoopState, written
 
 # Paths double in length while those of the greatest length are at most this many per edge.
 _LEAP_DENSITY = 4
 # A search from one node goes this many levels one by one before it starts to leap.
 _SINGLE_STEPS = 12
-# Rings are read off the list of all paths while that list is at most this many per edge.
-_PATHS_PER_EDGE = 16
+# Rings are read off the list of all paths unless a step could make more than this many per edge.
+_PATHS_PER_EDGE = 64
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -29,12 +29,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     A node is its own target only if it lies on a ring.
     """
-    *_, (paths, _) = _growing_paths(edges)
+    *_, paths = _growing_paths(edges)
     return paths
 
 
-def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Yield all shortest paths up to a growing radius, with their number, until none is longer.
+def _growing_paths(edges: DataFrame) -> Iterator[DataFrame]:
+    """Yield all shortest paths up to a growing radius, until none is longer.
 
     Only paths of exactly the radius are extended. While they are few they are extended by all
     known paths, so a chain of n edges takes log n steps. In a dense graph that would find each
@@ -42,8 +42,8 @@ def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """
     steps, figures = written(edges.distinct().selectExpr("source", "target", "1 AS hops"))
     edge_count = rim_count = figures["count"]
-    paths, radius = steps, 1
-    yield paths, edge_count
+    paths, radius, state = steps, 1, LoopState(edges.sparkSession)
+    yield paths
     while rim_count:
         rim = paths.where(f"hops = {radius}").selectExpr("source", "target AS via")
         onward, gain = (paths, radius) if rim_count <= _LEAP_DENSITY * edge_count else (steps, 1)
@@ -51,12 +51,12 @@ def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
             "source", "target", f"hops + {radius} AS hops"
         )
         radius += gain
-        paths, figures = written(
+        paths, figures = state.advance(
             paths.union(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")),
             rim=f"count_if(hops = {radius})",
         )
         rim_count = figures["rim"]
-        yield paths, figures["count"]
+        yield paths
 
 
 def distances_from(start: DataFrame, edges: DataFrame) -> DataFrame:
@@ -85,8 +85,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     member of the component.
     """
     merges: list[Lookup] = []
+    state = LoopState(edges.sparkSession)
     for step in count():
-        edges, figures = written(
+        edges, figures = state.advance(
             edges.where("source <> target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
@@ -111,7 +112,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "origin", "coalesce(component, node) AS node"
         )
         if not merge.fits_broadcast:
-            labels, _ = written(labels)
+            labels, _ = state.advance(labels)
     return labels.selectExpr("origin AS node", "node AS component")
 
 
@@ -119,19 +120,27 @@ def rings(edges: DataFrame) -> DataFrame:
     """(node, component) for the nodes that a chain of edges leads back to.
 
     Nodes share a component if they reach each other; `component` is some member of it. Small
-    rings show in the list of paths after a few steps. Should that list outgrow the edges, as it
-    does for a large ring, it is given up for a method that keeps two labels per node.
+    rings show in the list of paths after a few steps. If the next step could make that list
+    outgrow the edges, as a large ring or a hub would, a method with two labels per node takes over.
     """
-    budget = None
-    for paths, path_count in _growing_paths(edges):
-        budget = _PATHS_PER_EDGE * path_count if budget is None else budget
-        if path_count > budget:
+    for paths in _growing_paths(edges):
+        if _could_outgrow_edges(paths):
             return _rings_by_labels(paths.where("hops = 1").drop("hops"))
     back = paths.selectExpr("target AS source", "source AS target")
     mutual = paths.join(back, ["source", "target"], "semi")
     return mutual.groupBy(F.expr("source AS node")).agg(F.expr("min(target) AS component"))
 
 
+def _could_outgrow_edges(paths: DataFrame) -> bool:
+    """Whether joining the paths end to start would give too many, told without doing so."""
+    ends = paths.selectExpr("hops", "stack(2, source, true, target, false) AS (node, leaves)")
+    nodes = ends.groupBy("node").agg(
+        F.expr("DOUBLE(count_if(leaves)) * count_if(NOT leaves) AS joined"),
+        F.expr("count_if(leaves AND hops = 1) AS edges"),
+    )
+    return bool(nodes.selectExpr(f"sum(joined) > {_PATHS_PER_EDGE} * sum(edges)").first()[0])
+
+
 def _rings_by_labels(edges: DataFrame) -> DataFrame:
     """Label each node with its first ancestor and first descendant, itself included.
 
@@ -166,13 +175,13 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     )
     labels = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     labels = labels.selectExpr("explode(array(true, false)) AS upward", "node", "node AS label")
-    changed = True
+    changed, state = True, LoopState(edges.sparkSession)
     while changed:
         asked = links.union(labels.select("upward", "node", "label"))
         offers = join_lookup(
             asked, labels.selectExpr("upward", "node AS relative", "label"), ["upward", "relative"]
         ).selectExpr("upward", "node", "label", "false AS own")
-        labels, figures = written(
+        labels, figures = state.advance(
             offers.union(labels.selectExpr("upward", "node", "label", "true"))
             .groupBy("upward", "node")
             .agg(

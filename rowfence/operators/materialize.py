@@ -1,14 +1,15 @@
 """Computing a DataFrame once, into the shared folder, and measuring it in the same pass.
 
-Both ways survive the loss of any executor.
+What is saved there survives the loss of any executor.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import cycle
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowfence.session import run_together, scratch_folder, shared_folder
@@ -40,13 +41,23 @@ def checkpoints(*tables: DataFrame) -> list[DataFrame]:
 
 
 def written(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `checkpointed`, but through Parquet files; this is the one to use in loops.
+    """Like `checkpointed`, but through Parquet files, which tell the optimizer their true size."""
+    return LoopState(rows.sparkSession).advance(rows, **measures)
 
-    A checkpoint inherits its plan's size estimate, which every further self-join squares. Files
-    tell the optimizer their true size.
+
+class LoopState:
+    """A table that a loop computes from its own last version, kept in two folders in turn.
+
+    Checkpoints will not do here: each inherits its plan's size estimate, which every further
+    self-join squares, until planning takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows, observation = observed(rows, **measures)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+    def __init__(self, spark: SparkSession):
+        self._folders = cycle([scratch_folder(spark, "step") for _ in range(2)])
+
+    def advance(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Write and measure the next version, in place of the one before the last."""
+        folder = next(self._folders)
+        rows, observation = observed(rows, **measures)
+        rows.write.parquet(folder, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get

@@ -16,6 +16,9 @@ PASSTHROUGH = "passthrough"
 DENIED = "denied"
 UNREADABLE = "unreadable"
 
+# A column whose name contains this may be a workspace key under another spelling.
+KEY_HINT = "workspace"
+
 _VIEW = ["table_schema", "view_name"]
 
 
@@ -65,7 +68,7 @@ def unfiltered_tables(listing: DataFrame, deployment: Deployment) -> DataFrame:
     """The tables that everyone would see in full, with the columns that look like a missed key."""
     tables = source_tables(listing, deployment).where(F.col("view_kind") == PASSTHROUGH)
     views = published_views(listing, deployment).selectExpr(*_VIEW, "true AS present")
-    suspects = F.filter("column_names", lambda name: ascii_lower(name).contains("workspace"))
+    suspects = F.filter("column_names", lambda name: ascii_lower(name).contains(KEY_HINT))
     return tables.join(views, _VIEW, "left").select(
         "table_schema",
         "table_name",

@@ -17,6 +17,7 @@ from rowfence.config import TableName
 from rowfence.functions.ids import KEY
 from rowfence.jobs.custom_mapping import IS_ADD, IS_REMOVE
 from rowfence.jobs.refresh import quarantine_lines
+from rowfence.operators.joins import Lookup
 from rowfence.operators.materialize import checkpointed
 from rowfence.operators.ranking import latest_per_key
 from rowfence.schemas import BIGINT, TEXT, TIME, record
@@ -72,31 +73,31 @@ class GrantStateStream(StreamJob):
         super().__init__(spark, target)
         self.states = StoredTable(spark, target, GRANT_STATES)
         if not self.states.exists():
-            unedited = mapping.dropna().selectExpr(
-                *PAIR, "true", "BIGINT(NULL)", "CAST(NULL AS TIMESTAMP_NTZ)"
-            )
-            self._merge(unedited)
+            unedited = mapping.dropna().distinct().withColumn("active", F.lit(True))
+            no_rows = spark.createDataFrame([], GRANT_STATES).limit(0)
+            self.states.overwrite(no_rows.unionByName(unedited, allowMissingColumns=True))
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         counted = edits.where(f"{IS_ADD} OR {IS_REMOVE}").dropna(subset=PAIR)
-        return counted.selectExpr(*PAIR, f"{IS_ADD} AS active", "edit_id", "edited_at")
+        return counted.selectExpr(*PAIR, IS_ADD, "edit_id", "edited_at").toDF(*GRANT_STATES.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(batch)
+        _keep_latest(self.states, batch, PAIR, ["last_edited_at", "last_edit_id"])
 
     def result(self) -> DataFrame:
         return self.states.read()
 
-    def _merge(self, states: DataFrame) -> None:
-        order = ("last_edited_at", "last_edit_id")
-        _keep_latest(self.states, states.toDF(*GRANT_STATES.names), PAIR, order)
-
 
 def _keep_latest(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
-    """Upsert `rows` by `keys`, except where the stored row is later in `order`."""
-    rows = rows.select(*table.schema.names)
-    table.overwrite(
-        latest_per_key(table.read().union(rows) if table.exists() else rows, keys, order)
-    )
+    """Upsert `rows` by `keys`, except where the stored row is later in `order`.
+
+    Only the stored rows that the batch names are shuffled; the others are copied as they are.
+    """
+    rows, stored = rows.select(*table.schema.names), table.read()
+    named = Lookup.of(rows.select(*keys).distinct())
+    if named.count:
+        rivals = rows.unionByName(named.join(stored, keys, "semi"))
+        untouched = named.join(stored, keys, "anti")
+        table.overwrite(latest_per_key(rivals, keys, order).unionByName(untouched))

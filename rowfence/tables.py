@@ -62,7 +62,8 @@ class StoredTable:
         return self.spark.table(self.name.sql)
 
     def create_if_absent(self) -> None:
-        self._create()
+        if not self.exists():
+            self._create()
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> int:
         """Make `rows` the whole content and return their number."""

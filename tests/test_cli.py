@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from rowfence.cli import main
-from rowfence.config import load_deployment
+from rowfence.config import Catalog, Deployment, load_deployment
 from rowfence.expected_sql import EDITED_CUSTOM_MAPPING, POLLED_MAPPING, grants, restricted
 from rowfence.schemas import AUDIT_LOG
 from rowfence.session import CHECKPOINT_DIR, shared_folder
@@ -44,6 +44,11 @@ def test_a_mistyped_rule_is_refused(tmp_path, rule):
         load_deployment(tmp_path / "deployment.toml")
 
 
+def test_views_cannot_be_published_into_the_source_catalog():
+    with pytest.raises(ValueError, match="own catalog"):
+        Deployment(source=Catalog("system"), destination=Catalog("System"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

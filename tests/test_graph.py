@@ -74,6 +74,12 @@ def test_a_ring_too_large_to_list_its_paths(frame):
     assert_rows(graph.describe_components(graph.rings(frame(EDGES, edges))), mutual_groups(edges))
 
 
+def test_a_ring_through_a_hub_is_found_without_pairing_its_spokes(spark):
+    spokes = spark.range(1, 50_000).selectExpr("stack(2, 0L, id, id, 0L) AS (source, target)")
+    found = graph.describe_components(graph.rings(spokes))
+    assert_rows(found.groupBy("smallest", "size").count(), [(0, 50_000, 50_000)])
+
+
 def test_distances_have_no_depth_limit(frame):
     edges = [*CHAIN, (69, 0), (2, 30), (100, 5)]
     expected = {node: hops for (start, node), hops in search(edges).items() if start == 0} | {0: 0}

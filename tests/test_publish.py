@@ -29,10 +29,10 @@ class Estate:
             workspaces_detail=[registered(1, "old", 5), registered(1, "one", 6)],
         ).mount(*MAPPING_TABLES)
 
-    def add(self, table, query, schema="logs"):
+    def add(self, table, query, schema="logs", layout=""):
         name = self.box.deployment.source.table(schema, table)
         create_schema(self.spark, name.catalog, schema)
-        self.spark.sql(f"CREATE TABLE {name.sql} USING parquet AS {query}")
+        self.spark.sql(f"CREATE TABLE {name.sql} USING parquet {layout} AS {query}")
         return name
 
     def publisher(self, **rules):
@@ -88,9 +88,10 @@ def test_the_looked_up_name_never_clashes_with_a_source_column(estate):
     assert_rows(estate.read(source, "ann"), [("one", 1, 1, 1, 1, 1)])
 
 
-def test_a_key_in_another_case_counts_only_on_request(estate):
+def test_a_key_in_another_case_counts_only_on_request(estate, caplog):
     source = estate.add("events", f"SELECT workspace_id AS Workspace_ID FROM ({NUMBERS})")
     assert estate.publish() == {"v_events": ("passthrough", "created")}
+    assert "unfiltered although it has ['Workspace_ID']" in caplog.text
     assert estate.publish(ignore_key_case=True) == {"v_events": ("restricted", "replaced")}
     assert_rows(estate.read(source, "ann"), FOR_ANN)
 
@@ -112,6 +113,14 @@ def test_a_new_source_column_shows_only_on_request(spark, estate, follow):
     assert ("note" in estate.read(source, "ann").columns) == follow
 
 
+def test_a_source_partitioned_by_workspace_is_pruned_to_the_readers_folders(estate):
+    rows = f"SELECT 0 AS amount, * FROM ({NUMBERS})"
+    source = estate.add("events", rows, layout="PARTITIONED BY (workspace_id)")
+    estate.publish()
+    assert "dynamicpruning" in plan_of(estate.read(source, "ann"))
+    assert_rows(estate.read(source, "ann").drop("amount"), FOR_ANN)
+
+
 def test_obsolete_views_are_reported_and_dropped_only_on_request(spark, estate):
     estate.add("events", NUMBERS)
     estate.add("prices", "SELECT 1 AS price")
