@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
+from rowfence.functions.sets import set_fingerprint
 from rowfence.operators.joins import Lookup, join_many_to_many, join_skewed
 from rowfence.operators.materialize import checkpoints
 
@@ -16,18 +17,6 @@ from rowfence.operators.materialize import checkpoints
 BROAD_FACTOR = 32
 
 
-def set_fingerprint(member: str) -> Column:
-    """An aggregate over distinct values that is equal for equal sets, whatever their order.
-
-    It is the size and two independent 64-bit hashes, so no set is ever collected.
-    """
-    return F.expr(
-        f"""struct(count(1) AS size,
-                   bit_xor(xxhash64(1, {member})) AS first_hash,
-                   bit_xor(xxhash64(2, {member})) AS second_hash)"""
-    )
-
-
 def routes(
     policy: Policy,
     grants: DataFrame,
@@ -83,7 +72,7 @@ class Reach:
         is_broad = f"DOUBLE(members) * workspaces > {BROAD_FACTOR} * (members + workspaces)"
         broad = Lookup.of(group_sizes(grants, memberships).where(is_broad).select("group_name"))
         in_narrow = broad.join(memberships, "group_name", "anti")
-        personal = _summarize(routes(policy, grants, in_narrow, _plain_join), "reader_name")
+        personal = _summarize(routes(policy, grants, in_narrow, DataFrame.join), "reader_name")
 
         in_broad = broad.join(memberships, "group_name", "semi")
         cohorts = in_broad.groupBy("reader_name").agg(set_fingerprint("group_name").alias("cohort"))
@@ -120,10 +109,6 @@ def group_sizes(grants: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
-def _plain_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    return left.join(right, key)
-
-
 def _summarize(found: DataFrame, holder: str) -> DataFrame:
     return found.groupBy(holder, "workspace_id").agg(
         F.expr("bool_or(by_account) AS by_account"),

@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfence.access.reach import set_fingerprint
 from rowfence.functions.ids import KEY
-from rowfence.operators.joins import Lookup, lookups
+from rowfence.functions.sets import set_fingerprint
+from rowfence.operators.joins import Lookup, join_many_to_many, lookups
 from rowfence.operators.materialize import checkpointed
 
 # Identities of like frequency are ordered by a hash with this many values.
@@ -25,9 +25,10 @@ _TIERS_PER_FREQUENCY = 1024
 def similar_workspaces(
     grants: DataFrame, threshold: Fraction = Fraction(1, 2), min_identities: int = 5
 ) -> DataFrame:
-    """All pairs of workspaces with `min_identities` each and a Jaccard similarity of `threshold`.
+    """All pairs of workspaces whose Jaccard similarity is at least `threshold`.
 
-    Workspaces with equal sets are searched as one, under the least of their ids.
+    Workspaces with fewer than `min_identities` are left out. Those with equal sets are searched as
+    one, under the least of their ids.
     """
     grants, _ = checkpointed(grants.select(KEY, "identity_name").distinct())
     sets, frequencies = lookups(
@@ -48,17 +49,18 @@ def similar_workspaces(
     alike = _verified(_candidates(members, threshold), members, threshold)
     equal = leaders.rows.selectExpr("leader", "leader", "fingerprint.size", "1D")
     twins = leaders.join(sets.rows, "fingerprint").select("leader", KEY)
-    return (
-        alike.union(equal)
-        .join(twins.toDF("small", "one"), "small")
-        .join(twins.toDF("large", "other"), "large")
-        .where("small <> large OR one < other")
-        .selectExpr(
-            "least(one, other) AS workspace_a",
-            "greatest(one, other) AS workspace_b",
-            "shared_identities",
-            "similarity",
-        )
+    return _for_all_twins(alike.union(equal), twins)
+
+
+def _for_all_twins(similar: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn each pair of similar sets into the pairs of the workspaces that have those sets."""
+    half, _ = checkpointed(similar.join(twins.toDF("small", "one"), "small"))
+    pairs = join_many_to_many(half, twins.toDF("large", "other"), "large")
+    return pairs.where("small <> large OR one < other").selectExpr(
+        "least(one, other) AS workspace_a",
+        "greatest(one, other) AS workspace_b",
+        "shared_identities",
+        "similarity",
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy
 from rowfence.functions.ids import KEY
-from rowfence.operators.graph import describe_components, distances_from, rings, shortest_paths
+from rowfence.operators.components import describe_components, rings
 from rowfence.operators.joins import join_lookup, join_many_to_many
+from rowfence.operators.paths import distances_from, shortest_paths
 
 
 def nestings(group_members: DataFrame) -> DataFrame:
@@ -47,6 +48,5 @@ def visible_through_nesting(policy: Policy, reader: str) -> DataFrame:
     direct = members.where(F.col("member_name") == reader).selectExpr("group_name AS node")
     groups = distances_from(direct, upward).selectExpr("node AS identity_name", "hops + 1 AS depth")
     held = groups.union(members.sparkSession.sql("VALUES (?, 0)", [reader]))
-    return policy.grant_rows().join(held, "identity_name").groupBy(KEY).agg(
-        F.expr("min(depth) AS depth")
-    )
+    granted = policy.grant_rows().join(held, "identity_name")
+    return granted.groupBy(KEY).agg(F.expr("min(depth) AS depth"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.functions.ids import KEY
-from rowfence.operators.graph import connected_components, describe_components, shortest_paths
+from rowfence.operators.components import connected_components, describe_components
 from rowfence.operators.joins import join_lookup
+from rowfence.operators.paths import shortest_paths
 from rowfence.sources.assignments import IS_ADMIN, PAIR
 
 

@@ -85,16 +85,15 @@ class AuditExtract:
             gained="count_if(visible AND NOT complete)",
             lost="count_if(NOT visible)",
         )
-
-        def record(listed: DataFrame, complete: str) -> None:
-            if workspaces.figures["gained"] or workspaces.figures["lost"]:
-                self._held.overwrite(
-                    listed.selectExpr(KEY, f"nullif({complete}, false) AS complete")
-                )
-
-        record(workspaces.rows, "visible AND complete")
+        changed = workspaces.figures["gained"] or workspaces.figures["lost"]
+        if changed:
+            self._record(workspaces.rows, complete="visible AND complete")
         yield workspaces
-        record(workspaces.rows.where("visible"), "visible")
+        if changed:
+            self._record(workspaces.rows.where("visible"), complete="visible")
+
+    def _record(self, workspaces: DataFrame, complete: str) -> None:
+        self._held.overwrite(workspaces.selectExpr(KEY, f"{complete} AS complete"))
 
 
 def _events(rows: DataFrame) -> DataFrame:

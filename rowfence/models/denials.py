@@ -54,12 +54,13 @@ class DenialModel:
             ),
             denials="sum(denials)",
             others="sum(events - denials)",
+            rates_differ="min(denials / events) < max(denials / events)",
         )
         odds = "(sum(denials) + 1) / (sum(events - denials) + 1)"
         base_rates = Lookup.of(
             situations.groupBy(*_KIND).agg(F.expr(f"ln({odds}) AS base_log_odds"))
         )
-        if not (figures["denials"] and figures["others"]):
+        if not figures["rates_differ"]:
             return cls(base_rates, [0.0] * len(_FEATURES))
 
         examples = base_rates.join(situations, _KIND).select(

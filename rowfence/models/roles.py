@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy, rows_per_workspace
-from rowfence.access.reach import Reach, set_fingerprint
+from rowfence.access.reach import Reach
 from rowfence.functions.ids import KEY
+from rowfence.functions.sets import set_fingerprint
 from rowfence.operators.joins import Lookup, join_lookup, lookups
 from rowfence.operators.materialize import LoopState, checkpointed
 from rowfence.operators.ranking import running_totals

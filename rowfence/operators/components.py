@@ -1,12 +1,7 @@
-"""Reachability over edge lists with the columns `source` and `target`.
-
-Every loop runs until nothing changes, with no limit on depth, and writes each step to the shared
-folder so that neither the plan nor the cost of a lost executor grows with the number of steps.
-"""
+"""Connected components and rings of edge lists with the columns `source` and `target`."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -15,65 +10,7 @@ from pyspark.sql import functions as F
 
 from rowfence.operators.joins import Lookup, join_lookup
 from rowfence.operators.materialize import LoopState, written
-
-# Paths double in length while those of the greatest length are at most this many per edge.
-_LEAP_DENSITY = 4
-# A search from one node goes this many levels one by one before it starts to leap.
-_SINGLE_STEPS = 12
-# Rings are read off the list of all paths unless a step could make more than this many per edge.
-_PATHS_PER_EDGE = 64
-
-
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """(source, target, hops) for every pair joined by one or more edges.
-
-    A node is its own target only if it lies on a ring.
-    """
-    *_, paths = _growing_paths(edges)
-    return paths
-
-
-def _growing_paths(edges: DataFrame) -> Iterator[DataFrame]:
-    """Yield all shortest paths up to a growing radius, until none is longer.
-
-    Only paths of exactly the radius are extended. While they are few they are extended by all
-    known paths, so a chain of n edges takes log n steps. In a dense graph that would find each
-    pair many times over, and they are extended by single edges instead.
-    """
-    steps, figures = written(edges.distinct().selectExpr("source", "target", "1 AS hops"))
-    edge_count = rim_count = figures["count"]
-    paths, radius, state = steps, 1, LoopState(edges.sparkSession)
-    yield paths
-    while rim_count:
-        rim = paths.where(f"hops = {radius}").selectExpr("source", "target AS via")
-        onward, gain = (paths, radius) if rim_count <= _LEAP_DENSITY * edge_count else (steps, 1)
-        longer = rim.join(onward.withColumnRenamed("source", "via"), "via").selectExpr(
-            "source", "target", f"hops + {radius} AS hops"
-        )
-        radius += gain
-        paths, figures = state.advance(
-            paths.union(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")),
-            rim=f"count_if(hops = {radius})",
-        )
-        rim_count = figures["rim"]
-        yield paths
-
-
-def distances_from(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, hops) for the `node` values of `start`, at 0, and for all that they reach."""
-    steps, _ = written(edges.distinct())
-    reached = rim = start.distinct().selectExpr("node", "0 AS hops")
-    for hops in range(1, _SINGLE_STEPS + 1):
-        beyond = steps.join(rim.selectExpr("node AS source"), "source", "semi")
-        unseen = beyond.selectExpr("target AS node").distinct().join(reached, "node", "anti")
-        rim, figures = written(unseen.selectExpr("node", f"{hops} AS hops"))
-        if figures["count"] == 0:
-            return reached
-        reached = reached.union(rim)
-
-    unexplored = steps.join(reached.selectExpr("node AS target"), "target", "anti")
-    far = shortest_paths(unexplored).join(rim.selectExpr("node AS source"), "source", "semi")
-    return reached.union(far.groupBy("target").agg(F.expr(f"min(hops) + {_SINGLE_STEPS}")))
+from rowfence.operators.paths import KnownPaths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -100,9 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         first = F.expr(f"min_by(choice, xxhash64({step}, choice)) AS component")
         merges.append(Lookup.of(ends.groupBy("node").agg(first)))
-        half = merges[-1].join(edges.selectExpr("source AS node", "target"), "node")
-        whole = merges[-1].join(half.selectExpr("component AS source", "target AS node"), "node")
-        edges = whole.selectExpr("source", "component AS target")
+        edges = _with_end_labels(edges, merges[-1]).selectExpr(
+            "source_label AS source", "target_label AS target"
+        )
 
     if not merges:
         return edges.selectExpr("source AS node", "target AS component")
@@ -123,22 +60,22 @@ def rings(edges: DataFrame) -> DataFrame:
     rings show in the list of paths after a few steps. If the next step could make that list
     outgrow the edges, as a large ring or a hub would, a method with two labels per node takes over.
     """
-    for paths in _growing_paths(edges):
-        if _could_outgrow_edges(paths):
-            return _rings_by_labels(paths.where("hops = 1").drop("hops"))
-    back = paths.selectExpr("target AS source", "source AS target")
-    mutual = paths.join(back, ["source", "target"], "semi")
+    paths = KnownPaths(edges)
+    while not paths.complete:
+        if not paths.grows_cheaply():
+            return _rings_by_labels(paths.edges.drop("hops"))
+        paths.grow()
+    back = paths.rows.selectExpr("target AS source", "source AS target")
+    mutual = paths.rows.join(back, ["source", "target"], "semi")
     return mutual.groupBy(F.expr("source AS node")).agg(F.expr("min(target) AS component"))
 
 
-def _could_outgrow_edges(paths: DataFrame) -> bool:
-    """Whether joining the paths end to start would give too many, told without doing so."""
-    ends = paths.selectExpr("hops", "stack(2, source, true, target, false) AS (node, leaves)")
-    nodes = ends.groupBy("node").agg(
-        F.expr("DOUBLE(count_if(leaves)) * count_if(NOT leaves) AS joined"),
-        F.expr("count_if(leaves AND hops = 1) AS edges"),
+def describe_components(labels: DataFrame) -> DataFrame:
+    """(node, smallest, size) from (node, component): each component's least node and node count."""
+    summary = labels.groupBy("component").agg(
+        F.expr("min(node) AS smallest"), F.expr("count(1) AS size")
     )
-    return bool(nodes.selectExpr(f"sum(joined) > {_PATHS_PER_EDGE} * sum(edges)").first()[0])
+    return join_lookup(labels, summary, "component").drop("component")
 
 
 def _rings_by_labels(edges: DataFrame) -> DataFrame:
@@ -150,10 +87,9 @@ def _rings_by_labels(edges: DataFrame) -> DataFrame:
     found = []
     for seed in count():
         labels = Lookup.of(_first_relatives(edges, seed))
-        half = labels.join(edges.selectExpr("source AS node", "target"), "node")
-        whole = labels.join(half.toDF("source", "node", "own"), "node")
+        labelled = _with_end_labels(edges, labels)
         alike, figures = written(
-            whole.where("own = kin").selectExpr("source", "node AS target", "kin.*"),
+            labelled.where("source_label = target_label").select(*edges.columns, "source_label.*"),
             unsettled="count_if(ancestor <> descendant)",
         )
         settled = alike.where("ancestor = descendant")
@@ -199,9 +135,9 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def describe_components(labels: DataFrame) -> DataFrame:
-    """(node, smallest, size) from (node, component): each component's least node and node count."""
-    summary = labels.groupBy("component").agg(
-        F.expr("min(node) AS smallest"), F.expr("count(1) AS size")
-    )
-    return join_lookup(labels, summary, "component").drop("component")
+def _with_end_labels(edges: DataFrame, labels: Lookup) -> DataFrame:
+    """Add `source_label` and `target_label`, from `labels` of `node` and one more column."""
+    for end in ("source", "target"):
+        labelled = labels.join(edges.withColumn("node", F.col(end)), "node").drop("node")
+        edges = labelled.toDF(*edges.columns, f"{end}_label")
+    return edges

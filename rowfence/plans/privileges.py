@@ -1,7 +1,8 @@
 """The catalogs, owners and privileges that make the published views the only way to the rows.
 
 Open-source Spark has no statements for any of these; they belong to the governance layer in front
-of it. This module works out what is needed and writes it as an ordered script for that layer.
+of it. This module works out what is needed and writes it as an ordered script for that layer,
+with the three-part names that native catalogs have.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ from rowfence.plans.catalog import PASSTHROUGH, RESTRICTED, published_views, sou
 # The order in which the statements must run; those of one step are independent of each other.
 CREATE_CATALOG, CREATE_SCHEMA, SET_OWNER, GRANT_USAGE, GRANT_SELECT, REVOKE_SELECT = range(1, 7)
 
+# Each step's statement, from the securable's type, its name and the principal.
+_STATEMENTS = {
+    CREATE_CATALOG: "CREATE %s IF NOT EXISTS %s",
+    CREATE_SCHEMA: "CREATE %s IF NOT EXISTS %s",
+    SET_OWNER: "ALTER %s %s OWNER TO %s",
+    GRANT_USAGE: "GRANT USAGE ON %s %s TO %s",
+    GRANT_SELECT: "GRANT SELECT ON %s %s TO %s",
+    REVOKE_SELECT: "REVOKE SELECT ON %s %s FROM %s",
+}
+
 
 def privilege_script(listing: DataFrame, deployment: Deployment, audience: str) -> DataFrame:
     """(step, securable_type, securable, principal, statement) for a whole deployment.
@@ -55,17 +66,6 @@ def privilege_script(listing: DataFrame, deployment: Deployment, audience: str)
     )
 
 
-# Each step's statement, from the securable's type, its name and the principal.
-_STATEMENTS = {
-    CREATE_CATALOG: "CREATE %s IF NOT EXISTS %s",
-    CREATE_SCHEMA: "CREATE %s IF NOT EXISTS %s",
-    SET_OWNER: "ALTER %s %s OWNER TO %s",
-    GRANT_USAGE: "GRANT USAGE ON %s %s TO %s",
-    GRANT_SELECT: "GRANT SELECT ON %s %s TO %s",
-    REVOKE_SELECT: "REVOKE SELECT ON %s %s FROM %s",
-}
-
-
 def _catalog_steps(catalog: Catalog) -> list[Column]:
     name = F.lit(quote_name(catalog.name))
     place = f" MANAGED LOCATION {quote_text(catalog.location)}" if catalog.location else ""

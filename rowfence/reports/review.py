@@ -12,8 +12,9 @@ from pyspark.sql.types import StringType
 from rowfence.access.names import current_names
 from rowfence.access.policy import Policy, rows_per_workspace
 from rowfence.access.probe import GrantProbe
-from rowfence.access.reach import Reach, group_sizes, set_fingerprint
+from rowfence.access.reach import Reach, group_sizes
 from rowfence.functions.ids import KEY
+from rowfence.functions.sets import set_fingerprint
 from rowfence.operators.joins import Lookup, join_lookup, join_skewed
 from rowfence.operators.materialize import checkpointed
 from rowfence.schemas import BIGINT, TEXT
@@ -35,6 +36,7 @@ def workspace_review(policy: Policy, registry: DataFrame) -> DataFrame:
     alone = reach.only_personal().selectExpr(
         KEY, "1 AS readers", "INT(NOT by_account) AS custom_only_readers"
     )
+    # These readers were counted as custom-only with their cohort, but have an account grant too.
     overcounted = reach.personal.where("by_account AND NOT also_shared.by_account").selectExpr(
         KEY, "-1 AS custom_only_readers"
     )
@@ -69,6 +71,7 @@ def removal_impact(policy: Policy) -> DataFrame:
     """Per group, the (reader, workspace) pairs that hang on its grants alone, and their readers."""
     reach = Reach.of(policy)
     sole_routes = reach.shared.groupBy("cohort", "group_name").agg(F.expr("count(1) AS lost"))
+    # A cohort's loss does not hit those of its readers who also have a personal route.
     losses = (
         reach.only_personal()
         .selectExpr("group_name", "reader_name", "1 AS lost")

@@ -81,7 +81,7 @@ class SessionStream(StreamJob):
         counted = extended(subset(AUDIT_LOG, "event_id", "event_time"), batch_id=BIGINT)
         self._counted = Ledger(spark, target.suffixed("events"), counted, "event_time")
         self._sessions = Revisions(
-            spark, target, SESSIONS, [*ACTIVITY, "session_end"], "session_end"
+            spark, target, SESSIONS, [*ACTIVITY, "session_end"], "session_end", alive="events > 0"
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ class SessionStream(StreamJob):
         earlier = self._counted.read(days).where(f"batch_id < {batch_id}")
         fresh = events.join(earlier, "event_id", "anti")
         within_reach = days.widened(before=self._gap.days + 1).onward()
-        stored = self._sessions.before(batch_id, within_reach).where("events > 0")
+        stored = self._sessions.before(batch_id, within_reach)
         run_together(
             self.spark,
             lambda: self._sessions.revise(self._changes(stored, fresh), batch_id),
@@ -103,7 +103,7 @@ class SessionStream(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._sessions.current().where("events > 0")
+        return self._sessions.current()
 
     def _changes(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The sessions that hold `fresh` events, and an empty version of each that they absorb."""

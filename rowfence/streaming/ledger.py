@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from rowfence.config import TableName
 from rowfence.functions.times import day_of, month_of
 from rowfence.operators.materialize import checkpointed, observed
-from rowfence.operators.ranking import latest_per_key
 from rowfence.schemas import BIGINT, DATE, extended
 from rowfence.tables import create_table
 
@@ -68,7 +67,6 @@ class Ledger:
         create_table(spark, name, filed, "PARTITIONED BY (_month)")
 
     def read(self, days: Days | None = None) -> DataFrame:
-        self._spark.catalog.refreshTable(self._name.sql)
         rows = self._spark.table(self._name.sql)
         return (rows if days is None else rows.where(days.condition())).select(*self._columns)
 
@@ -79,7 +77,11 @@ class Ledger:
         )
         in_order = filed.sortWithinPartitions("_month", "_day")
         in_order, observation = observed(in_order, days="collect_set(_day)")
-        in_order.write.insertInto(self._name.sql)
+        try:
+            in_order.write.insertInto(self._name.sql)
+        finally:
+            # A batch writes through the stream's own session, unnoticed by the one that reads.
+            self._spark.catalog.refreshTable(self._name.sql)
         return Days(observation.get["days"])
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
@@ -90,9 +92,10 @@ class Ledger:
 class Revisions:
     """A table of rows that change, kept as the versions that each batch gave the keys it touched.
 
-    `time` must be one of the `keys`, so that all versions of a row are filed under the same day.
-    A repeated batch computes from the same earlier versions and appends the same rows again,
-    which changes nothing that is read.
+    Its view `v_<table>` shows the latest version of each row, unless that fails the SQL condition
+    `alive`. `time` must be one of the `keys`, so that all versions of a row are filed under the
+    same day. A repeated batch computes from the same earlier versions and appends the same rows
+    again, which changes nothing that is read.
     """
 
     def __init__(
@@ -102,19 +105,27 @@ class Revisions:
         schema: StructType,
         keys: Sequence[str],
         time: str,
+        alive: str = "true",
     ):
-        self._keys = keys
+        self._spark, self._view, self._keys, self._alive = spark, name.view(), keys, alive
+        self._latest = [f"max_by({c}, revision) AS {c}" for c in schema.names if c not in keys]
+        self._columns = schema.names
         self._ledger = Ledger(spark, name, extended(schema, revision=BIGINT), time)
+        spark.sql(
+            f"""CREATE OR REPLACE VIEW {self._view.sql} AS
+                SELECT {", ".join(self._columns)}
+                FROM (SELECT {", ".join([*keys, *self._latest])} FROM {name.sql} GROUP BY ALL)
+                WHERE {alive}"""
+        )
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         self._ledger.append(rows.withColumn("revision", F.lit(batch_id)))
 
     def before(self, batch_id: int, days: Days) -> DataFrame:
         """The rows of `days` as the batches before this one left them."""
-        return self._latest(self._ledger.read(days).where(f"revision < {batch_id}"))
+        versions = self._ledger.read(days).where(f"revision < {batch_id}")
+        latest = versions.groupBy(*self._keys).agg(*map(F.expr, self._latest))
+        return latest.where(self._alive).select(*self._columns)
 
     def current(self) -> DataFrame:
-        return self._latest(self._ledger.read())
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self._keys, ["revision"]).drop("revision")
+        return self._spark.table(self._view.sql)

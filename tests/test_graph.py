@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from rowfence.operators import graph
+from rowfence.operators import paths
+from rowfence.operators.components import connected_components, describe_components, rings
 from tests.compare import assert_rows
 
 EDGES = "source long, target long"
@@ -53,35 +54,37 @@ GRAPHS = {
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_shortest_paths(frame, edges):
     expected = [(*pair, hops) for pair, hops in search(edges).items()]
-    assert_rows(graph.shortest_paths(frame(EDGES, edges)), expected)
+    assert_rows(paths.shortest_paths(frame(EDGES, edges)), expected)
 
 
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_connected_components(frame, edges):
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
-    found = graph.describe_components(graph.connected_components(frame(EDGES, edges)))
+    found = describe_components(connected_components(frame(EDGES, edges)))
     assert_rows(found, mutual_groups(both_ways))
 
 
 @pytest.mark.parametrize("name", ["empty", "loops and repeats", "sparse"])
 def test_small_rings(frame, name):
-    found = graph.describe_components(graph.rings(frame(EDGES, GRAPHS[name])))
+    found = describe_components(rings(frame(EDGES, GRAPHS[name])))
     assert_rows(found, mutual_groups(GRAPHS[name]))
 
 
-def test_a_ring_too_large_to_list_its_paths(frame):
+@pytest.mark.parametrize("cheap_rows", [0, paths.CHEAP_ROWS], ids=["by labels", "by paths"])
+def test_a_long_ring(frame, monkeypatch, cheap_rows):
+    monkeypatch.setattr(paths, "CHEAP_ROWS", cheap_rows)
     edges = [*CHAIN, (69, 0), (5, 80), (80, 81), (81, 80), (81, 82), (82, 82), (90, 3)]
-    assert_rows(graph.describe_components(graph.rings(frame(EDGES, edges))), mutual_groups(edges))
+    assert_rows(describe_components(rings(frame(EDGES, edges))), mutual_groups(edges))
 
 
 def test_a_ring_through_a_hub_is_found_without_pairing_its_spokes(spark):
     spokes = spark.range(1, 50_000).selectExpr("stack(2, 0L, id, id, 0L) AS (source, target)")
-    found = graph.describe_components(graph.rings(spokes))
+    found = describe_components(rings(spokes))
     assert_rows(found.groupBy("smallest", "size").count(), [(0, 50_000, 50_000)])
 
 
 def test_distances_have_no_depth_limit(frame):
     edges = [*CHAIN, (69, 0), (2, 30), (100, 5)]
     expected = {node: hops for (start, node), hops in search(edges).items() if start == 0} | {0: 0}
-    found = graph.distances_from(frame("node long", [(0,), (0,)]), frame(EDGES, edges))
+    found = paths.distances_from(frame("node long", [(0,), (0,)]), frame(EDGES, edges))
     assert_rows(found, list(expected.items()))

@@ -44,6 +44,17 @@ def test_a_prediction_does_not_depend_on_the_answer_it_predicts(spark, awkward_d
     assert 0 < min(real) < max(real) < 1
 
 
+@pytest.mark.parametrize("denials", [0, 3, 8])
+def test_requests_that_are_all_alike_get_about_their_past_rate(dataset, denials):
+    def request(number, at, status):
+        return (number, 7, at, at, "ann", None, "sql", "read", status, 1, None)
+
+    past = [request(n, datetime(2025, 1, 1), 403 if n < denials else 200) for n in range(8)]
+    data = dataset(audit_log=[*past, request(8, datetime(2025, 1, 2), 200)])
+    predicted = predict_denials(data["audit_log"], data.policy(), datetime(2025, 1, 2))
+    assert rows_of(predicted) == [(8, False, pytest.approx((denials + 1) / 10, abs=0.03))]
+
+
 def test_suggestions_foresee_later_grants_far_better_than_popularity(spark, sample_dir):
     hits = queries.recommend_workspace_grants(spark, sample_dir).where("later_granted").count()
     [(popular_hits,)] = sql_rows(POPULARITY_BASELINE_HITS, sample_dir)
