@@ -16,35 +16,39 @@ LINE_ORDER = ("polled_at", "line_id")
 INTEGER_KEYS = ("workspace_id", "creation_time")
 
 
-def parse_listings(listings: DataFrame, schema: StructType) -> DataFrame:
+def parse_listings(listings: DataFrame, schema: StructType, require_id: bool = False) -> DataFrame:
     """Add the columns of `schema` to each line, and `problem`, which is null if the line is valid.
 
     Absent keys give null and undeclared keys are dropped. A repeated key counts with its last
-    value; anything but a string under a text column is kept as its JSON text.
+    value; anything but a string under a text column is kept as its JSON text. Only the lines with
+    a problem keep their `payload`.
     """
     declared = {field.name: field.dataType for field in schema}
     fields = schemas.record(**declared | dict.fromkeys(INTEGER_KEYS, VariantType()))
-    not_integers = " ".join(
-        f"WHEN schema_of_variant(fields.{key}) NOT IN ('BIGINT', 'VOID') "
-        f"THEN '{key} is not an integer'"
-        for key in INTEGER_KEYS
-    )
-    columns = [
-        f"try_cast(fields.{name} AS BIGINT) AS {name}" if name in INTEGER_KEYS else f"fields.{name}"
-        for name in declared
-    ]
-    return with_object(listings, "fields", F.col("payload"), fields).selectExpr(
+    values = {name: f"fields.{name}" for name in declared}
+    values |= {key: f"try_cast(fields.{key} AS BIGINT)" for key in INTEGER_KEYS}
+
+    problems = {"not a JSON object": "fields IS NULL"}
+    for key in INTEGER_KEYS:
+        json_type = f"schema_of_variant(fields.{key})"
+        problems[f"{key} is not an integer"] = f"{json_type} NOT IN ('BIGINT', 'VOID')"
+    if require_id:
+        problems["no workspace_id"] = f"{values['workspace_id']} IS NULL"
+    first_problem = " ".join(f"WHEN {test} THEN '{name}'" for name, test in problems.items())
+
+    lines = with_object(listings, "fields", F.col("payload"), fields).selectExpr(
         *listings.columns,
-        f"CASE WHEN fields IS NULL THEN 'not a JSON object' {not_integers} END AS problem",
-        *columns,
+        f"CASE {first_problem} END AS problem",
+        *(f"{values[name]} AS {name}" for name in declared),
     )
+    return lines.withColumn("payload", F.expr("nvl2(problem, payload, NULL)"))
 
 
 def identified_lines(listings: DataFrame, *columns: str) -> DataFrame:
     """The valid lines that name a workspace: their order, `workspace_id` and `columns`."""
-    lines = parse_listings(listings, schemas.subset(schemas.AWS_REGISTRY, "workspace_id", *columns))
-    identified = lines.where("problem IS NULL AND workspace_id IS NOT NULL")
-    return identified.select("workspace_id", *columns, *LINE_ORDER)
+    schema = schemas.subset(schemas.AWS_REGISTRY, "workspace_id", *columns)
+    lines = parse_listings(listings, schema, require_id=True)
+    return lines.where("problem IS NULL").select(*schema.names, *LINE_ORDER)
 
 
 def current_records(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -48,9 +48,7 @@ class RegistryStream(StreamJob):
         self.registry.create_if_absent()
 
     def prepare(self, listings: DataFrame) -> DataFrame:
-        problem = F.expr(f"coalesce(problem, IF({KEY} IS NULL, 'no {KEY}', NULL))")
-        lines = parse_listings(listings, _LISTED_FIELDS).withColumn("problem", problem)
-        return lines.withColumn("payload", F.expr("nvl2(problem, payload, NULL)"))
+        return parse_listings(listings, _LISTED_FIELDS, require_id=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         lines, _ = checkpointed(batch)

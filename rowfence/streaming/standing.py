@@ -5,17 +5,36 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowfence.access.policy import GRANT_TABLES, Policy
+from rowfence.config import MappingNames, TableName
 
 
 class Tables(Protocol):
-    """Reads a table afresh by its standard name; `Dataset` and `MappingTables` both do."""
+    """Reads a table afresh by its standard name; `Dataset` and `CatalogTables` both do."""
 
     def __getitem__(self, table: str) -> DataFrame: ...
 
 
+class CatalogTables:
+    """The stored mapping tables of a deployment, and any `others` such as `list_prices`."""
+
+    def __init__(self, spark: SparkSession, mappings: MappingNames, **others: TableName):
+        self._spark = spark
+        self._names = others | {
+            "identity_mapping": mappings.qualified(mappings.account_mapping),
+            "custom_mapping": mappings.qualified(mappings.custom_mapping),
+            "group_members": mappings.qualified(mappings.group_members),
+            "workspaces_detail": mappings.qualified(mappings.registry),
+        }
+
+    def __getitem__(self, table: str) -> DataFrame:
+        name = self._names[table].sql
+        self._spark.catalog.refreshTable(name)
+        return self._spark.table(name)
+
+
 class Standing[T]:
     """What `derive` makes of some tables, made anew only when their files have changed.
 
@@ -31,7 +50,8 @@ class Standing[T]:
     def from_policy(cls, tables: Tables, derive: Callable[..., T], *others: str) -> Standing[T]:
         """`derive` is given the `Policy`, and after it the `others`."""
 
-        def with_policy(account, custom, members, *rest):
+        def with_policy(*inputs: DataFrame) -> T:
+            account, custom, members, *rest = inputs
             return derive(Policy(account, custom, members), *rest)
 
         return cls(tables, with_policy, *GRANT_TABLES, *others)

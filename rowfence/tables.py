@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowfence import schemas
-from rowfence.config import Catalog, Deployment, MappingNames, TableName
+from rowfence.config import Catalog, Deployment, TableName
 from rowfence.functions.sqltext import quote_text
 from rowfence.operators.materialize import observed
 from rowfence.operators.upsert import upsert
@@ -30,7 +32,7 @@ def folder_beside(spark: SparkSession, name: TableName, suffix: str) -> str:
     """The folder `<table>.<suffix>` within the table's schema, which is created if absent."""
     create_schema(spark, name.catalog, name.schema)
     schema = spark.catalog.getDatabase(name.catalog.schema_sql(name.schema))
-    return f"{schema.locationUri}/{name.table}.{suffix}"
+    return f"{unquote(schema.locationUri)}/{name.table}.{suffix}"
 
 
 def create_table(spark: SparkSession, name: TableName, schema: StructType, *clauses: str) -> None:
@@ -67,17 +69,17 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> int:
         """Make `rows` the whole content and return their number."""
-        schemas.check_schema(rows.schema, self.schema)
+        self._check(rows)
         return self._replace(rows, label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> int:
         """Update by `keys`, insert the rest, and return the number of rows now stored."""
-        schemas.check_schema(rows.schema, self.schema)
+        self._check(rows)
         return self._replace(upsert(self.read(), rows, keys) if self.exists() else rows, label)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to those stored, without rewriting them."""
-        schemas.check_schema(rows.schema, self.schema)
+        self._check(rows)
         if self.exists():
             rows.write.insertInto(self.name.sql)
             self.spark.catalog.refreshTable(self.name.sql)
@@ -90,11 +92,6 @@ class StoredTable:
             rows = rows.join(self.read(), list(keys), "anti").select(*rows.columns)
         self.append(rows)
 
-    def location(self) -> str:
-        """The folder that holds the current content."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name.sql} AS JSON").first()
-        return json.loads(described[0])["location"]
-
     def label(self) -> str | None:
         """The label given to the write that made the current content; None without a table.
 
@@ -103,12 +100,24 @@ class StoredTable:
         """
         if not self.exists():
             return None
-        return self.location().rpartition("/")[2].rpartition("-")[0]
+        return self._description()["location"].rpartition("/")[2].rpartition("-")[0]
 
     @cached_property
     def _versions(self) -> str:
         return folder_beside(self.spark, self.name, "versions")
 
+    def _description(self) -> dict[str, Any]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name.sql} AS JSON").first()
+        return json.loads(described[0])
+
+    def _check(self, rows: DataFrame) -> None:
+        """Refuse rows of another schema, and an existing table of another schema or format."""
+        schemas.check_schema(rows.schema, self.schema)
+        if self.exists():
+            if self._description().get("provider", "").lower() != "parquet":
+                raise ValueError(f"{self.name.sql} exists but is not a Parquet table.")
+            schemas.check_schema(self.read().schema, self.schema.toNullable())
+
     def _create(self, *clauses: str) -> None:
         comment = f"COMMENT {quote_text(self.comment)}"
         create_table(self.spark, self.name, self.schema, comment, *clauses)
@@ -136,12 +145,6 @@ class MappingTables:
     quarantine: StoredTable
     run_log: StoredTable
 
-    def __getitem__(self, table: str) -> DataFrame:
-        """Read a table by its standard name, whatever this deployment calls it."""
-        standard = MappingNames()
-        roles = {getattr(standard, role.name): role.name for role in fields(self)}
-        return getattr(self, roles[table]).read()
-
     @classmethod
     def of(cls, spark: SparkSession, deployment: Deployment) -> MappingTables:
         names = deployment.mappings

@@ -14,6 +14,7 @@ from rowfence.streaming.job import replay
 from rowfence.streaming.ledger import Days, Ledger
 from rowfence.streaming.mappings import GrantStateStream, RegistryStream
 from rowfence.streaming.revocations import RevocationWatch
+from rowfence.streaming.standing import CatalogTables
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 
 # For each expected result: the job, what it is given besides its table, and the tables it streams.
@@ -72,7 +73,7 @@ def test_a_running_feed_heeds_a_revocation_from_its_next_batch_on(spark, sandbox
     box = sandbox(audit_log=events, custom_mapping=[("7", READER), ("8", READER)])
     box.mount("identity_mapping", "group_members", "workspaces_detail")
     grants = box.copy("custom_mapping")
-    job = AuditFeed(spark, box.name("feed"), box.tables, READER)
+    job = AuditFeed(spark, box.name("feed"), CatalogTables(spark, box.deployment.mappings), READER)
     running = job.follow(str(tmp_path), every="100 milliseconds")
 
     def deliver(condition: str) -> None:

@@ -1,7 +1,11 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from rowfence.config import Catalog
 from rowfence.schemas import CUSTOM_MAPPING, SchemaMismatch
+from rowfence.tables import create_schema
 from tests.compare import assert_rows
 
 ROWS = [("1", "ann"), ("1", "ann"), (None, "bob")]
@@ -39,6 +43,31 @@ def test_only_the_declared_schema_creates_a_table(box, write):
     assert_rows(table.read(), ROWS)
 
 
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "(workspace_id BIGINT) USING parquet",
+        "(workspace_id STRING, identity_name STRING) USING orc",
+    ],
+)
+def test_someone_elses_table_of_that_name_is_left_alone(spark, box, definition):
+    table = box.tables.custom_mapping
+    create_schema(spark, table.name.catalog, table.name.schema)
+    spark.sql(f"CREATE TABLE {table.name.sql} {definition}")
+    with pytest.raises(ValueError):
+        table.overwrite(box.data["custom_mapping"])
+    assert table.read().isEmpty()
+
+
+def test_files_stay_within_a_location_that_has_special_characters(box, tmp_path):
+    folder = tmp_path / "a b%c"
+    name = Catalog("odd_place", str(folder)).table("config", "grants")
+    table = replace(box.tables.custom_mapping, name=name)
+    table.overwrite(box.data["custom_mapping"])
+    assert_rows(table.read(), ROWS)
+    assert list(tmp_path.iterdir()) == [folder]
+
+
 def test_a_write_that_fails_midway_leaves_rows_and_label_as_they_were(box):
     table = box.tables.custom_mapping
     assert table.label() is None
