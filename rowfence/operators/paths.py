@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowfence.operators.joins import join_many_to_many
 from rowfence.operators.materialize import LoopState, written
 
 # A step of growth is cheap if it makes at most this many rows, plus a number for each edge.
@@ -19,6 +20,8 @@ CHEAP_ROWS_PER_EDGE = 64
 
 # The radius doubles while the paths of that very length are at most this many per edge.
 _LEAP_DENSITY = 4
+# A join that cannot make more rows than this is not worth checking for hubs.
+_ONE_TASK_PAIRS = 10_000_000
 # Most searches from one node end within this many levels; only longer ones take larger strides.
 _SINGLE_STEPS = 8
 
@@ -29,7 +32,7 @@ class KnownPaths:
     def __init__(self, edges: DataFrame):
         self.edges, figures = written(edges.distinct().selectExpr("source", "target", "1 AS hops"))
         self.rows, self.radius = self.edges, 1
-        self._edge_count = self._longest_count = figures["count"]
+        self._count = self._edge_count = self._longest_count = figures["count"]
         self._state = LoopState(edges.sparkSession)
 
     @property
@@ -46,13 +49,15 @@ class KnownPaths:
         leap = self._longest_count <= _LEAP_DENSITY * self._edge_count
         longest = self.rows.where(f"hops = {self.radius}").selectExpr("source", "target AS via")
         onward = (self.rows if leap else self.edges).withColumnRenamed("source", "via")
-        longer = longest.join(onward, "via").selectExpr("source", "target", f"hops + {self.radius}")
+        is_small = self._longest_count * self._count <= _ONE_TASK_PAIRS
+        joined = (DataFrame.join if is_small else join_many_to_many)(longest, onward, "via")
+        longer = joined.selectExpr("source", "target", f"hops + {self.radius}")
         self.radius += self.radius if leap else 1
         self.rows, figures = self._state.advance(
             self.rows.union(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")),
             longest=f"count_if(hops = {self.radius})",
         )
-        self._longest_count = figures["longest"]
+        self._count, self._longest_count = figures["count"], figures["longest"]
 
     def grows_cheaply(self) -> bool:
         """Whether `grow` is sure to stay in proportion to the edges, which a hub would prevent."""

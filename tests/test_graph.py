@@ -57,6 +57,11 @@ def test_shortest_paths(frame, edges):
     assert_rows(paths.shortest_paths(frame(EDGES, edges)), expected)
 
 
+def test_all_paths_through_a_large_hub_are_found(spark):
+    spokes = spark.range(1, 1601).selectExpr("stack(2, -id, 0L, 0L, id) AS (source, target)")
+    assert_rows(paths.shortest_paths(spokes).groupBy("hops").count(), [(1, 3200), (2, 1600**2)])
+
+
 @pytest.mark.parametrize("edges", GRAPHS.values(), ids=GRAPHS)
 def test_connected_components(frame, edges):
     both_ways = [pair for a, b in edges if a != b for pair in ((a, b), (b, a))]
