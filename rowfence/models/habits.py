@@ -19,7 +19,16 @@ from rowfence.operators.joins import lookups
 from rowfence.operators.materialize import checkpointed
 from rowfence.session import run_together
 
-FACETS = {"workspace": KEY, "hour": "hour(event_time)", "action": "action_name"}
+# Stands for a missing workspace id, since a null would not join.
+_NO_WORKSPACE = -(2**63)
+
+# Each facet's value for an event, as a number.
+FACETS = {
+    "workspace": f"coalesce({KEY}, {_NO_WORKSPACE})",
+    "hour": "BIGINT(hour(event_time))",
+    "action": "xxhash64(action_name)",
+}
+_IS = {facet: f"facet = {number}" for number, facet in enumerate(FACETS)}
 
 # The peers' habits weigh as much as this many of the actor's own events.
 PEER_WEIGHT = 10
@@ -36,13 +45,12 @@ def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
     `events`: an actor who is always varied stays low, and so does a single stray event.
     """
     daily, figures = checkpointed(
-        _daily_counts(audit_log), events="coalesce(sum(IF(facet = 'hour', events, 0)), 1)"
+        _daily_counts(audit_log), events=f"coalesce(sum(IF({_IS['hour']}, events, 0)), 1)"
     )
     habits, _ = checkpointed(daily.groupBy(*HABIT).agg(F.expr("sum(events) AS overall")))
-    by_hour = daily.where("facet = 'hour'")
     days, actors = lookups(
-        by_hour.groupBy(*_DAY).agg(F.expr("sum(events) AS day_events")),
-        by_hour.groupBy("actor_name").agg(F.expr("sum(events) AS actor_events")),
+        daily.where(_IS["hour"]).groupBy(*_DAY).agg(F.expr("sum(events) AS day_events")),
+        habits.where(_IS["hour"]).groupBy("actor_name").agg(F.expr("sum(overall) AS actor_events")),
     )
     shares, trespasses = run_together(
         audit_log.sparkSession,
@@ -50,22 +58,7 @@ def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
         lambda: _trespasses(habits, policy),
     )
     expected = actors.join(shares, "actor_name").join(trespasses, HABIT, "left")
-    elsewhere = f"(overall - events + {PEER_WEIGHT} * peer_share)"
-    chance = f"{elsewhere} / (actor_events - day_events + {PEER_WEIGHT})"
-    surprises = (
-        days.join(daily.join(expected, HABIT), _DAY)
-        .groupBy(*_DAY, "day_events")
-        .agg(
-            F.expr("sum(IF(unentitled, events, 0)) AS unentitled_events"),
-            *(
-                F.expr(f"{_bits(chance)} FILTER (WHERE facet = '{facet}') AS {facet}_surprise")
-                for facet in FACETS
-            ),
-            F.expr(f"{_bits('peer_share')} AS peer_surprise"),
-        )
-        .withColumnRenamed("day_events", "events")
-    )
-    return _with_score(surprises)
+    return _with_score(_surprises(days.join(daily.join(expected, HABIT), _DAY)))
 
 
 def _daily_counts(audit_log: DataFrame) -> DataFrame:
@@ -74,24 +67,35 @@ def _daily_counts(audit_log: DataFrame) -> DataFrame:
         "event_id",
         "actor_name",
         "CAST(event_time AS DATE) AS activity_date",
-        *(f"{source} AS {facet}" for facet, source in FACETS.items()),
-    )
-    values = ", ".join(f"'{facet}', coalesce(STRING({facet}), '')" for facet in FACETS)
-    mentions = events.distinct().selectExpr(
-        *_DAY, f"stack({len(FACETS)}, {values}) AS (facet, value)"
+        *(f"{value} AS {facet}" for facet, value in FACETS.items()),
     )
+    values = f"posexplode(array({', '.join(FACETS)})) AS (facet, value)"
+    mentions = events.distinct().selectExpr(*_DAY, values)
     return mentions.groupBy(*_DAY, "facet", "value").agg(F.expr("count(1) AS events"))
 
 
 def _trespasses(habits: DataFrame, policy: Policy) -> DataFrame:
     """The habits that are visits to a workspace without a grant, marked as `unentitled`."""
-    workspace = f"try_cast(value AS BIGINT) AS {KEY}"
-    visits = habits.where("facet = 'workspace'").selectExpr(*HABIT, workspace).dropna()
-    return GrantProbe.of(policy).uncovered(visits).selectExpr(*HABIT, "true AS unentitled")
+    visits = habits.where(f"{_IS['workspace']} AND value <> {_NO_WORKSPACE}")
+    uncovered = GrantProbe.of(policy).uncovered(visits.selectExpr(*HABIT, f"value AS {KEY}"))
+    return uncovered.selectExpr(*HABIT, "true AS unentitled")
 
 
-def _bits(chance: str) -> str:
-    return f"sum(-log2({chance}) * events / day_events)"
+def _surprises(daily: DataFrame) -> DataFrame:
+    """Sum each day's counts, weighted by how unlikely the actor's other days make them."""
+    elsewhere = f"(overall - events + {PEER_WEIGHT} * peer_share)"
+    chance = f"{elsewhere} / (actor_events - day_events + {PEER_WEIGHT})"
+    weighed = daily.selectExpr(
+        "*",
+        f"-log2({chance}) * events / day_events AS own_bits",
+        "-log2(peer_share) * events / day_events AS peer_bits",
+    )
+    return weighed.groupBy(*_DAY).agg(
+        F.expr("max(day_events) AS events"),
+        F.expr("sum(IF(unentitled, events, 0)) AS unentitled_events"),
+        *(F.expr(f"sum(IF({_IS[facet]}, own_bits, 0)) AS {facet}_surprise") for facet in FACETS),
+        F.expr("sum(peer_bits) AS peer_surprise"),
+    )
 
 
 def _with_score(surprises: DataFrame) -> DataFrame:
@@ -101,9 +105,8 @@ def _with_score(surprises: DataFrame) -> DataFrame:
         surprises.withColumn("bits", F.expr(f"({total}) * events")),
         usual="coalesce(sum(bits) / sum(events), 0)",
     )
-    # An actor has one row per day, so the calendar bounds this window.
-    other_bits, other_events = (
-        f"sum({x}) OVER (PARTITION BY actor_name) - {x}" for x in ("bits", "events")
-    )
+    # An actor has one row per day, so the calendar bounds these windows.
+    other_bits = "sum(bits) OVER (PARTITION BY actor_name) - bits"
+    other_events = "sum(events) OVER (PARTITION BY actor_name) - events"
     usual = f"({other_bits} + {PEER_WEIGHT * figures['usual']}D) / ({other_events} + {PEER_WEIGHT})"
     return days.selectExpr(*surprises.columns, f"(bits / events - {usual}) * sqrt(events) AS score")
