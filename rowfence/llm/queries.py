@@ -14,8 +14,11 @@ from rowfence.llm.importance import resample
 from rowfence.llm.packing import cut_pieces, pack_pieces
 from rowfence.llm.rows import text_bytes
 from rowfence.llm.sharding import interleave
+from rowfence.llm.simhash import near_duplicates
+from rowfence.llm.suffix_dedup import repeated_passages
 from rowfence.llm.token_shards import TokenShards
 from rowfence.llm.tokenizing import Vocabulary, token_count, tokenizer_file
+from rowfence.llm.top_k import quantized, top_inner_products
 from rowfence.llm.url_filter import judge_urls
 from rowfence.session import scratch_folder
 
@@ -77,6 +80,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id of its group."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of each document, or of each piece of a longer one."""
     documents = read_table(spark, folder, "documents")
@@ -84,6 +93,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For the embeddings whose id is divisible by 20, their 20 best matches among all others."""
+    vectors = quantized(read_table(spark, folder, "embeddings"), scale=64)
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number and digest of each document's byte-level BPE ids, and the digest of their text."""
     vocabulary = ByteBpe.load(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -93,3 +108,16 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and the digest of what is left."""
+    removed = F.expr("aggregate(spans.length, 0L, (total, length) -> total + length)")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages(documents).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
