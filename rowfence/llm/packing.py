@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.llm.rows import ranks_by_draw, unwrap, whole_row
-from rowfence.llm.tokenizing import TOKEN_ID, Vocabulary, token_count
+from rowfence.llm.tokenizing import TOKEN_ID, Vocabulary, encoded, token_count
 from rowfence.operators.materialize import written
 
 _SEAT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "abreast", "first_offset")
@@ -40,7 +40,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     A null or empty text is one piece that holds the end id. Null and repeated ids are passed on,
     and other columns are ignored.
     """
-    whole = documents.select("doc_id", vocabulary.document_ids(documents.sparkSession).alias("ids"))
+    all_ids = encoded(documents.sparkSession, vocabulary.encoder())
+    whole = documents.select("doc_id", all_ids.alias("ids"))
     starts = F.sequence(F.lit(0), token_count("ids") - 1, F.lit(capacity))
     cut = whole.select("doc_id", F.posexplode(starts).alias("piece", "start"), "ids")
     width = TOKEN_ID.itemsize

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packing_vocabulary() -> Vocabulary:
-    return Vocabulary(tokenizer_file("word_bpe_49k.json"), end_id=0, splits_at_spaces=True)
+    return Vocabulary(tokenizer_file("word_bpe_49k.json"), end_id=0, splits_words=True)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +53,8 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the corpus as wavelet matrices; give each document's place and checksum as read back."""
-    vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json"), end_id=2, splits_at_spaces=True)
+    """Write the corpus as wavelet matrices, and read back each document's place and checksum."""
+    vocabulary = Vocabulary(tokenizer_file("byte_bpe_50k.json"), end_id=2, splits_words=True)
     documents = read_table(spark, folder, "documents")
     shards = TokenShards.write(documents, scratch_folder(spark, "tokens"), vocabulary)
     return shards.documents().select(

@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfence.llm.arrays import binaries, flat_bytes, offsets_of, owners, slices_within
-from rowfence.llm.tokenizing import TOKEN_ID, Vocabulary
+from rowfence.llm.rows import text_bytes
+from rowfence.llm.tokenizing import ENCODED_AT_ONCE, TOKEN_ID, Encoder, Vocabulary, share_encoder
 from rowfence.llm.wavelet import WaveletMatrix
 from rowfence.llm.workers import ship_library
 from rowfence.operators.ranking import running_totals
@@ -61,13 +62,13 @@ class TokenShards:
         empty text is its end id alone. Null ids come first, and repeated ids in the order of their
         texts' hashes. Other columns are ignored; an empty table gives no shards.
         """
-        rows = documents.selectExpr("BIGINT(doc_id) AS doc_id", "text")
+        rows = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         ordered = rows.repartitionByRange("doc_id")
         ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
         shards = cls(documents.sparkSession, folder)
-        tokens = ordered.select("doc_id", vocabulary.document_ids(shards.spark).alias("ids"))
+        encoder = share_encoder(shards.spark, vocabulary.encoder())
         (
-            tokens.mapInArrow(partial(_build_shards, shard_tokens), SHARD_SCHEMA)
+            ordered.mapInArrow(partial(_build_shards, encoder, shard_tokens), SHARD_SCHEMA)
             .write.option("maxRecordsPerFile", 1)
             .option("parquet.enable.dictionary", False)
             .parquet(f"{folder}/shards", compression="zstd")
@@ -112,9 +113,16 @@ class TokenShards:
         return self._files().join(F.broadcast(parts), "part").mapInArrow(read_all, schema)
 
 
-def _build_shards(shard_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shards(
+    encoder: Broadcast[Encoder], shard_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tokens = (
+        batch[part].append_column("ids", encoder.value(batch["text"][part]))
+        for batch in batches
+        for part in slices_within(flat_bytes(batch["text"])[1], ENCODED_AT_ONCE)
+    )
     start = 0
-    for doc_ids, lengths, ids in _shard_contents(shard_tokens, batches):
+    for doc_ids, lengths, ids in _shard_contents(shard_tokens, tokens):
         matrix = WaveletMatrix.of(ids)
         yield pa.record_batch(
             {

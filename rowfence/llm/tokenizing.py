@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain
+from functools import cached_property, partial
+from itertools import chain, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ from rowfence.llm.rows import text_bytes
 from rowfence.llm.workers import ship_library
 
 TOKEN_ID = np.dtype("<u4")
+ENCODED_AT_ONCE = 4 << 20
 
 # Takes a binary column of texts and gives a binary column of their ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
-_SLICE_BYTES = 4 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
@@ -34,19 +36,19 @@ _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspac
 class Vocabulary:
     """A file of the `tokenizers` library, and the id that ends each document.
 
-    Set `splits_at_spaces` if the tokenizer always starts a new token at a space after a word, and
-    adds nothing at the start of a text. Each distinct word is then encoded only once.
+    Set `splits_words` if the tokenizer adds nothing at the start of a text, and always starts a new
+    token where `WordCache` cuts. Each distinct word is then encoded only once.
     """
 
     file: str
     end_id: int
-    splits_at_spaces: bool = False
+    splits_words: bool = False
 
-    def document_ids(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The ids of a whole text and the end id. The names of special tokens are plain text."""
-        encoder = LibraryEncoder(Path(self.file).read_text(encoding="utf-8"))
-        ids = encoded(spark, WordCache(encoder) if self.splits_at_spaces else encoder, text)
-        return F.concat(ids, F.lit(self.end_id.to_bytes(TOKEN_ID.itemsize, "little")))
+    def encoder(self) -> Encoder:
+        """Gives the ids of a whole text and the end id. Names of special tokens are plain text."""
+        library = LibraryEncoder(Path(self.file).read_text(encoding="utf-8"))
+        encoder = WordCache(library.encode_words) if self.splits_words else library
+        return partial(_with_end, encoder, self.end_id.to_bytes(TOKEN_ID.itemsize, "little"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -58,17 +60,18 @@ def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / TOKEN_ID.itemsize).cast("long")
 
 
-def encoded(spark: SparkSession, encoder: Encoder, text: Column | str) -> Column:
-    """The ids that `encoder` gives for a text, with null as empty.
-
-    The encoder is broadcast, so a worker keeps it, and what it has cached, from task to task.
-    """
+def share_encoder(spark: SparkSession, encoder: Encoder) -> Broadcast[Encoder]:
+    """Broadcast an encoder, so that a worker keeps it and its cache from task to task."""
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(encoder)
+    return spark.sparkContext.broadcast(encoder)
+
+
+def encoded(spark: SparkSession, encoder: Encoder, text: Column | str = "text") -> Column:
+    """The ids that `encoder` gives for a text, with null as empty."""
+    shared = share_encoder(spark, encoder)
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(columns, _SLICE_BYTES):
-            yield shared.value(texts)
+        return map(shared.value, text_slices(columns, ENCODED_AT_ONCE))
 
     return F.arrow_udf(encode, "binary")(text_bytes(text))
 
@@ -91,17 +94,30 @@ class LibraryEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(map(self._encode, text_slices([texts], _LIBRARY_CALL_BYTES)))
 
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The same for single words, which the library encodes much faster when joined to texts."""
+        return pa.concat_arrays(map(self._encode_joined, text_slices([words], _LIBRARY_CALL_BYTES)))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return binaries(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets)
+        encodings = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
+        return binaries(_all_ids(encodings), offsets_of(list(map(len, encodings))))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        (data, offsets), strings = flat_bytes(words), _strings(words)
+        breaks = np.flatnonzero(~_is_cut(data)[offsets])
+        texts = ["".join(strings[first:last]) for first, last in pairwise(breaks)]
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        word_bounds = offsets_of(list(map(len, strings)))
+        spans = chain.from_iterable(encoding.offsets for encoding in encodings)
+        token_ends = np.fromiter(map(itemgetter(1), spans), np.int64)
+        token_ends += word_bounds[breaks[:-1]].repeat(list(map(len, encodings)))
+        return binaries(_all_ids(encodings), np.searchsorted(token_ends, word_bounds, "right"))
 
 
 class WordCache:
-    """Cuts texts before each space that follows a word, and encodes only the words not yet seen.
+    """Cuts texts into words, and encodes only the words not yet seen.
 
+    It cuts at a space after anything but white space, and at a comma or full stop after a to z.
     When the remembered words outgrow `capacity` bytes, the less used half is forgotten.
     """
 
@@ -113,7 +129,9 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cuts = _word_offsets(data, offsets)
+        is_cut = _is_cut(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)
         ids, id_offsets = flat_bytes(self._ids.take(entries).take(words.indices))
@@ -143,13 +161,26 @@ class WordCache:
             self._uses = self._uses[kept]
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces in them that follow anything but white space."""
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether `WordCache` may cut there."""
     ends_white_space = np.zeros((256, 256), bool)
     for character in _WHITE_SPACE:
         ends_white_space[character[-2] if len(character) > 1 else slice(None), character[-1]] = True
-    before = np.flatnonzero(data[2:] == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[before + 2] = ~ends_white_space[data[before], data[before + 1]]
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    spaces = np.flatnonzero(data[2:] == ord(" "))
+    is_cut[spaces + 2] = ~ends_white_space[data[spaces], data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
+    return is_cut
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _all_ids(encodings: list[tokenizers.Encoding]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+
+
+def _with_end(encoder: Encoder, end: bytes, texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(encoder(texts), end, b"")
