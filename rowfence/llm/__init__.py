@@ -1 +1 @@
-"""Preparing text corpora for training language models: filters, deduplication, tokens and shards."""
+"""Preparing text corpora for training language models: filters, deduplication, tokens, shards."""

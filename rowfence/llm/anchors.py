@@ -21,8 +21,8 @@ from pyspark.sql.group import GroupedData
 from rowfence.llm.arrays import binaries, flat_bytes, owners, ranges, run_heads, run_offsets
 from rowfence.llm.hashing import avalanche, words_of, xxh64_of_length
 
-# A piece is a run of whole windows that stands at each of `starts` in its chunk. Pieces with the
-# same `meeting` are dealt by document to 2 ** `spread` routes.
+# A piece is a run of whole windows that stands at each of `starts` in its chunk. The pieces that
+# must meet are dealt by document to 2 ** `spread` routes.
 PIECE_SCHEMA = (
     "route long, spread int, doc_id long, chunk int, starts array<long>, length long, text binary"
 )
@@ -98,7 +98,7 @@ def piece_rows(
 
 def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     view, spans = memoryview(data), zip(starts.tolist(), lengths.tolist())
-    return pa.array([view[start : start + length].tobytes() for start, length in spans], pa.binary())
+    return pa.array([view[at : at + length].tobytes() for at, length in spans], pa.binary())
 
 
 def _segments(chunk: Chunk, window: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

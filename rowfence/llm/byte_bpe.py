@@ -98,8 +98,8 @@ class _PieceEncoder:
             matches = split(text.decode("utf-8", "surrogateescape"))
             found += matches
             counts.append(len(matches))
-        pieces = pa.array([piece.encode("utf-8", "surrogateescape") for piece in found], pa.binary())
-        pieces = pieces.dictionary_encode()
+        as_bytes = [piece.encode("utf-8", "surrogateescape") for piece in found]
+        pieces = pa.array(as_bytes, pa.binary()).dictionary_encode()
         ids, offsets = flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
         return binaries(ids, offsets[offsets_of(counts)])
 

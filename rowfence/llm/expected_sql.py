@@ -23,8 +23,8 @@ WITH texts AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS squeezed
     FROM documents
 ), ranked AS (
-    SELECT *, first(doc_id) OVER (PARTITION BY squeezed ORDER BY code_points DESC, doc_id) AS keep_id,
-           count(*) OVER (PARTITION BY squeezed) AS group_size
+    SELECT *, count(*) OVER (PARTITION BY squeezed) AS group_size,
+           first(doc_id) OVER (PARTITION BY squeezed ORDER BY code_points DESC, doc_id) AS keep_id
     FROM texts
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(squeezed) AS text_sha256

@@ -207,7 +207,7 @@ def _reduced(level: _Level, samples: np.ndarray) -> _Level:
 
 
 class _SuffixQueue(PriorityQueue):
-    """Keeps, from tuple to tuple of each bucket, the common prefix of the suffixes inducing them."""
+    """Keeps, from tuple to tuple of each bucket, the common prefix of their successors."""
 
     def __init__(self, pivots: np.ndarray, level: _Level):
         super().__init__(pivots, SUFFIX, level.budget)
@@ -434,7 +434,8 @@ def _joined(*blocks: np.ndarray) -> np.ndarray:
 
 def _pivots(keys_at: Callable[[np.ndarray], np.ndarray], size: int, budget: Budget) -> np.ndarray:
     """Keys that leave about a block of the `size` keys between any two of them."""
-    drawn = np.random.default_rng(0).integers(size, size=_DRAWS_PER_PIVOT * -(size // -budget.block))
+    draws = _DRAWS_PER_PIVOT * -(size // -budget.block)
+    drawn = np.random.default_rng(0).integers(size, size=draws)
     return np.unique(np.sort(keys_at(np.sort(drawn)))[::_DRAWS_PER_PIVOT])
 
 

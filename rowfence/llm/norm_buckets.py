@@ -4,7 +4,7 @@ The vectors are taken in buckets of similar length, longest first. A query whose
 t can only gain from a vector whose cosine reaches the local threshold t / (|query| * longest in the
 bucket). Above 1 the bucket is skipped. A high threshold confines each coordinate of the direction
 to an interval, and a low one still asks for a least length. What remains is multiplied out exactly
-(Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product", 2015).
+(Teflioudi and others, "LEMP: fast retrieval of large entries in a matrix product", 2015).
 """
 
 from __future__ import annotations
@@ -73,12 +73,15 @@ def candidates(
     yield by_length, bucket.lengths >= needed_lengths[by_length, None]
     by_coordinates = np.flatnonzero((cosines >= _COORDINATE_PRUNING_FROM) & (cosines <= 1))
     if len(by_coordinates):
-        yield by_coordinates, _within_cones(queries[by_coordinates], cosines[by_coordinates], bucket)
+        is_inside = _within_cones(queries[by_coordinates], cosines[by_coordinates], bucket)
+        yield by_coordinates, is_inside
 
 
 def _within_cones(queries: Vectors, cosines: np.ndarray, bucket: Vectors) -> np.ndarray:
-    """Test each query's largest coordinates: two directions are at least as far apart as their
-    angles to any axis."""
+    """Which vectors pass the test of each query's largest coordinates.
+
+    Two directions are at least as far apart as their angles to any one axis.
+    """
     own, theirs = queries.directions(), bucket.directions().T
     allowed = np.arccos(cosines) + SLACK
     is_inside = np.ones((len(own), len(bucket.ids)), bool)
@@ -93,7 +96,8 @@ def _within_cones(queries: Vectors, cosines: np.ndarray, bucket: Vectors) -> np.
 def _buckets(block: Vectors) -> Iterator[Vectors]:
     rest = block[np.argsort(-block.lengths)]
     while len(rest.ids):
-        size = np.count_nonzero(rest.lengths[:_BUCKET_ROWS] >= _SHORTEST_IN_BUCKET * rest.lengths[0])
+        shortest = _SHORTEST_IN_BUCKET * rest.lengths[0]
+        size = np.count_nonzero(rest.lengths[:_BUCKET_ROWS] >= shortest)
         yield rest[:size]
         rest = rest[size:]
 

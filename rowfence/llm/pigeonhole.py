@@ -95,13 +95,14 @@ class PigeonholeIndex:
         return costs
 
     def signatures(self, fingerprints: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """An entry in each partition's bucket, and a probe for every bucket within the threshold."""
+        """An entry per partition, and a probe for every bucket within the threshold."""
         thresholds = allocate_thresholds(self.costs(fingerprints))
         for number, bits in enumerate(self.partitions):
             buckets = number << 32 | _gathered(fingerprints, bits)
             yield _signature_rows(buckets, fingerprints, is_probe=False)
             for flips in range(min(thresholds[number].max(initial=-1), len(bits)) + 1):
-                masks, askers = _masks(len(bits), flips), np.flatnonzero(thresholds[number] >= flips)
+                masks = _masks(len(bits), flips)
+                askers = np.flatnonzero(thresholds[number] >= flips)
                 for some in np.array_split(askers, 1 + len(askers) * len(masks) // _ROWS_AT_ONCE):
                     probed = (buckets[some, None] ^ masks).ravel()
                     yield _signature_rows(probed, fingerprints[some].repeat(len(masks)), True)
@@ -205,7 +206,10 @@ def _signature_rows(buckets: np.ndarray, values: np.ndarray, is_probe: bool) ->
 
 
 def _tiles(rows: DataFrame, tile: int) -> DataFrame:
-    """(entries, probes) of about `tile` at most, with each pair of a bucket in exactly one row."""
+    """(entries, probes) of about `tile` at most, with each pair of a bucket in exactly one row.
+
+    The rows are sorted, so that a repeated task builds the same forest.
+    """
     slices = rows.groupBy("bucket").agg(
         F.expr(f"ceil(count_if(NOT is_probe) / {tile}) AS entry_slices"),
         F.expr(f"ceil(count_if(is_probe) / {tile}) AS probe_slices"),
@@ -216,13 +220,13 @@ def _tiles(rows: DataFrame, tile: int) -> DataFrame:
     dealt = sliced.selectExpr(
         "*", f"pmod(xxhash64(fingerprint), {own}) own", f"explode(sequence(0, {other} - 1)) other"
     )
-    tiles = dealt.groupBy(
-        "bucket", F.expr("IF(is_probe, other, own)"), F.expr("IF(is_probe, own, other)")
-    ).agg(
+    place = F.expr("IF(is_probe, (other << 32) + own, (own << 32) + other) AS place")
+    tiles = dealt.groupBy("bucket", place).agg(
         F.expr("collect_list(IF(is_probe, NULL, fingerprint)) AS entries"),
         F.expr("collect_list(IF(is_probe, fingerprint, NULL)) AS probes"),
     )
-    return tiles.where("size(entries) > 0 AND size(probes) > 0").select("entries", "probes")
+    filled = tiles.where("size(entries) > 0 AND size(probes) > 0")
+    return filled.sortWithinPartitions("bucket", "place").select("entries", "probes")
 
 
 def _verify(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

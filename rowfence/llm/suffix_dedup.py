@@ -105,7 +105,9 @@ def _without_repeats(
 
     pieces = routed_pieces(chunks, chunk_count, search.window, search.fan_in_bits)
     for _ in range(ceil(max(count, 1).bit_length() / search.fan_in_bits)):
-        shards = pieces.repartition("route").sortWithinPartitions("route")
+        # The order is complete, so that a repeated task gives the very same rows.
+        order = ("route", "chunk", F.col("starts")[0])
+        shards = pieces.repartition("route").sortWithinPartitions(*order)
         pieces = shards.mapInArrow(partial(_match_shards, search), PIECE_SCHEMA)
     repeats = pieces.select("chunk", F.explode("starts").alias("start"), "length").groupBy("chunk")
     return chunks.cogroup(repeats).applyInArrow(partial(_cut_out, whole_characters), result)
@@ -120,7 +122,7 @@ def _chunk_count(size: int, search: PassageSearch, partitions: int) -> int:
 def _match_shards(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn pieces, sorted by route, into repeats, which have no text, and still undecided pieces."""
+    """Turn pieces, sorted by route, into repeats, which have no text, and undecided pieces."""
     shard, route = _Shard(search), None
     for batch in batches:
         yield batch.filter(batch["text"].is_null())

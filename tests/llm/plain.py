@@ -32,9 +32,9 @@ def _tokenizer(name: str) -> Tokenizer:
 
 def merged_ids(text: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in text]
-    while known := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-        at = min(known)[1]
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    while known := ranks.keys() & (pairs := [a + b for a, b in pairwise(parts)]):
+        at = pairs.index(min(known, key=ranks.get))
+        parts[at : at + 2] = [pairs[at]]
     return [ranks[part] for part in parts]
 
 
@@ -94,7 +94,8 @@ def passages(rows: Rows, window: int) -> list[tuple[int | None, list[dict], byte
         for start in range(len(data) - window + 1):
             if earliest[data[start : start + window]] < order:
                 is_removed[start : start + window] = [True] * window
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(data)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         result.append((doc_id, [{"start": run[0], "length": len(run)} for run in runs], kept))
     return result

@@ -47,6 +47,5 @@ def test_the_filter_finds_all_repeats_and_lets_nearly_all_other_rows_pass(spark)
     value = F.expr("IF(id % 100 = 0, id % 150000, id)")
     digests = spark.range(300_000).select("id", F.unhex(F.sha2(F.hex(value), 256)).alias("digest"))
     suspects = digests.where(repeat_test(digests, 300_000)("digest"))
-    repeated, single = suspects.selectExpr("count_if(id % 100 = 0)", "count_if(id % 100 > 0)").first()
-    assert repeated == 3000
-    assert single < 300
+    assert suspects.where("id % 100 = 0").count() == 3000
+    assert suspects.where("id % 100 > 0").count() < 300

@@ -49,9 +49,9 @@ def test_without_usable_labels_all_but_blank_texts_stay(spark, frame):
 
 
 def test_the_draw_does_not_depend_on_partitioning(spark, frame):
-    # Shouting stands in for junk.
-    texts = (prose(n, 60) for n in range(200))
-    rows = [(n, text if n % 5 else text.upper().replace(" ", "!! ")) for n, text in enumerate(texts)]
+    # Made-up shouting stands in for junk.
+    texts = enumerate(prose(n, 60) for n in range(200))
+    rows = [(n, text if n % 5 else text.upper().replace(" ", "!! ")) for n, text in texts]
     labels = frame(LABELS, [(n, int(n % 5 > 0)) for n in 2 * list(range(100))])
     docs, settings = documents(spark, rows), Resampling(max_labels=80)
     drawn = rows_of(resample(docs, labels, settings))

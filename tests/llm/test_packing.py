@@ -47,7 +47,8 @@ def test_the_plan_from_the_histogram_is_that_of_a_sequential_run(counts):
 
 def test_the_sample_documents_fill_their_sequences(spark, sample_dir):
     packed = queries.packed_sequences(spark, sample_dir)
-    pieces = [(*piece[:4], crc32(piece[4])) for piece in expected_pieces(sample_rows(sample_dir), 2048)]
+    with_ids = expected_pieces(sample_rows(sample_dir), 2048)
+    pieces = [(*place, crc32(ids)) for *place, ids in with_ids]
     assert_rows(packed.drop("sequence_id", "offset"), pieces)
     fewest = math.ceil(sum(piece[3] for piece in pieces) / 2048)
     assert sequence_count(packed, 2048) <= 1.01 * fewest

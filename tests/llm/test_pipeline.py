@@ -27,7 +27,8 @@ def write_tables(folder, rows, labels):
     }
     pq.write_table(pa.table(columns), folder / "documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.table([list(labels), list(labels.values())], schema), folder / "labels.parquet")
+    labelled = pa.table([list(labels), list(labels.values())], schema)
+    pq.write_table(labelled, folder / "labels.parquet")
     return str(folder)
 
 

@@ -20,7 +20,7 @@ def assert_even_and_gapless(placed, shards):
 @pytest.fixture
 def skewed(spark):
     """A source with half of the rows, a null source, a few others, and many of one row."""
-    source = "CASE WHEN id < 1500 THEN 0 WHEN id < 1700 THEN NULL WHEN id < 2400 THEN id % 7 ELSE id END"
+    source = "IF(id < 1500, 0, IF(id < 1700, NULL, IF(id < 2400, id % 7, id)))"
     return spark.range(3001).selectExpr("id AS doc_id", "'x' AS text", f"{source} AS source")
 
 

@@ -86,8 +86,9 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, search):
         (n, prose(n, 3) + passage[draw.randrange(30) : -draw.randrange(1, 150)] + "-" * (n % 70))
         for n in range(300, 100, -1)
     ]
-    halves = [(400, "x" * 25 + "y" * 24), (401, "x" * 25), (402, "y" * 25), (403, "x" * 25 + "y" * 25)]
-    rows = [*odd_rows(), *quotes, *halves, (404, "x" * 25 + "y" * 25), (None, passage)]
+    window = "x" * 25 + "y" * 25
+    borderline = enumerate([window[:-1], window[:25], window[25:], window, window], start=400)
+    rows = [*odd_rows(), *quotes, *borderline, (None, passage)]
     result = repeated_passages(documents(spark, rows), search)
     expected = [(*row, "mine") for row in plain.passages(rows, search.window)]
     assert_rows(result.select("doc_id", "spans", "kept", "chunk"), expected)

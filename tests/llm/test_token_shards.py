@@ -37,7 +37,10 @@ def test_the_sample_documents_read_back_as_encoded(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir))
     ids = [[*library_ids(TOKENIZER, text), 2] for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row[0], at, len(own), crc32(id_bytes(own))) for row, at, own in zip(rows, starts, ids)]
+    expected = [
+        (doc_id, start, len(own), crc32(id_bytes(own)))
+        for (doc_id, _), start, own in zip(rows, starts, ids)
+    ]
     assert_rows(queries.token_files(spark, sample_dir), expected)
 
 
