@@ -49,6 +49,7 @@ class Reach:
     per cohort. All other access is listed per reader, in at most `BROAD_FACTOR` rows per input row.
 
     memberships: reader_name, group_name
+    broad: group_name
     cohorts: reader_name, cohort; only for members of broad groups
     shared: cohort, workspace_id, by_account, group_name
     personal: reader_name, workspace_id, by_account, group_name, also_shared
@@ -60,6 +61,7 @@ class Reach:
 
     grants: DataFrame
     memberships: DataFrame
+    broad: Lookup
     cohorts: DataFrame
     shared: DataFrame
     personal: DataFrame
@@ -78,7 +80,8 @@ class Reach:
         cohorts = in_broad.groupBy("reader_name").agg(set_fingerprint("group_name").alias("cohort"))
         groups = in_broad.join(cohorts, "reader_name").select("cohort", "group_name").distinct()
         of_groups = grants.withColumnRenamed("identity_name", "group_name")
-        shared = _summarize(groups.join(of_groups, "group_name"), "cohort")
+        join = join_many_to_many if broad.count else DataFrame.join
+        shared = _summarize(join(groups, of_groups, "group_name"), "cohort")
         if broad.count:
             cohorts, shared, personal = checkpoints(cohorts, shared, personal)
 
@@ -89,7 +92,8 @@ class Reach:
             .join(shared, ["cohort", "workspace_id"])
             .selectExpr(*cell, "struct(by_account, group_name) AS also_shared")
         )
-        return cls(grants, memberships, cohorts, shared, personal.join(overlap, cell, "left"))
+        personal = personal.join(overlap, cell, "left")
+        return cls(grants, memberships, broad, cohorts, shared, personal)
 
     def for_cohort_members(self, per_cohort: DataFrame) -> DataFrame:
         """Rows that describe a `cohort`, repeated for each `reader_name` in it."""

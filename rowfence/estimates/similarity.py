@@ -2,13 +2,15 @@
 
 The search is by prefix and position filters (Xiao et al., "Efficient similarity joins for near
 duplicate detection", 2008) and misses no pair. With identities ordered from rare to common, two
-similar sets must share one that comes early in both. An identity that is granted nearly everything
-comes last, and so brings no workspaces together.
+similar sets must share several that come early in both. Those are dealt into so few parts that
+three of them fall into the same one, and sets are joined on such triples, which are rare even where
+no identity is. An identity that is granted nearly everything comes last, and is in no triple.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +18,13 @@ from pyspark.sql import functions as F
 from rowfence.functions.ids import KEY
 from rowfence.functions.sets import set_fingerprint
 from rowfence.operators.joins import Lookup, join_many_to_many, lookups
-from rowfence.operators.materialize import checkpointed
+from rowfence.operators.materialize import checkpointed, written
 
 # Identities of like frequency are ordered by a hash with this many values.
 _TIERS_PER_FREQUENCY = 1024
+_SIGNATURE_SIZE = 3
+# Enough for a signature in some part, and few enough to leave out a set's commonest identities.
+_OVERLAP_PER_PART = 3
 
 
 def similar_workspaces(
@@ -46,7 +51,8 @@ def similar_workspaces(
         )
     )
 
-    alike = _verified(_candidates(members, threshold), members, threshold)
+    candidates, _ = written(_candidates(members, threshold, min_identities))
+    alike = _verified(candidates, members, threshold)
     equal = leaders.rows.selectExpr("leader", "leader", "fingerprint.size", "1D")
     twins = leaders.join(sets.rows, "fingerprint").select("leader", KEY)
     return _for_all_twins(alike.union(equal), twins)
@@ -54,7 +60,8 @@ def similar_workspaces(
 
 def _for_all_twins(similar: DataFrame, twins: DataFrame) -> DataFrame:
     """Turn each pair of similar sets into the pairs of the workspaces that have those sets."""
-    half, _ = checkpointed(similar.join(twins.toDF("small", "one"), "small"))
+    similar, _ = checkpointed(similar)
+    half, _ = checkpointed(join_many_to_many(similar, twins.toDF("small", "one"), "small"))
     pairs = join_many_to_many(half, twins.toDF("large", "other"), "large")
     return pairs.where("small <> large OR one < other").selectExpr(
         "least(one, other) AS workspace_a",
@@ -64,38 +71,69 @@ def _for_all_twins(similar: DataFrame, twins: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """(small, large, total): pairs of sets that share an identity early enough to be similar."""
+def _candidates(members: DataFrame, threshold: Fraction, smallest: int) -> DataFrame:
+    """(small, large, total): pairs of sets that share a signature early enough to be similar."""
+    least_overlap = ceil(2 * threshold / (1 + threshold) * max(smallest, 1))
+    signatures, _ = written(_signatures(members, threshold, min(least_overlap, _SIGNATURE_SIZE)))
+    smaller = signatures.where("as_smaller").selectExpr(
+        "signature", "leader AS small", "size AS small_size", "most_shared AS small_most"
+    )
+    larger = signatures.selectExpr("signature", "leader AS large", "size", "most_shared")
+    return (
+        join_many_to_many(smaller, larger, "signature")
+        .where("small_size < size OR (small_size = size AND small < large)")
+        .withColumn("total", F.expr("small_size + size"))
+        .where(_enough("least(small_size, small_most, most_shared)", threshold))
+        .select("small", "large", "total")
+        .distinct()
+    )
+
+
+def _signatures(members: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Each choice of `width` early identities of a set that are in the same part.
+
+    The smaller set of a pair decides the number of `parts`, so a set offers signatures for every
+    number that a similar set could choose. The first (width - 1) * parts + 1 shared identities
+    hold a signature, and `most_shared` bounds the overlap of a pair for which it is this one.
+    """
     part, whole = threshold.as_integer_ratio()
+
+    def share(size: str, numerator: int, denominator: int) -> str:
+        return f"(({size} * {numerator} + {denominator - 1}) DIV {denominator})"
+
+    def log_parts(size: str) -> str:
+        return f"length(bin({share(size, 2 * part, whole + part)} DIV {_OVERLAP_PER_PART})) - 1"
+
     # Positions are counted over tiers, of which even the largest set has a bounded number.
     from_here_on = F.sum("count").over(Window.partitionBy("leader").orderBy(F.desc("tier")))
     tiers = members.groupBy("leader", "tier").count().withColumn("rest", from_here_on)
-    placed = members.join(tiers, ["leader", "tier"]).select(
-        "identity_name", "leader", "size", "rest"
+    choices = f"sequence({log_parts(share('size', part, whole))}, {log_parts('size')})"
+    early = (
+        members.join(tiers, ["leader", "tier"])
+        .withColumn("parts", F.expr(f"explode(transform({choices}, log -> shiftleft(1L, log)))"))
+        .withColumn("most_shared", F.expr(f"rest + {width - 1} * parts"))
+        .where(f"most_shared >= {share('size', part, whole)}")
+        .groupBy("leader", "size", F.expr("parts + pmod(xxhash64(identity_name), parts) AS part"))
+        .agg(F.expr("sort_array(collect_list(struct(identity_name, most_shared))) AS later"))
     )
-    as_smaller = placed.where(f"rest * {whole + part} >= size * {2 * part}")
-    as_larger = placed.where(f"rest * {whole} >= size * {part}")
-    return (
-        as_smaller.toDF("identity_name", "small", "small_size", "small_rest")
-        .join(as_larger.toDF("identity_name", "large", "large_size", "large_rest"), "identity_name")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .selectExpr(
-            "small",
-            "large",
-            "small_size + large_size AS total",
-            "least(small_rest, large_rest) AS rest",
+    chosen = early.selectExpr("leader", "size", "part AS signature", "size AS most_shared", "later")
+    for _ in range(width):
+        chosen = chosen.selectExpr("*", "posexplode(later) AS (place, next)").selectExpr(
+            "leader",
+            "size",
+            "xxhash64(signature, next.identity_name) AS signature",
+            "least(most_shared, next.most_shared) AS most_shared",
+            "slice(later, place + 2, size(later)) AS later",
         )
-        .where(_enough("rest", threshold))
-        .select("small", "large", "total")
-        .distinct()
-    )
+    as_smaller = F.expr(f"most_shared >= {share('size', 2 * part, whole + part)}")
+    return chosen.drop("later").withColumn("as_smaller", as_smaller)
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """(small, large, shared_identities, similarity) for the candidates that are similar."""
     members = members.select("leader", "identity_name")
     return (
-        candidates.join(members.toDF("small", "identity_name"), "small")
+        join_many_to_many(candidates, members.toDF("small", "identity_name"), "small")
         .join(members.toDF("large", "identity_name"), ["large", "identity_name"], "semi")
         .groupBy("small", "large", "total")
         .agg(F.expr("count(1) AS shared"))

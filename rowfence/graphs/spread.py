@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.functions.ids import KEY
+from rowfence.functions.sets import set_fingerprint
 from rowfence.operators.components import connected_components, describe_components
-from rowfence.operators.joins import join_lookup
-from rowfence.operators.paths import shortest_paths
+from rowfence.operators.joins import Lookup, join_lookup, join_many_to_many
+from rowfence.operators.materialize import written
+from rowfence.operators.paths import distances_from, shortest_paths
+from rowfence.session import run_together
 from rowfence.sources.assignments import IS_ADMIN, PAIR
 
+# A table is a hub if this many paths of two edges lead through it. It changes no result.
+HUB_PATHS = 1024
+
 
 def admin_components(account_mapping: DataFrame) -> DataFrame:
     """Each workspace with the least id and the number of the workspaces chained to it by admins.
@@ -29,9 +35,58 @@ def admin_components(account_mapping: DataFrame) -> DataFrame:
 
 
 def downstream_reach(lineage: DataFrame) -> DataFrame:
-    """For each table that feeds another, how many lie downstream and how far the farthest is."""
+    """For each table that feeds another, how many lie downstream and how far the farthest is.
+
+    Paths are listed one by one only as far as the first hub. What lies beyond is searched once per
+    hub, and counted once for all tables that lead to the same hubs.
+    """
     edges = lineage.selectExpr("source_table AS source", "target_table AS target")
-    paths = shortest_paths(edges.where("source <> target")).where("source <> target")
-    return paths.groupBy(F.expr("source AS table_name")).agg(
-        F.expr("count(1) AS downstream_tables"), F.expr("max(hops) AS farthest_hops")
+    edges, _ = written(edges.where("source <> target").distinct())
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (source, leaves)")
+    through = F.expr("DOUBLE(count_if(leaves)) * count_if(NOT leaves) AS paths")
+    hubs = Lookup.of(ends.groupBy("source").agg(through).where(f"paths >= {HUB_PATHS}")[["source"]])
+    if hubs.count:
+        tallies = _tallies_through_hubs(edges, hubs)
+    else:
+        tallies = shortest_paths(edges).where("source <> target").selectExpr("*", "1 AS tables")
+    return tallies.groupBy(F.expr("source AS table_name")).agg(
+        F.expr("sum(tables) AS downstream_tables"), F.expr("max(hops) AS farthest_hops")
+    )
+
+
+def _tallies_through_hubs(edges: DataFrame, hubs: Lookup) -> DataFrame:
+    """(source, hops, tables): how many other tables lie at each distance.
+
+    A *cohort* is the sources that reach the same hubs at the same distances, apart from each one's
+    `lead` to the nearest. A source takes its cohort's tallies, and corrects them for itself and for
+    the tables that it also reaches without passing a hub.
+    """
+    own_hubs = hubs.rows.selectExpr("source", "source AS target", "0 AS hops")
+    near, from_hubs = run_together(
+        edges.sparkSession,
+        lambda: shortest_paths(hubs.join(edges, "source", "anti")).where("source <> target"),
+        lambda: distances_from(hubs.rows.selectExpr("source AS hub", "source AS node"), edges),
+    )
+    to_hubs = join_lookup(near, hubs.rows.toDF("target"), "target", "semi").unionByName(own_hubs)
+    leads = to_hubs.groupBy("source").agg(F.expr("min(hops) AS lead"))
+    entries = to_hubs.join(leads, "source").selectExpr("*", "target AS hub", "hops - lead AS delay")
+    cohorts, _ = written(
+        entries.groupBy("source", "lead").agg(set_fingerprint("struct(hub, delay)").alias("cohort"))
+    )
+    shared = entries.join(cohorts, "source").select("cohort", "hub", "delay").distinct()
+    far, _ = written(
+        join_many_to_many(shared, from_hubs, "hub")
+        .groupBy("cohort", F.expr("node AS target"))
+        .agg(F.expr("min(delay + hops) AS beyond"))
+    )
+
+    by_distance = far.groupBy("cohort", "beyond").count()
+    inherited = join_many_to_many(cohorts, by_distance, "cohort").selectExpr(
+        "source", "lead + beyond AS hops", "count AS tables"
+    )
+    own = near.union(cohorts.selectExpr("source", "source", "0")).join(cohorts, "source", "left")
+    corrections = own.join(far, ["cohort", "target"], "left").selectExpr(
+        "source", "stack(2, lead + beyond, -1, least(hops, lead + beyond), 1) AS (hops, tables)"
     )
+    tallies = inherited.union(corrections).where("hops > 0").groupBy("source", "hops")
+    return tallies.agg(F.expr("sum(tables) AS tables")).where("tables > 0")

@@ -19,7 +19,7 @@ from rowfence.access.policy import Policy
 from rowfence.access.probe import ACTIVITY, GrantProbe
 from rowfence.functions.sqltext import quote_time
 from rowfence.operators.joins import Lookup, join_lookup
-from rowfence.operators.materialize import checkpointed
+from rowfence.operators.materialize import checkpointed, written
 from rowfence.schemas import DENIED
 
 # What is known of a request before it is answered.
@@ -93,18 +93,19 @@ class DenialModel:
 
 def describe_requests(audit_log: DataFrame, policy: Policy) -> DataFrame:
     """Each answered request once: its kind, its circumstances and whether it was `denied`."""
-    answered = audit_log.where("status_code IS NOT NULL")
-    covered = GrantProbe.of(policy).covering(answered.select(*ACTIVITY).dropna().distinct())
-    entitled = covered.selectExpr(*ACTIVITY, "true AS covered").distinct()
-    described = join_lookup(answered, entitled, ACTIVITY, "left").selectExpr(
+    answered = audit_log.where("status_code IS NOT NULL").selectExpr(
+        *ACTIVITY,
         "event_id",
         "event_time",
         "action_name",
-        "covered IS NOT NULL AS entitled",
         *(f"{test} AS {name}" for name, test in CIRCUMSTANCES.items()),
         f"status_code = {DENIED} AS denied",
     )
-    return described.distinct()
+    requests, _ = written(answered.distinct())
+    covered = GrantProbe.of(policy).covering(requests.select(*ACTIVITY).dropna().distinct())
+    entitled = covered.selectExpr(*ACTIVITY, "true AS entitled").distinct()
+    described = join_lookup(requests, entitled, ACTIVITY, "left")
+    return described.fillna(False, "entitled").drop(*ACTIVITY)
 
 
 def predict_denials(audit_log: DataFrame, policy: Policy, train_before: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowfence.operators.joins import Lookup, join_lookup, lookups
+from rowfence.operators.joins import Lookup, join_lookup, join_many_to_many, lookups
 
 HABIT = ["actor_name", "facet", "value"]
 
@@ -63,8 +63,9 @@ def _pooled_shares(habits: DataFrame, links: Lookup, joiners: Lookup) -> DataFra
         return joiners.join(rows, "actor_name", "anti"), joiners.join(rows, "actor_name", "semi")
 
     ordinary_habits, joiner_habits = split(habits)
+    in_pools = split(links.rows)[1].selectExpr("pool", f"{_OWN_POOL} AS joiner")
     to_joiners = (
-        links.rows.join(split(links.rows)[1].selectExpr("pool", f"{_OWN_POOL} AS joiner"), "pool")
+        join_many_to_many(links.rows, in_pools, "pool")
         .where(f"joiner <> {_OWN_POOL}")
         .groupBy("actor_name", "joiner")
         .agg(F.sum("weight"))

@@ -1,8 +1,9 @@
 """Roles that could replace single grants.
 
 A role is a set of workspaces with a set of readers. A reader may hold many roles and a workspace
-may be in many. A reader is only given a role whose workspaces it all sees today, so the roles can
-leave some access unexplained but never widen it.
+may be in many. The candidates are the sets granted to single identities. A reader is offered those
+within its own set or that of one of its groups, so the roles can leave some access unexplained but
+never widen it.
 
 Choosing few roles is a set-cover problem, solved greedily with many choices per pass (Blelloch,
 Peng and Tangwongsan, "Linear-work greedy parallel approximate set cover and variants", 2011).
@@ -15,16 +16,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowfence.access.policy import Policy, rows_per_workspace
-from rowfence.access.reach import Reach
+from rowfence.access.policy import Policy
+from rowfence.access.reach import Reach, routes
 from rowfence.functions.ids import KEY
 from rowfence.functions.sets import set_fingerprint
-from rowfence.operators.joins import Lookup, join_lookup, lookups
-from rowfence.operators.materialize import LoopState, checkpointed
+from rowfence.operators.containment import containments
+from rowfence.operators.joins import Lookup, join_lookup, join_many_to_many, join_skewed
+from rowfence.operators.materialize import LoopState, written
 from rowfence.operators.ranking import running_totals
 from rowfence.session import run_together
 
-_CELL = ["reader_name", KEY]
+# A cell stands for `weight` (reader, workspace) pairs that are offered the very same roles.
+_CELL = ["holder", KEY]
 _TOTAL_CREDIT = "coalesce(sum(pairs_explained), 0)"
 
 
@@ -36,29 +39,21 @@ def mine_roles(policy: Policy, coverage: float = 0.95) -> DataFrame:
     `coverage` is the share of all pairs credited to the roles up to this one.
     """
     reach = Reach.of(policy)
-    seen, figures = checkpointed(
-        reach.personal.selectExpr(*_CELL, "also_shared IS NULL AS is_open"),
-        open="count_if(is_open)",
-    )
-    bundles = _candidate_bundles(reach.grants, seen)
-    offers = _offers(bundles, seen)
-    cohort_members, cohort_credits = _cohort_roles(reach)
+    bundles, owners = _bundles(reach.grants)
+    within, _ = written(containments(bundles.toDF("name", "member")).toDF("role", "bundle"))
+    held, _ = written(routes(policy, owners, reach.memberships, join_lookup))
+    cells, _ = written(_offers(reach, held, within, bundles))
 
-    pairs = figures["open"] + cohort_credits.figures["pairs"]
-    target = coverage * pairs
-    chosen = _greedy_cover(offers.where("is_open"), target - cohort_credits.figures["pairs"])
+    pairs = cells.select(*_CELL, "weight").distinct().groupBy().sum("weight").first()[0] or 0
+    chosen = _greedy_cover(cells, coverage * pairs)
     ranked = running_totals(
-        reduce(DataFrame.union, chosen, cohort_credits.rows),
-        [F.desc("pairs_explained"), "role"],
-        role_id="1",
-        so_far="pairs_explained",
-    )
-    members = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (cohort_members, bundles.rows.select("role", KEY), offers.select("role", "reader_name")),
+        chosen, [F.desc("pairs_explained"), "role"], role_id="1", so_far="pairs_explained"
     )
-    needed = ranked.where(f"so_far - pairs_explained < {target}")
-    return join_lookup(members.distinct(), needed, "role").selectExpr(
+    needed = Lookup.of(ranked.where(f"so_far - pairs_explained < {coverage * pairs}"))
+    holders = join_many_to_many(held, needed.join(within, "role", "semi"), "bundle")
+    readers = holders.select("role", "reader_name").distinct()
+    members = bundles.unionByName(readers, allowMissingColumns=True)
+    return needed.join(members, "role").selectExpr(
         "role_id",
         f"IF({KEY} IS NULL, 'reader', 'workspace') AS member_kind",
         KEY,
@@ -68,49 +63,69 @@ def mine_roles(policy: Policy, coverage: float = 0.95) -> DataFrame:
     )
 
 
-def _cohort_roles(reach: Reach) -> tuple[DataFrame, Lookup]:
-    """Members and credits of the roles that need no search: what broad groups give each cohort."""
-    role = "'cohort ' || to_json(cohort) AS role"
-    members = reach.shared.selectExpr(role, KEY).unionByName(
-        reach.cohorts.selectExpr(role, "reader_name"), allowMissingColumns=True
-    )
-    area = F.expr(f"count({KEY}) * count(reader_name) AS pairs_explained")
-    return members, Lookup.of(members.groupBy("role").agg(area), pairs=_TOTAL_CREDIT)
-
-
-def _candidate_bundles(grants: DataFrame, seen: DataFrame) -> Lookup:
-    """(role, workspace_id, audience): each distinct set of workspaces granted to one identity."""
-    sets = grants.groupBy("identity_name").agg(set_fingerprint(KEY).alias("bundle"))
-    models, audiences = lookups(
-        sets.groupBy("bundle").agg(F.expr("min(identity_name) AS identity_name")).drop("bundle"),
-        rows_per_workspace(seen, "audience"),
-    )
-    bundles = audiences.join(models.join(grants, "identity_name", "semi"), KEY, "left")
-    role = "'bundle ' || identity_name AS role"
-    return Lookup.of(bundles.selectExpr(role, KEY, "coalesce(audience, 0) AS audience"))
+def _bundles(grants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(role, workspace_id) for each distinct set that is granted, and (identity_name, bundle)."""
+    sets, _ = written(grants.groupBy("identity_name").agg(set_fingerprint(KEY).alias("set")))
+    names = sets.groupBy("set").agg(F.expr("min(identity_name) AS bundle"))
+    owners = join_lookup(sets, names, "set").drop("set")
+    models = owners.where("identity_name = bundle")
+    bundles = join_skewed(grants, models, ["identity_name"]).selectExpr("bundle AS role", KEY)
+    return written(bundles)[0], owners
 
 
-def _offers(bundles: Lookup, seen: DataFrame) -> DataFrame:
-    """Each cell of `seen` once per `role` that it is in and whose whole bundle its reader sees.
+def _offers(reach: Reach, held: DataFrame, within: DataFrame, bundles: DataFrame) -> DataFrame:
+    """(holder, workspace_id, weight, role): each cell, once for every role that would explain it.
 
-    Only the readers of a bundle's least seen workspace can see it all, so only they are tested.
+    Readers who hold the same bundles count as one. What they have through broad groups alone is
+    left to their cohort. Any such merging gives the same sums as listing every pair would.
     """
-    anchors = bundles.rows.groupBy("role").agg(F.expr(f"min_by({KEY}, audience) AS {KEY}"))
-    tested = bundles.join(join_lookup(seen, anchors, KEY).select("role", "reader_name"), "role")
-    cells, _ = checkpointed(tested.drop("audience").join(seen, _CELL, "left"))
-    lacking = cells.where("is_open IS NULL").select("role", "reader_name").distinct()
-    return join_lookup(cells, lacking, ["role", "reader_name"], "anti")
+    personal = reach.broad.join(held, "group_name", "anti")["reader_name", "bundle"].distinct()
+    classes, _ = written(
+        personal.groupBy("reader_name")
+        .agg(set_fingerprint("bundle").alias("bundles"))
+        .join(reach.cohorts, "reader_name", "left")
+        .groupBy("bundles", "cohort")
+        .agg(F.expr("min(reader_name) AS reader_name"), F.expr("count(1) AS weight"))
+        .drop("bundles")
+    )
+
+    def offered(holdings: DataFrame) -> DataFrame:
+        roles = join_many_to_many(holdings, within, "bundle").drop("bundle").distinct()
+        return join_many_to_many(written(roles)[0], bundles, "role")
+
+    def cells(rows: DataFrame, holder: str) -> DataFrame:
+        return rows.selectExpr(f"{holder} AS holder", KEY, "weight", "role")
+
+    to_classes = offered(classes.join(personal, "reader_name"))
+    if not reach.broad.count:
+        return cells(to_classes, "reader_name")
+
+    in_broad = reach.broad.join(held, "group_name", "semi").join(reach.cohorts, "reader_name")
+    to_cohorts, shared_cell = offered(in_broad["cohort", "bundle"].distinct()), ["cohort", KEY]
+    own_cells = to_classes.drop("role").distinct()
+    taken = own_cells.groupBy(*shared_cell).agg(F.expr("sum(weight) AS taken"))
+    left_to_cohorts = (
+        join_lookup(to_cohorts, reach.cohorts.groupBy("cohort").count(), "cohort")
+        .join(taken, shared_cell, "left")
+        .withColumn("weight", F.expr("count - coalesce(taken, 0)"))
+        .where("weight > 0")
+    )
+    to_classes = to_classes.unionByName(join_skewed(own_cells, to_cohorts, shared_cell)).distinct()
+    return cells(to_classes, "'reader ' || reader_name").union(
+        cells(left_to_cohorts, "to_json(cohort)")
+    )
 
 
-def _greedy_cover(cells: DataFrame, target: float) -> list[DataFrame]:
-    """(role, pairs_explained) for the roles chosen in each pass, until they explain `target` cells.
+def _greedy_cover(cells: DataFrame, target: float) -> DataFrame:
+    """(role, pairs_explained) for the roles chosen pass by pass, until they explain `target` pairs.
 
-    Each open cell votes for the role that would explain the most open cells. A role is chosen if
+    Each open cell votes for the role that would explain the most open pairs. A role is chosen if
     it wins at least half of its own, which the largest always does.
     """
-    chosen, state = [], LoopState(cells.sparkSession)
+    chosen = [cells.selectExpr("role", "weight AS pairs_explained").limit(0)]
+    state = LoopState(cells.sparkSession)
     while target > 0:
-        gains = Lookup.of(cells.groupBy("role").agg(F.expr("count(1) AS gain")))
+        gains = Lookup.of(cells.groupBy("role").agg(F.expr("sum(weight) AS gain")))
         elected = _votes(cells, gains).where("2 * pairs_explained >= gain")
         winners = Lookup.of(elected.select("role", "gain"))
         credits, (cells, _) = run_together(
@@ -120,11 +135,11 @@ def _greedy_cover(cells: DataFrame, target: float) -> list[DataFrame]:
         )
         chosen.append(credits.rows)
         target -= credits.figures["pairs"]
-    return chosen
+    return reduce(DataFrame.union, chosen)
 
 
 def _votes(cells: DataFrame, gains: Lookup) -> DataFrame:
     """(role, gain, pairs_explained), when each cell picks the role of greatest gain in `gains`."""
     best = F.expr("max(struct(gain, role)) AS pick")
-    picks = gains.join(cells, "role").groupBy(*_CELL).agg(best)
-    return picks.groupBy("pick.role", "pick.gain").agg(F.expr("count(1) AS pairs_explained"))
+    picks = gains.join(cells, "role").groupBy(*_CELL, "weight").agg(best)
+    return picks.groupBy("pick.role", "pick.gain").agg(F.expr("sum(weight) AS pairs_explained"))

@@ -61,3 +61,16 @@ class LoopState:
         rows, observation = observed(rows, **measures)
         rows.write.parquet(folder, mode="overwrite")
         return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+
+
+class GrowingTable:
+    """A table to which each step of a loop adds rows, without rewriting the earlier ones."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "found")
+
+    def add(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Write and measure `rows`, and return them together with all earlier ones."""
+        rows, observation = observed(rows, **measures)
+        rows.write.parquet(self._folder, mode="append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder), observation.get

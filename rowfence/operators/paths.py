@@ -1,7 +1,7 @@
 """Shortest paths over edge lists with the columns `source` and `target`.
 
-Every loop runs until nothing changes, with no limit on depth, and writes each step to the shared
-folder so that neither the plan nor the cost of a lost executor grows with the number of steps.
+Every loop runs until nothing changes, with no limit on depth. Each step adds only its new paths to
+the shared folder, so neither the plan nor the cost of a lost executor grows with the steps.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.operators.joins import join_many_to_many
-from rowfence.operators.materialize import LoopState, written
+from rowfence.operators.materialize import GrowingTable, written
 
 # A step of growth is cheap if it makes at most this many rows, plus a number for each edge.
 CHEAP_ROWS = 5_000_000
@@ -33,7 +33,7 @@ class KnownPaths:
         self.edges, figures = written(edges.distinct().selectExpr("source", "target", "1 AS hops"))
         self.rows, self.radius = self.edges, 1
         self._count = self._edge_count = self._longest_count = figures["count"]
-        self._state = LoopState(edges.sparkSession)
+        self._longer = GrowingTable(edges.sparkSession)
 
     @property
     def complete(self) -> bool:
@@ -51,13 +51,13 @@ class KnownPaths:
         onward = (self.rows if leap else self.edges).withColumnRenamed("source", "via")
         is_small = self._longest_count * self._count <= _ONE_TASK_PAIRS
         joined = (DataFrame.join if is_small else join_many_to_many)(longest, onward, "via")
-        longer = joined.selectExpr("source", "target", f"hops + {self.radius}")
+        longer = joined.selectExpr("source", "target", f"hops + {self.radius} AS hops")
         self.radius += self.radius if leap else 1
-        self.rows, figures = self._state.advance(
-            self.rows.union(longer).groupBy("source", "target").agg(F.expr("min(hops) AS hops")),
-            longest=f"count_if(hops = {self.radius})",
+        found, figures = self._longer.add(
+            _unknown(longer, self.rows), longest=f"count_if(hops = {self.radius})"
         )
-        self._count, self._longest_count = figures["count"], figures["longest"]
+        self.rows = self.edges.union(found)
+        self._count, self._longest_count = self._count + figures["count"], figures["longest"]
 
     def grows_cheaply(self) -> bool:
         """Whether `grow` is sure to stay in proportion to the edges, which a hub would prevent."""
@@ -79,19 +79,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def distances_from(start: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, hops) for the `node` values of `start`, at 0, and for all that they reach."""
-    strides, state = KnownPaths(edges), LoopState(edges.sparkSession)
-    reached, depth = start.selectExpr("node", "0 AS hops"), 0
-    for step in count(1):
-        rim = reached.where(f"hops = {depth}").selectExpr("node AS source")
-        beyond = strides.rows.join(rim, "source", "semi").selectExpr("target", f"hops + {depth}")
-        depth += strides.radius
-        reached, figures = state.advance(
-            reached.union(beyond).groupBy("node").agg(F.expr("min(hops) AS hops")),
-            rim=f"count_if(hops = {depth})",
-        )
+    """The rows of `start` with `hops` 0, and the same for each further `node` that they reach.
+
+    Any other columns of `start` tell separate searches apart.
+    """
+    strides, table = KnownPaths(edges), GrowingTable(edges.sparkSession)
+    reached, figures = table.add(start.distinct().selectExpr("*", "0 AS hops"), rim="count(1)")
+    join, depth = (join_many_to_many if len(start.columns) > 1 else DataFrame.join), 0
+    for step in count():
         if figures["rim"] == 0:
             break
         if step >= _SINGLE_STEPS and strides.grows_cheaply():
             strides.grow()
+        rim = reached.where(f"hops = {depth}").drop("hops").withColumnRenamed("node", "source")
+        beyond = join(rim, strides.rows, "source").withColumnRenamed("target", "node")
+        beyond = beyond.selectExpr(*start.columns, f"hops + {depth} AS hops")
+        depth += strides.radius
+        reached, figures = table.add(_unknown(beyond, reached), rim=f"count_if(hops = {depth})")
     return reached
+
+
+def _unknown(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """The shortest of `paths` between the ends that no `known` path joins."""
+    ends = [name for name in paths.columns if name != "hops"]
+    return paths.groupBy(*ends).agg(F.expr("min(hops) AS hops")).join(known, ends, "anti")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rowfence.jobs.sandbox import Sandbox
+from rowfence.operators import materialize
 from rowfence.session import build_session
 from rowfence.sources.dataset import Dataset
 from tests.awkward import awkward_tables, write_tables
@@ -58,6 +59,20 @@ def frame(spark: SparkSession) -> Callable[[str, list], DataFrame]:
     return lambda columns, rows: spark.createDataFrame(rows, columns)
 
 
+@pytest.fixture
+def saved_rows(monkeypatch: pytest.MonkeyPatch) -> Callable[[], list[int]]:
+    """Tells the sizes of the intermediate results that have been saved since the test began."""
+    observations, observed = [], materialize.observed
+
+    def noting(rows: DataFrame, **measures: str):
+        rows, observation = observed(rows, **measures)
+        observations.append(observation)
+        return rows, observation
+
+    monkeypatch.setattr(materialize, "observed", noting)
+    return lambda: [observation.get["count"] for observation in observations]
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a session setting until the test ends."""

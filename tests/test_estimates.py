@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from rowfence.estimates import queries
+from rowfence.estimates import queries, similarity
 from rowfence.estimates.expected_sql import DURATIONS_PER_SERVICE, EXACT_ACTORS_EXPOSED
 from rowfence.estimates.similarity import similar_workspaces
 from rowfence.estimates.summaries import actors_exposed
@@ -60,3 +60,31 @@ def test_no_similar_pair_is_missed(frame, threshold):
     grants = [(key, str(name)) for key, names in sets.items() for name in names]
     assert expected
     assert_rows(similar_workspaces(frame(GRANTS, grants * 2), threshold), expected)
+
+
+@pytest.mark.parametrize(("threshold", "smallest"), [(Fraction(1, 2), 5), (Fraction(1, 3), 1)])
+def test_no_pair_is_missed_among_sets_of_very_different_sizes(frame, threshold, smallest):
+    random, sets = Random(4), {}
+    for key in range(150):
+        pool = int(1.035**key) + 2
+        sets[key] = set(random.sample(range(pool), random.randint(pool // 2, pool)))
+    expected = [
+        (a, b, shared, shared / either)
+        for a, b in combinations([key for key in sets if len(sets[key]) >= smallest], 2)
+        if Fraction(shared := len(sets[a] & sets[b]), either := len(sets[a] | sets[b])) >= threshold
+    ]
+    grants = frame(GRANTS, [(key, str(name)) for key, names in sets.items() for name in names])
+    assert_rows(similar_workspaces(grants, threshold, smallest), expected)
+
+
+def test_few_pairs_are_tested_even_if_no_identity_is_rare(frame, monkeypatch):
+    random, tested, verified = Random(0), [], similarity._verified
+    grants = [(key, str(name)) for key in range(2000) for name in random.sample(range(200), 10)]
+
+    def counting(candidates, *others):
+        tested.append(candidates.count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    assert similar_workspaces(frame(GRANTS, grants)).isEmpty()
+    assert tested[0] < 10_000

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from rowfence.graphs import spread
 from rowfence.operators import paths
 from rowfence.operators.components import connected_components, describe_components, rings
 from tests.compare import assert_rows
@@ -93,3 +94,28 @@ def test_distances_have_no_depth_limit(frame):
     expected = {node: hops for (start, node), hops in search(edges).items() if start == 0} | {0: 0}
     found = paths.distances_from(frame("node long", [(0,), (0,)]), frame(EDGES, edges))
     assert_rows(found, list(expected.items()))
+
+
+def test_each_path_is_written_once(frame, saved_rows):
+    found = paths.shortest_paths(frame(EDGES, CHAIN)).count()
+    assert sum(saved_rows()) == found
+
+
+@pytest.mark.parametrize("hub_paths", [1, 4, spread.HUB_PATHS])
+def test_downstream_reach_is_the_same_whichever_tables_count_as_hubs(frame, monkeypatch, hub_paths):
+    monkeypatch.setattr(spread, "HUB_PATHS", hub_paths)
+    edges, distances = random_edges(40, 75), defaultdict(list)
+    for (source, target), hops in search(edges).items():
+        if source != target:
+            distances[source].append(hops)
+    reach = spread.downstream_reach(frame("source_table long, target_table long", edges))
+    assert_rows(reach, [(source, len(hops), max(hops)) for source, hops in distances.items()])
+
+
+def test_reach_through_a_large_hub_lists_no_pairs(spark, saved_rows):
+    # Every table also has a neighbour of its own, so no two have the same edges.
+    edges = "stack(4, -id, 0L, 0L, id, -id, id + 100000, id + 200000, id)"
+    lineage = spark.range(1, 50_001).selectExpr(f"{edges} AS (source_table, target_table)")
+    reach = spread.downstream_reach(lineage).groupBy("downstream_tables", "farthest_hops").count()
+    assert_rows(reach, [(50_002, 2, 50_000), (50_000, 1, 1), (1, 1, 50_000)])
+    assert max(saved_rows()) <= 200_000

@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from math import isfinite, log, log2
+from random import Random
 from statistics import fmean
 
 import pytest
@@ -112,6 +113,32 @@ def test_overlapping_roles_are_recovered_from_single_grants(dataset):
     assert sorted(({key for _, key in pairs} for pairs in roles.values()), key=min) == planted
 
 
+@pytest.mark.parametrize("workspaces", [35, 36])
+def test_six_groups_give_six_roles_however_broad_they_are(dataset, workspaces):
+    data = dataset(
+        custom_mapping=[(str(n), f"group{n % 6}") for n in range(6 * workspaces)],
+        group_members=[
+            (f"group{g}", f"user{n}") for n in range(630) for g in range(6) if (n % 63 + 1) >> g & 1
+        ],
+    )
+    roles = mine_roles(data.policy()).selectExpr("count(DISTINCT role_id)", "max(coverage)")
+    assert_rows(roles, [(6, 1.0)])
+
+
+def test_the_roles_do_not_depend_on_which_groups_count_as_broad(spark, monkeypatch, awkward_dir):
+    expected = rows_of(queries.mine_access_roles(spark, awkward_dir))
+    for factor in (0, 2):
+        monkeypatch.setattr(reach, "BROAD_FACTOR", factor)
+        assert rows_of(queries.mine_access_roles(spark, awkward_dir)) == expected
+
+
+def test_readers_with_scattered_grants_are_not_tested_against_each_other(dataset, saved_rows):
+    random = Random(0)
+    grants = [(str(key), f"user{n}") for n in range(2000) for key in random.sample(range(100), 5)]
+    mine_roles(dataset(custom_mapping=grants).policy())
+    assert max(saved_rows()) <= len(grants)
+
+
 def test_a_night_in_a_strange_workspace_scores_highest(dataset):
     def day(actor, number, workspace, hour=10, action="read"):
         at = datetime(2025, 1, 1, hour) + timedelta(days=number)
