@@ -3,10 +3,13 @@
 On its own, `from_json` takes single quotes and NaN, ignores whatever follows the first value and
 returns the readable part of a broken object. Here the text is parsed as the first item of a list
 that ends in a marker: the marker is reached in second place only if the text was one whole value.
+`from_json` would also round fractions to doubles, so they pass through it as marked strings. The
+markers are drawn at random, and no text can know them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from rowfence.operators.materialize import checkpointed
 from rowfence.schemas import TEXT, extended, record
 
-_MARKER = "_end_of_text"
+_MARKER, _OPENING, _CLOSING = (f"m{uuid.uuid4().hex}" for _ in range(3))
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,6 +29,12 @@ _OPTIONS = {
 # One JSON string, keys included; the group is everything after the opening quote.
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
+# All from the last match up to the next value with a fraction or exponent, and then that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
 # A value's JSON type by its first character, once every string has been made to start with `s`.
 _JSON_TYPE = """
     CASE coalesce(initial, 'n')
@@ -41,6 +50,8 @@ def with_object(
     """Add the object in `text` as struct or map `name`, or null if `text` is anything else."""
     is_struct = isinstance(fields, StructType)
     item = extended(fields, **{_MARKER: TEXT}) if is_struct else fields
+    if is_struct:
+        text = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_OPENING}$2{_CLOSING}"')
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
     parsed = F.from_json(wrapped, record(items=ArrayType(item), broken=TEXT), _OPTIONS)
 
@@ -51,7 +62,19 @@ def with_object(
 
     # Nothing is pushed through a generator, so no later filter or column parses the text again.
     once = rows.withColumn(name, F.explode(F.transform(F.array(parsed), first_if_whole)))
-    return once.withColumn(name, F.col(name).dropFields(_MARKER)) if is_struct else once
+    return once.withColumn(name, _unmarked(F.col(name), fields)) if is_struct else once
+
+
+def _unmarked(parsed: Column, fields: StructType) -> Column:
+    def restored(text: Column) -> Column:
+        bare = F.regexp_replace(text, f'"?{_OPENING}|{_CLOSING}"?', "")
+        return F.when(text.contains(_OPENING), bare).otherwise(text)
+
+    values = [
+        (restored(parsed[f.name]) if f.dataType == TEXT else parsed[f.name]).alias(f.name)
+        for f in fields
+    ]
+    return F.when(parsed.isNotNull(), F.struct(*values))
 
 
 def count_field_types(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:

@@ -51,6 +51,14 @@ def test_only_one_whole_json_object_is_parsed(frame):
         ' {"a":"x","a":"y"} ': {"a": "y"},
         '{"a":{"b": [1, true]}}': {"a": '{"b":[1,true]}'},
         '{"A":"x"}': {"a": None},
+        '{"a":1},{"_end_of_text":""}]} junk': None,
+        '{"a":{"b":[0.1234567890123456789012, -1e400],"c":"1.50"}}': {
+            "a": '{"b":[0.1234567890123456789012,-1e400],"c":"1.50"}'
+        },
+        '{"b":"\\"2.5,","a":1.50}': {"a": "1.50"},
+        '{"a":01.5}': None,
+        '{"a":1.}': None,
+        "{1.5:2}": None,
     }
     texts = frame("text string", [(text,) for text in expected])
     parsed = with_object(texts, "fields", F.col("text"), schemas.record(a=schemas.TEXT))
