@@ -83,12 +83,12 @@ def view_drift(listing: DataFrame, deployment: Deployment) -> DataFrame:
     `status` is 'missing', 'stale', 'unreadable', 'current' or 'drifted'. For the last two,
     `hidden_columns` are those the view lacks and `obsolete_columns` those it should not have.
     """
-    expected = source_tables(listing, deployment).selectExpr(
+    clash = _has_column(NAME_COLUMN, ignore_case=True)
+    expected = source_tables(listing, deployment).withColumn("name_clash", clash).selectExpr(
         *_VIEW,
         "true AS wanted",
         f"""CASE WHEN view_kind <> '{RESTRICTED}' THEN column_names
-                 WHEN array_contains(column_names, '{NAME_COLUMN}')
-                 THEN array_prepend(column_names, '{CLASH_PREFIX}{NAME_COLUMN}')
+                 WHEN name_clash THEN array_prepend(column_names, '{CLASH_PREFIX}{NAME_COLUMN}')
                  ELSE array_prepend(column_names, '{NAME_COLUMN}') END AS wanted_columns""",
         "view_kind",
     ).where(f"view_kind <> '{DENIED}'")

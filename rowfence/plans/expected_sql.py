@@ -33,7 +33,7 @@ FAIL_OPEN_TABLES = f"""
 PUBLISHED_VIEW_DRIFT = f"""
     WITH expected AS (
         SELECT *, CASE WHEN has_key IS NOT TRUE THEN column_names
-                       WHEN list_contains(column_names, 'workspace_name')
+                       WHEN 'workspace_name' IN [{ascii_lower("c")} FOR c IN column_names]
                        THEN ['tenant_workspace_name'] || column_names
                        ELSE ['workspace_name'] || column_names END AS wanted
         FROM {_SOURCES})

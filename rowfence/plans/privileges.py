@@ -2,7 +2,7 @@
 
 Open-source Spark has no statements for any of these; they belong to the governance layer in front
 of it. This module works out what is needed and writes it as an ordered script for that layer,
-with the three-part names that native catalogs have.
+with the very names under which a publish creates the schemas and views.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def privilege_script(listing: DataFrame, deployment: Deployment, audience: str)
     The configuration and destination catalogs are created and handed to their owners. The group
     `audience` may use the destination's schemas and select from each view that a publish would
     create, and loses that right on whatever else the destination holds. It gets nothing in the
-    source or configuration catalogs. Every statement can be repeated safely.
+    source or configuration schemas. Every statement can be repeated safely.
     """
     destination = deployment.destination
     wanted = source_tables(listing, deployment).where(
@@ -43,18 +43,18 @@ def privilege_script(listing: DataFrame, deployment: Deployment, audience: str)
     leftover = published_views(listing, deployment).join(
         wanted, ["table_schema", "view_name"], "anti"
     )
-    schema = _quoted(F.lit(destination.name), F.col("table_schema"))
-    view = _quoted(F.lit(destination.name), F.col("table_schema"), F.col("view_name"))
+    schema = _schema_name(destination, F.col("table_schema"))
+    view = F.concat_ws(".", schema, _quoted(F.col("view_name")))
 
     config = deployment.mappings
     once = [
         *_catalog_steps(config.catalog),
-        *_schema_steps(F.lit(quote_name(config.catalog.name, config.schema)), config.catalog.owner),
+        *_schema_steps(config.catalog, F.lit(config.schema)),
         *_catalog_steps(destination),
-        _step(GRANT_USAGE, "CATALOG", F.lit(quote_name(destination.name)), audience),
+        _step(GRANT_USAGE, "CATALOG", F.lit(quote_name(destination.spark_catalog)), audience),
     ]
     per_schema = [
-        *_schema_steps(schema, destination.owner),
+        *_schema_steps(destination, F.col("table_schema")),
         _step(GRANT_USAGE, "SCHEMA", schema, audience),
     ]
     return (
@@ -67,14 +67,22 @@ def privilege_script(listing: DataFrame, deployment: Deployment, audience: str)
 
 
 def _catalog_steps(catalog: Catalog) -> list[Column]:
+    """None for a catalog that is only a prefix of schemas in the session's catalog."""
+    if not catalog.native:
+        return []
     name = F.lit(quote_name(catalog.name))
     place = f" MANAGED LOCATION {quote_text(catalog.location)}" if catalog.location else ""
     created = _step(CREATE_CATALOG, "CATALOG", name, suffix=place)
     return [created, *_owner_steps("CATALOG", name, catalog.owner)]
 
 
-def _schema_steps(name: Column, owner: str | None) -> list[Column]:
-    return [_step(CREATE_SCHEMA, "SCHEMA", name), *_owner_steps("SCHEMA", name, owner)]
+def _schema_steps(catalog: Catalog, schema: Column) -> list[Column]:
+    name = _schema_name(catalog, schema)
+    return [_step(CREATE_SCHEMA, "SCHEMA", name), *_owner_steps("SCHEMA", name, catalog.owner)]
+
+
+def _schema_name(catalog: Catalog, schema: Column) -> Column:
+    return _quoted(F.lit(catalog.spark_catalog), F.concat(F.lit(catalog.schema_prefix), schema))
 
 
 def _owner_steps(kind: str, name: Column, owner: str | None) -> list[Column]:

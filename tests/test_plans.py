@@ -1,4 +1,5 @@
-from rowfence.config import Catalog, Deployment
+from rowfence.config import Catalog, Deployment, MappingNames
+from rowfence.jobs.publish import Publisher
 from rowfence.plans.catalog import plan_views, view_drift
 from rowfence.plans.privileges import privilege_script
 from tests.compare import assert_rows
@@ -12,9 +13,10 @@ LISTING = [
     ("system", "default", "scratch", "MANAGED", ["workspace_id"]),
     ("system_bu", "logs", "v_prices", "VIEW", ["price"]),
 ]
-STRICT = Deployment(destination=Catalog("system_bu", "/views", owner="admins")).with_rules(
-    deny_unscoped=True, ignore_key_case=True
-)
+STRICT = Deployment(
+    destination=Catalog("system_bu", "/views", native=True, owner="admins"),
+    mappings=MappingNames(Catalog("platform", native=True)),
+).with_rules(deny_unscoped=True, ignore_key_case=True)
 
 
 def test_a_dry_run_follows_the_rules(dataset):
@@ -42,3 +44,22 @@ def test_the_audience_may_select_from_the_wanted_views_and_nothing_else(dataset)
         "GRANT SELECT ON VIEW `system_bu`.`logs`.`v_odd``name` TO `all users`",
         "REVOKE SELECT ON VIEW `system_bu`.`logs`.`v_prices` FROM `all users`",
     ]
+
+
+def test_all_that_is_granted_exists_after_a_publish(spark, sandbox):
+    box = sandbox().mount("audit_log", "list_prices")
+    names = [box.name(table) for table in ("audit_log", "list_prices")]
+    tables = [
+        (name.catalog.name, name.schema, name.table, "MANAGED", box.data[name.table].columns)
+        for name in names
+    ]
+    listing = spark.createDataFrame(tables, box.data["catalog_tables"].schema)
+    Publisher(spark, box.deployment).run()
+    script = privilege_script(listing, box.deployment, "all users").collect()
+    exists = {
+        "VIEW": spark.catalog.tableExists,
+        "SCHEMA": spark.catalog.databaseExists,
+        "CATALOG": "`spark_catalog`".__eq__,
+    }
+    assert [step.securable_type for step in script].count("VIEW") == 2
+    assert all(exists[step.securable_type](step.securable) for step in script)
