@@ -1,56 +1,27 @@
 """Who is reading a published view.
 
-Restricted views call the stored function `current_reader()`, which returns `current_user()`. To see
-a view as someone else does, a login redirects that function for itself while the view is resolved.
-This takes write access to the configuration schema, so ordinary readers cannot do it.
+A restricted view serves the session's user, and nothing can redirect it. To see it as someone else
+does, its stored definition is run with that reader as a parameter. This changes nothing that other
+sessions see, and it takes the right to read the source and the mappings, which readers lack.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rowfence.config import MappingNames, TableName
-from rowfence.functions.sqltext import quote_text
-from rowfence.tables import create_schema
-
-_SESSION_USER = "current_user()"
-_resolving = threading.Lock()
-
-
-def current_reader_sql(names: MappingNames) -> str:
-    return f"{names.qualified('current_reader').sql}()"
-
-
-def install_current_reader(spark: SparkSession, names: MappingNames) -> None:
-    """Define `current_reader()` as the session's user, ending any redirection left by a crash."""
-    with _resolving:
-        _define(spark, names, _SESSION_USER)
-
-
-def read_view(
-    spark: SparkSession, names: MappingNames, view: TableName, reader: str | None = None
-) -> DataFrame:
-    """A published view as `reader` sees it, or as the session's user does if none is given.
+from rowfence.config import TableName
+from rowfence.functions.sqltext import quote_name
+from rowfence.tables import describe
 
-    The DataFrame keeps that reader whenever it is run. Other logins are not affected, but other
-    applications under the same login are for a moment, so previews want a login of their own.
-    """
-    with _resolving:
-        if reader is None:
-            return spark.table(view.sql)
-        login = spark.sql(f"VALUES ({_SESSION_USER})").first()[0]
-        is_login = f"{_SESSION_USER} = {quote_text(login)}"
-        _define(spark, names, f"IF({is_login}, {quote_text(reader)}, {_SESSION_USER})")
-        try:
-            return spark.table(view.sql)
-        finally:
-            _define(spark, names, _SESSION_USER)
+READER_SQL = "current_user(/* the reader */)"
 
 
-def _define(spark: SparkSession, names: MappingNames, body: str) -> None:
-    create_schema(spark, names.catalog, names.schema)
-    spark.sql(
-        f"CREATE OR REPLACE FUNCTION {current_reader_sql(names)} RETURNS STRING RETURN {body}"
-    )
+def read_view(spark: SparkSession, view: TableName, reader: str | None = None) -> DataFrame:
+    """A published view as `reader` sees it, or as the session's user does if none is given."""
+    stored = {} if reader is None else describe(spark, view)
+    if READER_SQL not in stored.get("view_text", ""):
+        return spark.table(view.sql)
+    rows = spark.sql(stored["view_text"].replace(READER_SQL, ":reader"), {"reader": reader})
+    if stored.get("view_schema_mode") == "EVOLUTION":
+        return rows
+    return rows.select(*(quote_name(column["name"]) for column in stored["columns"]))

@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from rowfence import schemas
 from rowfence.access.identity import read_view
 from rowfence.config import Deployment, load_deployment
+from rowfence.definitions import separate_run
 from rowfence.graphs.groups import flatten_groups
 from rowfence.jobs.custom_mapping import apply_edits, set_up
 from rowfence.jobs.publish import Publisher
@@ -72,12 +74,13 @@ class Commands:
     def refresh(self) -> None:
         """Apply the account's new polls; fails if the newest could not replace the mapping."""
         runs = list(run_polls(*self._polls(), self.tables))
-        if runs and runs[-1].status != "ok":
-            raise SystemExit(f"The poll of {runs[-1].polled_at} failed; the mapping was kept.")
+        newest = self.tables.run_log.read().orderBy("polled_at", ascending=False).first()
+        if runs and newest.status != "ok":
+            raise SystemExit(f"The poll of {newest.polled_at} failed; the mapping is from before.")
 
     def publish(self) -> None:
         """Create or replace a view for every table of the source catalog."""
-        Publisher(self.spark, self.deployment).run()
+        Publisher(self.spark, self.deployment).require_mappings().run()
 
     def rollout(self) -> None:
         """Set up, refresh and publish in one go."""
@@ -86,12 +89,23 @@ class Commands:
     def preview(self) -> None:
         """Read a source table's published view as another reader."""
         view = self.deployment.destination.table(self.options.schema, self.options.table).view()
-        self._deliver(read_view(self.spark, self.deployment.mappings, view, self.options.reader))
+        self._deliver(read_view(self.spark, view, self.options.reader))
 
     def query(self) -> None:
         """Run a ready-made query over a folder of Parquet tables."""
         self._deliver(all_queries()[self.options.name](self.spark, self.options.folder))
 
+    def forgets_tables(self) -> bool:
+        """Whether the deployment uses the session's catalog, and that ends with the process."""
+        deployment, setting = self.deployment, self.spark.conf.get
+        catalogs = (deployment.source, deployment.destination, deployment.mappings.catalog)
+        return (
+            deployment.definitions is None
+            and not all(catalog.native for catalog in catalogs)
+            and setting("spark.sql.catalogImplementation") == "in-memory"
+            and setting("spark.sql.catalog.spark_catalog", "builtin") == "builtin"
+        )
+
     def _read(self, path: str, schema: StructType) -> DataFrame:
         if self.options.format == "json":
             return read_polls(self.spark, path, schema)
@@ -118,6 +132,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rowfence", description=__doc__)
     parser.add_argument("--config", help="TOML file that describes the deployment")
     parser.add_argument("--format", choices=("parquet", "json"), help="of the jobs' input files")
+    parser.add_argument(
+        "--in-memory", action="store_true", help="accept a catalog that ends with the process"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, *positional: str) -> ArgumentParser:
@@ -146,4 +163,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowfence").setLevel(logging.INFO)
-    getattr(Commands(build_session(), options), options.command)()
+    commands = Commands(build_session(), options)
+    if options.command != "query" and not options.in_memory and commands.forgets_tables():
+        raise SystemExit(
+            "This session keeps its catalog in memory, so no other command would find the tables."
+            " Configure a lasting metastore, name a folder for `definitions`, or pass --in-memory."
+        )
+    spark, deployment = commands.spark, commands.deployment
+    with separate_run(spark, deployment) if deployment.definitions else nullcontext():
+        getattr(commands, options.command)()

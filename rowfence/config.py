@@ -58,6 +58,10 @@ class TableName:
         """The name of a table that goes with this one."""
         return replace(self, table=f"{self.table}_{suffix}")
 
+    def live(self) -> TableName:
+        """The name of the view that shows every session this table's current content."""
+        return self.suffixed("live")
+
     def view(self, catalog: Catalog | None = None) -> TableName:
         """The name of this table's view, beside it or in the same schema of another catalog."""
         return replace(self, catalog=catalog or self.catalog, table=VIEW_PREFIX + self.table)
@@ -65,7 +69,7 @@ class TableName:
 
 @dataclass(frozen=True)
 class MappingNames:
-    """The schema that holds the access configuration, and the names of its tables."""
+    """The schema that holds the access configuration, the names of its tables, and its comment."""
 
     catalog: Catalog = Catalog("platform")
     schema: str = "access_config"
@@ -75,6 +79,8 @@ class MappingNames:
     group_members: str = "group_members"
     quarantine: str = "rejected_listings"
     run_log: str = "refresh_runs"
+    skipped: str = "skipped_workspaces"
+    comment: str = "Which identities may see the rows of which workspaces"
 
     def qualified(self, table: str) -> TableName:
         return self.catalog.table(self.schema, table)
@@ -106,13 +112,17 @@ class PublishRules:
 
 @dataclass(frozen=True)
 class Deployment:
-    """The one configuration that set-up, refresh and publish share."""
+    """The one configuration that set-up, refresh and publish share.
+
+    `definitions` is a folder that keeps the catalogs between runs, for want of a metastore.
+    """
 
     source: Catalog = Catalog("system")
     destination: Catalog = Catalog("system_bu")
     mappings: MappingNames = MappingNames()
     rules: PublishRules = PublishRules()
     cloud: str = "aws"
+    definitions: str | None = None
 
     def __post_init__(self) -> None:
         others = (self.source.name.lower(), self.mappings.catalog.name.lower())

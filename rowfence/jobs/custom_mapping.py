@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowfence import schemas
+from rowfence.jobs.inbox import Inbox
 from rowfence.operators.joins import join_lookup
 from rowfence.plans.views import grouped_mapping_view_sql
 from rowfence.tables import StoredTable
@@ -18,10 +20,10 @@ def set_up(mapping: StoredTable, new_grants: DataFrame | None = None) -> None:
 
     Running this again appends the grants again, which changes no view's rows.
     """
-    mapping.create_if_absent()
-    mapping.spark.sql(grouped_mapping_view_sql(mapping.name))
     if new_grants is not None:
         mapping.append(new_grants)
+    mapping.create_if_absent()
+    mapping.spark.sql(grouped_mapping_view_sql(mapping.name))
 
 
 def added_grants(edits: DataFrame) -> DataFrame:
@@ -29,20 +31,32 @@ def added_grants(edits: DataFrame) -> DataFrame:
     return edits.where(IS_ADD).select("workspace_id", "identity_name")
 
 
-def with_edits(mapping: DataFrame, edits: DataFrame) -> DataFrame:
+def with_edits(mapping: DataFrame, edits: DataFrame, is_new: str = "true") -> DataFrame:
     """`mapping` after `edits`, taken once each in (edited_at, edit_id) order.
 
     An 'add' appends its pair and a 'remove' deletes every row equal to its pair, nulls included.
-    So the edits need no replay: a row is left if it came after its pair's last removal.
+    So the edits need no replay: a row is left if it came after its pair's last removal. Edits that
+    fail the SQL condition `is_new` are those that `mapping` has had already.
     """
     pair, order = "struct(workspace_id, identity_name) AS pair", "struct(edited_at, edit_id)"
-    added = edits.where(IS_ADD).selectExpr(pair, f"{order} AS added").distinct()
-    removals = edits.where(IS_REMOVE).groupBy(F.expr(pair)).agg(F.expr(f"max({order}) AS removed"))
-    rows = mapping.selectExpr(pair).unionByName(added, allowMissingColumns=True)
-    dated = join_lookup(rows, removals, "pair", "left")
-    return dated.where("removed IS NULL OR added > removed").select("pair.*")
+    added = edits.where(IS_ADD).selectExpr(pair, f"{order} AS added", f"{is_new} AS is_new")
+    removals = edits.where(IS_REMOVE).groupBy(F.expr(pair)).agg(
+        F.expr(f"max({order}) AS removed"), F.expr(f"max_by({is_new}, {order}) AS starts_afresh")
+    )
+    rows = mapping.selectExpr(pair).unionByName(added.distinct(), allowMissingColumns=True)
+    stays = "added IS NULL AND starts_afresh IS NOT TRUE"
+    joins = "(removed IS NULL OR added > removed) AND (is_new OR starts_afresh)"
+    return join_lookup(rows, removals, "pair", "left").where(f"{stays} OR {joins}").select("pair.*")
 
 
 def apply_edits(mapping: StoredTable, edits: DataFrame) -> int:
-    """Store the result of `edits` in one step and return the number of rows left."""
-    return mapping.overwrite(with_edits(mapping.read(), edits))
+    """Store the result of `edits` in one step and return the number of rows left.
+
+    All edits are remembered, so any batches, order and repetition give what one batch would.
+    """
+    inbox = Inbox(mapping, schemas.MAPPING_EDITS, ["edit_id"])
+    load_id, is_new = inbox.next_delivery(), f"load_id > '{inbox.written_until()}'"
+    inbox.add(inbox.unseen(edits), f"'{load_id}'")
+    stored_rows = mapping.overwrite(with_edits(mapping.read(), inbox.read(), is_new), load_id)
+    inbox.mark_done(load_id)
+    return stored_rows

@@ -129,3 +129,32 @@ INCREMENTAL_EXTRACT_REFRESH = f"""
                  workspace_id IN {visible(grants(custom=EDITED_CUSTOM_MAPPING))} AS wanted
           FROM audit_log WHERE workspace_id IS NOT NULL)
     WHERE stored <> wanted"""
+
+FETCH_ACCOUNT_ASSIGNMENTS = f"""
+    WITH outcomes AS (
+        SELECT polled_at, workspace_id, listed.workspace_name,
+               CASE WHEN bool_or(error_message <> {TOLERATED}) THEN 'fatal'
+                    WHEN bool_or(error_message = {TOLERATED}) THEN 'skipped'
+                    WHEN count(response_id) = 0 THEN 'unanswered'
+                    WHEN sum(len(assignments)) > 0 THEN 'loaded' ELSE 'empty' END AS outcome
+        FROM {valid_lines("workspace_name")} listed
+        LEFT JOIN assignment_responses USING (polled_at, workspace_id)
+        WHERE workspace_id IS NOT NULL GROUP BY ALL)
+    SELECT DISTINCT o.*, identity_name, identity_type, permissions, display_name,
+           o.polled_at NOT IN (SELECT polled_at FROM outcomes
+                               WHERE outcome IN ('fatal', 'unanswered')) AS poll_usable
+    FROM outcomes o LEFT JOIN {ENTRIES} e
+        ON (e.polled_at, e.workspace_id, 'loaded') = (o.polled_at, o.workspace_id, o.outcome)"""
+
+RUN_JOBS_SEPARATELY = f"""
+    SELECT 1 AS run_number, 'refused' AS status, 0::BIGINT AS skipped_workspaces,
+           NULL::BIGINT AS visible_rows
+    UNION ALL SELECT 2, 'ok', 0, NULL
+    UNION ALL SELECT 3, 'ok', 0, count(*) FROM {SEEN_AUDIT}
+    UNION ALL
+    SELECT 4, 'ok',
+           (SELECT count(DISTINCT workspace_id) FROM assignment_responses
+            WHERE error_message = {TOLERATED}
+              AND polled_at = (SELECT max(polled_at) FROM {USABLE_POLLS})),
+           count(*)
+    FROM {restricted("audit_log", grants(REFRESHED_MAPPING))}"""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +19,43 @@ from rowfence.functions.ids import KEY
 from rowfence.functions.sqltext import quote_time
 from rowfence.operators.joins import Lookup
 from rowfence.operators.materialize import written
-from rowfence.tables import StoredTable
+from rowfence.session import run_together
+from rowfence.tables import PartitionedTable, StoredTable
 
+log = logging.getLogger(__name__)
+
+_FILED_EVENTS = schemas.extended(schemas.AUDIT_LOG, bucket=schemas.BIGINT)
 _HELD_WORKSPACES = schemas.record(workspace_id=schemas.BIGINT, complete=BooleanType())
 
 
 class AuditExtract:
     """Keeps table `name` equal to the reader's audit events, each once.
 
+    The events are filed in `buckets` by workspace, so that losing one rewrites only its bucket.
+    Replaced files are deleted at once if this process wrote them. Those of earlier runs are named
+    in a warning and in `leftovers`, for the deployment's own clean-up.
+
     A second table lists the workspaces of which the extract may hold events, and marks those whose
     history is `complete`. A workspace is listed without the mark before its history is copied or
     deleted. So whatever a stop interrupts, the next refresh redoes under the grants it then finds.
     """
 
-    def __init__(self, spark: SparkSession, name: TableName, reader: str):
+    def __init__(self, spark: SparkSession, name: TableName, reader: str, buckets: int = 32):
         self.reader = reader
-        self.events = StoredTable(spark, name, schemas.AUDIT_LOG, f"Audit events for {reader}")
+        self.leftovers: list[str] = []
+        self._bucket = f"pmod(xxhash64({KEY}), {buckets})"
+        self._events = PartitionedTable(spark, name, _FILED_EVENTS)
         self._held = StoredTable(spark, name.suffixed("workspaces"), _HELD_WORKSPACES)
-        self.events.create_if_absent()
         self._held.create_if_absent()
 
+    def read(self) -> DataFrame:
+        return _events(self._events.read())
+
     def rebuild(self, audit_log: DataFrame, policy: Policy) -> None:
         """Replace the extract by all that the reader sees in `audit_log`."""
         with self._moving_to(policy) as workspaces:
             seen = workspaces.join(audit_log, KEY).where("visible")
-            self.events.overwrite(_events(seen).distinct())
+            self._replace(self._filed(seen.dropDuplicates(["event_id"])))
 
     def refresh(self, audit_log: DataFrame, policy: Policy, since: datetime) -> DataFrame:
         """Catch up with new events and grants, and return (event_id, workspace_id, change_kind).
@@ -49,10 +63,10 @@ class AuditExtract:
         The last rebuild or refresh must have seen every event ingested before `since`. A change is
         an 'append' of an event ingested since then, a 'backfill' of an older one in a newly granted
         workspace, or a 'delete' in a revoked one. Older events are read only if a workspace was
-        gained, and the extract is rewritten only if one was lost.
+        gained.
         """
         is_recent = f"ingested_at >= {quote_time(since)}"
-        stored = self.events.read()
+        stored = self._events.read()
         with self._moving_to(policy) as workspaces:
 
             def unsettled(events: DataFrame) -> DataFrame:
@@ -61,17 +75,31 @@ class AuditExtract:
                 return _events(workspaces.join(scanned, KEY).where(wanted))
 
             missing = unsettled(audit_log).distinct().join(unsettled(stored), "event_id", "anti")
-            additions, _ = written(missing)
             judged = workspaces.join(stored, KEY)
-            if workspaces.figures["lost"]:
-                self.events.overwrite(_events(judged.where("visible")).union(additions))
-            else:
-                self.events.append(additions)
+            revoked = judged.where("NOT visible" if workspaces.figures["lost"] else "false")
+            (additions, _), (deletions, figures) = run_together(
+                stored.sparkSession,
+                partial(written, missing),
+                partial(written, revoked["event_id", KEY, "bucket"], buckets="collect_set(bucket)"),
+            )
+            if touched := figures["buckets"]:
+                self._replace(judged.where(F.col("bucket").isin(touched) & judged.visible), touched)
+            self._events.append(self._filed(additions))
 
         kind = f"IF({is_recent}, 'append', 'backfill') AS change_kind"
-        deleted = judged.where("NOT visible").selectExpr("event_id", KEY, "'delete'")
+        deleted = deletions.selectExpr("event_id", KEY, "'delete'")
         return additions.selectExpr("event_id", KEY, kind).union(deleted)
 
+    def _filed(self, events: DataFrame) -> DataFrame:
+        filed = _events(events).withColumn("bucket", F.expr(self._bucket))
+        return filed.hint("rebalance", "bucket")
+
+    def _replace(self, events: DataFrame, buckets: list[int] | None = None) -> None:
+        self._events.replace(events, buckets)
+        self.leftovers = self._events.discard_replaced()
+        if self.leftovers:
+            log.warning("Replaced folders may still hold revoked events: %s", self.leftovers)
+
     @contextmanager
     def _moving_to(self, policy: Policy) -> Iterator[Lookup]:
         """Give (workspace_id, visible, complete) to a change of the events, and record it."""

@@ -6,23 +6,19 @@ import logging
 import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowfence import schemas
-from rowfence.access.identity import install_current_reader
 from rowfence.config import VIEW_PREFIX, Deployment, PublishRules, TableName
 from rowfence.functions.ids import is_key_type
-from rowfence.operators.joins import total_bytes_sql
 from rowfence.plans.catalog import DENIED, KEY_HINT, PASSTHROUGH, RESTRICTED, UNREADABLE
 from rowfence.plans.views import key_column, passthrough_view_sql, restricted_view_sql
-from rowfence.session import broadcast_limit, run_together
+from rowfence.session import broadcast_limit, run_together, shuffle_partitions
 from rowfence.sources.metastore import columns_of, list_tables, list_views
-from rowfence.tables import MappingTables, create_schema
+from rowfence.tables import MappingTables, StoredTable, create_schema
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +34,10 @@ KEPT = "kept"
 DROPPED = "dropped"
 
 
+class MissingMappings(RuntimeError):
+    """Views were to be published before the jobs that store the mappings have run."""
+
+
 @dataclass(frozen=True)
 class ViewOutcome:
     """What a publish did about one view.
@@ -73,6 +73,15 @@ class Publisher:
         self.spark = spark
         self.deployment = deployment
         self._preparing = threading.Lock()
+        self._is_prepared = False
+
+    def require_mappings(self) -> Publisher:
+        """Refuse to go on unless the registry and both mappings are stored."""
+        tables = MappingTables.of(self.spark, self.deployment)
+        needed = (tables.registry, tables.account_mapping, tables.custom_mapping)
+        if missing := [table.name.sql for table in needed if not table.exists()]:
+            raise MissingMappings(f"Run set-up and refresh first; missing: {', '.join(missing)}.")
+        return self
 
     def run(self) -> list[ViewOutcome]:
         return list(self.steps(at_once=VIEWS_AT_ONCE))
@@ -103,9 +112,9 @@ class Publisher:
         kind = view_kind(columns, self.deployment.rules)
         existed = self.spark.catalog.tableExists(view.sql)
         if kind == RESTRICTED:
-            with self._preparing:
-                broadcast = self._scope_is_small
-            statement = restricted_view_sql(self.deployment, source, columns, broadcast)
+            self._prepare_mappings()
+            limits = broadcast_limit(self.spark), shuffle_partitions(self.spark)
+            statement = restricted_view_sql(self.deployment, source, columns, *limits)
         elif kind == PASSTHROUGH:
             if suspects := [name for name in columns.names if KEY_HINT in name.lower()]:
                 log.warning("%s is published unfiltered although it has %s", source.sql, suspects)
@@ -124,36 +133,20 @@ class Publisher:
         self.spark.sql(f"DROP VIEW IF EXISTS {view.sql}")
         return _logged(ViewOutcome(view, reason, DROPPED))
 
-    @cached_property
-    def _mappings(self) -> MappingTables:
-        """All that restricted views refer to. An absent table is created, and grants nothing."""
-        tables = MappingTables.of(self.spark, self.deployment)
-        needed = (
-            tables.registry, tables.account_mapping, tables.custom_mapping, tables.group_members
-        )
-        for table in needed:
-            table.create_if_absent()
-        install_current_reader(self.spark, self.deployment.mappings)
-        return tables
-
-    @cached_property
-    def _scope_is_small(self) -> bool:
-        """Whether the ids and names of all workspaces, and so of any reader's, fit a broadcast.
+    def _prepare_mappings(self) -> None:
+        """Define what restricted views read. An absent table is created, and grants nothing."""
 
-        Views keep the answer until the next publish. The default limit leaves room for the account
-        to grow a hundredfold in between before Spark would refuse the broadcast.
-        """
-        tables, key = self._mappings, "CAST(workspace_id AS STRING) AS id"
-        mentions = (
-            tables.registry.read()
-            .selectExpr(key, "octet_length(workspace_name) AS name_bytes")
-            .union(tables.account_mapping.read().selectExpr(key, "0"))
-            .union(tables.custom_mapping.read().selectExpr(key, "0"))
-        )
-        workspaces = mentions.groupBy("id").agg(F.expr("max(name_bytes) AS name_bytes"))
-        without_names = total_bytes_sql(schemas.record(id=schemas.TEXT, name_bytes=schemas.BIGINT))
-        size = workspaces.selectExpr(f"{without_names} + coalesce(sum(name_bytes), 0)").first()[0]
-        return size < broadcast_limit(self.spark)
+        def prepare(table: StoredTable) -> None:
+            table.create_if_absent()
+            table.define_live_view()
+
+        with self._preparing:
+            if not self._is_prepared:
+                tables = MappingTables.of(self.spark, self.deployment)
+                prepare(tables.registry)
+                grants = (tables.account_mapping, tables.custom_mapping, tables.group_members)
+                run_together(self.spark, *(partial(prepare, table) for table in grants))
+                self._is_prepared = True
 
 
 def _logged(outcome: ViewOutcome) -> ViewOutcome:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -9,17 +10,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowfence import schemas
+from rowfence.definitions import separate_run
 from rowfence.functions.sqltext import quote_time
 from rowfence.jobs.custom_mapping import added_grants, apply_edits, set_up, with_edits
 from rowfence.jobs.extract import AuditExtract
-from rowfence.jobs.publish import Publisher, ViewOutcome
-from rowfence.jobs.refresh import refresh_mapping, refresh_registry, run_polls
+from rowfence.jobs.publish import MissingMappings, Publisher, ViewOutcome
+from rowfence.jobs.refresh import note_skipped, refresh_mapping, refresh_registry, run_polls
 from rowfence.jobs.rollout import Rollout
 from rowfence.jobs.sandbox import MAPPING_TABLES, SOURCE_SCHEMAS, Sandbox
 from rowfence.jobs.statements import export_statements, group_statements
+from rowfence.operators.materialize import written
 from rowfence.plans.catalog import RESTRICTED
-from rowfence.sources.assignments import PAIR, latest_assignments
+from rowfence.session import scratch_folder
+from rowfence.sources.assignments import PAIR, latest_assignments, listed_assignments
 from rowfence.sources.dataset import GROUP_READER, READER
+from rowfence.sources.listings import identified_lines
+from rowfence.tables import StoredTable
 
 
 def setup_custom_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def refresh_identity_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored account mapping by the newest usable poll."""
     box = Sandbox(spark, data_dir)
     mapping = box.copy("identity_mapping")
-    refresh_mapping(box.data["assignment_responses"], mapping)
+    _refresh_account_mapping(box)
     return mapping.read()
 
 
@@ -69,6 +76,17 @@ def upsert_mapping_composite_key(spark: SparkSession, data_dir: str) -> DataFram
     return mapping.read()
 
 
+def fetch_account_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each poll's listed workspaces with their answers; store usable polls and all skips."""
+    box = Sandbox(spark, data_dir)
+    listed = identified_lines(box.data["workspace_listings"], "workspace_name").drop("line_id")
+    fetched, _ = written(listed_assignments(listed, box.data["assignment_responses"]))
+    history = StoredTable(spark, box.name("polled_assignments"), schemas.POLLED_ASSIGNMENTS)
+    history.overwrite(history.fitted(fetched.where("poll_usable AND outcome = 'loaded'")))
+    note_skipped(fetched.where("outcome = 'skipped'"), box.tables.skipped)
+    return fetched
+
+
 def run_account_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh poll by poll, with a stop and a restart after the first, and return the run log."""
     box = Sandbox(spark, data_dir)
@@ -147,6 +165,49 @@ def refresh_and_publish_end_to_end(
     return events.agg(F.expr("count(1) AS event_rows"))
 
 
+def run_jobs_separately(spark: SparkSession, data_dir: str, reader: str = READER) -> DataFrame:
+    """Publish too early, set up, publish and refresh, and report what `reader` sees after each.
+
+    Every job and every report gets catalogs of new names, and finds earlier work only in files.
+    """
+    folder = scratch_folder(spark, "runs")
+
+    def afresh[T](job: Callable[[Sandbox], T]) -> T:
+        box = Sandbox(spark, data_dir, folder=folder)
+        with separate_run(spark, box.deployment):
+            return job(box)
+
+    def store_mappings(box: Sandbox) -> None:
+        set_up(box.tables.custom_mapping, box.data["custom_mapping"])
+        box.tables.account_mapping.overwrite(box.data["identity_mapping"])
+        box.tables.registry.overwrite(box.data["workspaces_detail"])
+        box.mount("group_members")
+
+    def publish(box: Sandbox) -> None:
+        Publisher(spark, box.mount("audit_log").deployment).require_mappings().run()
+
+    def figures(box: Sandbox) -> list[int | None]:
+        skipped, view = box.tables.skipped, box.name("audit_log").view(box.deployment.destination)
+        return [
+            skipped.read().select("workspace_id").distinct().count() if skipped.exists() else 0,
+            box.read(view, reader).count() if spark.catalog.tableExists(view.sql) else None,
+        ]
+
+    def outcome(number: int, job: Callable[[Sandbox], None]) -> DataFrame:
+        status = "ok"
+        try:
+            afresh(job)
+        except MissingMappings:
+            status = "refused"
+        return spark.sql(
+            "SELECT ? run_number, ? status, BIGINT(?) skipped_workspaces, BIGINT(?) visible_rows",
+            [number, status, *afresh(figures)],
+        )
+
+    jobs = (publish, store_mappings, publish, _refresh_account_mapping)
+    return reduce(DataFrame.union, (outcome(*numbered) for numbered in enumerate(jobs, start=1)))
+
+
 def export_group_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every group's monthly usage statement, one folder per month."""
     box = Sandbox(spark, data_dir)
@@ -168,3 +229,8 @@ def incremental_extract_refresh(
     extract.rebuild(audit_log.where(f"ingested_at < {quote_time(built_at)}"), policy)
     edited = with_edits(policy.custom_mapping, box.data["mapping_edits"])
     return extract.refresh(audit_log, replace(policy, custom_mapping=edited), since=built_at)
+
+
+def _refresh_account_mapping(box: Sandbox) -> None:
+    if load := refresh_mapping(box.data["assignment_responses"], box.tables.account_mapping):
+        note_skipped(load.skipped, box.tables.skipped)

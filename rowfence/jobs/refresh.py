@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowfence import schemas
 from rowfence.functions.sqltext import quote_time
+from rowfence.jobs.inbox import Inbox
 from rowfence.operators.materialize import checkpointed
+from rowfence.operators.ranking import latest_or_unkeyed
 from rowfence.session import run_together
 from rowfence.sources.assignments import (
     IS_FATAL,
@@ -20,11 +26,14 @@ from rowfence.sources.assignments import (
     of_poll,
     poll_outcomes,
 )
-from rowfence.sources.listings import current_records, parse_listings
+from rowfence.sources.listings import LINE_ORDER, current_records, parse_listings
 from rowfence.tables import MappingTables, StoredTable
 
 log = logging.getLogger(__name__)
 
+_POLL_LABEL = "poll"
+_POLL_DIGITS_SQL = "rpad(translate(STRING(polled_at), '-: .', ''), 20, '0')"
+
 
 class UnusablePoll(RuntimeError):
     """A poll is incomplete, so the mapping must not be replaced by it."""
@@ -70,36 +79,34 @@ def quarantine_lines(lines: DataFrame, quarantine: StoredTable) -> None:
     quarantine.append_new(rejected, ["polled_at", "line_id"])
 
 
-def refresh_registry(
-    listings: DataFrame, tables: MappingTables, load_id: str | None = None
-) -> RegistryLoad:
+def note_skipped(workspaces: DataFrame, skipped: StoredTable) -> None:
+    """Keep the poll, id and name of workspaces that lost their account grants by being skipped."""
+    skipped.append_new(skipped.fitted(workspaces).distinct(), ["polled_at", "workspace_id"])
+
+
+def refresh_registry(listings: DataFrame, tables: MappingTables) -> RegistryLoad:
     """Upsert the valid lines into the registry and quarantine the others. Nothing is deleted.
 
-    A line without an id matches no stored row and would be inserted by every rerun. A `load_id`
-    prevents that: if the registry's last load had the same one, the upsert is skipped.
+    A line without an id matches no stored row, so every call inserts it; `run_polls` does so once.
     """
     registry = tables.registry
     lines, figures = checkpointed(parse_listings(listings, registry.schema), bad="count(problem)")
-
-    def store() -> int:
-        if load_id is not None and registry.label() == load_id:
-            return registry.read().count()
-        return registry.upsert(current_records(lines, registry.schema), ["workspace_id"], load_id)
-
     stored_rows, _ = run_together(
-        registry.spark, store, lambda: quarantine_lines(lines, tables.quarantine)
+        registry.spark,
+        lambda: registry.upsert(current_records(lines, registry.schema), ["workspace_id"]),
+        lambda: quarantine_lines(lines, tables.quarantine),
     )
     load = RegistryLoad(figures["count"] - figures["bad"], figures["bad"], stored_rows)
     log.info("%s: %s", registry.name.sql, load)
     return load
 
 
-def load_poll(responses: DataFrame, mapping: StoredTable) -> MappingLoad:
+def load_poll(responses: DataFrame, mapping: StoredTable, label: str | None = None) -> MappingLoad:
     """Replace the account mapping by one poll's responses.
 
     Raises `UnusablePoll`, having written nothing, if there are none or one has a fatal error.
     """
-    skipped = responses.where(IS_SKIPPED).select("workspace_id").distinct()
+    skipped = responses.where(IS_SKIPPED).select(*schemas.SKIPPED_WORKSPACES.names).distinct()
     poll = responses.selectExpr(
         "count(1) AS responses",
         f"min(error_message) FILTER (WHERE {IS_FATAL}) AS error",
@@ -109,69 +116,161 @@ def load_poll(responses: DataFrame, mapping: StoredTable) -> MappingLoad:
         raise UnusablePoll("The poll has no responses.", 0)
     if poll.error is not None:
         raise UnusablePoll(f"The account service answered {poll.error!r}.", poll.skipped)
-    stored_rows = mapping.overwrite(mapping_rows(responses))
+    stored_rows = mapping.overwrite(mapping_rows(responses), label)
     log.info("%s: %d rows, %d workspaces skipped", mapping.name.sql, stored_rows, poll.skipped)
     return MappingLoad(skipped, poll.skipped, stored_rows)
 
 
 def refresh_mapping(responses: DataFrame, mapping: StoredTable) -> MappingLoad | None:
-    """Load the newest usable poll. If there is none, keep the mapping and return None."""
+    """Load the newest usable poll. Return None if there is none, or the mapping is from a later."""
+    stored = _stored_poll(mapping).partition("_")[0]
     for polled_at, error in sorted(poll_outcomes(responses).collect(), reverse=True):
-        if error is None:
-            return load_poll(of_poll(responses, polled_at), mapping)
-        log.warning("Refusing the poll of %s: the account service answered %r", polled_at, error)
+        if error is not None:
+            log.warning("Refusing the poll of %s: the service answered %r", polled_at, error)
+        elif _poll_label(polled_at) >= stored:
+            return load_poll(of_poll(responses, polled_at), mapping, _poll_label(polled_at))
     mapping.create_if_absent()
     return None
 
 
-def run_polls(listings: DataFrame, responses: DataFrame, tables: MappingTables) -> Iterator[Run]:
-    """Apply each poll that is newer than the run log, oldest first, and yield its entry.
+def run_polls(
+    listings: DataFrame, responses: DataFrame, tables: MappingTables, at_once: bool = False
+) -> Iterator[Run]:
+    """Apply the lines and pages not seen before, oldest poll first, and yield each poll's entry.
+
+    Input may come late, again, or without what came before. Registry and mapping end up as if all
+    had come on time: a late line never overwrites a newer one, and the mapping is always the whole
+    of the newest usable poll. A failed poll still updates the registry. A poll that gets more input
+    has its entry in the run log replaced.
 
-    A failed poll keeps the mapping but still updates the registry. The entry is written last, so
-    after a stop at any point the same call finishes the interrupted poll and goes on.
+    With `at_once` all polls make one step. After a stop at any point, any call finishes the work.
     """
-    tables.run_log.create_if_absent()
-    tables.account_mapping.create_if_absent()
-    for polled_at in _pending_polls(listings, responses, tables.run_log):
-        run = _run_poll(
-            of_poll(listings, polled_at), of_poll(responses, polled_at), polled_at, tables
+    job = _Refresh(tables)
+    polls, done = job.receive(listings, responses), job.lines.done_until()
+    loads = sorted((load_id, poll) for poll in polls for load_id in poll.load_ids)
+    reached = {poll for load_id, poll in loads if load_id <= done}
+    pending = [(load_id, poll) for load_id, poll in loads if load_id > done]
+    for step in batched(pending, max(len(pending), 1) if at_once else 1):
+        last_load, covered = step[-1][0], sorted({poll for _, poll in step})
+        reached.update(covered)
+        sizes = run_together(
+            listings.sparkSession,
+            partial(job.update_registry, last_load, covered[0].polled_at),
+            partial(job.update_mapping, reached),
         )
-        _record(run, tables.run_log)
-        yield run
-
-
-def _pending_polls(
-    listings: DataFrame, responses: DataFrame, run_log: StoredTable
-) -> list[datetime]:
-    polls = listings.select("polled_at").union(responses.select("polled_at"))
-    done_until = run_log.read().selectExpr("max(polled_at)").first()[0]
-    if done_until is not None:
-        polls = polls.where(f"polled_at > {quote_time(done_until)}")
-    return sorted(row.polled_at for row in polls.distinct().collect())
-
-
-def _run_poll(
-    listings: DataFrame, responses: DataFrame, polled_at: datetime, tables: MappingTables
-) -> Run:
-    def mapping_step() -> tuple[str, int, int]:
-        try:
-            load = load_poll(responses, tables.account_mapping)
-        except UnusablePoll as refusal:
-            log.warning("Keeping the mapping at the poll of %s. %s", polled_at, refusal)
-            return "failed", refusal.skipped_workspaces, tables.account_mapping.read().count()
-        return "ok", load.skipped_workspaces, load.stored_rows
-
-    def registry_step() -> RegistryLoad:
-        return refresh_registry(listings, tables, load_id=f"poll{polled_at:%Y%m%dT%H%M%S%f}")
-
-    registry, mapping = run_together(listings.sparkSession, registry_step, mapping_step)
-    status, skipped, mapping_count = mapping
-    return Run(
-        polled_at, status, registry.rejected_lines, skipped, registry.stored_rows, mapping_count
-    )
+        runs = [poll.entry(*sizes) for poll in covered]
+        _record(runs, tables.run_log)
+        job.lines.mark_done(last_load)
+        yield from runs
+
+
+@dataclass(frozen=True, order=True)
+class _Poll:
+    """All that has been received of one poll."""
+
+    polled_at: datetime
+    rejected_lines: int
+    pages: int
+    skipped_workspaces: int
+    fatal_message: str | None
+    load_ids: tuple[str, ...]
+
+    @property
+    def is_usable(self) -> bool:
+        return self.pages > 0 and self.fatal_message is None
+
+    @property
+    def label(self) -> str:
+        """Greater for a later poll, and for more pages of the same one."""
+        return f"{_poll_label(self.polled_at)}_{self.pages:012}"
+
+    def entry(self, registry_rows: int, mapping_rows: int) -> Run:
+        if not self.is_usable:
+            log.warning("The poll of %s failed: %s", self.polled_at, self.fatal_message or "empty")
+        counts = self.rejected_lines, self.skipped_workspaces, registry_rows, mapping_rows
+        return Run(self.polled_at, "ok" if self.is_usable else "failed", *counts)
+
+
+class _Refresh:
+    """The steps of `run_polls`, each of which can be repeated."""
+
+    def __init__(self, tables: MappingTables):
+        self._tables, self._spark = tables, tables.registry.spark
+        parsed = StructType([*schemas.REJECTED_LISTINGS, *tables.registry.schema])
+        self.lines = Inbox(tables.registry, parsed, LINE_ORDER)
+        self.pages = Inbox(
+            tables.account_mapping, schemas.ASSIGNMENT_RESPONSES, ["polled_at", "response_id"]
+        )
+        tables.run_log.create_if_absent()
+        tables.account_mapping.create_if_absent()
+
+    def receive(self, listings: DataFrame, responses: DataFrame) -> list[_Poll]:
+        """Store the new input, with one load per poll, and note rejected lines and skips."""
+        tables, lines, pages = self._tables, self.lines, self.pages
+        delivery = max(run_together(self._spark, lines.next_delivery, pages.next_delivery))
+        load_id = f"'{delivery}_' || {_POLL_DIGITS_SQL}"
+        parsed = parse_listings(lines.unseen(listings), tables.registry.schema)
+        run_together(
+            self._spark,
+            partial(lines.add, parsed, load_id),
+            partial(pages.add, pages.unseen(responses), load_id),
+        )
+        polls, *_ = run_together(
+            self._spark,
+            self._polls,
+            partial(quarantine_lines, lines.read(), tables.quarantine),
+            partial(note_skipped, pages.read().where(IS_SKIPPED), tables.skipped),
+        )
+        return polls
+
+    def update_registry(self, last_load: str, oldest_poll: datetime) -> int:
+        """Upsert the lines up to `last_load` that no line loaded earlier is newer than."""
+        registry, loaded = self._tables.registry, self.lines.written_until()
+        if loaded >= last_load:
+            return registry.read().count()
+        valid = self.lines.read().where(f"problem IS NULL AND load_id <= '{last_load}'")
+        rivals = valid.where(f"polled_at >= {quote_time(oldest_poll)}")
+        newest = latest_or_unkeyed(rivals, ["workspace_id"], LINE_ORDER)
+        records = registry.fitted(newest.where(f"load_id > '{loaded}'"))
+        return registry.upsert(records, ["workspace_id"], last_load)
+
+    def update_mapping(self, polls: set[_Poll]) -> int:
+        """Store the newest usable of `polls`, unless the mapping is from a later, usable one."""
+        mapping = self._tables.account_mapping
+        stored = _stored_poll(mapping)
+        is_void = any(stored.startswith(_poll_label(p.polled_at)) for p in polls if p.fatal_message)
+        newest = max((poll for poll in polls if poll.is_usable), default=None)
+        if newest is None or newest.label <= stored and not is_void:
+            return mapping.read().count()
+        pages = of_poll(self.pages.read(), newest.polled_at)
+        return mapping.overwrite(mapping_rows(pages), newest.label)
+
+    def _polls(self) -> list[_Poll]:
+        received = self.lines.read().select("polled_at", "load_id", "problem")
+        received = received.unionByName(self.pages.read(), allowMissingColumns=True)
+        polls = received.groupBy("polled_at").agg(
+            F.expr("count(problem)"),
+            F.expr("count(response_id)"),
+            F.expr(f"count(DISTINCT IF({IS_SKIPPED}, workspace_id, NULL))"),
+            F.expr(f"min(error_message) FILTER (WHERE {IS_FATAL})"),
+            F.expr("collect_set(load_id)"),
+        )
+        return [_Poll(*figures, tuple(load_ids)) for *figures, load_ids in polls.collect()]
+
+
+def _poll_label(polled_at: datetime) -> str:
+    return f"{_POLL_LABEL}{polled_at:%Y%m%d%H%M%S%f}"
+
+
+def _stored_poll(mapping: StoredTable) -> str:
+    label = mapping.label() or ""
+    return label if label.startswith(_POLL_LABEL) else ""
+
 
+def _record(runs: list[Run], run_log: StoredTable) -> None:
+    def values(polled_at: datetime, status: str, *counts: int) -> str:
+        return f"({quote_time(polled_at)}, '{status}', {', '.join(f'{n}L' for n in counts)})"
 
-def _record(run: Run, run_log: StoredTable) -> None:
-    values = ", ".join(f"CAST(:{f.name} AS {f.dataType.simpleString()})" for f in run_log.schema)
-    entry = asdict(run) | {"polled_at": run.polled_at.isoformat()}
-    run_log.spark.sql(f"INSERT INTO {run_log.name.sql} VALUES ({values})", entry)
+    entries = run_log.spark.sql(f"VALUES {', '.join(values(*astuple(run)) for run in runs)}")
+    polls = ", ".join(quote_time(run.polled_at) for run in runs)
+    run_log.overwrite(run_log.read().where(f"polled_at NOT IN ({polls})").union(entries))

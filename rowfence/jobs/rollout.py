@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowfence.config import Deployment
 from rowfence.jobs.custom_mapping import set_up
 from rowfence.jobs.publish import Publisher
-from rowfence.jobs.refresh import refresh_mapping, refresh_registry
-from rowfence.session import run_together
+from rowfence.jobs.refresh import run_polls
 from rowfence.tables import MappingTables
 
 
@@ -37,11 +36,7 @@ class Rollout:
         tables = MappingTables.of(self.spark, self.deployment)
         set_up(tables.custom_mapping, self.new_grants)
         yield "set-up"
-        run_together(
-            self.spark,
-            lambda: refresh_registry(self.listings, tables),
-            lambda: refresh_mapping(self.responses, tables.account_mapping),
-        )
+        list(run_polls(self.listings, self.responses, tables, at_once=True))
         yield "refresh"
         Publisher(self.spark, self.deployment).run()
         yield "publish"

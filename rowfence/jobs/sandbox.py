@@ -28,19 +28,23 @@ MAPPING_TABLES = (*GRANT_TABLES, "workspaces_detail")
 
 
 class Sandbox:
-    """Three new catalogs in the shared scratch folder. The input folder is only ever read."""
+    """Three new catalogs in a new scratch folder, or in `folder`. The input is only ever read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cloud: str = "aws"):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, cloud: str = "aws", folder: str | None = None
+    ):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
-        self.folder = scratch_folder(spark, "sandbox")
+        self.folder = folder or scratch_folder(spark, "sandbox")
         run = uuid.uuid4().hex[:12]
         source, destination, config = (
             Catalog(f"{role}_{run}", f"{self.folder}/{role}") for role in (
                 "source", "views", "config"
             )
         )
-        self.deployment = Deployment(source, destination, MappingNames(config), cloud=cloud)
+        self.deployment = Deployment(
+            source, destination, MappingNames(config), cloud=cloud, definitions=f"{self.folder}/ddl"
+        )
         self.tables = MappingTables.of(spark, self.deployment)
 
     def name(self, table: str) -> TableName:
@@ -74,4 +78,4 @@ class Sandbox:
         return self.read(self.name(source).view(self.deployment.destination), reader)
 
     def read(self, view: TableName, reader: str | None = None) -> DataFrame:
-        return read_view(self.spark, self.deployment.mappings, view, reader)
+        return read_view(self.spark, view, reader)

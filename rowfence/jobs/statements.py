@@ -12,7 +12,7 @@ from rowfence.functions.ids import KEY
 from rowfence.functions.times import month_of
 from rowfence.operators.joins import join_lookup
 from rowfence.schemas import TEXT
-from rowfence.tables import create_table
+from rowfence.tables import PartitionedTable
 
 _MONTH = "usage_month"
 
@@ -35,15 +35,10 @@ def export_statements(statements: DataFrame, name: TableName) -> DataFrame:
     """Make `statements` the content of a table with one folder per month, and read it back.
 
     All of the table's months are replaced, so none keeps rows of a grant that was since revoked.
+    They are written aside first, so a stop leaves each month with its old or its new statements.
     """
-    spark = statements.sparkSession
     rows = statements.select(*[c for c in statements.columns if c != _MONTH], _MONTH)
-    create_table(
-        spark,
-        name,
-        rows.schema.toNullable(),
-        f"PARTITIONED BY ({_MONTH})",
-        "OPTIONS (partitionOverwriteMode 'static')",
-    )
-    rows.write.insertInto(name.sql, overwrite=True)
-    return spark.table(name.sql).select(*statements.columns)
+    table = PartitionedTable(statements.sparkSession, name, rows.schema.toNullable())
+    table.replace(rows.hint("rebalance", _MONTH))
+    table.discard_replaced()
+    return table.read().select(*statements.columns)

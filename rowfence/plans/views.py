@@ -1,7 +1,13 @@
 """The statements that define published views.
 
-A restricted view joins its source to one small relation: the reader's workspaces with their names.
-Reader, grants and names are all looked up when the view is read.
+A restricted view joins its source to the reader's workspaces and their names. Reader, grants and
+names are all looked up when the view is read, and so is the way to join them:
+
+- Workspaces that fit a broadcast are broadcast, and the source is not shuffled at all.
+- Otherwise only their hash buckets, of which there is a fixed number, are broadcast. They filter
+  the source where it is scanned, and what passes is joined exactly in a salted shuffle.
+
+The view holds both ways. One of them gets no workspaces, and adaptive execution drops it unread.
 """
 
 from __future__ import annotations
@@ -11,20 +17,23 @@ from pyspark.sql.types import (
     DataType,
     DatetimeType,
     NumericType,
+    StringType,
     StructField,
     StructType,
     VariantType,
 )
 
-from rowfence.access.identity import current_reader_sql
+from rowfence.access.identity import READER_SQL
 from rowfence.access.names import NEWEST_ROW, free_name_column
 from rowfence.config import Deployment, MappingNames, PublishRules, TableName
 from rowfence.functions.ids import KEY, key_from_number_sql, key_from_text_sql
 from rowfence.functions.sqltext import quote_name, quote_text
 
-# Tasks over which each workspace's rows are spread if the reader's workspaces cannot be broadcast.
-# Adaptive execution splits what is then still too large for one task.
-SALTS = 8
+# What a workspace takes in a broadcast besides its id, with a name of up to 200 bytes.
+_WORKSPACE_BYTES = 256
+_HASH_BUCKET_BYTES = 16
+_FEWEST_HASH_BUCKETS = 1 << 16
+_MOST_SALTS = 1024
 
 
 def key_column(columns: StructType, rules: PublishRules) -> StructField | None:
@@ -51,35 +60,48 @@ def passthrough_view_sql(deployment: Deployment, source: TableName) -> str:
 
 
 def restricted_view_sql(
-    deployment: Deployment, source: TableName, columns: StructType, broadcast: bool
+    deployment: Deployment, source: TableName, columns: StructType, broadcast_bytes: int, tasks: int
 ) -> str:
     """The view that shows each reader the rows of `source` in its own workspaces.
 
-    Pass `broadcast` only if the workspaces of any reader are known to fit one; the source is then
-    filtered where it is scanned. Otherwise both sides are shuffled with a salt.
+    Beyond `broadcast_bytes`, each workspace is spread over a third of a shuffle's `tasks`.
     """
-    key = key_column(columns, deployment.rules)
-    condition = f"source.{quote_name(key.name)} = scope.workspace_id"
-    hint, salts = "/*+ BROADCAST(scope) */", ""
-    if not broadcast:
-        hint, salts = "", f", explode(sequence(0, {SALTS - 1})) AS salt"
-        condition += f" AND {_salt_sql(columns, key)} = scope.salt"
-    registry = deployment.mappings.qualified(deployment.mappings.registry)
+    key, names = key_column(columns, deployment.rules), deployment.mappings
+    source_key = f"source.{quote_name(key.name)}"
+    buckets = max(broadcast_bytes // _HASH_BUCKET_BYTES, _FEWEST_HASH_BUCKETS)
+    salts = min(tasks // 3 + 1, _MOST_SALTS)
+    named = "SELECT /*+ MERGE(names) */ * FROM {} LEFT JOIN names USING (workspace_id)".format
+
+    def bucket(value: str) -> str:
+        comparable = value if isinstance(key.dataType, StringType) else f"try_cast({value} AS LONG)"
+        return f"pmod(xxhash64({comparable}), {buckets})"
+
     return f"""
         {_create_view(deployment, source)}
-        WITH {_visible_sql(deployment.mappings, key.dataType, deployment.rules.admin_group)},
+        WITH {_visible_sql(names, key.dataType, deployment.rules.admin_group)},
         names AS (
             SELECT {key_from_number_sql(key.dataType)} AS workspace_id,
                    {NEWEST_ROW}.workspace_name AS name
-            FROM {registry.sql}
+            FROM {_live(names, names.registry)}
             GROUP BY 1
         ),
-        scope AS (
-            SELECT /*+ MERGE(names) */ workspace_id, name{salts}
-            FROM visible LEFT JOIN names USING (workspace_id)
-        )
-        SELECT {hint} scope.name AS {free_name_column(columns.names)}, source.*
-        FROM {source.sql} AS source JOIN scope ON {condition}
+        fits AS (
+            SELECT sum(octet_length(STRING(workspace_id)) + {_WORKSPACE_BYTES}) <= {broadcast_bytes}
+            FROM visible
+        ),
+        few AS (SELECT * FROM visible WHERE (TABLE fits)),
+        many AS (SELECT * FROM visible WHERE NOT (TABLE fits)),
+        buckets AS (SELECT DISTINCT {bucket("workspace_id")} AS bucket FROM many),
+        salted AS (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM ({named("many")}))
+        SELECT /*+ BROADCAST(scope) */ scope.name AS {free_name_column(columns.names)}, source.*
+        FROM {source.sql} AS source
+        JOIN ({named("few")}) AS scope ON {source_key} = scope.workspace_id
+        UNION ALL
+        SELECT /*+ BROADCAST(buckets) */ salted.name, source.*
+        FROM {source.sql} AS source
+        SEMI JOIN buckets ON {bucket(source_key)} = buckets.bucket
+        JOIN salted ON {source_key} = salted.workspace_id
+            AND pmod(hash(source.{quote_name(_salt_column(columns, key))}), {salts}) = salted.salt
     """
 
 
@@ -88,30 +110,34 @@ def _create_view(deployment: Deployment, source: TableName) -> str:
     return f"CREATE OR REPLACE VIEW {source.view(deployment.destination).sql}{evolution} AS"
 
 
+def _live(names: MappingNames, table: str) -> str:
+    return names.qualified(table).live().sql
+
+
 def _visible_sql(names: MappingNames, key_type: DataType, admin_group: str | None) -> str:
     """Named subqueries that end in `visible`, the distinct ids that the current reader may see."""
-    reader = current_reader_sql(names)
     groups = f"""
-        SELECT group_name FROM {names.qualified(names.group_members).sql}
-        WHERE member_name = {reader}
+        SELECT group_name FROM {_live(names, names.group_members)} WHERE member_name = {READER_SQL}
     """
-    entitled = f"identity_name IN ({groups} UNION ALL SELECT {reader})"
+    entitled = f"identity_name IN ({groups} UNION ALL SELECT {READER_SQL})"
     if admin_group is not None:
         entitled += f" OR EXISTS ({groups} AND group_name = {quote_text(admin_group)})"
     return f"""
         grants AS (
             SELECT {key_from_number_sql(key_type)} AS workspace_id, identity_name
-            FROM {names.qualified(names.account_mapping).sql}
+            FROM {_live(names, names.account_mapping)}
             UNION ALL
             SELECT {key_from_text_sql(key_type)}, identity_name
-            FROM {names.qualified(names.custom_mapping).sql}
+            FROM {_live(names, names.custom_mapping)}
         ),
-        visible AS (SELECT DISTINCT workspace_id FROM grants WHERE {entitled})
+        visible AS (
+            SELECT DISTINCT workspace_id FROM grants WHERE workspace_id IS NOT NULL AND ({entitled})
+        )
     """
 
 
-def _salt_sql(columns: StructType, key: StructField) -> str:
-    """A salt from the row's own values; a random one would keep filters from reaching the scan."""
+def _salt_column(columns: StructType, key: StructField) -> str:
+    """One narrow column to salt by; a random salt would keep filters from reaching the scan."""
     others = [
         field
         for field in columns
@@ -120,5 +146,4 @@ def _salt_sql(columns: StructType, key: StructField) -> str:
         and not isinstance(field.dataType, VariantType)
     ]
     narrow = [field for field in others if isinstance(field.dataType, (NumericType, DatetimeType))]
-    hashed = ", ".join(f"source.{quote_name(field.name)}" for field in narrow or others or [key])
-    return f"pmod(hash({hashed}), {SALTS})"
+    return [*narrow, *others, key][0].name

@@ -298,3 +298,39 @@ HIDDEN_LINEAGE_CONSUMERS = f"""
     FROM (SELECT *, (workspace_id IN {visible()}) IS NOT TRUE AS hidden FROM table_lineage)
     WHERE source_table IN (SELECT target_table FROM {SEEN_LINEAGE})
     GROUP BY source_table HAVING hidden_reads > 0"""
+
+READER_ACCESS_PERIODS = f"""
+    WITH polls AS (
+        SELECT polled_at, lead(polled_at, 1, 'infinity') OVER (ORDER BY polled_at) AS ends
+        FROM (FROM {USABLE_POLLS} UNION ALL SELECT '-infinity'::TIMESTAMP)),
+    edits AS (
+        SELECT workspace_id, identity_name, edit_kind, edited_at, edit_id FROM mapping_edits
+        UNION ALL SELECT *, 'add', '-infinity'::TIMESTAMP, 0 FROM custom_mapping),
+    spans AS (
+        SELECT workspace_id, identity_name, polled_at AS starts, ends
+        FROM (SELECT workspace_id, identity_name, polled_at FROM {ENTRIES}
+              UNION
+              SELECT workspace_id, identity_name, '-infinity'::TIMESTAMP FROM identity_mapping)
+        JOIN polls USING (polled_at)
+        UNION
+        SELECT {number("workspace_id")}, identity_name, edited_at,
+               (SELECT coalesce(min(r.edited_at), 'infinity') FROM edits r
+                WHERE r.edit_kind = 'remove' AND r.workspace_id = a.workspace_id
+                  AND r.identity_name = a.identity_name
+                  AND (r.edited_at, r.edit_id) > (a.edited_at, a.edit_id))
+        FROM edits a WHERE edit_kind = 'add'),
+    seen AS (
+        SELECT *, max(ends) OVER (PARTITION BY reader_name, workspace_id ORDER BY starts, ends
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+        FROM (SELECT identity_name AS reader_name, workspace_id, starts, ends FROM spans
+              UNION
+              SELECT member_name, workspace_id, starts, ends
+              FROM spans JOIN group_members ON identity_name = group_name)
+        WHERE starts < ends AND workspace_id IS NOT NULL AND reader_name IS NOT NULL
+          AND reader_name NOT IN {GROUPS})
+    SELECT reader_name, workspace_id, nullif(min(starts), '-infinity') AS valid_from,
+           nullif(max(ends), 'infinity') AS valid_to
+    FROM (SELECT *, count(*) FILTER (starts > covered)
+                    OVER (PARTITION BY reader_name, workspace_id ORDER BY starts, ends) AS period
+          FROM seen)
+    GROUP BY reader_name, workspace_id, period"""

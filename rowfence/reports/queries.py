@@ -8,6 +8,7 @@ from rowfence.access.policy import GRANT_TABLES, grant_rows
 from rowfence.access.reach import access_matrix
 from rowfence.jobs.sandbox import MAPPING_TABLES, Sandbox
 from rowfence.reports import activity, changes, costs, coverage, hygiene, review
+from rowfence.reports.periods import access_periods
 from rowfence.sources.dataset import READER, Dataset
 from rowfence.tables import StoredTable
 
@@ -132,6 +133,12 @@ def refresh_access_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.access_changes(policy, refreshed)
 
 
+def reader_access_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell an auditor who could read each workspace from when to when, by whatever grants."""
+    data = Dataset(spark, data_dir)
+    return access_periods(data.policy(), data["assignment_responses"], data["mapping_edits"])
+
+
 def assignment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store from when to when every identity was assigned to a workspace, and read it back."""
     box = Sandbox(spark, data_dir)

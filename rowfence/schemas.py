@@ -94,6 +94,8 @@ ASSIGNMENT_RESPONSES = record(
     error_message=TEXT,
     assignments=ArrayType(record(permissions=TEXTS, principal=PRINCIPAL)),
 )
+POLLED_ASSIGNMENTS = extended(ACCOUNT_MAPPING, polled_at=TIME)
+SKIPPED_WORKSPACES = record(polled_at=TIME, workspace_id=BIGINT, workspace_name=TEXT)
 REFRESH_RUNS = record(
     polled_at=TIME,
     status=TEXT,

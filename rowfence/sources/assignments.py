@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rowfence import schemas
 from rowfence.functions.sqltext import quote_text, quote_time
-from rowfence.operators.joins import join_lookup
+from rowfence.operators.joins import join_lookup, join_skewed
+from rowfence.operators.materialize import written
 from rowfence.operators.ranking import latest_or_unkeyed
 
 # What the service answers for a workspace that has no account-level assignments.
@@ -97,8 +98,35 @@ def newest_usable_poll(responses: DataFrame) -> datetime | None:
     return usable.selectExpr("max(polled_at)").first()[0]
 
 
+def listed_assignments(workspaces: DataFrame, responses: DataFrame) -> DataFrame:
+    """What each poll was told about each (polled_at, workspace_id, workspace_name) that it listed.
+
+    The `outcome` is that of `triage`, or 'unanswered'. A loaded workspace has one row per distinct
+    assignment, any other a single row without. `poll_usable` is false if any workspace of the poll
+    is fatal or unanswered. Responses about workspaces that were not listed are ignored.
+    """
+    asked = ["polled_at", "workspace_id"]
+    answered = workspaces.distinct().join(_outcomes(responses)[*asked, "outcome"], asked, "left")
+    outcomes, _ = written(answered.fillna("unanswered", "outcome"))
+    polls = outcomes.groupBy("polled_at").agg(
+        F.expr("every(outcome NOT IN ('fatal', 'unanswered')) AS poll_usable")
+    )
+    assignment = ["identity_name", "identity_type", "permissions", "display_name"]
+    loaded = entries(responses).selectExpr(*asked, "'loaded' AS outcome", *assignment).distinct()
+    judged = join_lookup(outcomes, polls, "polled_at")
+    rows = join_skewed(loaded, judged, [*asked, "outcome"]).unionByName(
+        judged.where("outcome <> 'loaded'"), allowMissingColumns=True
+    )
+    return rows.select(*asked, "workspace_name", "outcome", *assignment, "poll_usable")
+
+
 def triage(responses: DataFrame) -> DataFrame:
     """Per poll and workspace, whether assignments were 'loaded', 'empty', 'skipped' or 'fatal'."""
+    polls = poll_outcomes(responses).selectExpr("polled_at", "fatal_message IS NULL AS poll_usable")
+    return join_lookup(_outcomes(responses), polls, "polled_at")
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
     delivered = "IF(error_message IS NULL, coalesce(array_size(assignments), 0), 0)"
     workspaces = responses.groupBy("polled_at", "workspace_id").agg(
         F.expr("count(1) AS responses"),
@@ -106,8 +134,7 @@ def triage(responses: DataFrame) -> DataFrame:
         F.expr(f"min(error_message) FILTER (WHERE {IS_FATAL}) AS fatal_message"),
         F.expr(f"bool_or({IS_SKIPPED}) AS skipped"),
     )
-    polls = poll_outcomes(responses).selectExpr("polled_at", "fatal_message IS NULL AS poll_usable")
-    return join_lookup(workspaces, polls, "polled_at").selectExpr(
+    return workspaces.selectExpr(
         "polled_at",
         "workspace_id",
         """CASE WHEN fatal_message IS NOT NULL THEN 'fatal' WHEN skipped THEN 'skipped'
@@ -115,5 +142,4 @@ def triage(responses: DataFrame) -> DataFrame:
         "responses",
         "entries",
         "fatal_message",
-        "poll_usable",
     )

@@ -48,12 +48,16 @@ class AuditFeed(StreamJob):
         return events.where(f"{KEY} IS NOT NULL")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        events, days = with_days(self._scope.current().apply(batch).distinct(), "event_time")
+        seen = self._scope.current().apply(batch)
+        events, days = with_days(seen.dropDuplicates(["event_id"]), "event_time")
         self._feed.append_new(events, ["event_id"], days)
 
     def result(self) -> DataFrame:
         return self._feed.read()
 
+    def compact(self) -> None:
+        self._feed.compact(lambda events: events)
+
 
 class SessionStream(StreamJob):
     """Sessions per actor in `reader`'s workspaces; a pause of more than `gap` starts a new one.
@@ -95,7 +99,8 @@ class SessionStream(StreamJob):
         earlier = self._counted.read(days).where(f"batch_id < {batch_id}")
         fresh = events.join(earlier, "event_id", "anti")
         within_reach = days.widened(before=self._gap.days + 1).onward()
-        stored = self._sessions.before(batch_id, within_reach)
+        actors = Lookup.of(events.select(*ACTIVITY).distinct())
+        stored = self._sessions.before(batch_id, within_reach, among=actors)
         run_together(
             self.spark,
             lambda: self._sessions.revise(self._changes(stored, fresh), batch_id),
@@ -105,6 +110,9 @@ class SessionStream(StreamJob):
     def result(self) -> DataFrame:
         return self._sessions.current()
 
+    def compact(self) -> None:
+        run_together(self.spark, self._counted.compact, self._sessions.compact)
+
     def _changes(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The sessions that hold `fresh` events, and an empty version of each that they absorb."""
         arrived = session_pieces(fresh, ACTIVITY, "event_time", self._gap)
@@ -165,3 +173,6 @@ class UnentitledAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self._alerts.current()
+
+    def compact(self) -> None:
+        run_together(self.spark, self._trespasses.compact, self._alerts.compact)

@@ -66,3 +66,6 @@ class GroupCostStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self._totals.current()
+
+    def compact(self) -> None:
+        self._totals.compact()

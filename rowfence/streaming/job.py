@@ -42,6 +42,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Merge the small files that batches leave, and drop outdated versions of rows.
+
+        Call it now and then while the stream is stopped. It does not change the result.
+        """
+
     def needed_columns(self, inputs: Sequence[DataFrame]) -> list[DataFrame]:
         return [rows.select(schema.names) for rows, schema in zip(inputs, self.inputs, strict=True)]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,9 +12,13 @@ from pyspark.sql.types import StructType
 
 from rowfence.config import TableName
 from rowfence.functions.times import day_of, month_of
+from rowfence.operators.joins import Lookup
 from rowfence.operators.materialize import checkpointed, observed
+from rowfence.operators.ranking import latest_per_key, top_per_key
 from rowfence.schemas import BIGINT, DATE, extended
-from rowfence.tables import create_table
+from rowfence.tables import PartitionedTable, StoredTable
+
+_SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -62,32 +66,45 @@ class Ledger:
     """A table of rows that never change, filed by the day of their `time` column."""
 
     def __init__(self, spark: SparkSession, name: TableName, schema: StructType, time: str):
-        self._spark, self._name, self._columns, self._time = spark, name, schema.names, time
-        filed = extended(schema, _day=DATE, _month=DATE)
-        create_table(spark, name, filed, "PARTITIONED BY (_month)")
+        self._columns, self._time = schema.names, time
+        self._table = PartitionedTable(spark, name, extended(schema, _day=DATE, _month=DATE))
 
     def read(self, days: Days | None = None) -> DataFrame:
-        rows = self._spark.table(self._name.sql)
+        rows = self._table.read()
         return (rows if days is None else rows.where(days.condition())).select(*self._columns)
 
     def append(self, rows: DataFrame) -> Days:
         """Add `rows` and return the days on which they fall."""
-        filed = rows.select(
-            *self._columns, day_of(self._time).alias("_day"), month_of(self._time).alias("_month")
-        )
-        in_order = filed.sortWithinPartitions("_month", "_day")
+        in_order = self._filed(rows).sortWithinPartitions("_month", "_day")
         in_order, observation = observed(in_order, days="collect_set(_day)")
-        try:
-            in_order.write.insertInto(self._name.sql)
-        finally:
-            # A batch writes through the stream's own session, unnoticed by the one that reads.
-            self._spark.catalog.refreshTable(self._name.sql)
+        self._table.append(in_order)
         return Days(observation.get["days"])
 
+    def compact(self, condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> None:
+        """Rewrite the months that have several small files, with what `condense` leaves of them."""
+        small = self._table.read().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        files = small.groupBy("_month").agg(F.expr("count(DISTINCT _metadata.file_path) AS files"))
+        if months := [row["_month"] for row in files.where("files > 1").collect()]:
+            rows = self._table.read().where(F.col("_month").isin(months)).select(*self._columns)
+            merged = self._filed(condense(rows)).repartitionByRange("_month", "_day", self._time)
+            self._table.replace(merged.sortWithinPartitions("_month", "_day"), months)
+            self._table.discard_replaced()
+
+    def forget_months_before(self, day: date) -> None:
+        """Drop the whole months before `day` from the table."""
+        old = self._table.read().where(f"_month < DATE '{day.replace(day=1)}'")
+        self._table.replace(old.limit(0), [row[0] for row in old[["_month"]].distinct().collect()])
+        self._table.discard_replaced()
+
     def append_new(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
         """Append those of the distinct `rows`, all within `days`, whose key is not stored yet."""
         self.append(rows.join(self.read(days), list(keys), "anti"))
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            *self._columns, day_of(self._time).alias("_day"), month_of(self._time).alias("_month")
+        )
+
 
 class Revisions:
     """A table of rows that change, kept as the versions that each batch gave the keys it touched.
@@ -121,11 +138,59 @@ class Revisions:
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         self._ledger.append(rows.withColumn("revision", F.lit(batch_id)))
 
-    def before(self, batch_id: int, days: Days) -> DataFrame:
-        """The rows of `days` as the batches before this one left them."""
+    def before(self, batch_id: int, days: Days, among: Lookup | None = None) -> DataFrame:
+        """The rows of `days` as the batches before this one left them, or those `among` some."""
         versions = self._ledger.read(days).where(f"revision < {batch_id}")
+        if among is not None:
+            versions = among.join(versions, among.rows.columns, "semi")
         latest = versions.groupBy(*self._keys).agg(*map(F.expr, self._latest))
         return latest.where(self._alive).select(*self._columns)
 
     def current(self) -> DataFrame:
         return self._spark.table(self._view.sql)
+
+    def compact(self) -> None:
+        """Keep two versions of each row, since the last batch may yet be repeated."""
+        newest_first = [F.desc("revision")]
+        self._ledger.compact(lambda rows: top_per_key(rows.distinct(), self._keys, newest_first, 2))
+
+
+class LatestRows:
+    """A table in which, for each key, the row that is greatest in `order` counts.
+
+    An upsert only appends, so it costs what its batch costs. The view `v_<table>` shows the rows
+    that count, and `compact` drops the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: TableName,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        initial: DataFrame | None = None,
+    ):
+        self._table, self._keys, self._order = StoredTable(spark, name, schema), keys, order
+        if initial is not None and not self._table.exists():
+            self.upsert(initial)
+        self._table.create_if_absent()
+        values = ", ".join(column for column in schema.names if column not in keys)
+        shown = ", ".join(c if c in keys else f"latest.{c}" for c in schema.names)
+        spark.sql(
+            f"""CREATE OR REPLACE VIEW {name.view().sql} AS
+                SELECT {shown}
+                FROM (SELECT {", ".join(keys)},
+                             max_by(struct({values}), struct({", ".join(order)})) AS latest
+                      FROM {name.sql} GROUP BY ALL)"""
+        )
+
+    def upsert(self, rows: DataFrame) -> None:
+        self._table.append(latest_per_key(self._table.fitted(rows), self._keys, self._order))
+
+    def read(self) -> DataFrame:
+        return self._table.spark.table(self._table.name.view().sql)
+
+    def compact(self) -> None:
+        self._table.overwrite(self.read())
+        self._table.discard_replaced()

@@ -1,15 +1,12 @@
 """Keeping the registry and the hand-kept grants current from streams.
 
 Each stored row remembers the position of the input that made it, and only a later input replaces
-it. Late, repeated and replayed input is therefore harmless.
+it. Late, repeated and replayed input is therefore harmless. Read the result through `v_<table>`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from rowfence import schemas
@@ -17,14 +14,13 @@ from rowfence.config import TableName
 from rowfence.functions.ids import KEY
 from rowfence.jobs.custom_mapping import IS_ADD, IS_REMOVE
 from rowfence.jobs.refresh import quarantine_lines
-from rowfence.operators.joins import Lookup
 from rowfence.operators.materialize import checkpointed
-from rowfence.operators.ranking import latest_per_key
 from rowfence.schemas import BIGINT, TEXT, TIME, record
 from rowfence.session import run_together
 from rowfence.sources.assignments import PAIR
 from rowfence.sources.listings import LINE_ORDER, parse_listings
 from rowfence.streaming.job import StreamJob
+from rowfence.streaming.ledger import LatestRows
 from rowfence.tables import StoredTable
 
 _LISTED_FIELDS = record(
@@ -43,9 +39,8 @@ class RegistryStream(StreamJob):
 
     def __init__(self, spark: SparkSession, target: TableName):
         super().__init__(spark, target)
-        self.registry = StoredTable(spark, target, LIVE_REGISTRY)
+        self.registry = LatestRows(spark, target, LIVE_REGISTRY, [KEY], LINE_ORDER)
         self.quarantine = StoredTable(spark, target.suffixed("rejected"), schemas.REJECTED_LISTINGS)
-        self.registry.create_if_absent()
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         return parse_listings(listings, _LISTED_FIELDS, require_id=True)
@@ -55,12 +50,15 @@ class RegistryStream(StreamJob):
         run_together(
             self.spark,
             lambda: quarantine_lines(lines, self.quarantine),
-            lambda: _keep_latest(self.registry, lines.where("problem IS NULL"), [KEY], LINE_ORDER),
+            lambda: self.registry.upsert(lines.where("problem IS NULL")),
         )
 
     def result(self) -> DataFrame:
         return self.registry.read()
 
+    def compact(self) -> None:
+        self.registry.compact()
+
 
 class GrantStateStream(StreamJob):
     """Whether each hand-kept grant is `active`, by its last edit; it starts from `mapping`."""
@@ -69,33 +67,23 @@ class GrantStateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, target: TableName, mapping: DataFrame):
         super().__init__(spark, target)
-        self.states = StoredTable(spark, target, GRANT_STATES)
-        if not self.states.exists():
-            unedited = mapping.dropna().distinct().withColumn("active", F.lit(True))
-            no_rows = spark.createDataFrame([], GRANT_STATES).limit(0)
-            self.states.overwrite(no_rows.unionByName(unedited, allowMissingColumns=True))
+        unedited = mapping.dropna().selectExpr(
+            *PAIR, "true", "BIGINT(NULL)", "CAST(NULL AS TIMESTAMP_NTZ)"
+        )
+        order = ["last_edited_at", "last_edit_id"]
+        self.states = LatestRows(
+            spark, target, GRANT_STATES, PAIR, order, initial=unedited.toDF(*GRANT_STATES.names)
+        )
 
     def prepare(self, edits: DataFrame) -> DataFrame:
         counted = edits.where(f"{IS_ADD} OR {IS_REMOVE}").dropna(subset=PAIR)
         return counted.selectExpr(*PAIR, IS_ADD, "edit_id", "edited_at").toDF(*GRANT_STATES.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        _keep_latest(self.states, batch, PAIR, ["last_edited_at", "last_edit_id"])
+        self.states.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.states.read()
 
-
-def _keep_latest(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    """Upsert `rows` by `keys`, except where the stored row is later in `order`.
-
-    Only the stored rows that the batch names are shuffled; the others are copied as they are.
-    """
-    rows, stored = rows.select(*table.schema.names), table.read()
-    named = Lookup.of(rows.select(*keys).distinct())
-    if named.count:
-        rivals = rows.unionByName(named.join(stored, keys, "semi"))
-        untouched = named.join(stored, keys, "anti")
-        table.overwrite(latest_per_key(rivals, keys, order).unionByName(untouched))
+    def compact(self) -> None:
+        self.states.compact()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,14 @@ class RevocationWatch(StreamJob):
     def result(self) -> DataFrame:
         return self._matches.read()
 
+    def compact(self) -> None:
+        ledgers = (self._revocations, self._events, self._matches)
+        run_together(self.spark, *(ledger.compact for ledger in ledgers))
+
+    def close_before(self, day: date) -> None:
+        """Stop keeping old events, once no revocation from before `day` can still arrive."""
+        self._events.forget_months_before(day)
+
     def _match(self, revocations: DataFrame, events: DataFrame) -> DataFrame:
         """Join by workspace, actor and a slot as long as the watch, then by the exact times.
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -13,19 +12,22 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowfence import schemas
+from rowfence import schemas, versions
 from rowfence.config import Catalog, Deployment, TableName
-from rowfence.functions.sqltext import quote_text
+from rowfence.functions.sqltext import quote_name, quote_text
 from rowfence.operators.materialize import observed
 from rowfence.operators.upsert import upsert
+from rowfence.versions import Versions
 
 _UNLABELLED = "data"
+_PROGRESS = "rowfence.progress"
 
 
-def create_schema(spark: SparkSession, catalog: Catalog, schema: str) -> None:
+def create_schema(spark: SparkSession, catalog: Catalog, schema: str, comment: str = "") -> None:
     """Create a schema in its catalog's location unless it exists."""
     place = f"LOCATION {quote_text(f'{catalog.location}/{schema}')}" if catalog.location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog.schema_sql(schema)} {place}")
+    name = catalog.schema_sql(schema)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {quote_text(comment)} {place}")
 
 
 def folder_beside(spark: SparkSession, name: TableName, suffix: str) -> str:
@@ -42,6 +44,11 @@ def create_table(spark: SparkSession, name: TableName, schema: StructType, *clau
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name.sql} {definition}")
 
 
+def describe(spark: SparkSession, name: TableName, partition: str = "") -> dict[str, Any]:
+    """What the catalog holds about a table, a view or the partition that a clause names."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name.sql} {partition} AS JSON").first()[0])
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a declared schema and one writer at a time.
@@ -56,6 +63,7 @@ class StoredTable:
     name: TableName
     schema: StructType
     comment: str = ""
+    schema_comment: str = ""
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name.sql)
@@ -63,6 +71,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name.sql)
 
+    def fitted(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, declared nullable even where they cannot be null."""
+        return rows.selectExpr(*(f"IF(true, {name}, NULL) AS {name}" for name in self.schema.names))
+
     def create_if_absent(self) -> None:
         if not self.exists():
             self._create()
@@ -102,13 +114,39 @@ class StoredTable:
             return None
         return self._description()["location"].rpartition("/")[2].rpartition("-")[0]
 
+    def progress(self) -> str:
+        """What was last given to `note_progress`; empty at first."""
+        return self._description().get("table_properties", {}).get(_PROGRESS, "")
+
+    def note_progress(self, mark: str) -> None:
+        setting = f"'{_PROGRESS}' = {quote_text(mark)}"
+        self.spark.sql(f"ALTER TABLE {self.name.sql} SET TBLPROPERTIES ({setting})")
+
+    def define_live_view(self) -> None:
+        """Define `<table>_live`, through which every session reads the current content.
+
+        A session caches where a table lies, and would go on reading a replaced folder. It caches
+        no views, so this one names the folder itself, and each replacement redefines it.
+        """
+        version = Versions.name_of(self._description().get("location", ""))
+        self._point_live_view(version and f"{self._versions.root}/{version}")
+
+    def discard_replaced(self) -> list[str]:
+        """Delete the replaced folders that this process wrote, and return those of earlier runs."""
+        in_use = {Versions.name_of(self._description()["location"])}
+        return self._versions.discard_own(self._versions.superseded(in_use))
+
     @cached_property
-    def _versions(self) -> str:
-        return folder_beside(self.spark, self.name, "versions")
+    def _versions(self) -> Versions:
+        create_schema(self.spark, self.name.catalog, self.name.schema, self.schema_comment)
+        return Versions(self.spark, folder_beside(self.spark, self.name, versions.SUFFIX))
 
     def _description(self) -> dict[str, Any]:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name.sql} AS JSON").first()
-        return json.loads(described[0])
+        return describe(self.spark, self.name)
+
+    def _point_live_view(self, folder: str | None) -> None:
+        content = quote_name("parquet", folder) if folder else self.name.sql
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name.live().sql} AS TABLE {content}")
 
     def _check(self, rows: DataFrame) -> None:
         """Refuse rows of another schema, and an existing table of another schema or format."""
@@ -119,13 +157,17 @@ class StoredTable:
             schemas.check_schema(self.read().schema, self.schema.toNullable())
 
     def _create(self, *clauses: str) -> None:
+        create_schema(self.spark, self.name.catalog, self.name.schema, self.schema_comment)
         comment = f"COMMENT {quote_text(self.comment)}"
         create_table(self.spark, self.name, self.schema, comment, *clauses)
 
     def _replace(self, rows: DataFrame, label: str | None = None) -> int:
-        folder = f"{self._versions}/{label or _UNLABELLED}-{uuid.uuid4().hex}"
+        folder = self._versions.new_folder(label or _UNLABELLED)
         rows, observation = observed(rows)
         rows.write.parquet(folder)
+        # Readers move first: a stop in between then makes the job repeat the write, not skip it.
+        if self.spark.catalog.tableExists(self.name.live().sql):
+            self._point_live_view(folder)
         location = f"LOCATION {quote_text(folder)}"
         if self.exists():
             self.spark.sql(f"ALTER TABLE {self.name.sql} SET {location}")
@@ -134,6 +176,65 @@ class StoredTable:
         return observation.get["count"]
 
 
+class PartitionedTable:
+    """A table whose last column, a date or a number, parts it into folders that change singly.
+
+    As with `StoredTable`, a partition's new content is complete before the catalog points at it.
+    """
+
+    def __init__(self, spark: SparkSession, name: TableName, schema: StructType):
+        self.spark, self.name, self._columns, self._key = spark, name, schema.names, schema[-1].name
+        self._versions = Versions(spark, folder_beside(spark, name, versions.SUFFIX))
+        if not spark.catalog.tableExists(name.sql):
+            location = f"LOCATION {quote_text(self._versions.new_folder())}"
+            create_table(spark, name, schema, f"PARTITIONED BY ({self._key})", location)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name.sql)
+
+    def append(self, rows: DataFrame) -> None:
+        try:
+            rows.select(*self._columns).write.insertInto(self.name.sql)
+        finally:
+            # A stream's batch writes through a session of its own, unnoticed by the one that reads.
+            self.spark.catalog.refreshTable(self.name.sql)
+
+    def replace(self, rows: DataFrame, partitions: Collection[object] | None = None) -> None:
+        """Make `rows` the content of these partitions, or of all; the others are not touched."""
+        named = self._partitions() if partitions is None else set(map(str, partitions))
+        folder = self._versions.new_folder()
+        rows, observation = observed(
+            rows.select(*self._columns), filled=f"collect_set(STRING({self._key}))"
+        )
+        rows.write.partitionBy(self._key).parquet(folder)
+        filled, existing = set(observation.get["filled"]), self._partitions()
+
+        def alter(change: str, clauses: list[str], separator: str = " ") -> None:
+            if clauses:
+                self.spark.sql(f"ALTER TABLE {self.name.sql} {change} {separator.join(clauses)}")
+
+        def location(value: str) -> str:
+            return f"LOCATION {quote_text(f'{folder}/{self._key}={value}')}"
+
+        alter("DROP", [self._clause(value) for value in named & existing - filled], ", ")
+        for value in filled & existing:
+            alter(self._clause(value), ["SET", location(value)])
+        alter("ADD", [f"{self._clause(value)} {location(value)}" for value in filled - existing])
+
+    def discard_replaced(self) -> list[str]:
+        """Delete the replaced folders that this process wrote, and return those of earlier runs."""
+        described = (describe(self.spark, self.name, self._clause(v)) for v in self._partitions())
+        in_use = {Versions.name_of(partition["location"]) for partition in described}
+        return self._versions.discard_own(self._versions.superseded(in_use, depth=2))
+
+    def _partitions(self) -> set[str]:
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name.sql}").collect()
+        return {row[0].partition("=")[2] for row in shown}
+
+    def _clause(self, value: str) -> str:
+        return f"PARTITION ({self._key} = {quote_text(value)})"
+
+
 @dataclass(frozen=True)
 class MappingTables:
     """The stored tables of a deployment's access configuration."""
@@ -144,13 +245,14 @@ class MappingTables:
     group_members: StoredTable
     quarantine: StoredTable
     run_log: StoredTable
+    skipped: StoredTable
 
     @classmethod
     def of(cls, spark: SparkSession, deployment: Deployment) -> MappingTables:
         names = deployment.mappings
 
         def table(name: str, schema: StructType, comment: str) -> StoredTable:
-            return StoredTable(spark, names.qualified(name), schema, comment)
+            return StoredTable(spark, names.qualified(name), schema, comment, names.comment)
 
         registry = schemas.registry_schema(deployment.cloud)
         return cls(
@@ -160,4 +262,5 @@ class MappingTables:
             table(names.group_members, schemas.GROUP_MEMBERS, "Direct members of each group"),
             table(names.quarantine, schemas.REJECTED_LISTINGS, "Listing lines that did not load"),
             table(names.run_log, schemas.REFRESH_RUNS, "One row for each poll that was applied"),
+            table(names.skipped, schemas.SKIPPED_WORKSPACES, "Workspaces that a poll had to skip"),
         )

@@ -66,3 +66,18 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def rows_shuffled_with(frame: DataFrame, column: str) -> int:
+    """Run `frame`, and count the rows in those of its shuffles that have `column`."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in node.schema().names():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan().executedPlan())

@@ -6,10 +6,11 @@ import pytest
 from rowfence.cli import main
 from rowfence.config import Catalog, Deployment, load_deployment
 from rowfence.expected_sql import EDITED_CUSTOM_MAPPING, POLLED_MAPPING, grants, restricted
+from rowfence.jobs.publish import MissingMappings
 from rowfence.schemas import AUDIT_LOG
 from rowfence.session import CHECKPOINT_DIR, shared_folder
 from rowfence.sources.dataset import READER, Dataset
-from rowfence.tables import create_table
+from rowfence.tables import MappingTables, create_table
 from tests.compare import assert_matches_sql
 
 EXAMPLE = Path(__file__).parents[1] / "deployment.example.toml"
@@ -27,11 +28,37 @@ def test_the_commands_take_the_example_deployment_to_a_readable_view(spark, awkw
         ["edit", path("mapping_edits")],
         ["preview", "access", "audit_log", READER, "--output", output],
     ):
-        main(["--config", str(EXAMPLE), *command])
+        main(["--config", str(EXAMPLE), "--in-memory", *command])
     expected = restricted("audit_log", grants(POLLED_MAPPING, EDITED_CUSTOM_MAPPING))
     assert_matches_sql(spark.read.parquet(output).drop("workspace_name"), expected, awkward_dir)
 
 
+def test_a_job_refuses_a_catalog_that_ends_with_the_process(spark):
+    with pytest.raises(SystemExit, match="--in-memory"):
+        main(["publish"])
+
+
+def test_separately_started_commands_find_each_others_tables(spark, awkward_dir, tmp_path):
+    path = Dataset(spark, awkward_dir).path
+
+    def run(number: int, *command: str) -> MappingTables:
+        """A catalog of a new name is as empty as that of a new process."""
+        config = tmp_path / f"run{number}.toml"
+        config.write_text(
+            f"definitions = '{tmp_path}/saved'\n"
+            f"mappings.catalog = {{ name = 'apart{number}', location = '{tmp_path}/tables' }}"
+        )
+        main(["--config", str(config), *command])
+        return MappingTables.of(spark, load_deployment(config))
+
+    run(1, "setup", "--grants", path("custom_mapping"))
+    with pytest.raises(MissingMappings, match="workspaces_detail`, .*identity_mapping`.$"):
+        run(2, "publish")
+    for number in (3, 4):
+        edited = run(number, "edit", path("mapping_edits")).custom_mapping.read()
+        assert_matches_sql(edited, f"FROM {EDITED_CUSTOM_MAPPING}", awkward_dir)
+
+
 def test_a_ready_made_query_is_run_by_name(spark, awkward_dir, capsys):
     main(["query", "latest_workspace_name", awkward_dir])
     assert "registry_rows" in capsys.readouterr().out

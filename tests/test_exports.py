@@ -3,13 +3,15 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from rowfence import versions
 from rowfence.jobs.extract import AuditExtract
 from rowfence.jobs.sandbox import Sandbox
 from rowfence.jobs.statements import export_statements, group_statements
 from rowfence.sources.dataset import READER
-from rowfence.tables import StoredTable
+from rowfence.tables import PartitionedTable
 from tests.compare import rows_of
 
 BUILT_AT = datetime(2025, 3, 5)
@@ -39,7 +41,7 @@ def extract(spark, box):
 
 def assert_as_if_built_afresh(box, extract, policy):
     fresh = policy.restrict(box.data["audit_log"], READER).distinct()
-    assert rows_of(extract.events.read()) == rows_of(fresh)
+    assert rows_of(extract.read()) == rows_of(fresh)
 
 
 @pytest.mark.parametrize(
@@ -55,20 +57,49 @@ def test_a_refresh_catches_up_and_a_second_one_finds_nothing(box, extract, works
 
 
 def test_a_workspace_deleted_by_a_stopped_refresh_is_copied_again(box, extract, monkeypatch):
-    overwrite = StoredTable.overwrite
+    replace_partitions = PartitionedTable.replace
 
-    def stop_after_the_events(table, rows):
-        overwrite(table, rows)
-        if table is extract.events:
-            raise InterruptedError
+    def stop_after_the_events(*arguments):
+        replace_partitions(*arguments)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "overwrite", stop_after_the_events)
+        patch.setattr(PartitionedTable, "replace", stop_after_the_events)
         extract.refresh(box.data["audit_log"], granting(box, 1, 2), BUILT_AT)
     extract.refresh(box.data["audit_log"], granting(box, 1, 7), BUILT_AT)
     assert_as_if_built_afresh(box, extract, granting(box, 1, 7))
 
 
+def workspaces_on_disk(box):
+    files = Path(urlparse(box.folder).path).glob("**/extract.versions/**/*.parquet")
+    return {key for file in files for key in pq.read_table(file)["workspace_id"].to_pylist()}
+
+
+def test_a_lost_workspace_leaves_the_disk_and_the_others_files_stay(box, extract):
+    files = set(extract.read().inputFiles())
+    extract.refresh(box.data["audit_log"].limit(0), granting(box, 1), BUILT_AT)
+    assert set() < set(extract.read().inputFiles()) < files
+    assert (workspaces_on_disk(box), extract.leftovers) == ({1}, [])
+
+
+def test_files_of_an_earlier_run_are_named_and_not_deleted(box, extract, monkeypatch):
+    monkeypatch.setattr(versions, "_made_here", set())
+    extract.refresh(box.data["audit_log"], granting(box, 1), BUILT_AT)
+    assert_as_if_built_afresh(box, extract, granting(box, 1))
+    [leftover] = extract.leftovers
+    assert rows_of(box.spark.read.parquet(leftover).select("workspace_id").distinct()) == [(7,)]
+
+
+def test_an_export_that_fails_leaves_the_old_statements(box):
+    data, name = box.data, box.name("statements")
+    statements = group_statements(data["billing_usage"], data.policy(), data["workspaces_detail"])
+    exported = export_statements(statements, name).count()
+    with pytest.raises(Exception, match="stop"):
+        export_statements(statements.where("assert_true(records < 0, 'stop') IS NULL"), name)
+    box.spark.catalog.refreshTable(name.sql)
+    assert box.spark.table(name.sql).count() == exported > 0
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_exporting_again_replaces_all_months(box, configure, mode):
     configure("spark.sql.sources.partitionOverwriteMode", mode)

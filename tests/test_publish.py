@@ -5,11 +5,11 @@ import pytest
 
 from rowfence.jobs.publish import Publisher
 from rowfence.jobs.sandbox import MAPPING_TABLES, Sandbox
-from rowfence.session import BROADCAST_BYTES
+from rowfence.session import BROADCAST_BYTES, run_together
 from rowfence.sources.dataset import READER
 from rowfence.sources.metastore import list_views
-from rowfence.tables import create_schema
-from tests.compare import assert_rows, plan_of, rows_of
+from rowfence.tables import create_schema, describe
+from tests.compare import assert_rows, plan_of, rows_of, rows_shuffled_with
 
 
 def registered(workspace_id, name, created):
@@ -156,12 +156,13 @@ def test_a_stopped_publish_exposes_nothing_and_the_next_one_finishes(estate):
 @pytest.mark.parametrize("source", ["audit_log", "billing_usage", "table_lineage"])
 def test_views_and_dataframes_apply_the_same_rule(spark, configure, awkward_dir, source, limit):
     configure(BROADCAST_BYTES, limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
     box = Sandbox(spark, awkward_dir).mount(source, *MAPPING_TABLES).publish(source)
     rows, registry = box.data[source], box.data["workspaces_detail"]
     scope = box.data.policy().scope(READER, registry, rows.schema["workspace_id"].dataType)
     view = box.view(source, READER)
-    assert ("salt" in plan_of(view)) == (limit == 0)
     assert (view.columns, rows_of(view)) == (scope.apply(rows).columns, rows_of(scope.apply(rows)))
+    assert bool(rows_shuffled_with(view, rows.columns[0])) == (limit == 0)
 
 
 @pytest.mark.parametrize("limit", [0, 10**6], ids=["salted", "broadcast"])
@@ -169,8 +170,56 @@ def test_filters_and_column_choice_reach_the_scan(spark, configure, awkward_dir,
     configure(BROADCAST_BYTES, limit)
     configure("spark.sql.autoBroadcastJoinThreshold", 1)
     box = Sandbox(spark, awkward_dir).mount("audit_log", *MAPPING_TABLES).publish("audit_log")
-    plan = plan_of(box.view("audit_log", READER).where("status_code = 403").select("event_id"))
+    denied = box.view("audit_log", READER).where("status_code = 403").select("event_id")
+    plan = plan_of(denied)
     assert "EqualTo(status_code,403)" in plan
     assert f"EqualTo(member_name,{READER})" in plan
     assert not re.search("request_params|workspaces_detail", plan)
-    assert ("BroadcastHashJoin Inner" in plan) == (limit > 0)
+    assert bool(rows_shuffled_with(denied, "event_id")) == (limit == 0)
+
+
+def test_a_reader_of_very_many_workspaces_shuffles_only_its_own_share(configure, estate):
+    configure(BROADCAST_BYTES, 300)
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    source = estate.add("events", "SELECT id, id % 500 workspace_id, -id other FROM range(50000)")
+    estate.publish()
+    for_ann, for_bob = estate.read(source, "ann"), estate.read(source, "bob")
+    assert (rows_shuffled_with(for_ann, "other"), rows_shuffled_with(for_bob, "other")) == (200, 0)
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(for_ann.groupBy().count()))
+    assert "id:bigint,workspace_id:bigint" in scans and not any("other" in scan for scan in scans)
+
+
+def test_a_session_that_has_cached_a_mapping_still_loses_a_revoked_workspace(spark, sandbox):
+    login = spark.sql("VALUES (current_user())").first()[0]
+    events = [(key, key, *[None] * 9) for key in (7, 8, 9)]
+    box = sandbox(audit_log=events, custom_mapping=[("7", login), ("8", login)]).mount("audit_log")
+    grants = box.copy("custom_mapping")
+    view = box.publish("audit_log").name("audit_log").view(box.deployment.destination)
+    reader = spark.newSession()
+    assert_rows(reader.table(view.sql).select("workspace_id"), [(7,), (8,)])
+    cached_folder = describe(spark, grants.name)["location"]
+    grants.overwrite(grants.read().replace("7", "9"))
+    # What a session with Spark's default cache of table locations takes the table to be.
+    spark.sql(f"ALTER TABLE {grants.name.sql} SET LOCATION '{cached_folder}'")
+    assert_rows(reader.table(view.sql).select("workspace_id"), [(8,), (9,)])
+
+
+def test_previews_never_show_in_another_session_of_the_same_login(spark, estate):
+    source = estate.add("events", NUMBERS)
+    estate.publish()
+    view = source.view(estate.box.deployment.destination)
+    previews, own_reads = run_together(
+        spark,
+        lambda: [estate.read(source, "ann") for _ in range(15)],
+        lambda: [spark.newSession().table(view.sql) for _ in range(4)],
+    )
+    assert rows_of(previews[-1]) == FOR_ANN
+    assert [rows_of(read) for read in own_reads] == 4 * [[(None, 3)]]
+
+
+def test_the_configuration_schema_has_its_comment(spark, sandbox):
+    box = sandbox()
+    box.tables.custom_mapping.create_if_absent()
+    names = box.deployment.mappings
+    schema = spark.catalog.getDatabase(names.catalog.schema_sql(names.schema))
+    assert schema.description == names.comment

@@ -3,8 +3,9 @@ from datetime import datetime
 import pytest
 
 from rowfence.jobs import refresh
-from rowfence.jobs.custom_mapping import added_grants, set_up
-from rowfence.jobs.expected_sql import REFRESH_AND_PUBLISH_END_TO_END
+from rowfence.jobs.custom_mapping import added_grants, apply_edits, set_up
+from rowfence.jobs.expected_sql import APPLY_MAPPING_EDITS, REFRESH_AND_PUBLISH_END_TO_END
+from rowfence.jobs.inbox import Inbox
 from rowfence.jobs.rollout import Rollout
 from rowfence.jobs.sandbox import Sandbox
 from rowfence.schemas import registry_schema
@@ -65,7 +66,8 @@ def test_the_newest_usable_poll_is_loaded_and_its_skipped_workspaces_reported(bo
     for _ in range(2):
         load = refresh.refresh_mapping(box.data["assignment_responses"], box.tables.account_mapping)
         assert_rows(box.tables.account_mapping.read(), [ANN])
-    assert (rows_of(load.skipped), load.skipped_workspaces, load.stored_rows) == ([(2,)], 1, 1)
+    assert_rows(load.skipped, [(FIRST, 2, "two")])
+    assert (load.skipped_workspaces, load.stored_rows) == (1, 1)
     assert "Timed out" in caplog.text
 
 
@@ -95,6 +97,71 @@ def test_a_stop_before_the_log_entry_does_not_apply_the_poll_twice(box, monkeypa
     assert_rows(box.tables.run_log.read(), logged)
 
 
+def assigned(response_id, polled_at, workspace_id, user):
+    entry = {"permissions": ["USER"], "principal": {"user_name": user}}
+    return response_id, polled_at, workspace_id, None, None, [entry]
+
+
+def stored_state(box):
+    tables = box.tables
+    kept = (tables.registry, tables.account_mapping, tables.quarantine, tables.skipped)
+    outcomes = tables.run_log.read().drop("registry_rows", "mapping_rows")
+    return [rows_of(table.read()) for table in kept], rows_of(outcomes)
+
+
+@pytest.mark.parametrize(
+    ("late_lines", "late_pages"),
+    [((1, 3), (5, 7)), ((1, 2, 3), (1, 2, 5)), ((0,), (4, 8))],
+    ids=["lines and pages", "a whole poll", "fatal errors"],
+)
+def test_late_input_leaves_the_tables_of_input_that_came_on_time(sandbox, late_lines, late_pages):
+    third, fourth = datetime(2025, 1, 3), datetime(2025, 1, 4)
+    responses = [
+        *RESPONSES,
+        assigned(5, FIRST, 3, "old"),
+        assigned(6, third, 1, "bob"),
+        assigned(7, third, 2, "cat"),
+        (8, fourth, 1, None, "Timed out.", None),
+        assigned(9, fourth, 2, "dan"),
+    ]
+    on_time, late = sandbox(), sandbox(workspace_listings=LISTINGS, assignment_responses=responses)
+    lines, pages = late.data["workspace_listings"], late.data["assignment_responses"]
+    list(refresh.run_polls(lines, pages, on_time.tables, at_once=True))
+    for is_late in (False, True):
+        some_lines = lines.where(lines.line_id.isin(*late_lines) == is_late)
+        some_pages = pages.where(pages.response_id.isin(*late_pages) == is_late)
+        assert list(refresh.run_polls(some_lines, some_pages, late.tables))
+    assert stored_state(late) == stored_state(on_time)
+    assert_rows(late.tables.account_mapping.read().select("identity_name"), [("bob",), ("cat",)])
+    assert_rows(late.tables.skipped.read(), [(FIRST, 2, "two")])
+
+
+def test_nothing_takes_the_mapping_back_after_a_rollout(spark, sandbox):
+    responses = [assigned(1, FIRST, 1, "removed"), assigned(2, SECOND, 1, "current")]
+    box = sandbox(workspace_listings=LISTINGS, assignment_responses=responses)
+    lines, pages = box.data["workspace_listings"], box.data["assignment_responses"]
+    Rollout(spark, box.deployment, lines, pages).run()
+    before = stored_state(box)
+    assert list(refresh.run_polls(lines, pages, box.tables)) == []
+    assert refresh.refresh_mapping(of_poll(pages, FIRST), box.tables.account_mapping) is None
+    assert stored_state(box) == before
+
+
+def test_edits_in_any_batches_and_after_a_stop_equal_one_batch(spark, awkward_dir, monkeypatch):
+    box = Sandbox(spark, awkward_dir)
+    mapping, edits = box.copy("custom_mapping"), box.data["mapping_edits"]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Inbox, "mark_done", stop)
+        apply_edits(mapping, edits.where("edit_id % 3 = 1"))
+    for batch in ("edit_id % 3 > 0", "edit_kind <> 'add'", "true", "edit_kind = 'add'"):
+        apply_edits(mapping, edits.where(batch))
+    assert_matches_sql(mapping.read(), APPLY_MAPPING_EDITS, awkward_dir)
+
+
 def test_setting_up_twice_repeats_the_rows_but_not_the_views(sandbox):
     grants = [("7", "bob"), ("7", "ann"), ("007", None)]
     box = sandbox(custom_mapping=grants)

@@ -11,7 +11,7 @@ from rowfence.streaming import expected_sql
 from rowfence.streaming.audit import ACTOR_EVENTS, AuditFeed, SessionStream, UnentitledAlerts
 from rowfence.streaming.billing import GroupCostStream
 from rowfence.streaming.job import replay
-from rowfence.streaming.ledger import Days, Ledger
+from rowfence.streaming.ledger import Days, LatestRows, Ledger
 from rowfence.streaming.mappings import GrantStateStream, RegistryStream
 from rowfence.streaming.revocations import RevocationWatch
 from rowfence.streaming.standing import CatalogTables
@@ -38,7 +38,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("expected", JOBS)
-def test_order_repeats_and_a_failed_batch_change_nothing(spark, awkward_dir, tmp_path, expected):
+def test_order_repeats_compaction_and_a_failed_batch_change_nothing(
+    spark, awkward_dir, tmp_path, expected
+):
     job_class, arguments, tables = JOBS[expected]
     box = Sandbox(spark, awkward_dir)
     folders = [str(tmp_path / table) for table in tables]
@@ -56,6 +58,7 @@ def test_order_repeats_and_a_failed_batch_change_nothing(spark, awkward_dir, tmp
 
     def run(chosen):
         job = chosen(spark, box.name("target"), *arguments(box.data))
+        job.compact()
         job.follow(*folders).awaitTermination()
         return job.result()
 
@@ -125,3 +128,44 @@ def test_a_ledger_is_read_only_for_the_days_asked(spark, sandbox):
     assert ledger.read(days.widened(before=1, after=1)).count() == 3
     assert "EqualTo(_day,2025-02-01)" in plan_of(ledger.read(days))
     assert "_month=2025-01-01" not in plan_of(ledger.read(days))
+
+
+def test_a_ledger_merges_its_small_files_and_forgets_old_months(spark, sandbox):
+    ledger = Ledger(spark, sandbox().name("ledger"), ACTOR_EVENTS, "event_time")
+    events = [(n, 7, "ann", datetime(2025, month, 1)) for n, month in enumerate((1, 2, 2, 2))]
+    for event in events[:3]:
+        ledger.append(spark.createDataFrame([event], ACTOR_EVENTS))
+    files = set(ledger.read().inputFiles())
+    ledger.compact()
+    assert sorted(file in files for file in ledger.read().inputFiles()) == [False, True]
+    ledger.append(spark.createDataFrame(events[3:], ACTOR_EVENTS))
+    assert_rows(ledger.read(), events)
+    ledger.forget_months_before(date(2025, 2, 20))
+    assert_rows(ledger.read(), events[1:])
+
+
+def test_an_upsert_of_one_row_writes_one_row(spark, sandbox):
+    rows = spark.range(1000).selectExpr("id AS key", "0L AS version")
+    name = sandbox().name("latest")
+    table = LatestRows(spark, name, rows.schema.toNullable(), ["key"], ["version"], initial=rows)
+    files = set(table.read().inputFiles())
+    table.upsert(spark.sql("SELECT 5L AS key, 1L AS version"))
+    assert files < set(table.read().inputFiles()) and spark.table(name.sql).count() == 1001
+    table.compact()
+    assert spark.table(name.sql).count() == 1000
+    assert_rows(table.read().where("version > 0"), [(5, 1)])
+
+
+def test_a_late_event_brings_up_only_its_own_actors_sessions(spark, sandbox):
+    events = [(n, 7, f"actor{n % 9}", datetime(2025, 1, 20 - n)) for n in range(10)]
+    box, stored_rows = sandbox(custom_mapping=[("7", READER)]), []
+
+    class Counting(SessionStream):
+        def _changes(self, stored, fresh):
+            stored_rows.append(stored.count())
+            return super()._changes(stored, fresh)
+
+    job = Counting(spark, box.name("sessions"), box.data, READER)
+    for batch_id, batch in enumerate((events[:9], events[9:])):
+        job.absorb(spark.createDataFrame(batch, ACTOR_EVENTS), batch_id)
+    assert stored_rows == [0, 1]
