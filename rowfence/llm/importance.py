@@ -41,6 +41,7 @@ class Resampling:
     keep: how many documents to draw. By default, as many as weigh at least the weight that best
         separates the good labels from the bad ones.
     max_labels: the labelled rows, chosen by hash, that make the target model and that weight.
+    cost_of_loss: in that separation, how many bad documents kept are as bad as a good one lost.
     bucket_bits: n-grams are hashed to two to the power of this many buckets.
     prior: pseudo-counts that pull the target model towards the raw one where it has seen little.
     passage_ngrams: a document is weighed as an average passage of this many of its n-grams, so
@@ -49,6 +50,7 @@ class Resampling:
 
     keep: int | None = None
     max_labels: int = 200_000
+    cost_of_loss: float = 10.0
     bucket_bits: int = 14
     prior: float = 10.0
     passage_ngrams: int = 256
@@ -105,7 +107,7 @@ def _draw(documents: DataFrame, labels: DataFrame, settings: Resampling) -> Data
     rows = rows.join(F.broadcast(_label_sample(labels, settings)), "doc_id", "left")
     weight = _log_weight(rows, settings).alias("log_weight")
     weighed, _ = written(rows.select("doc_id", "row_key", "is_good", weight))
-    keep = _count_of_good(weighed) if settings.keep is None else settings.keep
+    keep = _count_of_good(weighed, settings) if settings.keep is None else settings.keep
 
     uniform = f"(shiftrightunsigned(xxhash64({settings.seed}, row_key), 12) + 0.5D) / {1 << 52}"
     keyed = weighed.withColumn("gumbel_key", F.expr(f"log_weight - ln(-ln({uniform}))"))
@@ -156,8 +158,8 @@ def _count_ngrams(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def _count_of_good(weighed: DataFrame) -> int:
-    """How many documents reach the log weight that misjudges the fewest labelled ones.
+def _count_of_good(weighed: DataFrame, settings: Resampling) -> int:
+    """How many documents reach the log weight whose misjudged labels cost least.
 
     Log weights are counted in steps of one, of which there are few: a log ratio cannot exceed the
     logarithm of the corpus's size. Of equally good cuts the one nearest their middle is taken.
@@ -167,7 +169,8 @@ def _count_of_good(weighed: DataFrame) -> int:
     step, everyone, good, bad = np.array(sorted(counts.collect()), np.int64).reshape(-1, 4).T
     if not (good.any() and bad.any()):
         return int(everyone.sum())
-    misjudged = np.cumsum(good - bad) - (good - bad)
-    best = np.flatnonzero(misjudged == misjudged.min())
+    cost_of_dropping = settings.cost_of_loss * good - bad
+    costs = np.cumsum(cost_of_dropping) - cost_of_dropping
+    best = np.flatnonzero(costs == costs.min())
     middle = (step[max(best[0] - 1, 0)] + step[best[-1]]) / 2
     return int(everyone[best[step[best] >= middle][0] :].sum())
