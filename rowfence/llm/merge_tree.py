@@ -8,6 +8,7 @@ swallowed and its left neighbour) and their ancestors, so a piece of n bytes tak
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -64,16 +65,16 @@ def merge_pieces(data: np.ndarray, offsets: np.ndarray, ranks: PairRanks) -> np.
                 tokens[at] = _merge_forest(tokens[at], lengths[pieces], height, ranks)
             else:
                 for start, end in zip(offsets[pieces], offsets[pieces + 1]):
-                    tokens[start:end] = _merge_tree(tokens[start:end].tolist(), height, ranks)
+                    tokens[start:end] = _merge_tree(tokens[start:end], height, ranks)
     return tokens
 
 
-def _merge_tree(tokens: list[int], height: int, ranks: PairRanks) -> list[int]:
+def _merge_tree(initial: np.ndarray, height: int, ranks: PairRanks) -> array:
     """Merge one piece. Node i has the children 2i and 2i + 1, and the leaves come last."""
-    size, leaves = len(tokens), 1 << height
-    tokens = [*tokens, GONE]
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    tree = [_EMPTY_LEAF] * (2 * leaves)
+    size, leaves = len(initial), 1 << height
+    tokens = array("q", np.append(initial, GONE).tobytes())
+    following, preceding = array("q", range(1, size + 1)), array("q", range(-1, size))
+    tree = array("q", [_EMPTY_LEAF]) * (2 * leaves)
 
     def update(position: int) -> None:
         pair = tokens[position] << 32 | tokens[following[position]]

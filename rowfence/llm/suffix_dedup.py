@@ -176,25 +176,29 @@ class _Shard:
     def _verdicts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of windows that are a _REPEAT, or the _EARLIEST here of a spread passage.
 
-        A group of equal windows may go on in the next block, so its earliest ones are held back.
+        A group of equal windows may go on in the next block. Its earliest ones are held back, and
+        one of them stands in for all there.
         """
         window, offsets, pieces = self._search.window, self._offsets.array(), self._pieces.array()
-        held = np.zeros(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for block in sorted_suffixes(self._text.array(), window, self._budget):
-            positions = np.concatenate((held, block["position"]))
-            groups = np.concatenate((np.zeros_like(held), np.cumsum(block["lcp"] < window)))
+            stand_in = held[0][0][:1] if held else np.zeros(0, np.int64)
+            positions = np.concatenate((stand_in, block["position"]))
+            groups = np.concatenate((np.zeros_like(stand_in), np.cumsum(block["lcp"] < window)))
             within = owners(offsets, positions)
             whole = np.flatnonzero(positions + window <= offsets[1:][within])
-            is_open = groups[whole] == groups[-1]
             positions, homes = positions[whole], pieces.take(within[whole])
             heads = np.flatnonzero(run_heads(groups[whole]))
             earliest = np.minimum.reduceat(homes["doc_id"], heads)
             is_repeat = homes["doc_id"] > np.repeat(earliest, np.diff(heads, append=len(whole)))
-            told = np.flatnonzero(is_repeat | ~is_open & (homes["spread"] > 0))
-            yield positions[told], np.where(is_repeat[told], _REPEAT, _EARLIEST).astype(np.uint8)
-            held = positions[is_open & ~is_repeat]
-        held = held[pieces["spread"][owners(offsets, held)] > 0]
-        yield held, np.full(len(held), _EARLIEST, np.uint8)
+            is_open = (groups[whole] == groups[-1]) & ~is_repeat
+            if held and not is_open[0]:
+                yield from (_told(*waiting, is_repeat[0]) for waiting in held)
+                held = []
+            yield _told(positions, homes["spread"] * ~is_open, is_repeat)
+            if is_open.any():
+                held.append((positions[is_open], homes["spread"][is_open]))
+        yield from (_told(*waiting, False) for waiting in held)
 
     def _located(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pieces of these positions, their places in their chunks, and the offsets of those."""
@@ -239,6 +243,14 @@ class _Shard:
         )
 
 
+def _told(
+    positions: np.ndarray, spreads: np.ndarray, is_repeat: np.ndarray | bool
+) -> tuple[np.ndarray, np.ndarray]:
+    verdicts = np.where(is_repeat, np.uint8(_REPEAT), np.uint8(_EARLIEST) * (spreads > 0))
+    told = np.flatnonzero(verdicts > 0)
+    return positions[told], verdicts[told]
+
+
 def _cut_out(whole_characters: bool, documents: pa.Table, repeats: pa.Table) -> pa.Table:
     chunk = Chunk.of(documents)
     repeats = repeats.sort_by("start")
