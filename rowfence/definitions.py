@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from rowfence.config import Catalog, Deployment
+from rowfence.config import Catalog, Deployment, TableName
 from rowfence.functions.sqltext import quote_text
 from rowfence.sources.metastore import list_schemas, list_tables
-from rowfence.tables import describe
+from rowfence.tables import PartitionedTable, describe
+from rowfence.versions import Versions
 
 
 @contextmanager
@@ -67,4 +68,13 @@ def _script(spark: SparkSession, catalog: Catalog) -> Iterator[str]:
             rest += f" LOCATION {quote_text(known['location'])}"
         yield f"{verb} {kind} IF NOT EXISTS {rest}"
         if known.get("partition_columns"):
-            yield f"REPAIR TABLE {name.sql}"
+            yield from _partition_script(spark, name, known["location"])
+
+
+def _partition_script(spark: SparkSession, name: TableName, location: str) -> Iterator[str]:
+    if Versions.name_of(location) is None:
+        yield f"REPAIR TABLE {name.sql}"
+        return
+    table = PartitionedTable(spark, name, spark.table(name.sql).schema)
+    for clause, folder in table.locations().items():
+        yield f"ALTER TABLE {name.sql} ADD IF NOT EXISTS {clause} LOCATION {quote_text(folder)}"

@@ -32,7 +32,6 @@ class Inbox:
             comment=f"All input received for {target.name.table}",
         )
         self._is_new = not self._table.exists()
-        self._table.create_if_absent()
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -42,7 +41,8 @@ class Inbox:
 
     def next_delivery(self) -> str:
         """A load id that is greater than all so far, whatever was appended to them."""
-        last = None if self._is_new else self.read().selectExpr("max(load_id)").first()[0]
+        received = None if self._is_new else self.read().selectExpr("max(load_id)").first()[0]
+        last = max(received or "", self.written_until())
         number = int(last.removeprefix(_PREFIX)[:_DIGITS]) if last else 0
         return f"{_PREFIX}{number + 1:0{_DIGITS}}"
 
@@ -52,7 +52,7 @@ class Inbox:
 
     def done_until(self) -> str:
         """The last load that was given to `mark_done`."""
-        return self._table.progress()
+        return "" if self._is_new else self._table.progress()
 
     def written_until(self) -> str:
         """The last load that the target holds, even if the job stopped before `mark_done`."""

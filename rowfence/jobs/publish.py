@@ -6,17 +6,17 @@ import logging
 import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowfence.config import VIEW_PREFIX, Deployment, PublishRules, TableName
 from rowfence.functions.ids import is_key_type
 from rowfence.plans.catalog import DENIED, KEY_HINT, PASSTHROUGH, RESTRICTED, UNREADABLE
-from rowfence.plans.views import key_column, passthrough_view_sql, restricted_view_sql
-from rowfence.session import broadcast_limit, run_together, shuffle_partitions
+from rowfence.plans.views import RestrictedView, key_column, passthrough_view_sql
+from rowfence.session import broadcast_limit, is_broadcast_unasked, run_together, shuffle_partitions
 from rowfence.sources.metastore import columns_of, list_tables, list_views
 from rowfence.tables import MappingTables, StoredTable, create_schema
 
@@ -73,7 +73,6 @@ class Publisher:
         self.spark = spark
         self.deployment = deployment
         self._preparing = threading.Lock()
-        self._is_prepared = False
 
     def require_mappings(self) -> Publisher:
         """Refuse to go on unless the registry and both mappings are stored."""
@@ -112,9 +111,7 @@ class Publisher:
         kind = view_kind(columns, self.deployment.rules)
         existed = self.spark.catalog.tableExists(view.sql)
         if kind == RESTRICTED:
-            self._prepare_mappings()
-            limits = broadcast_limit(self.spark), shuffle_partitions(self.spark)
-            statement = restricted_view_sql(self.deployment, source, columns, *limits)
+            statement = self._restricted_view_sql(source, columns)
         elif kind == PASSTHROUGH:
             if suspects := [name for name in columns.names if KEY_HINT in name.lower()]:
                 log.warning("%s is published unfiltered although it has %s", source.sql, suspects)
@@ -133,20 +130,27 @@ class Publisher:
         self.spark.sql(f"DROP VIEW IF EXISTS {view.sql}")
         return _logged(ViewOutcome(view, reason, DROPPED))
 
-    def _prepare_mappings(self) -> None:
-        """Define what restricted views read. An absent table is created, and grants nothing."""
+    def _restricted_view_sql(self, source: TableName, columns: StructType) -> str:
+        view = RestrictedView(self.deployment, source, columns, broadcast_limit(self.spark))
+        with self._preparing:
+            is_small = is_broadcast_unasked(*self._mappings)
+        if is_small:
+            return view.for_small_mappings()
+        return view.for_any_size(shuffle_partitions(self.spark))
+
+    @cached_property
+    def _mappings(self) -> list[DataFrame]:
+        """All that restricted views read. An absent table is created, and grants nothing."""
 
-        def prepare(table: StoredTable) -> None:
+        def prepared(table: StoredTable) -> DataFrame:
             table.create_if_absent()
             table.define_live_view()
+            return table.read()
 
-        with self._preparing:
-            if not self._is_prepared:
-                tables = MappingTables.of(self.spark, self.deployment)
-                prepare(tables.registry)
-                grants = (tables.account_mapping, tables.custom_mapping, tables.group_members)
-                run_together(self.spark, *(partial(prepare, table) for table in grants))
-                self._is_prepared = True
+        tables = MappingTables.of(self.spark, self.deployment)
+        tables.registry.create_if_absent()
+        grants = (tables.account_mapping, tables.custom_mapping, tables.group_members)
+        return run_together(self.spark, *(partial(prepared, t) for t in (tables.registry, *grants)))
 
 
 def _logged(outcome: ViewOutcome) -> ViewOutcome:

@@ -8,13 +8,15 @@ names are all looked up when the view is read, and so is the way to join them:
   the source where it is scanned, and what passes is joined exactly in a salted shuffle.
 
 The view holds both ways. One of them gets no workspaces, and adaptive execution drops it unread.
+While the mappings are so small that Spark broadcasts them of its own accord, a shorter view does.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     AtomicType,
-    DataType,
     DatetimeType,
     NumericType,
     StringType,
@@ -59,50 +61,90 @@ def passthrough_view_sql(deployment: Deployment, source: TableName) -> str:
     return f"{_create_view(deployment, source)} TABLE {source.sql}"
 
 
-def restricted_view_sql(
-    deployment: Deployment, source: TableName, columns: StructType, broadcast_bytes: int, tasks: int
-) -> str:
-    """The view that shows each reader the rows of `source` in its own workspaces.
-
-    Beyond `broadcast_bytes`, each workspace is spread over a third of a shuffle's `tasks`.
-    """
-    key, names = key_column(columns, deployment.rules), deployment.mappings
-    source_key = f"source.{quote_name(key.name)}"
-    buckets = max(broadcast_bytes // _HASH_BUCKET_BYTES, _FEWEST_HASH_BUCKETS)
-    salts = min(tasks // 3 + 1, _MOST_SALTS)
-    named = "SELECT /*+ MERGE(names) */ * FROM {} LEFT JOIN names USING (workspace_id)".format
-
-    def bucket(value: str) -> str:
-        comparable = value if isinstance(key.dataType, StringType) else f"try_cast({value} AS LONG)"
-        return f"pmod(xxhash64({comparable}), {buckets})"
-
-    return f"""
-        {_create_view(deployment, source)}
-        WITH {_visible_sql(names, key.dataType, deployment.rules.admin_group)},
-        names AS (
-            SELECT {key_from_number_sql(key.dataType)} AS workspace_id,
-                   {NEWEST_ROW}.workspace_name AS name
-            FROM {_live(names, names.registry)}
-            GROUP BY 1
-        ),
-        fits AS (
-            SELECT sum(octet_length(STRING(workspace_id)) + {_WORKSPACE_BYTES}) <= {broadcast_bytes}
-            FROM visible
-        ),
-        few AS (SELECT * FROM visible WHERE (TABLE fits)),
-        many AS (SELECT * FROM visible WHERE NOT (TABLE fits)),
-        buckets AS (SELECT DISTINCT {bucket("workspace_id")} AS bucket FROM many),
-        salted AS (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM ({named("many")}))
-        SELECT /*+ BROADCAST(scope) */ scope.name AS {free_name_column(columns.names)}, source.*
-        FROM {source.sql} AS source
-        JOIN ({named("few")}) AS scope ON {source_key} = scope.workspace_id
-        UNION ALL
-        SELECT /*+ BROADCAST(buckets) */ salted.name, source.*
-        FROM {source.sql} AS source
-        SEMI JOIN buckets ON {bucket(source_key)} = buckets.bucket
-        JOIN salted ON {source_key} = salted.workspace_id
-            AND pmod(hash(source.{quote_name(_salt_column(columns, key))}), {salts}) = salted.salt
-    """
+@dataclass(frozen=True)
+class RestrictedView:
+    """The view that shows each reader the rows of `source` in its own workspaces."""
+
+    deployment: Deployment
+    source: TableName
+    columns: StructType
+    broadcast_bytes: int
+
+    def for_any_size(self, tasks: int) -> str:
+        """Beyond `broadcast_bytes`, a workspace is spread over a third of a shuffle's `tasks`."""
+        salts = min(tasks // 3 + 1, _MOST_SALTS)
+        salt = f"pmod(hash(source.{quote_name(_salt_column(self.columns, self._key))}), {salts})"
+        size = f"sum(octet_length(STRING(workspace_id)) + {_WORKSPACE_BYTES})"
+        named = "SELECT /*+ MERGE(names) */ * FROM {} LEFT JOIN names USING (workspace_id)".format
+        return f"""
+            {self._head()},
+            names AS (
+                SELECT workspace_id, {NEWEST_ROW}.workspace_name AS name FROM registry GROUP BY 1
+            ),
+            visible AS (SELECT DISTINCT workspace_id FROM granted),
+            fits AS (SELECT {size} <= {self.broadcast_bytes} FROM visible),
+            few AS (SELECT * FROM visible WHERE (TABLE fits)),
+            many AS (SELECT * FROM visible WHERE NOT (TABLE fits)),
+            scope AS (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM ({named("many")}))
+            SELECT /*+ BROADCAST(scope) */ {self._shown_from_source()}
+            JOIN ({named("few")}) AS scope ON {self._source_key} = scope.workspace_id
+            UNION ALL
+            {self._filtered_then_joined("many")} AND {salt} = scope.salt
+        """
+
+    def for_small_mappings(self) -> str:
+        """The scope is made without a join, so Spark can tell its size from that of the files."""
+        return f"""
+            {self._head()},
+            scope AS (
+                SELECT workspace_id, {NEWEST_ROW}.workspace_name AS name
+                FROM (SELECT *, false AS is_granted FROM registry
+                      UNION ALL SELECT workspace_id, NULL, NULL, true FROM granted)
+                GROUP BY 1 HAVING any(is_granted)
+            )
+            {self._filtered_then_joined("granted")}
+        """
+
+    @property
+    def _key(self) -> StructField:
+        return key_column(self.columns, self.deployment.rules)
+
+    @property
+    def _source_key(self) -> str:
+        return f"source.{quote_name(self._key.name)}"
+
+    def _head(self) -> str:
+        """The statement up to `registry`, and `granted`: the reader's ids, with repeats."""
+        names, key_type = self.deployment.mappings, self._key.dataType
+        key = f"{key_from_number_sql(key_type)} AS workspace_id"
+        return f"""
+            {_create_view(self.deployment, self.source)}
+            WITH registry AS (
+                SELECT {key}, creation_time, workspace_name FROM {_live(names, names.registry)}
+            ),
+            granted AS (
+                SELECT workspace_id
+                FROM (SELECT {key}, identity_name FROM {_live(names, names.account_mapping)}
+                      UNION ALL
+                      SELECT {key_from_text_sql(key_type)}, identity_name
+                      FROM {_live(names, names.custom_mapping)})
+                WHERE workspace_id IS NOT NULL AND ({_entitled_sql(self.deployment)})
+            )"""
+
+    def _shown_from_source(self) -> str:
+        name = free_name_column(self.columns.names)
+        return f"scope.name AS {name}, source.* FROM {self.source.sql} AS source"
+
+    def _filtered_then_joined(self, ids: str) -> str:
+        """The source's rows in the hash buckets of `ids`, joined to `scope`."""
+        buckets = max(self.broadcast_bytes // _HASH_BUCKET_BYTES, _FEWEST_HASH_BUCKETS)
+        comparable = "{}" if isinstance(self._key.dataType, StringType) else "try_cast({} AS LONG)"
+        bucket = f"pmod(xxhash64({comparable}), {buckets})".format
+        return f"""
+            SELECT /*+ BROADCAST(buckets) */ {self._shown_from_source()}
+            SEMI JOIN (SELECT DISTINCT {bucket("workspace_id")} AS bucket FROM {ids}) AS buckets
+                ON {bucket(self._source_key)} = buckets.bucket
+            JOIN scope ON {self._source_key} = scope.workspace_id"""
 
 
 def _create_view(deployment: Deployment, source: TableName) -> str:
@@ -114,26 +156,14 @@ def _live(names: MappingNames, table: str) -> str:
     return names.qualified(table).live().sql
 
 
-def _visible_sql(names: MappingNames, key_type: DataType, admin_group: str | None) -> str:
-    """Named subqueries that end in `visible`, the distinct ids that the current reader may see."""
-    groups = f"""
-        SELECT group_name FROM {_live(names, names.group_members)} WHERE member_name = {READER_SQL}
-    """
+def _entitled_sql(deployment: Deployment) -> str:
+    """Whether a grant to `identity_name` reaches the current reader."""
+    members = _live(deployment.mappings, deployment.mappings.group_members)
+    groups = f"SELECT group_name FROM {members} WHERE member_name = {READER_SQL}"
     entitled = f"identity_name IN ({groups} UNION ALL SELECT {READER_SQL})"
-    if admin_group is not None:
-        entitled += f" OR EXISTS ({groups} AND group_name = {quote_text(admin_group)})"
-    return f"""
-        grants AS (
-            SELECT {key_from_number_sql(key_type)} AS workspace_id, identity_name
-            FROM {_live(names, names.account_mapping)}
-            UNION ALL
-            SELECT {key_from_text_sql(key_type)}, identity_name
-            FROM {_live(names, names.custom_mapping)}
-        ),
-        visible AS (
-            SELECT DISTINCT workspace_id FROM grants WHERE workspace_id IS NOT NULL AND ({entitled})
-        )
-    """
+    if (admins := deployment.rules.admin_group) is not None:
+        entitled += f" OR EXISTS ({groups} AND group_name = {quote_text(admins)})"
+    return entitled
 
 
 def _salt_column(columns: StructType, key: StructField) -> str:

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.rowfence.broadcastBytes"
@@ -53,6 +53,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def is_broadcast_unasked(*tables: DataFrame) -> bool:
+    """Whether the planner's estimate of all the tables is well within what it would broadcast."""
+    plans = [rows._jdf.queryExecution().optimizedPlan() for rows in tables]
+    threshold = tables[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = min(threshold, broadcast_limit(tables[0].sparkSession))
+    return 2 * sum(plan.stats().sizeInBytes() for plan in plans) < limit
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

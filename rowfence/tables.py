@@ -216,15 +216,21 @@ class PartitionedTable:
         def location(value: str) -> str:
             return f"LOCATION {quote_text(f'{folder}/{self._key}={value}')}"
 
-        alter("DROP", [self._clause(value) for value in named & existing - filled], ", ")
         for value in filled & existing:
             alter(self._clause(value), ["SET", location(value)])
         alter("ADD", [f"{self._clause(value)} {location(value)}" for value in filled - existing])
+        # An append to a dropped partition must not come upon its old files in the default place.
+        alter("SET LOCATION", [quote_text(folder)])
+        alter("DROP", [self._clause(value) for value in named & existing - filled], ", ")
+
+    def locations(self) -> dict[str, str]:
+        """The folder of each partition, by the SQL clause that names it."""
+        clauses = map(self._clause, sorted(self._partitions()))
+        return {clause: describe(self.spark, self.name, clause)["location"] for clause in clauses}
 
     def discard_replaced(self) -> list[str]:
         """Delete the replaced folders that this process wrote, and return those of earlier runs."""
-        described = (describe(self.spark, self.name, self._clause(v)) for v in self._partitions())
-        in_use = {Versions.name_of(partition["location"]) for partition in described}
+        in_use = set(map(Versions.name_of, self.locations().values()))
         return self._versions.discard_own(self._versions.superseded(in_use, depth=2))
 
     def _partitions(self) -> set[str]:

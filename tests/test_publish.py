@@ -189,6 +189,14 @@ def test_a_reader_of_very_many_workspaces_shuffles_only_its_own_share(configure,
     assert "id:bigint,workspace_id:bigint" in scans and not any("other" in scan for scan in scans)
 
 
+def test_a_view_of_small_mappings_still_filters_first_once_they_have_grown(configure, estate):
+    source = estate.add("events", "SELECT id, id % 500 AS workspace_id FROM range(50000)")
+    estate.publish()
+    assert rows_shuffled_with(estate.read(source, "ann"), "id") == 0
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    assert rows_shuffled_with(estate.read(source, "ann"), "id") == 200
+
+
 def test_a_session_that_has_cached_a_mapping_still_loses_a_revoked_workspace(spark, sandbox):
     login = spark.sql("VALUES (current_user())").first()[0]
     events = [(key, key, *[None] * 9) for key in (7, 8, 9)]

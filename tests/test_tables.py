@@ -3,9 +3,12 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from rowfence import versions
 from rowfence.config import Catalog
+from rowfence.definitions import separate_run
+from rowfence.jobs.sandbox import Sandbox
 from rowfence.schemas import CUSTOM_MAPPING, SchemaMismatch
-from rowfence.tables import create_schema
+from rowfence.tables import PartitionedTable, create_schema
 from tests.compare import assert_rows
 
 ROWS = [("1", "ann"), ("1", "ann"), (None, "bob")]
@@ -93,3 +96,20 @@ def test_another_session_sees_a_replacement_at_once(spark, box):
     assert other.table(table.name.sql).count() == 3
     table.overwrite(table.read().limit(0))
     assert other.table(table.name.sql).count() == 0
+
+
+def test_partitions_replaced_by_a_later_run_stay_replaced(spark, box, frame, monkeypatch):
+    def rows(*values):
+        return frame("name string, part long", list(values))
+
+    def in_a_new_run(change):
+        monkeypatch.setattr(versions, "_made_here", set())
+        run = Sandbox(spark, box.data.folder, folder=box.folder)
+        with separate_run(spark, run.deployment):
+            return change(PartitionedTable(spark, run.name("parted"), rows().schema))
+
+    in_a_new_run(lambda table: table.append(rows(("old", 1), ("old", 2), ("kept", 3))))
+    in_a_new_run(lambda table: table.replace(rows(("new", 1)), [1, 2]))
+    in_a_new_run(lambda table: table.append(rows(("added", 2), ("added", 3))))
+    expected = [("new", 1), ("added", 2), ("kept", 3), ("added", 3)]
+    assert_rows(in_a_new_run(PartitionedTable.read), expected)
