@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.llm.arrays import offsets_of, ranges, slices_within
-from rowfence.operators.joins import Lookup
+from rowfence.operators.components import connected_components
+from rowfence.operators.joins import Lookup, join_lookup
+from rowfence.operators.materialize import written
 
 BITS = 64
 TILE_ROWS = 2048
@@ -29,6 +31,7 @@ TILE_ROWS = 2048
 _FIELD_BITS = 16
 _CANDIDATES_PER_PROBE = 200  # A probe is a shuffled row; a candidate is one popcount in a task.
 _ROWS_AT_ONCE = 1 << 18
+_IS_CROWDED = "least(entry_slices, probe_slices) > 4"
 
 
 def spanning_links(
@@ -39,6 +42,8 @@ def spanning_links(
     `fingerprints` holds distinct values in `fingerprint`, and should be cheap to read again. Each
     task returns a forest over the pairs that it verified, so a dense cluster gives few edges. A
     bucket with more than `tile` entries or probes is cut into tiles, all of which are verified.
+    Where those would be many, each slice is first linked within itself. That connects most of a
+    crowd of near copies, and the pairs within it are then left out.
     """
     if not 0 <= distance < BITS or partitions is not None and not 2 <= partitions <= BITS:
         raise ValueError(f"The distance must be below {BITS}, and the partitions two at least.")
@@ -49,8 +54,17 @@ def spanning_links(
         for batch in batches:
             yield from shared.value.signatures(batch["fingerprint"].to_numpy())
 
+    def verified(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(partial(_verify, distance), "source long, target long")
+
     rows = fingerprints.mapInArrow(signatures, "bucket long, fingerprint long, is_probe boolean")
-    return _tiles(rows, tile).mapInArrow(partial(_verify, distance), "source long, target long")
+    slices = _slices(rows, tile)
+    if not slices.figures["crowded"]:
+        return verified(_tiles(rows, slices))
+    crowds = slices.join(rows.where("NOT is_probe"), "bucket").where(_IS_CROWDED)
+    early_links, _ = written(verified(_tiles_within_slices(crowds)))
+    rows = _without_known_pairs(rows, crowds, connected_components(early_links))
+    return early_links.union(verified(_tiles(rows, _slices(rows, tile))))
 
 
 @dataclass(frozen=True)
@@ -205,19 +219,44 @@ def _signature_rows(buckets: np.ndarray, values: np.ndarray, is_probe: bool) ->
     return pa.record_batch({"bucket": buckets, "fingerprint": values, "is_probe": kinds})
 
 
-def _tiles(rows: DataFrame, tile: int) -> DataFrame:
-    """(entries, probes) of about `tile` at most, with each pair of a bucket in exactly one row.
-
-    The rows are sorted, so that a repeated task builds the same forest.
-    """
+def _slices(rows: DataFrame, tile: int) -> Lookup:
+    """The buckets that are too large for one tile, and into how many slices each side is cut."""
     slices = rows.groupBy("bucket").agg(
         F.expr(f"ceil(count_if(NOT is_probe) / {tile}) AS entry_slices"),
         F.expr(f"ceil(count_if(is_probe) / {tile}) AS probe_slices"),
     )
-    sliced = Lookup.of(slices.where("entry_slices * probe_slices > 1")).join(rows, "bucket", "left")
+    large = slices.where("entry_slices * probe_slices > 1")
+    return Lookup.of(large, crowded=f"count_if({_IS_CROWDED})")
+
+
+def _tiles_within_slices(entries: DataFrame) -> DataFrame:
+    """Each bucket is sliced differently, so that one bucket's slices connect those of another."""
+    slices = entries.groupBy("bucket", F.expr("pmod(xxhash64(bucket, fingerprint), entry_slices)"))
+    members = slices.agg(F.expr("collect_list(fingerprint) AS entries"))
+    return members.selectExpr("entries", "entries AS probes")
+
+
+def _without_known_pairs(rows: DataFrame, crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """Move the probes of a crowd's largest component to a twin bucket that lacks its entries."""
+    labels = Lookup.of(components.withColumnRenamed("node", "fingerprint"))
+    sizes = labels.join(crowds, "fingerprint").groupBy("bucket", "component").count()
+    largest = sizes.groupBy("bucket").agg(F.expr("max_by(component, count) AS largest"))
+    labelled = join_lookup(labels.join(rows, "fingerprint", "left"), largest, "bucket", "left")
+    buckets = """
+        CASE WHEN component = largest THEN array(IF(is_probe, ~bucket, bucket))
+             WHEN largest IS NULL OR is_probe THEN array(bucket)
+             ELSE array(bucket, ~bucket) END"""
+    return labelled.selectExpr(f"explode({buckets}) AS bucket", "fingerprint", "is_probe")
+
+
+def _tiles(rows: DataFrame, slices: Lookup) -> DataFrame:
+    """(entries, probes), with each pair of a bucket in exactly one row.
+
+    The rows are sorted, so that a repeated task builds the same forest.
+    """
     own = "coalesce(IF(is_probe, probe_slices, entry_slices), 1)"
     other = "coalesce(IF(is_probe, entry_slices, probe_slices), 1)"
-    dealt = sliced.selectExpr(
+    dealt = slices.join(rows, "bucket", "left").selectExpr(
         "*", f"pmod(xxhash64(fingerprint), {own}) own", f"explode(sequence(0, {other} - 1)) other"
     )
     place = F.expr("IF(is_probe, (other << 32) + own, (own << 32) + other) AS place")

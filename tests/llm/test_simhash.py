@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from rowfence.llm import queries
+from rowfence.llm import pigeonhole, queries
 from rowfence.llm.hashing import xxh64
 from rowfence.llm.pigeonhole import PigeonholeIndex, allocate_thresholds, spanning_links
 from rowfence.llm.simhash import drop_near_duplicates, near_duplicates
@@ -78,6 +78,24 @@ def test_chains_and_a_dense_cluster_link_as_all_pairs_would(spark, distance, par
     assert len(links) <= 8 * len(nodes)
 
 
+def test_most_pairs_of_two_touching_crowds_are_never_compared(spark, monkeypatch):
+    draw, compared, tiles = random.Random(0), [], pigeonhole._tiles
+    values = [flipped(centre, draw, 3) for centre in (0, 0x1FF) for _ in range(1500)]
+
+    def counting(*arguments):
+        pairs = tiles(*arguments).selectExpr("sum(size(entries) * size(probes))")
+        compared.append(pairs.first()[0])
+        return tiles(*arguments)
+
+    monkeypatch.setattr(pigeonhole, "_tiles", counting)
+    table = fingerprint_table(spark, values)
+    nodes = [value for (value,) in rows_of(table)]
+    expected = plain.hamming_components(nodes, 4)
+    for tile in (10_000, 50):
+        assert plain.components(nodes, rows_of(spanning_links(table, 4, tile=tile))) == expected
+    assert compared[1] < compared[0] / 2
+
+
 def test_the_sample_documents_match_brute_force(spark, sample_dir):
     groups = expected_groups(sample_rows(sample_dir))
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
