@@ -56,7 +56,7 @@ class Chunk:
 def routed_pieces(chunks: GroupedData, buckets: int, window: int, fan_in_bits: int) -> DataFrame:
     """Pieces that hold every window which may be in two documents; see PIECE_SCHEMA.
 
-    An anchor is spread over enough routes to bring about 2 ** `fan_in_bits` documents to each.
+    An anchor of more than 2 ** `fan_in_bits` documents is spread over several routes.
     """
 
     def sight(documents: pa.Table) -> pa.Table:
@@ -73,6 +73,16 @@ def routed_pieces(chunks: GroupedData, buckets: int, window: int, fan_in_bits: i
     return chunks.cogroup(routings.groupBy("chunk")).applyInArrow(cut, PIECE_SCHEMA)
 
 
+def spread_of(documents: np.ndarray | int, fan_in_bits: int) -> np.ndarray:
+    """The logarithm of the number of routes for an anchor that so many documents have.
+
+    Spreading costs a further step, so it starts late. It then leaves each route a quarter of the
+    fan-in, since near copies bring several pieces each.
+    """
+    needed = np.frexp(np.maximum(documents - 1, 0) >> fan_in_bits)[1]
+    return np.where(needed > 0, needed + 2, 0)
+
+
 def piece_rows(
     meetings: np.ndarray,
     spreads: np.ndarray,
@@ -165,7 +175,7 @@ def _routings(parcels: pa.Table, fan_in_bits: int) -> pa.Table:
     asked, anchors = ranges(offsets[shared], sizes), np.repeat(shared, sizes)
     records = np.empty(len(asked), _ROUTING)
     records["tag"] = sightings["tag"][asked]
-    records["spread"] = np.frexp((documents[anchors] - 1) >> fan_in_bits)[1]
+    records["spread"] = spread_of(documents[anchors], fan_in_bits)
     records["meeting"] = avalanche((first_places[anchors] << 8 | records["spread"]).view(np.uint64))
     order = np.argsort(chunks[asked])
     askers = chunks[asked[order]]

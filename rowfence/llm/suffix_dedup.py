@@ -19,10 +19,10 @@ from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfence.llm.anchors import PIECE_SCHEMA, Chunk, excerpts, piece_rows, routed_pieces
+from rowfence.llm.anchors import PIECE_SCHEMA, Chunk, excerpts, piece_rows, routed_pieces, spread_of
 from rowfence.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges, run_heads
 from rowfence.llm.hashing import xxh64_of_length
 from rowfence.llm.induced_sort import PADDING, sorted_suffixes
@@ -104,15 +104,26 @@ def _without_repeats(
     chunks = chunks.groupBy("chunk")
 
     pieces = routed_pieces(chunks, chunk_count, search.window, search.fan_in_bits)
-    for _ in range(ceil(max(count, 1).bit_length() / search.fan_in_bits)):
-        # The order is complete, so that a repeated task gives the very same rows.
-        order = ("route", "chunk", F.col("starts")[0])
-        shards = pieces.repartition("route").sortWithinPartitions(*order)
-        pieces = shards.mapInArrow(partial(_match_shards, search), PIECE_SCHEMA)
+    pieces = _matched(pieces.repartition("route"), search)
+    for _ in range(ceil(spread_of(count, search.fan_in_bits) / search.fan_in_bits)):
+        pieces = _matched(_without_loners(pieces), search)
     repeats = pieces.select("chunk", F.explode("starts").alias("start"), "length").groupBy("chunk")
     return chunks.cogroup(repeats).applyInArrow(partial(_cut_out, whole_characters), result)
 
 
+def _matched(routed: DataFrame, search: PassageSearch) -> DataFrame:
+    """The order is complete, so that a repeated task gives the very same rows."""
+    shards = routed.sortWithinPartitions("route", "chunk", F.col("starts")[0])
+    return shards.mapInArrow(partial(_match_shards, search), PIECE_SCHEMA)
+
+
+def _without_loners(pieces: DataFrame) -> DataFrame:
+    """Route the pieces, and drop those that have met no other by the end of their way."""
+    company = F.count("*").over(Window.partitionBy("route"))
+    counted = pieces.withColumn("company", company)
+    return counted.where("company > 1 OR spread > 0 OR text IS NULL").drop("company")
+
+
 def _chunk_count(size: int, search: PassageSearch, partitions: int) -> int:
     """Chunks grow with the root of the corpus, so that any two still have many anchors to swap."""
     fitting = min(max(isqrt(512 * size), 4 << 20), 64 << 20, max(size // partitions, 64 << 10))
