@@ -12,12 +12,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfence.llm.arrays import binaries, flat_bytes, offsets_of, text_slices
 from rowfence.llm.merge_tree import GONE, PairRanks, merge_pieces
-from rowfence.llm.tokenizing import TOKEN_ID, WordCache, encoded
+from rowfence.llm.rows import text_bytes, unwrap, whole_row
+from rowfence.llm.tokenizing import (
+    ENCODED_AT_ONCE,
+    TOKEN_ID,
+    Encoder,
+    WordCache,
+    encoded,
+    share_encoder,
+)
 from rowfence.llm.workers import ship_library
 
 # How the GPT-2 family of vocabularies splits a text before merging.
@@ -43,36 +52,54 @@ class ByteBpe:
         Each match of the pattern is encoded on its own. One that is a token is taken whole; in any
         other, the pair of least rank is merged again and again, the leftmost in a tie.
         """
-        encoder = _PieceEncoder(self)
-        return encoded(spark, WordCache(encoder) if self.pattern == WORD_PATTERN else encoder, text)
+        return encoded(spark, self._encoder(), text)
 
     def decode(self, spark: SparkSession, ids: Column | str = "ids") -> Column:
         """The bytes that the ids spell, none for null. An id outside the vocabulary is an error."""
-        ship_library(spark)
-        spelt = {rank: token for token, rank in self.ranks.items()}
-        tokens = pa.array(map(spelt.get, range(max(spelt) + 1)), pa.binary())
-        shared = spark.sparkContext.broadcast(tokens)
+        tokens = self._shared_tokens(spark)
 
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in text_slices(columns):
-                data, offsets = flat_bytes(column)
-                pieces = shared.value.take(data.view(TOKEN_ID))
-                if pieces.null_count:
-                    raise IndexError(f"{pieces.null_count} ids are not in the vocabulary.")
-                text, text_offsets = flat_bytes(pieces)
-                yield binaries(text, text_offsets[offsets // TOKEN_ID.itemsize])
+            return (_spelt(tokens.value, column) for column in text_slices(columns))
 
         return F.arrow_udf(decode, "binary")(F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """Every row with the `ids` of its `text` and the bytes `decoded` from them.
 
-        Repeated rows stay repeated, and input columns named like the added ones are replaced.
+        Unlike `decode` after `encode`, it takes one Python worker per task. Repeated rows stay
+        repeated, and input columns named like the added ones are replaced.
         """
         spark = documents.sparkSession
-        # A generator keeps the optimizer from encoding once more for each use of the ids.
-        with_ids = documents.withColumn("ids", F.explode(F.array(self.encode(spark))))
-        return with_ids.withColumn("decoded", self.decode(spark))
+        encoder, tokens = share_encoder(spark, self._encoder()), self._shared_tokens(spark)
+
+        def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(encoder.value, text_slices(columns, ENCODED_AT_ONCE)):
+                decoded = _spelt(tokens.value, ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        trip = F.arrow_udf(there_and_back, "ids binary, decoded binary")(text_bytes())
+        rows = documents.select(whole_row(), trip.alias("trip"))
+        return unwrap(rows.select("row", "trip.*"), "ids", "decoded")
+
+    def _encoder(self) -> Encoder:
+        encoder = _PieceEncoder(self)
+        return WordCache(encoder) if self.pattern == WORD_PATTERN else encoder
+
+    def _shared_tokens(self, spark: SparkSession) -> Broadcast[pa.Array]:
+        """The bytes of each id, or null where the ranks have a gap."""
+        ship_library(spark)
+        spelt = {rank: token for token, rank in self.ranks.items()}
+        tokens = pa.array(map(spelt.get, range(max(spelt) + 1)), pa.binary())
+        return spark.sparkContext.broadcast(tokens)
+
+
+def _spelt(tokens: pa.Array, ids: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(ids)
+    pieces = tokens.take(data.view(TOKEN_ID))
+    if pieces.null_count:
+        raise IndexError(f"{pieces.null_count} ids are not in the vocabulary.")
+    text, text_offsets = flat_bytes(pieces)
+    return binaries(text, text_offsets[offsets // TOKEN_ID.itemsize])
 
 
 class _PieceEncoder:
