@@ -92,7 +92,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to those stored, without rewriting them."""
         self._check(rows)
-        if self.exists():
+        if self._has_files():
             rows.write.insertInto(self.name.sql)
             self.spark.catalog.refreshTable(self.name.sql)
         else:
@@ -144,6 +144,12 @@ class StoredTable:
     def _description(self) -> dict[str, Any]:
         return describe(self.spark, self.name)
 
+    def _has_files(self) -> bool:
+        if not self.exists():
+            return False
+        self.spark.catalog.refreshTable(self.name.sql)
+        return bool(self.read().inputFiles())
+
     def _point_live_view(self, folder: str | None) -> None:
         content = quote_name("parquet", folder) if folder else self.name.sql
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name.live().sql} AS TABLE {content}")

@@ -98,6 +98,15 @@ def test_another_session_sees_a_replacement_at_once(spark, box):
     assert other.table(table.name.sql).count() == 0
 
 
+def test_the_first_rows_appended_reach_a_session_that_has_cached_the_empty_table(spark, box):
+    table = box.tables.custom_mapping
+    table.create_if_absent()
+    table.define_live_view()
+    table.append(box.data["custom_mapping"])
+    spark.sql(f"ALTER TABLE {table.name.sql} SET LOCATION '{box.folder}/as-cached'")
+    assert_rows(spark.table(table.name.live().sql), ROWS)
+
+
 def test_partitions_replaced_by_a_later_run_stay_replaced(spark, box, frame, monkeypatch):
     def rows(*values):
         return frame("name string, part long", list(values))
