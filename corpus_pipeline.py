@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +28,42 @@ from rowfence.session import build_session
 
 log = logging.getLogger("rowfence.corpus")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Each task holds several copies of a batch of texts outside the heap; Spark's default is 64 MiB.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have a stage lower the session's size of the batches that go to Python workers."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@in_small_batches
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards the good labelled ones."""
     return keep_resampled(docs, read_table(spark, sf_dir, "labels"))
 
 
+@in_small_batches
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each set of texts that differ only in white space."""
     return drop_exact_duplicates(docs)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near SimHash fingerprints."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has as well, and bring `n_chars` up to date."""
     trimmed = remove_repeated_passages(docs)
@@ -50,6 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its token ids, their checksum, a sequence and an offset."""
     packed = pack_documents(docs, packing_vocabulary(), SEQUENCE_TOKENS)

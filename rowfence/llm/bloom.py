@@ -30,6 +30,13 @@ _BATCHES_PER_PARTIAL_FILTER = 32
 def repeat_test(
     digests: DataFrame, rows: int, filter_bytes: int = DEFAULT_FILTER_BYTES
 ) -> Callable[[Column | str], Column]:
+    """`repeat_filter` as a column function."""
+    return F.arrow_udf(repeat_filter(digests, rows, filter_bytes), "boolean")
+
+
+def repeat_filter(
+    digests: DataFrame, rows: int, filter_bytes: int
+) -> Callable[[pa.Array], pa.Array]:
     """A test that is true of every 32-byte `digest` which comes twice among about `rows` rows.
 
     The filter never takes more than `filter_bytes`. One that is too small lets more single digests
@@ -54,7 +61,7 @@ def repeat_test(
         word, bit = np.divmod(_bits_of(column, bits), 64)
         return pa.array((shared.value[word] >> bit & 1).all(axis=1))
 
-    return F.arrow_udf(may_repeat, "boolean")
+    return may_repeat
 
 
 def _bits_of(digests: pa.Array, size: int) -> np.ndarray:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfence.llm.bloom import DEFAULT_FILTER_BYTES, repeat_test
+from rowfence.llm.bloom import DEFAULT_FILTER_BYTES, repeat_filter, repeat_test
 from rowfence.llm.rows import text_bytes, unwrap, whole_row
 from rowfence.llm.workers import ship_library
 from rowfence.operators.joins import join_lookup
@@ -30,7 +31,7 @@ def exact_duplicates(documents: DataFrame, filter_bytes: int = DEFAULT_FILTER_BY
     repeated rows exactly one is `kept`. Other columns are ignored; an empty table gives no rows.
     """
     ship_library(documents.sparkSession)
-    digests, figures = written(documents.select(*_identity()))
+    digests, figures = written(documents.select("doc_id", _digest(), _precedence()))
     may_repeat = repeat_test(digests, figures["count"], filter_bytes)("digest")
     singles = digests.where(~may_repeat).selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest"
@@ -56,21 +57,29 @@ def drop_exact_duplicates(
     Each task sends only its best copy of a text, so a large group of copies overloads no task.
     """
     ship_library(documents.sparkSession)
-    rows = documents.select(*_identity(), whole_row())
-    may_repeat = repeat_test(rows, documents.count(), filter_bytes)("digest")
-    best_copies = top_per_key(rows.where(may_repeat), ["digest"], ["precedence"], 1)
-    return unwrap(rows.where(~may_repeat).select("row").union(best_copies.select("row")))
-
-
-def _identity() -> list[Column]:
-    """`doc_id`, the text's `digest`, and a `precedence` that is least for the copy to keep."""
-    precedence = F.struct(
-        (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness"),
-        F.isnull("doc_id").alias("has_no_id"),
-        "doc_id",
-    )
-    digest = F.arrow_udf(_digests, "binary")(text_bytes())
-    return [F.col("doc_id"), digest.alias("digest"), precedence.alias("precedence")]
+    digests, figures = written(documents.select(_digest()))
+    may_repeat = repeat_filter(digests, figures["count"], filter_bytes)
+
+    def digest_if_suspect(texts: pa.Array) -> pa.Array:
+        found = _digests(texts)
+        return pc.if_else(may_repeat(found), found, None)
+
+    # No filter is pushed through a generator, so the text is hashed once and by one worker.
+    digest = F.explode(F.array(F.arrow_udf(digest_if_suspect, "binary")(text_bytes("row.text"))))
+    rows = documents.select(_precedence(), whole_row()).withColumn("digest", digest)
+    best_copies = top_per_key(rows.where("digest IS NOT NULL"), ["digest"], ["precedence"], 1)
+    return unwrap(rows.where("digest IS NULL").select("row").union(best_copies.select("row")))
+
+
+def _precedence() -> Column:
+    """Least for the copy to keep."""
+    shortness = -F.coalesce(F.length("text"), F.lit(0))
+    fields = shortness.alias("shortness"), F.isnull("doc_id").alias("has_no_id"), "doc_id"
+    return F.struct(*fields).alias("precedence")
+
+
+def _digest() -> Column:
+    return F.arrow_udf(_digests, "binary")(text_bytes()).alias("digest")
 
 
 def _digests(texts: pa.Array) -> pa.Array:
