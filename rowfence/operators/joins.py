@@ -59,10 +59,6 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.figures["bytes"] <= broadcast_limit(self.rows.sparkSession)
 
-    def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if they fit."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
-
     def join(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """`facts.join(rows, on, how)` for an inner, left, semi or anti join.
 
@@ -72,7 +68,7 @@ class Lookup:
             raise ValueError(f"A lookup join must be one of {_JOIN_KINDS}, not {how!r}.")
         keys = [on] if isinstance(on, str) else list(on)
         if self.fits_broadcast:
-            return facts.join(self.hinted(), keys, how)
+            return facts.join(F.broadcast(self.rows), keys, how)
         return join_skewed(facts, self.rows, keys, how)
 
 

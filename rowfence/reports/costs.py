@@ -20,21 +20,36 @@ class PriceList:
     """Each product's price over time. A price holds until it ends or a later one starts."""
 
     def __init__(self, list_prices: DataFrame):
-        in_order = Window.partitionBy("sku_name").orderBy("price_start_time")
-        ends = F.least("price_end_time", F.lead("price_start_time").over(in_order))
-        self._periods = Lookup.of(
-            list_prices.select("sku_name", "price_start_time", ends, "unit_price").toDF(
-                "product", "starts", "ends", "unit_price"
-            )
-        )
+        self._periods = Lookup.of(_gapless_periods(list_prices))
 
     def priced(self, usage: DataFrame) -> DataFrame:
         """Add the `unit_price` at each record's `usage_start_time`; null if there was none."""
-        applies = F.expr(
-            """sku_name = product AND starts <= usage_start_time
-               AND (ends IS NULL OR usage_start_time < ends)"""
-        )
-        return usage.join(self._periods.hinted(), applies, "left").drop("product", "starts", "ends")
+        applies = """(starts IS NULL OR starts <= usage_start_time)
+                     AND (ends <= usage_start_time) IS NOT TRUE"""
+        return self._periods.join(usage, "sku_name", "left").where(applies).drop("starts", "ends")
+
+
+def _gapless_periods(list_prices: DataFrame) -> DataFrame:
+    """(sku_name, starts, ends, unit_price), with each moment in exactly one period of a product.
+
+    Periods without a price fill the gaps. Usage can so be joined by product alone, which lets the
+    join split a product that has most of the records.
+    """
+    in_order = Window.partitionBy("sku_name").orderBy("price_start_time")
+    following = F.lead("price_start_time").over(in_order)
+    own_end = F.expr("IF(price_end_time < price_start_time, price_start_time, price_end_time)")
+    prices = list_prices.withColumns(
+        {
+            "is_first": F.row_number().over(in_order) == 1,
+            "following": following,
+            "until": F.least(own_end, following),
+        }
+    )
+    periods = """stack(3, is_first,          NULL,             price_start_time, NULL,
+                          true,              price_start_time, until,            unit_price,
+                          until IS NOT NULL, until,            following,        NULL)
+                 AS (is_period, starts, ends, unit_price)"""
+    return prices.selectExpr("sku_name", periods).where("is_period").drop("is_period")
 
 
 def monthly_costs(usage: DataFrame, prices: PriceList) -> DataFrame:

@@ -1,12 +1,15 @@
 """The ways taken for very large lookups, groups and members give the same results as the others."""
 
+from datetime import datetime
+
 import pytest
 
 from rowfence.access import probe, reach
 from rowfence.reports import expected_sql, queries
+from rowfence.reports.costs import PriceList
 from rowfence.session import BROADCAST_BYTES
 from rowfence.sources.dataset import Dataset
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def assert_as_expected(spark, name, folder):
@@ -61,3 +64,27 @@ def test_when_some_members_count_as_joiners(spark, monkeypatch, awkward_dir, nam
 def test_when_no_lookup_fits_a_broadcast(spark, configure, awkward_dir, name):
     configure(BROADCAST_BYTES, 0)
     assert_as_expected(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_busy_product_is_priced_once_per_record_by_several_tasks(
+    spark, frame, configure, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.adaptive.enabled", False)
+    # A gap, a price that the next one cuts short, one that ends before it starts, and an open one.
+    periods = [(2, 3, 10), (4, 9, 20), (6, 1, 30), (7, None, 40)]
+    prices = frame(
+        "sku_name string, price_start_time timestamp_ntz, price_end_time timestamp_ntz,"
+        " unit_price int",
+        [("cpu", datetime(2025, 1, a), b and datetime(2025, 1, b), p) for a, b, p in periods],
+    )
+    usage = spark.range(901, numPartitions=8).selectExpr(
+        "id",
+        "IF(id < 900, 'cpu', 'unlisted') AS sku_name",
+        "try_make_timestamp_ntz(2025, 1, INT(id % 9), 0, 0, 0) AS usage_start_time",
+    )
+    priced = PriceList(prices).priced(usage)
+    by_day = [None, None, 10, None, 20, 20, None, 40, 40]
+    assert_rows(priced.select("id", "unit_price"), [(n, by_day[n % 9]) for n in range(901)])
+    assert priced.selectExpr("spark_partition_id()").distinct().count() > 2
