@@ -31,7 +31,7 @@ from rowfence.config import Deployment, MappingNames, PublishRules, TableName
 from rowfence.functions.ids import KEY, key_from_number_sql, key_from_text_sql
 from rowfence.functions.sqltext import quote_name, quote_text
 
-# What a workspace takes in a broadcast besides its id, with a name of up to 200 bytes.
+# An upper bound on what a workspace takes in a broadcast besides its id and name.
 _WORKSPACE_BYTES = 256
 _HASH_BUCKET_BYTES = 16
 _FEWEST_HASH_BUCKETS = 1 << 16
@@ -74,7 +74,7 @@ class RestrictedView:
         """Beyond `broadcast_bytes`, a workspace is spread over a third of a shuffle's `tasks`."""
         salts = min(tasks // 3 + 1, _MOST_SALTS)
         salt = f"pmod(hash(source.{quote_name(_salt_column(self.columns, self._key))}), {salts})"
-        size = f"sum(octet_length(STRING(workspace_id)) + {_WORKSPACE_BYTES})"
+        size = f"sum(octet_length(concat_ws('', workspace_id, name)) + {_WORKSPACE_BYTES})"
         named = "SELECT /*+ MERGE(names) */ * FROM {} LEFT JOIN names USING (workspace_id)".format
         return f"""
             {self._head()},
@@ -82,7 +82,7 @@ class RestrictedView:
                 SELECT workspace_id, {NEWEST_ROW}.workspace_name AS name FROM registry GROUP BY 1
             ),
             visible AS (SELECT DISTINCT workspace_id FROM granted),
-            fits AS (SELECT {size} <= {self.broadcast_bytes} FROM visible),
+            fits AS (SELECT {size} <= {self.broadcast_bytes} FROM ({named("visible")})),
             few AS (SELECT * FROM visible WHERE (TABLE fits)),
             many AS (SELECT * FROM visible WHERE NOT (TABLE fits)),
             scope AS (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM ({named("many")}))

@@ -8,7 +8,7 @@ from rowfence.jobs.sandbox import MAPPING_TABLES, Sandbox
 from rowfence.session import BROADCAST_BYTES, run_together
 from rowfence.sources.dataset import READER
 from rowfence.sources.metastore import list_views
-from rowfence.tables import create_schema, describe
+from rowfence.tables import MappingTables, create_schema, describe
 from tests.compare import assert_rows, plan_of, rows_of, rows_shuffled_with
 
 
@@ -189,6 +189,17 @@ def test_a_reader_of_very_many_workspaces_shuffles_only_its_own_share(configure,
     assert "id:bigint,workspace_id:bigint" in scans and not any("other" in scan for scan in scans)
 
 
+def test_the_names_count_towards_the_size_of_the_broadcast(spark, configure, estate):
+    configure(BROADCAST_BYTES, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    source = estate.add("events", "SELECT id, id % 500 AS workspace_id FROM range(5000)")
+    estate.publish()
+    assert rows_shuffled_with(estate.read(source, "bob"), "id") == 0
+    registry = MappingTables.of(spark, estate.box.deployment).registry
+    registry.overwrite(spark.createDataFrame([registered(3, "n" * 1000, 1)], registry.schema))
+    assert rows_shuffled_with(estate.read(source, "bob"), "id") == 10
+
+
 def test_a_view_of_small_mappings_still_filters_first_once_they_have_grown(configure, estate):
     source = estate.add("events", "SELECT id, id % 500 AS workspace_id FROM range(50000)")
     estate.publish()
