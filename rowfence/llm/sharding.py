@@ -27,20 +27,21 @@ def interleave(
     result depends on ids, sources and seed, not on partitioning. The order is worked out on hashes
     alone; the other columns are shuffled once.
 
-    Null is a source and an id like any other. Repeated rows get a slot each, an empty table gives
-    no rows, and input columns named `shard` or `slot` are replaced.
+    Null is a source like any other, and rows without an id are shuffled by their text. Repeated
+    rows get a slot each, an empty table gives no rows, and input columns named `shard` or `slot`
+    are replaced.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
     stratum = F.xxhash64(F.lit(seed), F.isnull(source), source).alias("stratum")
-    keyed = documents.select(stratum, F.xxhash64(stratum, "doc_id").alias("draw"), whole_row())
-    draws, figures = written(keyed.drop("row"))
-    places = _places(draws).groupBy("draw").agg(F.expr("sort_array(collect_list(place)) AS places"))
+    has_id = F.isnotnull("doc_id")
+    by_id, by_text = F.xxhash64(stratum, "doc_id"), F.xxhash64(stratum, "text")
+    # With a scan of its own, the text is read only from the files in which an id is missing.
+    with_id = documents.where(has_id).select(stratum, by_id.alias("draw"))
+    draws, figures = written(with_id.union(documents.where(~has_id).select(stratum, by_text)))
 
-    copy = F.row_number().over(Window.partitionBy("draw").orderBy(F.xxhash64("row.text")))
-    placed = keyed.join(places, "draw").select(
-        "row", (F.element_at("places", copy) - 1).alias("position")
-    )
+    keyed = documents.select(F.when(has_id, by_id).otherwise(by_text).alias("draw"), whole_row())
+    placed = _paired(keyed, _places(draws)).selectExpr("row", "place - 1 AS position")
     total = max(figures["count"], 1)
     cut = placed.withColumn("shard", F.expr(f"INT(position * {shards} DIV {total}L)"))
     first_position = F.expr(f"(shard * {total}L + {shards - 1}) DIV {shards}")
@@ -61,3 +62,17 @@ def _places(draws: DataFrame) -> DataFrame:
     fraction = f"(rank + pmod(stratum, {_PHASES}) / {_PHASES}) / group_rows AS fraction"
     ranked, _ = written(ranks_by_draw(draws, "stratum").selectExpr("draw", fraction))
     return running_totals(ranked, ["fraction", "draw"], place="1")
+
+
+def _paired(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Give the n-th `row` of each `draw` the n-th `place` of that draw.
+
+    A join would either pair all of a draw's rows with all of its places, or shuffle them twice.
+    """
+    both = rows.withColumn("order", F.xxhash64("row.text")).unionByName(
+        places.selectExpr("draw", "place", "place AS order"), allowMissingColumns=True
+    )
+    copy = F.row_number().over(Window.partitionBy("draw", F.isnull("place")).orderBy("order"))
+    numbered = both.repartition("draw").withColumn("copy", copy)
+    place = F.max("place").over(Window.partitionBy("draw", "copy"))
+    return numbered.withColumn("place", place).where("row IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowfence.llm import queries
 from rowfence.llm.sharding import interleave, write_shards
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_shuffled_with
 from tests.llm.corpora import documents, odd_rows, sample_rows
 
 
@@ -56,6 +56,26 @@ def test_odd_rows_are_all_placed_unchanged(spark, rows, shards):
     assert rows_of(placed.drop("shard", "slot")) == rows_of(docs.drop("shard"))
 
 
+@pytest.mark.parametrize("shared_id", ["NULL", "7"])
+def test_a_third_of_the_rows_may_share_an_id_or_have_none(spark, shared_id):
+    docs = spark.range(90_000).selectExpr(
+        f"IF(id % 3 = 0, {shared_id}, id) AS doc_id", "STRING(id) AS text", "'web' AS source"
+    )
+    placed = interleave(docs, 4).toPandas()
+    assert_even_and_gapless(placed, 4)
+    assert sorted(placed.text.astype(int)) == [*range(90_000)]
+
+
+def test_rows_without_an_id_are_mixed_into_all_shards_in_one_shuffle(spark):
+    docs = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "STRING(id) AS text", "'web' AS source"
+    )
+    placed = interleave(docs, 4)
+    assert rows_shuffled_with(placed, "row") == 2 * 3000  # Each row travels with one place.
+    counts = dict(placed.where("doc_id IS NULL").groupBy("shard").count().collect())
+    assert counts == pytest.approx(dict.fromkeys(range(4), 250), abs=50)
+
+
 def test_written_shards_are_in_slot_order(skewed, tmp_path):
     write_shards(interleave(skewed, 2), str(tmp_path / "out"))
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
