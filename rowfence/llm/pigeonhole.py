@@ -24,6 +24,7 @@ from rowfence.llm.arrays import offsets_of, ranges, slices_within
 from rowfence.operators.components import connected_components
 from rowfence.operators.joins import Lookup, join_lookup
 from rowfence.operators.materialize import written
+from rowfence.session import shuffle_partitions
 
 BITS = 64
 TILE_ROWS = 2048
@@ -31,6 +32,7 @@ TILE_ROWS = 2048
 _FIELD_BITS = 16
 _CANDIDATES_PER_PROBE = 200  # A probe is a shuffled row; a candidate is one popcount in a task.
 _ROWS_AT_ONCE = 1 << 18
+_FINGERPRINTS_PER_TASK = 1 << 14
 _IS_CROWDED = "least(entry_slices, probe_slices) > 4"
 
 
@@ -47,8 +49,9 @@ def spanning_links(
     """
     if not 0 <= distance < BITS or partitions is not None and not 2 <= partitions <= BITS:
         raise ValueError(f"The distance must be below {BITS}, and the partitions two at least.")
+    spark = fingerprints.sparkSession
     index = PigeonholeIndex.fit(fingerprints, distance, partitions)
-    shared = fingerprints.sparkSession.sparkContext.broadcast(index)
+    shared = spark.sparkContext.broadcast(index)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +60,10 @@ def spanning_links(
     def verified(tiles: DataFrame) -> DataFrame:
         return tiles.mapInArrow(partial(_verify, distance), "source long, target long")
 
-    rows = fingerprints.mapInArrow(signatures, "bucket long, fingerprint long, is_probe boolean")
+    # Eight bytes become dozens of probes, so the size of the files would give far too few tasks.
+    tasks = index.count // _FINGERPRINTS_PER_TASK + 1
+    dealt = fingerprints.repartition(min(tasks, shuffle_partitions(spark)), "fingerprint")
+    rows = dealt.mapInArrow(signatures, "bucket long, fingerprint long, is_probe boolean")
     slices = _slices(rows, tile)
     if not slices.figures["crowded"]:
         return verified(_tiles(rows, slices))
