@@ -266,7 +266,9 @@ def _tiles(rows: DataFrame, slices: Lookup) -> DataFrame:
         "*", f"pmod(xxhash64(fingerprint), {own}) own", f"explode(sequence(0, {other} - 1)) other"
     )
     place = F.expr("IF(is_probe, (other << 32) + own, (own << 32) + other) AS place")
-    tiles = dealt.groupBy("bucket", place).agg(
+    # Most lists would hold one value before the shuffle, and take more room than the bare rows.
+    met = dealt.select("bucket", place, "fingerprint", "is_probe").repartition("bucket", "place")
+    tiles = met.groupBy("bucket", "place").agg(
         F.expr("collect_list(IF(is_probe, NULL, fingerprint)) AS entries"),
         F.expr("collect_list(IF(is_probe, fingerprint, NULL)) AS probes"),
     )
