@@ -4,6 +4,9 @@ A habit is the distribution of events over one facet: workspaces, hours of the d
 day is judged against the actor's other days, blended with what the rest of its groups do. So a
 newcomer is measured by its peers, and a first visit to a workspace surprises less if they work
 there too. Surprise is the mean information of the day's events, in bits.
+
+A habit carries its days along, and an actor's rows are shuffled together. So counts are summed
+where they lie, and what is shuffled compresses well. A busy actor is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 from rowfence.access.policy import Policy
 from rowfence.access.probe import GrantProbe
 from rowfence.functions.ids import KEY
-from rowfence.models.peers import HABIT, with_peer_share
-from rowfence.operators.joins import lookups
-from rowfence.operators.materialize import checkpointed
+from rowfence.models.peers import HABIT, SLICE, with_peer_share
+from rowfence.operators.joins import Lookup
+from rowfence.operators.materialize import checkpointed, written
+from rowfence.operators.partitions import gathered
 from rowfence.session import run_together
 
 # Stands for a missing workspace id, since a null would not join.
@@ -33,7 +37,12 @@ _IS = {facet: f"facet = {number}" for number, facet in enumerate(FACETS)}
 # The peers' habits weigh as much as this many of the actor's own events.
 PEER_WEIGHT = 10
 
+# An actor has one slice for this many events. That affects the cost, not the result.
+EVENTS_PER_SLICE = 50_000
+
 _DAY = ["actor_name", "activity_date"]
+# An actor has one row per day, so the calendar bounds this window.
+_OF_ACTOR = "OVER (PARTITION BY actor_name)"
 
 
 def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
@@ -44,69 +53,99 @@ def score_days(audit_log: DataFrame, policy: Policy) -> DataFrame:
     `score` is the total surprise beyond that of the actor's other days, times the square root of
     `events`: an actor who is always varied stays low, and so does a single stray event.
     """
-    daily, figures = checkpointed(
-        _daily_counts(audit_log), events=f"coalesce(sum(IF({_IS['hour']}, events, 0)), 1)"
-    )
-    habits, _ = checkpointed(daily.groupBy(*HABIT).agg(F.expr("sum(events) AS overall")))
-    days, actors = lookups(
-        daily.where(_IS["hour"]).groupBy(*_DAY).agg(F.expr("sum(events) AS day_events")),
-        habits.where(_IS["hour"]).groupBy("actor_name").agg(F.expr("sum(overall) AS actor_events")),
-    )
-    shares, trespasses = run_together(
+    habits, _ = written(_habits(audit_log))
+    of_habits, trespasses = run_together(
         audit_log.sparkSession,
-        lambda: with_peer_share(habits, actors, policy.group_members, figures["events"]),
+        lambda: _day_sums(with_peer_share(habits, len(FACETS), policy.group_members)),
         lambda: _trespasses(habits, policy),
     )
-    expected = actors.join(shares, "actor_name").join(trespasses, HABIT, "left")
-    return _with_score(_surprises(days.join(daily.join(expected, HABIT), _DAY)))
+    return _with_score(_surprises(of_habits.unionByName(trespasses, allowMissingColumns=True)))
 
 
-def _daily_counts(audit_log: DataFrame) -> DataFrame:
-    """(actor_name, activity_date, facet, value, events), each event counting once per facet."""
+def _habits(audit_log: DataFrame) -> DataFrame:
+    """Each habit with its events, `overall` and by `days`; an event counts once per facet."""
     events = audit_log.where("actor_name IS NOT NULL").selectExpr(
         "event_id",
         "actor_name",
         "CAST(event_time AS DATE) AS activity_date",
         *(f"{value} AS {facet}" for facet, value in FACETS.items()),
     )
+    slices = F.expr(f"ceil(count(1) / {EVENTS_PER_SLICE}) AS slices")
+    count, busy = run_together(
+        audit_log.sparkSession,
+        events.count,
+        lambda: Lookup.of(events.groupBy("actor_name").agg(slices).where("slices > 1")),
+    )
+
+    def dealt(rows: DataFrame, by: str) -> DataFrame:
+        own_slice = F.expr(f"pmod(xxhash64({by}), coalesce(slices, 1))")
+        sliced = busy.join(rows, "actor_name", "left").withColumn("slice", own_slice)
+        return gathered(sliced.drop("slices"), count * len(FACETS), *SLICE)
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*HABIT, "activity_date").agg(F.expr("sum(events) AS events"))
+
     values = f"posexplode(array({', '.join(FACETS)})) AS (facet, value)"
-    mentions = events.distinct().selectExpr(*_DAY, values)
-    return mentions.groupBy(*_DAY, "facet", "value").agg(F.expr("count(1) AS events"))
+    distinct = dealt(events, "event_id").distinct()
+    counts = daily(distinct.selectExpr(*SLICE, "activity_date", values, "1 AS events"))
+    counts = daily(dealt(counts.sortWithinPartitions(*HABIT), "facet, value"))
+    habits = counts.groupBy(*HABIT).agg(
+        F.expr("sum(events) AS overall"),
+        F.expr("collect_list(struct(activity_date, events)) AS days"),
+    )
+    return habits.sortWithinPartitions(*HABIT)
 
 
 def _trespasses(habits: DataFrame, policy: Policy) -> DataFrame:
-    """The habits that are visits to a workspace without a grant, marked as `unentitled`."""
+    """Per actor and day with any, `unentitled_events`: those in a workspace without a grant."""
     visits = habits.where(f"{_IS['workspace']} AND value <> {_NO_WORKSPACE}")
-    uncovered = GrantProbe.of(policy).uncovered(visits.selectExpr(*HABIT, f"value AS {KEY}"))
-    return uncovered.selectExpr(*HABIT, "true AS unentitled")
-
-
-def _surprises(daily: DataFrame) -> DataFrame:
-    """Sum each day's counts, weighted by how unlikely the actor's other days make them."""
-    elsewhere = f"(overall - events + {PEER_WEIGHT} * peer_share)"
-    chance = f"{elsewhere} / (actor_events - day_events + {PEER_WEIGHT})"
-    weighed = daily.selectExpr(
-        "*",
-        f"-log2({chance}) * events / day_events AS own_bits",
-        "-log2(peer_share) * events / day_events AS peer_bits",
+    pairs = visits.selectExpr("actor_name", f"value AS {KEY}", "days")
+    days = GrantProbe.of(policy).uncovered(pairs).selectExpr("actor_name", "inline(days)")
+    return days.groupBy(*_DAY).agg(F.expr("sum(events) AS unentitled_events"))
+
+
+def _day_sums(habits: DataFrame) -> DataFrame:
+    """Per slice and day, its events and the logarithms of how often their like is seen elsewhere.
+
+    An event's chance is that number over a total which the whole day shares, so `_surprises` can
+    apply the total to the sums.
+    """
+    seen = f"events * log2(overall - events + {PEER_WEIGHT} * peer_share)"
+    by_day = habits.selectExpr("*", "inline(days)").groupBy(*SLICE, "activity_date")
+    return by_day.agg(
+        F.expr(f"sum(IF({_IS['workspace']}, events, 0)) AS events"),
+        *(F.expr(f"sum(IF({_IS[facet]}, {seen}, 0)) AS {facet}_seen") for facet in FACETS),
+        F.expr("sum(-events * log2(peer_share)) AS peer_bits"),
     )
-    return weighed.groupBy(*_DAY).agg(
-        F.expr("max(day_events) AS events"),
-        F.expr("sum(IF(unentitled, events, 0)) AS unentitled_events"),
-        *(F.expr(f"sum(IF({_IS[facet]}, own_bits, 0)) AS {facet}_surprise") for facet in FACETS),
-        F.expr("sum(peer_bits) AS peer_surprise"),
+
+
+def _surprises(sums: DataFrame) -> DataFrame:
+    """Add up each day's sums, and tell how unlikely the actor's other days make its events."""
+    totals = [F.sum(name).alias(name) for name in sums.drop(*SLICE, *_DAY).columns]
+    days = sums.repartition("actor_name").groupBy(*_DAY).agg(*totals)
+    all_seen = F.expr(f"log2(sum(events) {_OF_ACTOR} - events + {PEER_WEIGHT})")
+    dated = days.withColumn("all_seen", all_seen).where("activity_date IS NOT NULL")
+    return dated.selectExpr(
+        *_DAY,
+        "events",
+        "coalesce(unentitled_events, 0) AS unentitled_events",
+        *(f"greatest(all_seen - {facet}_seen / events, 0) AS {facet}_surprise" for facet in FACETS),
+        "peer_bits / events AS peer_surprise",
     )
 
 
 def _with_score(surprises: DataFrame) -> DataFrame:
     """Add `score`. An actor with few other days is held to everyone's usual surprise."""
     total = " + ".join(f"{facet}_surprise" for facet in FACETS)
+    bits = f"({total}) * events"
     days, figures = checkpointed(
-        surprises.withColumn("bits", F.expr(f"({total}) * events")),
-        usual="coalesce(sum(bits) / sum(events), 0)",
+        surprises.selectExpr(
+            "*",
+            f"sum({bits}) {_OF_ACTOR} AS actor_bits",
+            f"sum(events) {_OF_ACTOR} AS actor_events",
+        ),
+        usual=f"coalesce(sum({bits}) / sum(events), 0)",
     )
-    # An actor has one row per day, so the calendar bounds these windows.
-    other_bits = "sum(bits) OVER (PARTITION BY actor_name) - bits"
-    other_events = "sum(events) OVER (PARTITION BY actor_name) - events"
-    usual = f"({other_bits} + {PEER_WEIGHT * figures['usual']}D) / ({other_events} + {PEER_WEIGHT})"
-    return days.selectExpr(*surprises.columns, f"(bits / events - {usual}) * sqrt(events) AS score")
+    other_bits = f"actor_bits - {bits} + {PEER_WEIGHT * figures['usual']}D"
+    usual = f"({other_bits}) / (actor_events - events + {PEER_WEIGHT})"
+    return days.selectExpr(*surprises.columns, f"({total} - {usual}) * sqrt(events) AS score")

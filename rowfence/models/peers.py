@@ -1,85 +1,145 @@
 """What the other members of an actor's groups do, without pairing members with each other.
 
 Each group's habits are summed once into a *pool*, and an actor's own part is then taken out again.
+The members of a small pool meet in one task. A large pool is summed first and then looked up.
 A *joiner*, who is in very many groups, is not copied into each of their pools. It is a pool of its
 own, to which the other members of those groups are linked. The sums come out the same.
+
+All these ways give *terms* of a mean: for one habit, a `share` summed over some number of
+`circles`, where a circle is the rest of one group, or everyone. One shuffle adds them all up.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfence.operators.joins import Lookup, join_lookup, join_many_to_many, lookups
+from rowfence.operators.materialize import checkpointed
+from rowfence.operators.partitions import gathered
+from rowfence.session import run_together
 
-HABIT = ["actor_name", "facet", "value"]
+# A busy actor's rows are dealt into several slices; any other actor has just one.
+SLICE = ["actor_name", "slice"]
+HABIT = [*SLICE, "facet", "value"]
 
 # An actor in more groups than this is a joiner. That affects the cost, not the result.
 POOLED_GROUPS = 256
+# A pool whose members have more habits than this is large. That too affects only the cost.
+SMALL_POOL_HABITS = 50_000
 
 _OWN_POOL = "'actor ' || actor_name"
+_TERMS = "coalesce(sum(actor_habits), 0)"
 
 
-def with_peer_share(
-    habits: DataFrame, actors: Lookup, group_members: DataFrame, all_events: int
-) -> DataFrame:
+def with_peer_share(habits: DataFrame, facets: int, group_members: DataFrame) -> DataFrame:
     """Add `peer_share`: the value's mean share among the rest of each group and among everyone.
 
-    `habits` counts each actor's events per facet and value as `overall`, and `actors` counts all
-    its events as `actor_events`.
+    `habits` counts each actor's events as `overall`, once in each of the `facets`, which are
+    numbered from zero. The result is partitioned by `SLICE`.
     """
-    links, everyone = lookups(
-        _group_links(actors, group_members),
-        habits.groupBy("facet", "value").agg(F.expr(f"sum(overall) / {all_events} AS common")),
+    counts = habits.select(*HABIT, "overall")
+    totals = counts.groupBy("actor_name").agg(
+        F.expr("sum(IF(facet = 0, overall, 0)) AS actor_events"), F.expr("count(1) AS actor_habits")
     )
-    linked = links.rows.groupBy("actor_name").agg(
-        F.expr("count(1) AS peer_groups"),
-        F.expr(f"count(1) > {POOLED_GROUPS} AS is_joiner"),
-        F.expr("sum(weight) AS own_weight"),
+    actors = Lookup.of(totals, events="coalesce(sum(actor_events), 1)", terms=_TERMS)
+    of_everyone, (of_groups, count) = run_together(
+        habits.sparkSession,
+        lambda: _common_terms(habits, facets, actors.figures["events"]),
+        lambda: _group_terms(counts, _group_links(actors, group_members)),
     )
-    linked, joiners = lookups(linked, linked.where("is_joiner").select("actor_name"))
+    terms = of_everyone.unionByName(of_groups, allowMissingColumns=True)
+    carried = [F.any_value(name, True).alias(name) for name in habits.columns if name not in HABIT]
+    by_habit = gathered(terms, actors.figures["terms"] + count, *SLICE).groupBy(*HABIT)
+    return by_habit.agg(*carried, F.expr("sum(share) / sum(circles) AS peer_share"))
+
 
-    pooled = habits.join(_pooled_shares(habits, links, joiners), HABIT, "left")
-    of_others = "greatest(shares - IF(is_joiner, 0, own_weight * overall), 0)"
-    share = f"(common + {of_others}) / (1 + coalesce(peer_groups, 0)) AS peer_share"
-    blended = everyone.join(linked.join(pooled, "actor_name", "left"), ["facet", "value"])
-    return blended.selectExpr(*habits.columns, share)
+def _common_terms(habits: DataFrame, facets: int, all_events: int) -> DataFrame:
+    """Each habit, whole, with its share among everyone.
+
+    Each facet has its own lookup, so that one with many values does not get the others shuffled.
+    """
+    parts = [habits.where(f"facet = {facet}") for facet in range(facets)]
+    share = F.expr(f"sum(overall) / {all_events} AS share")
+    shares = lookups(*(part.groupBy("value").agg(share) for part in parts))
+    terms = [common.join(part, "value") for common, part in zip(shares, parts)]
+    return reduce(DataFrame.union, terms).withColumn("circles", F.lit(1))
 
 
 def _group_links(actors: Lookup, group_members: DataFrame) -> DataFrame:
-    """(actor_name, pool, weight) for each group with active peers: one over their events."""
+    """Links an actor to the `pool` of each group with active peers, by one over their events."""
     members = group_members.selectExpr("member_name", "'group ' || group_name").distinct()
-    active = actors.join(members.toDF("actor_name", "pool"), "actor_name")
-    totals = active.groupBy("pool").agg(F.expr("sum(actor_events) AS group_events"))
+    active, _ = checkpointed(actors.join(members.toDF("actor_name", "pool"), "actor_name"))
+    totals = active.groupBy("pool").agg(
+        F.expr("sum(actor_events) AS group_events"),
+        F.expr(f"sum(actor_habits) > {SMALL_POOL_HABITS} AS is_large"),
+    )
     with_peers = join_lookup(active, totals, "pool").where("group_events > actor_events")
     weight = "1 / (group_events - actor_events) AS weight"
-    return with_peers.selectExpr("actor_name", "pool", weight)
+    return with_peers.selectExpr("actor_name", "actor_habits", "pool", weight, "is_large")
+
+
+def _group_terms(habits: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """The terms for all of each actor's groups, and about how many they are."""
+    links, _ = checkpointed(links)
+    circles = links.groupBy("actor_name").agg(F.expr("count(1) AS circles"))
+    joiners = Lookup.of(circles.where(f"circles > {POOLED_GROUPS}"))
+    to_sum = links.where("is_large").unionByName(joiners.join(links, "actor_name", "semi"))
+    summed = Lookup.of(to_sum.select("pool").distinct())
+    links = links.drop("is_large").withColumn("circles", F.lit(1))
+    if summed.count == 0:
+        return _small_pool_terms(habits, links)
+    terms, counts = zip(
+        *run_together(
+            habits.sparkSession,
+            lambda: _small_pool_terms(habits, summed.join(links, "pool", "anti")),
+            lambda: _summed_pool_terms(habits, summed.join(links, "pool", "semi"), joiners),
+        )
+    )
+    return reduce(DataFrame.unionByName, terms), sum(counts)
+
 
+def _small_pool_terms(habits: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """A term per habit and link, and their number. `SMALL_POOL_HABITS` bounds the windows."""
+    members = Lookup.of(links, terms=_TERMS)
+    count = members.figures["terms"]
+    pooled = gathered(members.join(habits, "actor_name"), count, "pool")
+    share = "weight * (sum(overall) OVER (PARTITION BY pool, facet, value) - overall) AS share"
+    return pooled.selectExpr(*HABIT, share, "circles"), count
 
-def _pooled_shares(habits: DataFrame, links: Lookup, joiners: Lookup) -> DataFrame:
-    """Per actor, facet and value, `shares`: the weighted sum over the pools it is linked to."""
+
+def _summed_pool_terms(
+    habits: DataFrame, links: DataFrame, joiners: Lookup
+) -> tuple[DataFrame, int]:
+    """The terms for pools that are large or have a joiner, and about how many they are."""
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return joiners.join(rows, "actor_name", "anti"), joiners.join(rows, "actor_name", "semi")
 
-    ordinary_habits, joiner_habits = split(habits)
-    in_pools = split(links.rows)[1].selectExpr("pool", f"{_OWN_POOL} AS joiner")
+    in_pools = split(links)[1].selectExpr("pool", f"{_OWN_POOL} AS joiner")
     to_joiners = (
-        join_many_to_many(links.rows, in_pools, "pool")
+        join_many_to_many(links, in_pools, "pool")
         .where(f"joiner <> {_OWN_POOL}")
-        .groupBy("actor_name", "joiner")
-        .agg(F.sum("weight"))
+        .groupBy("actor_name", "actor_habits", F.col("joiner").alias("pool"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("0 AS circles"))
     )
-    ordinary_links, joiner_links = split(links.rows.union(to_joiners))
-    ordinary_links, pools = lookups(
-        ordinary_links,
-        links.join(ordinary_habits, "actor_name")
+    ordinary_links, joiner_links = split(links.unionByName(to_joiners))
+    ordinary_links = Lookup.of(ordinary_links, terms=_TERMS)
+    asked = ordinary_links.join(habits, "actor_name")
+    joiner_habits = joiners.join(habits, "actor_name")
+    pools = Lookup.of(
+        asked.where("circles = 1")
         .groupBy("pool", "facet", "value")
         .agg(F.expr("sum(overall) AS in_pool"))
-        .union(joiner_habits.selectExpr(_OWN_POOL, "facet", "value", "overall")),
+        .union(joiner_habits.selectExpr(_OWN_POOL, "facet", "value", "overall"))
     )
     # Others look up their own values in their few pools; a joiner goes through its pools' values.
-    asked = ordinary_links.join(ordinary_habits.select(*HABIT), "actor_name")
-    found = pools.join(asked, ["pool", "facet", "value"])
-    parts = found.unionByName(pools.join(joiner_links, "pool"))
-    return parts.groupBy(*HABIT).agg(F.expr("sum(weight * in_pool) AS shares"))
+    found = pools.join(asked, ["pool", "facet", "value"]).selectExpr(
+        *HABIT, "weight * (in_pool - circles * overall) AS share", "circles"
+    )
+    key = ["actor_name", "facet", "value"]
+    offered = pools.join(joiner_links, "pool").groupBy(*key)
+    met = joiner_habits.join(offered.agg(F.expr("sum(weight * in_pool) AS share")), key, "left")
+    return found.union(met.select(*found.columns)), ordinary_links.figures["terms"]

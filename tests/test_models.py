@@ -17,8 +17,10 @@ from rowfence.models.expected_sql import DENIAL_RATE_BASELINE, POPULARITY_BASELI
 from rowfence.models.roles import mine_roles
 from rowfence.models.suggestions import suggest_grants
 from rowfence.models.trends import usage_trends
+from rowfence.operators import materialize, partitions
+from rowfence.session import BROADCAST_BYTES
 from rowfence.sources.dataset import Dataset
-from tests.compare import assert_rows, rows_of, sql_rows
+from tests.compare import assert_rows, rows_of, rows_shuffled_with, sql_rows
 
 
 def log_loss(predictions):
@@ -196,3 +198,72 @@ def test_peer_habits_match_a_count_by_hand(spark, monkeypatch, awkward_dir, pool
     assert {(row.actor_name, row.activity_date): row.peer_surprise for row in scored} == (
         pytest.approx(peer_surprises(events, rows_of(data["group_members"])))
     )
+
+
+def logged(requests):
+    """Audit rows for (actor, time, workspace, action), made up for the test."""
+    return [
+        (number, workspace, at, at, actor, None, "sql", action, 200, 1, None)
+        for number, (actor, at, workspace, action) in enumerate(requests)
+    ]
+
+
+def test_daily_counts_are_shuffled_once_even_without_broadcasts(dataset, configure, monkeypatch):
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceApply", True)
+    actors, days, kinds = [f"user{n}" for n in range(20)], range(1, 31), range(4)
+    data = dataset(
+        audit_log=logged(
+            (actor, datetime(2025, 1, day, kind), kind, f"action{kind}")
+            for actor, day, kind in product(actors, days, kinds)
+        ),
+        group_members=[(f"team{n % 4}", actor) for n, actor in enumerate(actors)],
+        custom_mapping=[(str(kind), f"team{kind}") for kind in kinds],
+    )
+    saved, observed = [], materialize.observed
+
+    def noting(rows, **measures):
+        saved.append(rows)
+        return observed(rows, **measures)
+
+    monkeypatch.setattr(materialize, "observed", noting)
+    scored = habits.score_days(data["audit_log"], data.policy())
+    actor_days = len(actors) * len(days)
+    daily_counts = actor_days * len(kinds) * len(habits.FACETS)
+    assert sum(rows_shuffled_with(rows, "facet") for rows in [*saved, scored]) < 1.5 * daily_counts
+    assert max(rows.count() for rows in saved) == scored.count() == actor_days
+
+
+def test_scores_match_a_count_by_hand(dataset):
+    first, second = datetime(2025, 1, 1, 9), datetime(2025, 1, 2, 9)
+    visits = [(first, 1), (first, 1), (second, 2), (None, 1)]
+    events = logged(("ann", at, workspace, "read") for at, workspace in visits)
+    data = dataset(audit_log=events + events[:1], custom_mapping=[("1", "ann")])
+    # The event without a time is on no day, but it counts among the habits.
+    usual = [-log2((1 + 7.5) / 12), -log2((1 + 7.5) / 12), 0]
+    stray = [-log2((0 + 2.5) / 13), -log2((2 + 7.5) / 13), 0]
+    mean = (2 * sum(usual) + sum(stray)) / 3
+    low = (sum(usual) - (sum(stray) + 10 * mean) / 11) * 2**0.5
+    high = sum(stray) - (2 * sum(usual) + 10 * mean) / 12
+    assert rows_of(habits.score_days(data["audit_log"], data.policy())) == [
+        pytest.approx(("ann", first.date(), 2, 0, *usual, -log2(3 / 4 * 3 / 4), low)),
+        pytest.approx(("ann", second.date(), 1, 1, *stray, -log2(1 / 4 * 3 / 4), high)),
+    ]
+
+
+def test_scores_do_not_depend_on_how_the_work_is_divided(
+    spark, configure, monkeypatch, awkward_dir
+):
+    def scores():
+        return rows_of(queries.score_unusual_access(spark, awkward_dir))
+
+    expected = [pytest.approx(row, abs=1e-9) for row in scores()]
+    monkeypatch.setattr(habits, "EVENTS_PER_SLICE", 3)
+    monkeypatch.setattr(peers, "SMALL_POOL_HABITS", 0)
+    assert scores() == expected
+    monkeypatch.setattr(peers, "SMALL_POOL_HABITS", 150)
+    monkeypatch.setattr(peers, "POOLED_GROUPS", 2)
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    configure(BROADCAST_BYTES, 0)
+    assert scores() == expected
