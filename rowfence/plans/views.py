@@ -9,6 +9,10 @@ names are all looked up when the view is read, and so is the way to join them:
 
 The view holds both ways. One of them gets no workspaces, and adaptive execution drops it unread.
 While the mappings are so small that Spark broadcasts them of its own accord, a shorter view does.
+
+The ids alone choose the way, so a query that shows no name does not read the registry. The names
+share the room that the ids leave in the broadcast. Longer ones follow in a salted shuffle, which is
+likewise dropped if there are none.
 """
 
 from __future__ import annotations
@@ -74,20 +78,35 @@ class RestrictedView:
         """Beyond `broadcast_bytes`, a workspace is spread over a third of a shuffle's `tasks`."""
         salts = min(tasks // 3 + 1, _MOST_SALTS)
         salt = f"pmod(hash(source.{quote_name(_salt_column(self.columns, self._key))}), {salts})"
-        size = f"sum(octet_length(concat_ws('', workspace_id, name)) + {_WORKSPACE_BYTES})"
-        named = "SELECT /*+ MERGE(names) */ * FROM {} LEFT JOIN names USING (workspace_id)".format
+        every_salt = f"explode(sequence(0, {salts - 1})) AS salt"
+        size = f"sum(octet_length(STRING(workspace_id)) + {_WORKSPACE_BYTES})"
+        named = "SELECT /*+ MERGE(n) */ * FROM {} LEFT JOIN {} AS n USING (workspace_id)".format
+        either_name = "coalesce(scope.name, long_names.name)"
         return f"""
             {self._head()},
             names AS (
                 SELECT workspace_id, {NEWEST_ROW}.workspace_name AS name FROM registry GROUP BY 1
             ),
             visible AS (SELECT DISTINCT workspace_id FROM granted),
-            fits AS (SELECT {size} <= {self.broadcast_bytes} FROM ({named("visible")})),
-            few AS (SELECT * FROM visible WHERE (TABLE fits)),
-            many AS (SELECT * FROM visible WHERE NOT (TABLE fits)),
-            scope AS (SELECT *, explode(sequence(0, {salts - 1})) AS salt FROM ({named("many")}))
-            SELECT /*+ BROADCAST(scope) */ {self._shown_from_source()}
-            JOIN ({named("few")}) AS scope ON {self._source_key} = scope.workspace_id
+            room AS (SELECT try_divide({self.broadcast_bytes} - {size}, count(1)) FROM visible),
+            few AS (SELECT * FROM visible WHERE (TABLE room) >= 0),
+            many AS (SELECT * FROM visible WHERE (TABLE room) < 0),
+            overlong AS (
+                SELECT workspace_id FROM registry
+                WHERE workspace_id IS NOT NULL AND octet_length(workspace_name) > (TABLE room)
+            ),
+            short_names AS (SELECT * FROM names ANTI JOIN overlong USING (workspace_id)),
+            long_names AS (
+                SELECT workspace_id, salt, max(name) AS name
+                FROM (SELECT *, {every_salt} FROM names
+                      SEMI JOIN overlong USING (workspace_id) SEMI JOIN few USING (workspace_id))
+                GROUP BY 1, 2
+            ),
+            scope AS (SELECT *, {every_salt} FROM ({named("many", "names")}))
+            SELECT /*+ BROADCAST(scope), MERGE(long_names) */ {self._shown_from_source(either_name)}
+            JOIN ({named("few", "short_names")}) AS scope ON {self._source_key} = scope.workspace_id
+            LEFT JOIN long_names
+                ON {self._source_key} = long_names.workspace_id AND {salt} = long_names.salt
             UNION ALL
             {self._filtered_then_joined("many")} AND {salt} = scope.salt
         """
@@ -131,9 +150,9 @@ class RestrictedView:
                 WHERE workspace_id IS NOT NULL AND ({_entitled_sql(self.deployment)})
             )"""
 
-    def _shown_from_source(self) -> str:
-        name = free_name_column(self.columns.names)
-        return f"scope.name AS {name}, source.* FROM {self.source.sql} AS source"
+    def _shown_from_source(self, name: str = "scope.name") -> str:
+        column = free_name_column(self.columns.names)
+        return f"{name} AS {column}, source.* FROM {self.source.sql} AS source"
 
     def _filtered_then_joined(self, ids: str) -> str:
         """The source's rows in the hash buckets of `ids`, joined to `scope`."""

@@ -200,6 +200,20 @@ def test_the_names_count_towards_the_size_of_the_broadcast(spark, configure, est
     assert rows_shuffled_with(estate.read(source, "bob"), "id") == 10
 
 
+def test_names_too_long_for_the_broadcast_are_shown_whole(spark, configure, estate):
+    configure(BROADCAST_BYTES, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    source = estate.add("events", "SELECT id, id % 5 AS workspace_id FROM range(50)")
+    estate.publish()
+    names = {1: "one", 2: "n" * 1000, 3: "m" * 1000}
+    registry = MappingTables.of(spark, estate.box.deployment).registry
+    rows = [registered(key, name, 2) for key, name in names.items()] + [registered(2, "old", 1)]
+    registry.overwrite(spark.createDataFrame(rows, registry.schema))
+    for_ann = estate.read(source, "ann")
+    assert_rows(for_ann, [(names[n % 5], n, n % 5) for n in range(50) if n % 5 in (1, 2)])
+    assert rows_shuffled_with(for_ann.select("id"), "id") == 0
+
+
 def test_a_view_of_small_mappings_still_filters_first_once_they_have_grown(configure, estate):
     source = estate.add("events", "SELECT id, id % 500 AS workspace_id FROM range(50000)")
     estate.publish()
