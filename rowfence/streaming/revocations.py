stream_activity_after_revocation: scan events once for the match

Symptom: Each batch was scanned five times and the stored events twice, including those that the batch had just stored.
Evidence: On 0.05 GB the job read 22,328,502 rows in 82 stages; 10.6 million of them were the two passes of the match.
Fix: Match a batch before storing it, in one pass over new and stored events that saves only those within their workspace's span of watches.
Effect: at 1 GB of input CPU 840 -> 799 s, shuffle 0.54 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2672 -> 2060 s, shuffle 6.64 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 22.07 -> 12.40 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 505 -> 503 MB; with hot keys, at 1 GB of input CPU 874 -> 809 s, shuffle 0.52 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,13 +12,14 @@ from rowfence.config import TableName
 from rowfence.functions.ids import KEY, bigint_sql
 from rowfence.functions.times import interval_sql, slot_of
 from rowfence.jobs.custom_mapping import IS_REMOVE
-from rowfence.operators.joins import Lookup, join_lookup, lookups
+from rowfence.operators.joins import join_lookup, lookups
+from rowfence.operators.materialize import checkpointed, observed
 from rowfence.schemas import BIGINT, MAPPING_EDITS, TEXT, TIME, record
 from rowfence.session import run_together
 from rowfence.sources.assignments import PAIR
 from rowfence.streaming.audit import ACTOR_EVENTS
 from rowfence.streaming.job import StreamJob
-from rowfence.streaming.ledger import Ledger
+from rowfence.streaming.ledger import Days, Ledger, with_days
 from rowfence.streaming.standing import Standing, Tables
 
 REVOCATIONS = record(edit_id=BIGINT, workspace_id=BIGINT, identity_name=TEXT, edited_at=TIME)
@@ -59,19 +60,24 @@ class RevocationWatch(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.where("event_id IS NOT NULL").select(*ACTOR_EVENTS.names)
-        revoked = batch.where("edit_id IS NOT NULL").select(*REVOCATIONS.names)
-        edit_days, event_days, newly_watched = run_together(
-            self.spark,
-            lambda: self._revocations.append(revoked),
-            lambda: self._events.append(events),
-            lambda: Lookup.of(revoked.select(KEY).distinct()),
+        dated, arrivals = observed(batch, days="collect_set(CAST(event_time AS DATE))")
+        revoked, edit_days = with_days(
+            dated.where("edit_id IS NOT NULL").select(*REVOCATIONS.names), "edited_at"
         )
+        event_days = Days(arrivals.get["days"])
         watched_days = edit_days.widened(after=self._watch.days)
+        # The batch enters the ledgers only after the match, so that it is not read back from them.
         matches = self._match(
-            self._revocations.read(edit_days | event_days.widened(before=self._watch.days)),
-            events.unionByName(newly_watched.join(self._events.read(watched_days), KEY, "semi")),
+            _marked(revoked, self._revocations.read(event_days.widened(before=self._watch.days))),
+            _marked(events, self._events.read(watched_days)),
+        )
+        match_days = event_days | watched_days
+        run_together(
+            self.spark,
+            lambda: self._revocations.append(revoked),
+            lambda: self._events.append(events),
+            lambda: self._matches.append_new(matches, ["edit_id", "event_id"], match_days),
         )
-        self._matches.append_new(matches, ["edit_id", "event_id"], event_days | watched_days)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -87,21 +93,32 @@ class RevocationWatch(StreamJob):
     def _match(self, revocations: DataFrame, events: DataFrame) -> DataFrame:
         """Join by workspace, actor and a slot as long as the watch, then by the exact times.
 
-        A revoked group is narrowed to those of its members who have events in the workspace.
+        The events are read once, and those within their workspace's span of watches are saved.
+        A revoked group is narrowed to those of its members who have such events.
         """
-        grants, workspaces = lookups(
-            revocations.select(*PAIR).distinct(), revocations.select(KEY).distinct()
+        watch_end = f"edited_at + {interval_sql(self._watch)}"
+        spans = revocations.groupBy(KEY).agg(
+            F.expr("min(edited_at) AS first_edit"),
+            F.expr("min(edited_at) FILTER (WHERE is_new) AS first_new_edit"),
+            F.expr(f"max({watch_end}) AS last_end"),
         )
-        events = workspaces.join(events, KEY, "semi")
+        grants, workspaces = lookups(revocations.select(*PAIR).distinct(), spans)
+        in_span = "event_time > IF(is_new, first_edit, first_new_edit) AND event_time <= last_end"
+        watched = workspaces.join(events, KEY).where(in_span)
+        events, _ = checkpointed(watched.select(*ACTOR_EVENTS.names))
         probe = GrantProbe(grants, self._directory.current())
         suspects = probe.covering(events.select(*ACTIVITY).distinct())
         slot = slot_of("edited_at", self._watch)
-        watches = suspects.join(revocations.distinct(), list(PAIR))
+        watches = suspects.join(revocations.drop("is_new").distinct(), list(PAIR))
         near = join_lookup(
             events.withColumn("slot", slot_of("event_time", self._watch)),
             watches.withColumn("slot", F.explode(F.array(slot, slot + 1))),
             [*ACTIVITY, "slot"],
         )
-        watch_end = f"edited_at + {interval_sql(self._watch)}"
         in_time = near.where(f"event_time > edited_at AND event_time <= {watch_end}")
         return in_time.select(*MATCHES.names).distinct()
+
+
+def _marked(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of both, with `is_new` for those that have just arrived."""
+    return arrived.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))

@@ -169,3 +169,52 @@ def test_a_late_event_brings_up_only_its_own_actors_sessions(spark, sandbox):
     for batch_id, batch in enumerate((events[:9], events[9:])):
         job.absorb(spark.createDataFrame(batch, ACTOR_EVENTS), batch_id)
     assert stored_rows == [0, 1]
+
+
+def test_a_revocation_watch_reads_a_batch_once_per_ledger_and_once_to_match(
+    spark, sandbox, saved_rows
+):
+    revoked_at = datetime(2025, 1, 10)
+    rows = [(1, 7, "ann", revoked_at, None, None, None)]
+    rows += [(None, 7, None, None, day, "ann", datetime(2025, 1, day)) for day in range(1, 31)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    box = sandbox()
+    job = RevocationWatch(spark, box.name("late_activity"), box.data)
+    inputs = job.needed_columns([box.data["mapping_edits"], box.data["audit_log"]])
+    batch = spark.sparkContext.parallelize(rows, 1).map(counted)
+    job.absorb(spark.createDataFrame(batch, job.prepare(*inputs).schema), 0)
+    assert reads.value == 3 * len(rows)
+    assert max(saved_rows()) == 7
+    assert_rows(job.result().select("event_id"), [(day,) for day in range(11, 18)])
+
+
+@pytest.mark.parametrize("edits_first", [True, False])
+def test_revocations_match_despite_nulls_repeats_and_either_side_being_late(
+    spark, sandbox, edits_first
+):
+    start, week, tick = datetime(2025, 1, 28), timedelta(days=7), timedelta(microseconds=1)
+    edits = [
+        (1, start, "remove", " 007", "team"),
+        (1, start, "remove", " 007", "team"),
+        (2, start + 3 * week, "remove", "7", "team"),
+        (3, start, "remove", None, "ann"),
+        (4, start, "remove", "7", None),
+        (5, None, "remove", "7", "ann"),
+    ]
+    times = [start, start + tick, start + week, start + week + tick, start + 4 * week, None]
+    events = 2 * [(n, 7, "ann", at) for n, at in enumerate(times)]
+    events += [(6, None, "ann", start + tick), (7, 7, None, start + tick)]
+    events += [(8, 7, "team", start + tick), (9, 7, "ann", start + 4 * week + tick)]
+    box = sandbox(mapping_edits=edits, group_members=[("team", "ann")] * 2 + [("team", "team")])
+    edits, events = box.data["mapping_edits"], spark.createDataFrame(events, ACTOR_EVENTS)
+    job = RevocationWatch(spark, box.name("late_activity"), box.data)
+    batches = [job.prepare(edits, events.limit(0)), job.prepare(edits.limit(0), events)]
+    for batch_id, batch in enumerate(batches if edits_first else reversed(batches)):
+        job.absorb(batch, batch_id)
+    job.absorb(job.prepare(edits.limit(0), events.limit(0)), 2)
+    assert_rows(job.result().select("edit_id", "event_id"), [(1, 1), (1, 2), (1, 8), (2, 4)])
