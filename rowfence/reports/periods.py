reader_access_periods: shuffle whole periods, once per level

Symptom: The report shuffled 119 MB for 0.02 GB of input.
Evidence: The start and the end of each grant travelled as separate rows: 34 MB to net them per identity, 23 MB per reader, and 22 MB more because the window had other keys than the sum.
Fix: Carry both ends in one row and split them after a single shuffle by holder and workspace, where one sort nets them into periods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 524 s, shuffle 1.40 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.30 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1805 -> 1401 s, shuffle 10.30 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 1.80 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 670 -> 570 s, shuffle 1.89 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -1,8 +1,9 @@
 """Who could read each workspace from when to when.
 
 Every grant is turned into changes of +1 and -1 in the number of reasons for an identity's access.
-Changes that cancel out are dropped before they are handed to the members of groups. A reader sees
-a workspace while the running sum is positive. A null time stands for the start.
+A `change` counts from `at` until `until`; a null stands for the start in the one and for no end in
+the other. Access lasts while the sum is positive. Changes are netted to periods per identity before
+they are handed to the members of groups, and then again per reader.
 """
 
 from __future__ import annotations
@@ -29,12 +30,7 @@ def access_periods(first: Policy, responses: DataFrame, edits: DataFrame) -> Dat
     by_hand = _custom_changes(first.custom_mapping, edits)
     changes, _ = written(_net(by_account.union(by_hand).dropna(subset=PAIR), "identity_name"))
     per_reader = _net(routes(first, changes, first.reader_memberships()), "reader_name")
-
-    over_time = Window.partitionBy("reader_name", KEY).orderBy("at")
-    counted = per_reader.withColumn("reasons", F.sum("change").over(over_time))
-    turns = counted.where("reasons = 0 OR reasons = change")
-    periods = turns.withColumn("valid_to", F.lead("at").over(over_time)).where("reasons > 0")
-    return periods.selectExpr("reader_name", KEY, "at AS valid_from", "valid_to")
+    return per_reader.selectExpr("reader_name", KEY, "at AS valid_from", "until AS valid_to")
 
 
 def _account_changes(mapping: DataFrame, responses: DataFrame) -> DataFrame:
@@ -42,8 +38,7 @@ def _account_changes(mapping: DataFrame, responses: DataFrame) -> DataFrame:
     first_poll = polls.rows.selectExpr("min(polled_at)").scalar()
     polled = polls.join(entries(responses), "polled_at")[*PAIR, "polled_at", "next_polled_at"]
     spans = polled.union(mapping.select(*PAIR, F.lit(None), first_poll))
-    changes = spans.selectExpr(*PAIR, "stack(2, polled_at, 1, next_polled_at, -1) AS (at, change)")
-    return changes.where("change = 1 OR at IS NOT NULL")
+    return spans.selectExpr(*PAIR, "polled_at AS at", "next_polled_at AS until", "1 AS change")
 
 
 def _custom_changes(mapping: DataFrame, edits: DataFrame) -> DataFrame:
@@ -52,10 +47,24 @@ def _custom_changes(mapping: DataFrame, edits: DataFrame) -> DataFrame:
     states = instants.agg(F.expr(f"INT(max_by({IS_ADD}, edit_id)) AS held")).union(
         mapping.distinct().selectExpr(*PAIR, "NULL", "1")
     )
-    change = F.col("held") - F.lag("held", 1, 0).over(Window.partitionBy(*PAIR).orderBy("at"))
-    return states.select(F.expr(bigint_sql(KEY)), "identity_name", "at", change)
+    # An edit without a time comes before the mapping's own row, which is always held.
+    in_order = Window.partitionBy(*PAIR).orderBy("at", "held")
+    change = F.col("held") - F.lag("held", 1, 0).over(in_order)
+    return states.select(F.expr(bigint_sql(KEY)), "identity_name", "at", F.lit(None), change)
 
 
 def _net(changes: DataFrame, holder: str) -> DataFrame:
-    summed = changes.groupBy(holder, KEY, "at").agg(F.expr("sum(change) AS change"))
-    return summed.where("change <> 0")
+    """One change of +1 for each unbroken period in which `holder` has access to a workspace.
+
+    Both ends of a change are shuffled in one row. At equal times gains count before losses, so
+    periods that touch become one.
+    """
+    together = changes.where("change <> 0").repartition(holder, KEY)
+    both_ends = "stack(2, at, change, until, nvl2(until, -change, 0)) AS (at, change)"
+    steps = together.selectExpr(holder, KEY, both_ends).where("change <> 0")
+
+    over_time = Window.partitionBy(holder, KEY).orderBy("at", F.desc("change"))
+    reasons = F.sum("change").over(over_time.rowsBetween(Window.unboundedPreceding, 0))
+    turns = steps.withColumn("reasons", reasons).where("reasons = 0 OR reasons = change")
+    periods = turns.withColumn("until", F.lead("at").over(over_time)).where("reasons > 0")
+    return periods.select(holder, KEY, "at", "until", "change")
