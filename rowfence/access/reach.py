reader_access_periods: send less into the join with group members

Symptom: Handing periods to the members of groups took 34 of the 77 MB that the report shuffled.
Evidence: Memberships were deduplicated twice, to size the groups and to join, and 233,032 periods entered the join although only 77,209 belong to groups.
Fix: Prepare the join's inputs: save the distinct memberships once, and leave out readers' own grants whenever the group names are broadcast anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 524 s, shuffle 1.40 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.30 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1805 -> 1401 s, shuffle 10.30 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 1.80 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 670 -> 570 s, shuffle 1.89 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.33 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -25,6 +25,9 @@ def routes(
 ) -> DataFrame:
     """Each of `grants` once per reader it reaches; `group_name` is null for a reader's own."""
     own = policy.groups.join(grants, "identity_name", "anti")
+    # Readers' own grants meet no members, so they stay out of the join if that takes no shuffle.
+    if policy.groups.fits_broadcast:
+        grants = policy.groups.join(grants, "identity_name", "semi")
     of_groups = grants.withColumnRenamed("identity_name", "group_name")
     return join(memberships, of_groups, "group_name").unionByName(
         own.withColumnRenamed("identity_name", "reader_name"), allowMissingColumns=True

@@ -16,7 +16,7 @@ from rowfence.access.reach import routes
 from rowfence.functions.ids import KEY, bigint_sql
 from rowfence.jobs.custom_mapping import IS_ADD, IS_REMOVE
 from rowfence.operators.joins import Lookup
-from rowfence.operators.materialize import written
+from rowfence.operators.materialize import checkpointed, written
 from rowfence.sources.assignments import PAIR, entries, usable_polls
 
 
@@ -29,7 +29,8 @@ def access_periods(first: Policy, responses: DataFrame, edits: DataFrame) -> Dat
     by_account = _account_changes(first.account_mapping, responses)
     by_hand = _custom_changes(first.custom_mapping, edits)
     changes, _ = written(_net(by_account.union(by_hand).dropna(subset=PAIR), "identity_name"))
-    per_reader = _net(routes(first, changes, first.reader_memberships()), "reader_name")
+    memberships, _ = checkpointed(first.reader_memberships())
+    per_reader = _net(routes(first, changes, memberships), "reader_name")
     return per_reader.selectExpr("reader_name", KEY, "at AS valid_from", "until AS valid_to")
 
 

@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
+import pytest
+
 from rowfence.reports.queries import reader_access_periods
+from rowfence.session import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
 from tests.compare import assert_rows, rows_shuffled_with
 
 
@@ -24,7 +27,20 @@ def test_a_members_period_is_shuffled_as_one_row(spark, configure, dataset):
     assert rows_shuffled_with(reader_access_periods(spark, data.folder), "at") == 1 + 100
 
 
-def test_periods_break_only_at_a_real_gap_despite_nulls_and_repeats(spark, dataset):
+def test_only_grants_to_groups_meet_the_members_who_are_shuffled_once(spark, configure, dataset):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    data = dataset(
+        custom_mapping=[("7", "team"), *(("8", f"user{n}") for n in range(50))],
+        group_members=[("team", f"user{n}") for n in range(100)],
+    )
+    periods = reader_access_periods(spark, data.folder)
+    assert rows_shuffled_with(periods, "group_name") == 1 + 100
+    assert periods.count() == 150
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_BYTES, 0])
+def test_periods_break_only_at_a_gap_despite_nulls_and_repeats(spark, configure, dataset, limit):
+    configure(BROADCAST_BYTES, limit)
     edits = [
         (1, 3, "add", "7", "ann"),
         (1, 3, "add", "7", "ann"),
