unentitled_activity: drop copies and count events in one shuffle

Symptom: The report shuffled 142 MB for 0.05 GB of input.
Evidence: Events were shuffled by all their columns to drop copies (69 MB), which scattered each workspace and actor, so counting them took another 44 MB.
Fix: Shuffle the events once by workspace and actor, and drop copies and count along one sort. A pass over those two columns finds busy pairs, which are dealt over tasks by event id.
Effect: at 1 GB of input CPU 602 -> 575 s, shuffle 2.00 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.49 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 122 MB; at 6 GB of input CPU 1831 -> 1484 s, shuffle 13.45 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.92 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 570 -> 596 s, shuffle 2.03 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.48 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 172 MB.

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowfence.operators.joins import Lookup
+from rowfence.session import shuffle_partitions
 
 # About as many narrow rows as a task can group and sort without spilling.
 ROWS_PER_TASK = 1_000_000
 
+# So many slices make up a task's even share that one more or less hardly matters.
+SLICES_PER_TASK = 8
+
 
 def gathered(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Bring together the rows with equal `keys`; there are about `count` rows in all.
@@ -17,3 +25,26 @@ def gathered(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(ceil(count / ROWS_PER_TASK), cores), *keys)
+
+
+def gathered_in_slices(rows: DataFrame, keys: Sequence[str], dealt_by: str) -> DataFrame:
+    """Add `slice`, and bring together the rows that are equal in it and in `keys`.
+
+    Most keys have one slice. A busy key is dealt into many by the column `dealt_by`, so copies of a
+    row still meet. An aggregate over `keys` then shuffles a row per slice at most, and none if no
+    key is busy. Finding out takes a pass over the keys, which counts them by hash bucket.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = SLICES_PER_TASK * partitions
+    # An ordinary bucket fills a quarter of a slice, so it takes a busy key to overflow one.
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(4 * shares)))
+    counts = bucketed.groupBy("_bucket").agg(F.expr("count(1) AS _rows"))
+    sizes = Lookup.of(counts, total="coalesce(sum(_rows), 0)", largest="coalesce(max(_rows), 0)")
+    per_slice = ceil(sizes.figures["total"] / shares)
+    tasks = max(ceil(sizes.figures["total"] / ROWS_PER_TASK), partitions)
+    if sizes.figures["largest"] <= per_slice:
+        return rows.repartition(tasks, *keys).withColumn("slice", F.lit(0))
+
+    own_slice = F.pmod(F.xxhash64(dealt_by), F.ceil(F.col("_rows") / per_slice))
+    sliced = sizes.join(bucketed, "_bucket", "left").select(*rows.columns, own_slice.alias("slice"))
+    return sliced.repartition(tasks, *keys, "slice")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowfence.access.policy import Policy, grant_rows
@@ -14,6 +14,7 @@ from rowfence.access.probe import ACTIVITY, GrantProbe
 from rowfence.functions.ids import KEY, key_from_number_sql
 from rowfence.functions.sqltext import quote_time
 from rowfence.operators.materialize import checkpointed
+from rowfence.operators.partitions import gathered_in_slices
 from rowfence.schemas import SUCCEEDED
 from rowfence.session import run_together
 
@@ -48,12 +49,18 @@ def ungranted_workspaces(
 
 def activity_without_grant(audit_log: DataFrame, policy: Policy) -> DataFrame:
     """Per workspace and actor, the distinct events of actors who may not see that workspace."""
-    events = audit_log.select("event_id", *ACTIVITY, "event_time", "status_code")
-    activity = events.dropna(subset=ACTIVITY).distinct().groupBy(*ACTIVITY).agg(
+    event = ("event_id", "event_time", "status_code")
+    events = audit_log.select(*event, *ACTIVITY).dropna(subset=ACTIVITY)
+    sliced = gathered_in_slices(events, ACTIVITY, dealt_by="event_id")
+    # One sort finds the copies, where `distinct` would keep two hash tables of the task's rows.
+    in_order = Window.partitionBy(*ACTIVITY, "slice").orderBy(*event)
+    marked = sliced.withColumn("is_copy", F.row_number().over(in_order) > F.rank().over(in_order))
+    activity = marked.where("NOT is_copy").groupBy(*ACTIVITY).agg(
         F.expr("count(1) AS events"),
         F.expr(f"count_if(status_code = {SUCCEEDED}) AS succeeded"),
         F.expr("min(event_time) AS first_event_time"),
-        F.expr("max(event_time) AS last_event_time"),
+        # With a struct among them, Spark aggregates along that sort too, not in hash tables.
+        F.expr("max(struct(event_time)).event_time AS last_event_time"),
     )
     (activity, _), probe = run_together(
         audit_log.sparkSession, lambda: checkpointed(activity), lambda: GrantProbe.of(policy)
